@@ -1,0 +1,97 @@
+"""Folders on any file system that the session's Hadoop configuration can reach."""
+
+from collections.abc import Callable
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, which need not exist yet. ``str`` gives the path for Spark's readers."""
+
+    def __init__(self, spark: SparkSession, path: object):
+        self.spark = spark
+        self._text = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self._text}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    def local_path(self) -> str | None:
+        """The path on this machine's own disk, or None if it lies on another file system."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def make_folder(self) -> "Location":
+        self._fs.mkdirs(self._path)
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted entries of a folder, without those that Spark treats as hidden."""
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def modified_millis(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def set_modified_millis(self, millis: int) -> None:
+        self._fs.setTimes(self._path, millis, -1)
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a new file. An existing one is an error."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def create_atomically(self, write: Callable[["Location"], object]) -> None:
+        """Let ``write`` fill a hidden sibling, then rename that into place.
+
+        Readers see all of the result or none of it. Nothing is ever overwritten: if the location
+        exists, an earlier attempt finished and ``write`` is not called.
+        """
+        if self.exists():
+            return
+        draft = Scratch(Location(self.spark, self._path.getParent().toString()), "_draft")
+        try:
+            write(draft)
+            if self.exists() or not self._fs.rename(draft._path, self._path):
+                raise OSError(f"could not commit {self}; is another job writing there?")
+        finally:
+            draft.discard()
+
+
+class Scratch(Location):
+    """A location under a new, unique name. It is the only kind that can be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)

@@ -1,0 +1,193 @@
+"""Parquet tables that a job can write to again after a crash without doubling anything.
+
+Every write is a *commit* with a name, which appears whole or not at all; repeating a name does
+nothing. A table has one writer at a time and any number of readers.
+"""
+
+import json
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+
+from txnrisk.schemas import ddl
+from txnrisk.sources.files import Location
+
+MAX_BATCH_BYTES = 64 * 2**30
+
+
+def write_once(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a table unless an earlier run completed it, and return what it holds."""
+    target.create_atomically(lambda draft: rows.write.parquet(str(draft), partitionBy=partition_by))
+    return target.spark.read.schema(rows.schema).parquet(str(target))
+
+
+def _commit(rows: DataFrame, layout: Mapping[str, str], target: Location) -> None:
+    typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()]
+    target.create_atomically(lambda draft: rows.selectExpr(*typed).write.parquet(str(draft)))
+
+
+class Table:
+    """An append-only table with one folder per commit. It is created if absent."""
+
+    def __init__(self, folder: Location, layout: Mapping[str, str]):
+        self.folder = folder.make_folder()
+        self.layout = layout
+
+    def has(self, commit: str) -> bool:
+        return (self.folder / f"commit={commit}").exists()
+
+    def commits(self) -> list[str]:
+        return [name.removeprefix("commit=") for name in self.folder.names()]
+
+    def append(self, rows: DataFrame, commit: str) -> None:
+        """Add the layout's columns of ``rows``, unless this commit is already there."""
+        _commit(rows, self.layout, self.folder / f"commit={commit}")
+
+    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
+        """The whole table, or just the named commits."""
+        reader = self.folder.spark.read.schema(ddl(self.layout))
+        if commits is None:
+            return reader.parquet(str(self.folder), recursiveFileLookup=True)
+        return reader.parquet(*[f"{self.folder}/commit={commit}" for commit in commits])
+
+    def stream(self) -> DataFrame:
+        """All commits, past and future, in micro-batches of bounded size."""
+        reader = self.folder.spark.readStream.schema(ddl(self.layout))
+        bounded = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        return bounded.parquet(str(self.folder), recursiveFileLookup=True)
+
+
+class _Layer(NamedTuple):
+    """A folder of a keyed table, holding its merges number ``first`` to ``last``."""
+
+    first: int
+    last: int
+    commit: str
+
+    @classmethod
+    def named(cls, name: str) -> "_Layer":
+        first, last, commit = name.split("_", 2)
+        return cls(int(first), int(last), commit)
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:010d}_{self.last:010d}_{self.commit}"
+
+
+class KeyedTable:
+    """A table with one row per key, into which batches of changes are merged.
+
+    ``combine`` holds the aggregates that turn several rows of a key into one. They must be
+    associative and commutative and yield the layout's other columns, singly or inside a struct
+    called ``row``.
+
+    Rewriting a large table for every small batch would cost far more than the batch. So a batch is
+    reduced by key and written as a layer of its own, reading combines the layers, and a layer is
+    rewritten together with the newer ones once these have grown to a quarter of its size. No
+    rewriting is done while there are at most ``spare_layers`` above the first.
+    """
+
+    _SIZE_RATIO = 4
+
+    def __init__(
+        self,
+        folder: Location,
+        layout: Mapping[str, str],
+        keys: Sequence[str],
+        combine: Sequence[Column],
+        spare_layers: int = 0,
+    ):
+        self.folder = folder.make_folder()
+        self.layout = layout
+        self._keys = list(keys)
+        self._combine = combine
+        self._spare_layers = spare_layers
+        written = [_Layer.named(name) for name in folder.names()]
+        self._commits = {layer.commit for layer in written}
+        self._layers: list[_Layer] = []
+        for layer in sorted(written, key=lambda layer: (layer.first, -layer.last)):
+            if not self._layers or layer.first > self._layers[-1].last:
+                self._layers.append(layer)
+
+    def has(self, commit: str) -> bool:
+        return commit in self._commits
+
+    def merge(self, changes: DataFrame, commit: str) -> None:
+        """Insert new keys and update known ones, unless this commit is already there."""
+        if self.has(commit):
+            return
+        number = self._layers[-1].last + 1 if self._layers else 0
+        self._write(changes, _Layer(number, number, commit))
+        self._commits.add(commit)
+        if len(self._layers) > self._spare_layers + 1:
+            self._compact()
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``only``, just those whose key occurs there."""
+        rows = self._scan(self._layers)
+        if only is not None:
+            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "semi")
+        return self._reduce(rows) if len(self._layers) > 1 else rows
+
+    def superseded(self) -> list[str]:
+        """The paths of layers that a rewrite has replaced. A retention job may remove them."""
+        current = {layer.name for layer in self._layers}
+        return [f"{self.folder}/{name}" for name in self.folder.names() if name not in current]
+
+    def _compact(self) -> None:
+        newest, total = [], 0
+        for layer in reversed(self._layers):
+            size = (self.folder / layer.name).size()
+            if newest and size > total * self._SIZE_RATIO:
+                break
+            newest.insert(0, layer)
+            total += size
+        if len(newest) > 1:
+            self._write(self._scan(newest), newest[-1]._replace(first=newest[0].first))
+
+    def _write(self, rows: DataFrame, layer: _Layer) -> None:
+        _commit(self._reduce(rows), self.layout, self.folder / layer.name)
+        self._layers = [older for older in self._layers if older.last < layer.first] + [layer]
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        reduced = rows.groupBy(*self._keys).agg(*self._combine)
+        return reduced.select(*[n if n in reduced.columns else f"row.{n}" for n in self.layout])
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        paths = [f"{self.folder}/{layer.name}" for layer in layers]
+        return self.folder.spark.read.schema(ddl(self.layout)).parquet(*paths)
+
+
+class Ledger:
+    """A JSON table with one record per commit, for a job's own counts and running totals."""
+
+    def __init__(self, folder: Location, layout: Mapping[str, str]):
+        self.folder = folder.make_folder()
+        self.layout = layout
+        names = folder.names()
+        self._count = len(names)
+        self.last: dict = json.loads((folder / names[-1]).read_text()) if names else {}
+
+    def commits(self) -> set[str]:
+        return {name.partition("_")[2].removesuffix(".json") for name in self.folder.names()}
+
+    def ends_with(self, commit: str) -> bool:
+        """True if the newest record is this commit's. A stream only ever repeats its newest."""
+        return self.last.get("commit") == commit
+
+    def total(self, name: str, amount: int) -> int:
+        """The running total ``name`` once ``amount`` is added to it."""
+        return self.last.get(name, 0) + amount
+
+    def append(self, record: Mapping[str, object], commit: str) -> None:
+        if self.ends_with(commit):
+            return
+        entry = {**record, "commit": commit}
+        target = self.folder / f"{self._count:010d}_{commit}.json"
+        target.create_atomically(lambda draft: draft.write_text(json.dumps(entry) + "\n"))
+        self._count += 1
+        self.last = entry
+
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.schema(ddl(self.layout)).json(str(self.folder))

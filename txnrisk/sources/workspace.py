@@ -1,0 +1,82 @@
+"""Working storage that outlives any executor: folders below ``spark.checkpoint.dir``."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+
+from txnrisk.sources.files import Location, Scratch
+
+# Session setting: the most bytes of row data that may be broadcast.
+BROADCAST_BYTES_SETTING = "spark.txnrisk.broadcast.maxBytes"
+_BROADCAST_BYTES = 32 * 2**20
+_FIELD_BYTES = 8
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """True for a ``local`` master, whose tasks all run inside the session's own process."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
+def work_folder(spark: SparkSession, purpose: str) -> Scratch:
+    """A new folder in the cluster's shared checkpoint directory."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not runs_on_one_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return Scratch(Location(spark, root), f"txnrisk-{purpose}")
+
+
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """True if that many bytes of row data are few enough to send to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
+class Snapshot:
+    """An intermediate result, written to the work folder and measured on the way.
+
+    Writing cuts the lineage, so loops do not grow their plans and a lost executor costs one task.
+    The measured size decides whether the rows may be broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, **measures: Column):
+        """Write the rows. ``measures`` are further aggregates, whose values go to ``measured``."""
+        spark = rows.sparkSession
+        row_bytes = sum(_field_bytes(field) for field in rows.schema)
+        measures = {"rows": F.count("*"), "bytes": F.sum(row_bytes), **measures}
+        observation = Observation()
+        observed = rows.observe(observation, *[value.alias(key) for key, value in measures.items()])
+        self._folder = work_folder(spark, "snapshot")
+        observed.write.parquet(str(self._folder))
+
+        self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
+        self.measured = dict(observation.get)
+        self.count = self.measured["rows"]
+        self.is_small = may_broadcast(spark, self.measured["bytes"] or 0)
+
+    def discard(self) -> None:
+        """Remove the files. ``rows`` cannot be read afterwards."""
+        self._folder.discard()
+
+
+def _field_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.zeroifnull(F.octet_length(F.to_json(field.name))) + _FIELD_BYTES
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(field.name)) + _FIELD_BYTES
+    return F.lit(_FIELD_BYTES)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block with several actions. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
