@@ -5,17 +5,17 @@ import sys
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into the filters that use it.
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value, which the optimizer must not copy into later filters.
 
     A filter on a projected column is pushed down by inlining the column's expression, so a parse
     runs once per mention. Filters do not pass a generator, and this one yields one row per row.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))
 
 
 def flag(condition: Column) -> Column:

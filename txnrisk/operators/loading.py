@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import all_of, any_of, evaluate_once, filled
+from txnrisk.functions.columns import all_of, any_of, compute_once, filled
 from txnrisk.functions.json_objects import fits_layout, parse_fields
 from txnrisk.operators.messages import ALERT_TIMES, decode_alerts, payload_text, with_json
 from txnrisk.schemas import ALERT, FLAGS, MESSAGE, MESSAGE_ID, STORED_ALERT
@@ -19,24 +19,26 @@ def passes_gate() -> Column:
     return any_of(F.col(name).eqNullSafe(1) for name in FLAGS)
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each message once, with the number of its ``deliveries``."""
-    return messages.groupBy("topic", *MESSAGE_ID, "msg_key", "msg_value").agg(
-        F.min("appended_at").alias("appended_at"),
-        F.min("batch_no").alias("batch_no"),
-        F.count("*").alias("deliveries"),
+def distinct_messages(judged: DataFrame) -> DataFrame:
+    """Each judged message once, with the number of its ``deliveries``."""
+    arrival = ("appended_at", "batch_no")
+    return judged.groupBy(*[name for name in judged.columns if name not in arrival]).agg(
+        *[F.min(name).alias(name) for name in arrival], F.count("*").alias("deliveries")
     )
 
 
-def judge_alerts(messages: DataFrame) -> DataFrame:
-    """Each message once, with its stored fields, its ``outcome`` and, unless saved, a ``reason``.
+def judge_alerts(messages: DataFrame, refusal: Column | None = None) -> DataFrame:
+    """Add the stored fields, the ``outcome`` and, unless that is saved, a ``reason``.
 
     The first of these applies:
 
     - rejected, ``malformed``: not a JSON object, or a numeric field holds the wrong type;
     - skipped, ``no_flag``: no flag equals 1;
     - rejected, ``missing_key``: a stored field is absent (an explicit null is stored as null);
-    - rejected, ``bad_value``: a time is unreadable, or an integer does not fit its column.
+    - rejected, ``bad_value``: a time is unreadable, or an integer does not fit its column;
+    - rejected, for the reason that ``refusal`` gives on behalf of a particular table.
+
+    Only rejected messages keep their payload.
     """
     parsed, text = F.col("json"), payload_text()
     # An integer too large for its column fails to parse just as a wrong type does. To tell the two
@@ -46,22 +48,21 @@ def judge_alerts(messages: DataFrame) -> DataFrame:
         parse_fields(text, dict.fromkeys(_INTEGERS, "double")).alias("number"),
         parse_fields(text, dict.fromkeys(_DOUBLES, "double")).alias("doubles"),
     )
-    decoded = decode_alerts(distinct_messages(messages)).withColumn(
-        "unfit", evaluate_once(F.when(F.col("is_json") & ~fits_layout(parsed), second_look))
-    )
+    is_unfit = F.col("is_json") & ~fits_layout(parsed)
+    decoded = compute_once(decode_alerts(messages), "unfit", F.when(is_unfit, second_look))
     reason = (
         F.when(~F.col("is_json") | _mistyped(), "malformed")
         .when(~passes_gate(), "no_flag")
         .when(_lacks_key(), "missing_key")
         .when(_unstorable(), "bad_value")
+        .otherwise(refusal)
     )
-    outcome = (
-        F.when(F.isnull("reason"), "saved")
-        .when(F.col("reason") == "no_flag", "skipped")
-        .otherwise("rejected")
-    )
-    return decoded.withColumn("reason", evaluate_once(reason)).select(
-        *MESSAGE, "deliveries", *stored_fields(), outcome.alias("outcome"), "reason"
+    is_rejected = F.col("reason") != "no_flag"
+    outcome = F.when(is_rejected, "rejected").when(filled("reason"), "skipped").otherwise("saved")
+    return (
+        compute_once(decoded, "reason", reason)
+        .withColumns({name: F.when(is_rejected, F.col(name)) for name in ("msg_key", "msg_value")})
+        .select(*MESSAGE, *stored_fields(), outcome.alias("outcome"), "reason")
     )
 
 

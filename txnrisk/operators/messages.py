@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import evaluate_once
+from txnrisk.functions.columns import compute_once
 from txnrisk.functions.json_objects import fits_layout, is_object, parse_fields, wire_double
 from txnrisk.functions.times import parse_iso_time
 from txnrisk.schemas import ALERT, TRANSACTION, TRANSACTION_JSON, pick
@@ -25,14 +25,13 @@ def payload_text() -> Column:
 
 def with_json(rows: DataFrame, text: Column, layout: dict[str, str]) -> DataFrame:
     """Add the struct ``json`` and the verdict ``is_json``, without which it is not to be trusted."""
-    parsed = rows.withColumn("json", evaluate_once(parse_fields(text, layout)))
-    return parsed.withColumn("is_json", evaluate_once(is_object(text, fits_layout(F.col("json")))))
+    parsed = compute_once(rows, "json", parse_fields(text, layout))
+    return compute_once(parsed, "is_json", is_object(text, fits_layout(F.col("json"))))
 
 
 def with_event_time(transactions: DataFrame) -> DataFrame:
     """Add ``event_time``: ``timestamp_text`` in UTC, or null if it is unreadable."""
-    event_time = evaluate_once(parse_iso_time(F.col("timestamp_text")))
-    return transactions.withColumn("event_time", event_time)
+    return compute_once(transactions, "event_time", parse_iso_time(F.col("timestamp_text")))
 
 
 def decode_transactions(messages: DataFrame, fields: Sequence[str] = tuple(TRANSACTION)) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import evaluate_once
+from txnrisk.functions.columns import compute_once
 
 ROW_TOKEN = "row_token"
 
@@ -136,6 +136,7 @@ def scan(
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
     overall: Mapping[str, Fold] | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows before each row, after it, or in its whole group.
 
@@ -144,12 +145,24 @@ def scan(
     and then combined with the totals of the other pieces. Tied rows stay in one piece, so end
     ``order`` with ``ROW_TOKEN`` where ties can be many.
 
-    ``rows`` is read three times. It should be a table, or an aggregate whose shuffle is reused.
+    ``rows`` is read three times. It should be a table, or an aggregate whose shuffle is reused. A
+    caller that has counted ``at_most`` so many rows is spared the cutting if those are very few.
     """
     sides = [(before or {}, _earlier), (after or {}, _later), (overall or {}, _everywhere)]
     folds = {name: (fold, frame) for side, frame in sides for name, fold in side.items()}
-    pieces = _cut_into_pieces(rows, keys, order)
+    position = [F.col(name) for name in order]
+
+    def within(group: Column) -> dict[str, Column]:
+        return {
+            name: fold.aggregate(fold.value).over(frame(group, position))
+            for name, (fold, frame) in folds.items()
+        }
+
+    if at_most is not None and at_most <= piece_rows(rows) * _LANDMARKS_PER_PARTITION:
+        found = within(F.struct(*keys)).items()
+        return rows.withColumns({n: folds[n][0].combine(F.lit(None), value) for n, value in found})
 
+    pieces = _cut_into_pieces(rows, keys, order)
     group, number = F.col("_piece.keys"), [F.col("_piece.number")]
     other_pieces = (
         pieces.where("_is_cut")
@@ -163,13 +176,8 @@ def scan(
             ],
         )
     )
-    piece, position = F.col("_piece"), [F.col(name) for name in order]
-    own_piece = pieces.withColumns(
-        {
-            f"_inner_{name}": fold.aggregate(fold.value).over(frame(piece, position))
-            for name, (fold, frame) in folds.items()
-        }
-    )
+    inner = within(F.col("_piece"))
+    own_piece = pieces.withColumns({f"_inner_{name}": value for name, value in inner.items()})
     results = []
     for name, (fold, frame) in folds.items():
         combine = F.coalesce if frame is _everywhere else fold.combine
@@ -211,5 +219,5 @@ def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         step = f"_number + if(get(_cuts, _number + {2**bit - 1}) <= _place, {2**bit}, 0)"
         placed = placed.withColumn("_number", F.expr(step))
     piece = F.struct(F.struct(*keys).alias("keys"), F.col("_number").alias("number"))
-    marked = placed.withColumn("_is_cut", F.isnotnull("_cuts"))
-    return marked.select(*rows.columns, "_is_cut", evaluate_once(piece).alias("_piece"))
+    marked = placed.select(*rows.columns, "_number", F.isnotnull("_cuts").alias("_is_cut"))
+    return compute_once(marked, "_number", F.col("_number")).withColumn("_piece", piece).drop("_number")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import evaluate_once, filled, sum_if
+from txnrisk.functions.columns import compute_once, filled, sum_if
 from txnrisk.functions.json_objects import is_object, json_type, parse_entries
 from txnrisk.functions.times import seconds_between
 from txnrisk.operators.messages import payload_text
@@ -80,9 +80,8 @@ def measure_drift(archive: DataFrame, live: DataFrame, rules: RuleSet = CURRENT_
 def profile_payloads(messages: DataFrame) -> DataFrame:
     """Which top-level keys arrive with which JSON types, and whether the fixed schema expects them."""
     text, entries = payload_text(), F.col("entries")
-    objects = messages.withColumn("entries", evaluate_once(parse_entries(text))).where(
-        is_object(text, entries.isNotNull())
-    )
+    parsed = compute_once(messages, "entries", parse_entries(text))
+    objects = parsed.where(is_object(text, entries.isNotNull()))
     # An empty object yields one row without a key, so that it still counts as an object.
     keys = objects.select("appended_at", F.posexplode_outer(entries).alias("place", "field_name", "value"))
     kinds = Snapshot(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.loading import judge_alerts
+from txnrisk.operators.loading import distinct_messages, judge_alerts
 from txnrisk.operators.maintenance import drop_copies, reconcile
 from txnrisk.operators.scoring import find_alerts
 from txnrisk.plans import shared_sql as sql
@@ -141,7 +141,7 @@ def reconcile_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the alerts that were lost, stored too often or stored without a message."""
     data = Dataset(spark, data_dir)
     saved = judge_alerts(data.table("alert_messages")).where(F.col("outcome") == "saved")
-    return reconcile(saved, data.table("stored_alerts"))
+    return reconcile(distinct_messages(saved), data.table("stored_alerts"))
 
 
 RECONCILE_ALERT_TABLE_SQL = f"""

@@ -107,9 +107,10 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RISK_PROPAGATION_SQL = f"""
     WITH RECURSIVE passes AS (
-        SELECT DISTINCT 0 AS pass, user_id, merchant, (user_id IN {_FRAUD_USERS})::DOUBLE AS prior,
+        SELECT DISTINCT 0 AS pass, user_id, merchant, (known.user_id IS NOT NULL)::DOUBLE AS prior,
             NULL::DOUBLE AS merchant_risk, prior AS user_risk
-        FROM card_transactions WHERE user_id IS NOT NULL AND merchant IS NOT NULL
+        FROM card_transactions LEFT JOIN {_FRAUD_USERS} known USING (user_id)
+        WHERE user_id IS NOT NULL AND merchant IS NOT NULL
         UNION ALL
         SELECT pass + 1, user_id, merchant, prior, shared,
             0.15 * prior + 0.85 * avg(shared) OVER (PARTITION BY user_id)

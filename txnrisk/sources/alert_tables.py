@@ -1,11 +1,12 @@
 """The Parquet tables that the loader can fill. They differ in what counts as the same alert."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
@@ -33,9 +34,14 @@ class Delivery(NamedTuple):
     last_appended: datetime
 
 
-class AlertStore(Protocol):
+class AlertStore(ABC):
     """What the loader needs from a table."""
 
+    def refusal(self) -> Column | None:
+        """The reason why this table cannot take an otherwise sound alert; null where it can."""
+        return None
+
+    @abstractmethod
     def store(self, alerts: DataFrame, delivery: Delivery) -> None:
         """Keep a batch's saved alerts. Storing the same batch again must change nothing."""
 
@@ -68,7 +74,7 @@ class MessageTable(Table):
         return self.read().agg(F.max(name)).first()[0] if self.commits() else None
 
 
-class AlertTable(MessageTable):
+class AlertTable(MessageTable, AlertStore):
     """The alert table: one row per saved message, with a unique id and its load time."""
 
     def __init__(self, folder: Location, existing: DataFrame | None = None):
@@ -98,10 +104,11 @@ class DistinctAlertTable(AlertTable):
         return missing_alerts(rows, self.read())
 
 
-class CurrentAlertTable(KeyedTable):
+class CurrentAlertTable(KeyedTable, AlertStore):
     """One row per user and window, holding the greatest value reported for each field.
 
-    Reports that lack a user or a window start are kept in the table ``keyless``.
+    Messages that lack a user or a window start are refused as ``no_key``. Such rows among the
+    ``existing`` ones are kept in the table ``keyless``.
     """
 
     def __init__(self, folder: Location, existing: DataFrame | None = None):
@@ -109,14 +116,14 @@ class CurrentAlertTable(KeyedTable):
         values = [F.max(name).alias(name) for name in STORED_ALERT if name not in USER_WINDOW]
         origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise("both")
         super().__init__(folder / "current", layout, USER_WINDOW, [*values, origin.alias("origin")])
-        self.keyless = Table(folder / "keyless", layout)
+        self.keyless = Table(folder / "keyless", {"alert_id": "bigint", **STORED_ALERT})
         if existing is not None:
-            self._take(existing, "table", _SEED_COMMIT)
+            self.keyless.append(existing.where(~filled(*USER_WINDOW)), _SEED_COMMIT)
+            keyed = existing.where(filled(*USER_WINDOW))
+            self.merge(keyed.withColumn("origin", F.lit("table")), _SEED_COMMIT)
 
-    def store(self, alerts: DataFrame, delivery: Delivery) -> None:
-        self._take(alerts, "topic", delivery.commit)
+    def refusal(self) -> Column:
+        return F.when(~filled(*USER_WINDOW), "no_key")
 
-    def _take(self, alerts: DataFrame, origin: str, commit: str) -> None:
-        reports = alerts.withColumn("origin", F.lit(origin))
-        self.keyless.append(reports.where(~filled(*USER_WINDOW)), commit)
-        self.merge(reports.where(filled(*USER_WINDOW)), commit)
+    def store(self, alerts: DataFrame, delivery: Delivery) -> None:
+        self.merge(alerts.withColumn("origin", F.lit("topic")), delivery.commit)

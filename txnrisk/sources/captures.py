@@ -17,7 +17,7 @@ def stream_capture(capture: Location) -> DataFrame:
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
     reader = capture.spark.readStream.schema(ddl(MESSAGE))
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path, recursiveFileLookup=True)
 
 
 def replay_batches(messages: DataFrame, staging: Location) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.schemas import MESSAGE_ID, STORED_ALERT
-from txnrisk.sources.alert_tables import Delivery
+from txnrisk.sources.alert_tables import AlertStore, Delivery
 from txnrisk.sources.files import Location
 
 _SQL_TYPES = {
@@ -16,10 +16,12 @@ _SQL_TYPES = {
     "int": "INTEGER",
     "double": "DOUBLE PRECISION",
 }
+# Derby has no TEXT, and its DOUBLE cannot hold NaN or infinity, so amounts are kept as text there.
+_DERBY_TYPES = {**_SQL_TYPES, "string": "CLOB", "double": "CLOB"}
 _ROWS_PER_INSERT = 10_000
 
 
-class DatabaseAlertTable:
+class DatabaseAlertTable(AlertStore):
     """An alert table in PostgreSQL or Derby, created if absent. The database fills in id and time.
 
     Messages that the table already holds are left out, so a repeated batch adds nothing, and a
@@ -47,7 +49,7 @@ class DatabaseAlertTable:
         self._properties = dict(properties or {})
         self._connections = connections
         self._create_if_absent()
-        self._knows_messages = set(MESSAGE_ID) <= set(self._read().columns)
+        self._column_types = dict(self._read().dtypes)
 
     @classmethod
     def embedded(cls, folder: Location) -> "DatabaseAlertTable":
@@ -57,12 +59,16 @@ class DatabaseAlertTable:
         """
         return cls(folder.spark, f"jdbc:derby:{folder.local_path()};create=true")
 
+    def refusal(self) -> Column:
+        # PostgreSQL cannot store this character, and one such row would fail its whole batch.
+        return F.when(F.col("user_id").contains("\0"), "bad_value")
+
     def store(self, alerts: DataFrame, delivery: Delivery) -> None:
-        if self._knows_messages:
-            unseen = alerts.join(self._stored_near(alerts), [*MESSAGE_ID], "anti")
-            rows = unseen.select(*STORED_ALERT, *MESSAGE_ID)
-        else:
-            rows = alerts.select(*STORED_ALERT)
+        names = list(STORED_ALERT)
+        if self._column_types.keys() >= set(MESSAGE_ID):
+            alerts = alerts.join(self._stored_near(alerts), [*MESSAGE_ID], "anti")
+            names += MESSAGE_ID
+        rows = alerts.select(*[F.col(name).cast(self._column_types[name]) for name in names])
         writer = rows.write.options(numPartitions=self._connections, batchsize=_ROWS_PER_INSERT)
         writer.jdbc(self._url, self._quoted_name, "append", self._properties)
 
@@ -70,9 +76,10 @@ class DatabaseAlertTable:
         """The whole table, read in ranges of its id."""
         limits = f'(SELECT MIN("id") AS "low", MAX("id") AS "high" FROM {self._quoted_name}) ids'
         low, high = self._spark.read.jdbc(self._url, limits, properties=self._properties).first()
-        return self._read(
+        rows = self._read(
             column="id", lowerBound=low or 0, upperBound=high or 0, numPartitions=self._connections
         )
+        return rows.withColumn("max_amount", F.col("max_amount").cast("double"))
 
     def _stored_near(self, alerts: DataFrame) -> DataFrame:
         """The stored messages within the batch's offsets: one indexed range per topic partition."""
@@ -89,7 +96,7 @@ class DatabaseAlertTable:
 
     def _create_if_absent(self) -> None:
         # Spark's own CREATE TABLE cannot declare an identity, a default or a constraint.
-        types = {**_SQL_TYPES, "string": "CLOB"} if self._url.startswith("jdbc:derby") else _SQL_TYPES
+        types = _DERBY_TYPES if self._url.startswith("jdbc:derby") else _SQL_TYPES
         parts = [
             '"id" BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY',
             *[f'"{name}" {types[kind]}' for name, kind in STORED_ALERT.items()],

@@ -1,6 +1,7 @@
 """Folders on any file system that the session's Hadoop configuration can reach."""
 
 from collections.abc import Callable
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text

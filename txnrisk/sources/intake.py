@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
-from txnrisk.operators.loading import judge_alerts, stored_fields
+from txnrisk.operators.loading import distinct_messages, judge_alerts, stored_fields
 from txnrisk.operators.maintenance import replace_outdated
 from txnrisk.operators.messages import decode_transactions, transaction_reject_reason
 from txnrisk.sources.files import Location
@@ -25,23 +25,27 @@ class Landed(NamedTuple):
 
 
 def _write_by_outcome(judged: DataFrame, folder: Location) -> Landed:
-    """Write one sub-folder per outcome in a single pass. Only rejected messages keep their bytes."""
+    """Write one sub-folder per outcome, in a single pass."""
     is_rejected = F.col("outcome") == "rejected"
-    slim = judged.withColumn("msg_value", F.when(is_rejected, F.col("msg_value")))
-    written = write_once(slim, folder, ["outcome"])
+    written = write_once(judged, folder, ["outcome"])
     return Landed(written.where(~is_rejected), written.where(is_rejected))
 
 
 def sort_messages(messages: DataFrame, folder: Location) -> Landed:
-    """Write the decoded transactions apart from the messages without a time and their ``reason``."""
+    """Write the decoded transactions apart from the messages without a time.
+
+    Those keep their original bytes and get a ``reason``.
+    """
     judged = decode_transactions(messages).withColumn("reason", transaction_reject_reason())
     outcome = F.when(filled("reason"), "rejected").otherwise("accepted")
-    return _write_by_outcome(judged.drop("is_json").withColumn("outcome", outcome), folder)
+    payload = F.when(filled("reason"), F.col("msg_value"))
+    sorted_out = judged.drop("is_json").withColumns({"outcome": outcome, "msg_value": payload})
+    return _write_by_outcome(sorted_out, folder)
 
 
 def sort_alerts(messages: DataFrame, folder: Location) -> Landed:
     """Write the alert messages by what the loader would do; ``accepted`` is saved or skipped."""
-    return _write_by_outcome(judge_alerts(messages), folder)
+    return _write_by_outcome(distinct_messages(judge_alerts(messages)), folder)
 
 
 def backfill(table: DataFrame, alerts: DataFrame, folder: Location) -> Landed:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 
 from txnrisk.schemas import ddl
 from txnrisk.sources.files import Location
+from txnrisk.sources.workspace import narrow_to
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -127,7 +128,7 @@ class KeyedTable:
         """The current rows; with ``only``, just those whose key occurs there."""
         rows = self._scan(self._layers)
         if only is not None:
-            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "semi")
+            rows = narrow_to(rows, only.select(*self._keys))
         return self._reduce(rows) if len(self._layers) > 1 else rows
 
     def superseded(self) -> list[str]:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from txnrisk.sources.files import Location, Scratch
 
@@ -47,8 +47,7 @@ class Snapshot:
     def __init__(self, rows: DataFrame, **measures: Column):
         """Write the rows. ``measures`` are further aggregates, whose values go to ``measured``."""
         spark = rows.sparkSession
-        row_bytes = sum(_field_bytes(field) for field in rows.schema)
-        measures = {"rows": F.count("*"), "bytes": F.sum(row_bytes), **measures}
+        measures = {"rows": F.count("*"), "bytes": _total_bytes(rows), **measures}
         observation = Observation()
         observed = rows.observe(observation, *[value.alias(key) for key, value in measures.items()])
         self._folder = work_folder(spark, "snapshot")
@@ -57,19 +56,32 @@ class Snapshot:
         self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
         self.measured = dict(observation.get)
         self.count = self.measured["rows"]
-        self.is_small = may_broadcast(spark, self.measured["bytes"] or 0)
+        self.is_small = may_broadcast(spark, self.measured["bytes"])
 
     def discard(self) -> None:
         """Remove the files. ``rows`` cannot be read afterwards."""
         self._folder.discard()
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return F.zeroifnull(F.octet_length(F.to_json(field.name))) + _FIELD_BYTES
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.zeroifnull(F.octet_length(field.name)) + _FIELD_BYTES
-    return F.lit(_FIELD_BYTES)
+def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that match a row of ``keys``, which should be cached.
+
+    If the keys measure small they are broadcast, and the table is filtered without a shuffle.
+    """
+    wanted = keys.distinct()
+    if may_broadcast(keys.sparkSession, keys.agg(_total_bytes(keys)).first()[0]):
+        wanted = F.broadcast(wanted)
+    return table.join(wanted, keys.columns, "semi")
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    sizes = [f"{_FIELD_BYTES * len(rows.columns)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            sizes.append(f"zeroifnull(octet_length(to_json(`{field.name}`)))")
+        elif isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"zeroifnull(octet_length(`{field.name}`))")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from txnrisk.functions.times import floor_time
 from txnrisk.operators.messages import decode_transactions, encode_alerts
 from txnrisk.operators.scoring import SCORED_FIELDS, as_scored_windows, features, is_alert
 from txnrisk.rules import CURRENT_RULES, RuleSet
-from txnrisk.schemas import MESSAGE
+from txnrisk.schemas import MESSAGE, USER_WINDOW
 from txnrisk.sources.files import Location
 from txnrisk.sources.tables import Ledger, Table
 from txnrisk.sources.topics import Topic
@@ -71,6 +71,16 @@ class Detector(StreamJob):
             return False
         return self.audit.last["status"] == "ok" or self.quarantine.has(commit)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        event_time = F.col("event_time")
+        return decode_transactions(messages, SCORED_FIELDS).select(
+            *MESSAGE,
+            F.when(event_time.isNotNull(), F.col("user_id")).alias("user_id"),
+            floor_time(event_time, self._rules.window_seconds).alias("window_start"),
+            "amount",
+            "country",
+        )
+
     def process(self, batch: DataFrame, commit: str) -> None:
         # The audit row settles the batch's fate, so a restart never both publishes and quarantines.
         if not self.audit.ends_with(commit):
@@ -92,7 +102,7 @@ class Detector(StreamJob):
         replayed = again.audit.commits()
         for commit in self.quarantine.commits():
             if commit not in replayed:
-                again.process(self.quarantine.read([commit]), commit)
+                again.process(again.prepare(self.quarantine.read([commit])), commit)
         return again
 
     def _screen(self, messages: DataFrame, commit: str) -> dict:
@@ -127,11 +137,7 @@ class Detector(StreamJob):
 
         That row lets one pass over the payloads yield both the alerts and every audited count.
         """
-        event_time = F.col("event_time")
-        groups = decode_transactions(messages, SCORED_FIELDS).groupBy(
-            F.when(event_time.isNotNull(), F.col("user_id")).alias("user_id"),
-            floor_time(event_time, self._rules.window_seconds).alias("window_start"),
-        )
+        groups = messages.groupBy(*USER_WINDOW)
         windows = groups.agg(*features(self._approximate), F.max("batch_no").alias("batch_no"))
         return as_scored_windows(windows, self._rules)
 

@@ -23,6 +23,15 @@ _DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# For checkpoints on a local disk, where Hadoop already keeps checksums and where Spark's usual way of
+# renaming starts several shell processes per file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream of messages that is handled micro-batch by micro-batch.
@@ -50,11 +59,12 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """Defaults for the query's session."""
-        spark = self.folder.spark
-        if not runs_on_one_machine(spark):
-            return dict(_DEFAULT_SETTINGS)
-        cores = str(spark.sparkContext.defaultParallelism)
-        return {**_DEFAULT_SETTINGS, "spark.sql.shuffle.partitions": cores}
+        spark, settings = self.folder.spark, dict(_DEFAULT_SETTINGS)
+        if self.folder.local_path():
+            settings.update(_LOCAL_DISK_SETTINGS)
+        if runs_on_one_machine(spark):
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return settings
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: at the interval ``every`` for ever, or else until it has caught up."""

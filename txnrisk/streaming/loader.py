@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.loading import OUTCOMES, judge_alerts, receipts
+from txnrisk.operators.loading import OUTCOMES, distinct_messages, judge_alerts, receipts
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
 from txnrisk.sources.alert_tables import AlertStore, Delivery, MessageTable
 from txnrisk.sources.files import Location
@@ -38,9 +38,12 @@ class Loader(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.counts.ends_with(commit)
 
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return judge_alerts(messages, self.table.refusal())
+
     def process(self, batch: DataFrame, commit: str) -> None:
         outcome = F.col("outcome")
-        with cached(judge_alerts(batch)) as judged:
+        with cached(distinct_messages(batch)) as judged:
             found = judged.agg(
                 F.max("batch_no").alias("batch_no"),
                 F.count("*").alias("messages"),

@@ -1,8 +1,6 @@
 """Jobs that let only the first message of its kind through."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
@@ -10,32 +8,18 @@ from txnrisk.operators.messages import decode_transactions
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, TRANSACTION, pick
 from txnrisk.sources.files import Location
 from txnrisk.sources.tables import Table, write_once
-from txnrisk.sources.workspace import cached
+from txnrisk.sources.workspace import cached, narrow_to
 from txnrisk.streaming.job import StreamJob
 
 _ARRIVAL = ("batch_no", "appended_at", *MESSAGE_ID)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str | Column], carry: Sequence[str]) -> DataFrame:
-    """The first message of each key, in the batch that brings it. Needs the update output mode.
-
-    ``dropDuplicates`` would keep an arbitrary one of a batch's messages and send all repeats of a
-    key to one task. A running minimum is exact, and collapses repeats before the shuffle.
-    """
-    # In a stream, current_timestamp is the batch's start, and stays so when the batch is repeated.
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    state = stamped.groupBy(*keys).agg(
-        F.min(F.struct("batch_time", *_ARRIVAL, *carry)).alias("first"),
-        F.max("batch_time").alias("last_batch_time"),
-    )
-    new = state.where(F.col("first.batch_time") == F.col("last_batch_time"))
-    return new.select("*", "first.*").drop("first", "batch_time", "last_batch_time")
-
-
 class Deduplicator(StreamJob):
     """Appends to ``passed`` the first timed message of each event id, and all without one.
 
-    A resend is recognised however late it comes, so the state grows with the number of events.
+    ``dropDuplicates`` would keep an arbitrary one of a batch's messages and send all resends of an
+    event to one task. A running minimum is exact, and collapses resends before the shuffle. They
+    are recognised however late they come, so the state grows with the number of events.
     """
 
     output_mode = "update"
@@ -49,10 +33,20 @@ class Deduplicator(StreamJob):
         return self.passed.has(commit)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        timed = decode_transactions(messages).where(filled("event_time"))
-        anonymous = F.when(F.isnull("event_id"), F.struct(*MESSAGE_ID)).alias("anonymous")
-        carry = [name for name in TRANSACTION if name != "event_id"]
-        return first_arrivals(timed, ["event_id", anonymous], [*carry, "event_time"])
+        values = [name for name in TRANSACTION if name != "event_id"]
+        # In a stream, current_timestamp is the batch's start, also when the batch is repeated.
+        events = (
+            decode_transactions(messages)
+            .where(filled("event_time"))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("event_id", F.when(F.isnull("event_id"), F.struct(*MESSAGE_ID)).alias("place"))
+            .agg(
+                F.min(F.struct("batch_time", *_ARRIVAL, *values, "event_time")).alias("first"),
+                F.max("batch_time").alias("last_batch_time"),
+            )
+        )
+        new = events.where(F.col("first.batch_time") == F.col("last_batch_time"))
+        return new.select("event_id", "first.*")
 
     def process(self, batch: DataFrame, commit: str) -> None:
         self.passed.append(batch, commit)
@@ -61,16 +55,16 @@ class Deduplicator(StreamJob):
 class NewCountries(StreamJob):
     """Appends to ``reports`` a known user's first payment from a country new to their history.
 
-    The history is taken from ``archive`` once, when the job's folder is first used.
+    The history is taken from ``archive`` once, when the job's folder is first used. The reports
+    themselves are the job's memory of what it has reported.
     """
 
-    output_mode = "update"
     _PAIR = ("user_id", "country")
 
     def __init__(self, folder: Location, archive: DataFrame):
         super().__init__(folder)
         pairs = archive.select(*self._PAIR).where(filled(*self._PAIR)).distinct()
-        self._history = write_once(pairs, folder / "history")
+        self._history = write_once(pairs, folder / "history").withColumn("in_history", F.lit(True))
         layout = {
             **pick(TRANSACTION, *self._PAIR),
             **pick(MESSAGE, *MESSAGE_ID),
@@ -85,11 +79,12 @@ class NewCountries(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         placed = decode_transactions(messages, [*self._PAIR, "amount"]).where(filled(*self._PAIR))
-        return first_arrivals(placed, self._PAIR, ["amount", "event_time"])
+        return placed.select(*self._PAIR, F.struct(*_ARRIVAL, "amount", "event_time").alias("message"))
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        with cached(batch) as pairs:
-            history = self._history.join(pairs.select("user_id").distinct(), "user_id", "semi")
-            sizes = history.groupBy("user_id").agg(F.count("*").alias("known_countries"))
-            unknown = pairs.join(history, [*self._PAIR], "anti")
-            self.reports.append(unknown.join(sizes, "user_id"), commit)
+        reported = self.reports.read().select(*self._PAIR, F.lit(False).alias("in_history"))
+        with cached(batch.groupBy(*self._PAIR).agg(F.min("message").alias("message"))) as pairs:
+            seen = narrow_to(self._history.union(reported), pairs.select("user_id"))
+            sizes = seen.groupBy("user_id").agg(F.count_if("in_history").alias("known_countries"))
+            news = pairs.join(seen, [*self._PAIR], "anti").join(sizes, "user_id")
+            self.reports.append(news.select("*", "message.*"), commit)

@@ -16,7 +16,7 @@ from txnrisk.rules import COUNTRY_CHANGE_SECONDS, CURRENT_RULES, RuleSet
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
 from txnrisk.sources.files import Location
 from txnrisk.sources.tables import KeyedTable, Table
-from txnrisk.sources.workspace import cached
+from txnrisk.sources.workspace import cached, narrow_to
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.windows import is_future
 
@@ -58,6 +58,7 @@ class CountryChanges(StreamJob):
                 order,
                 before={"previous": max_of(F.struct(*order, "country"))},
                 overall={"known_until": max_of(F.when(~F.col("is_new"), F.col("event_time")))},
+                at_most=2 * payments.count(),
             )
             in_order = F.isnull("known_until") | (F.col("event_time") >= F.col("known_until"))
             changes = trail.where(F.col("is_new") & in_order & changes_country(self._within))
@@ -110,8 +111,7 @@ class CardTesting(StreamJob):
             if first is None:
                 return
             around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
-            touched = arrived.select("user_id", around).distinct()
             recent = self.payments.read().where(period.between(first - 1, last + 1))
-            nearby = recent.join(touched, ["user_id", "period"], "semi")
+            nearby = narrow_to(recent, arrived.select("user_id", around))
             self.matches.merge(probed_spends(arrived.unionByName(nearby)), commit)
             self.payments.append(arrived, commit)
