@@ -5,9 +5,8 @@ import inspect
 import pytest
 
 from tests.compare import assert_matches_sql
-from txnrisk.cli import known_plans
+from txnrisk.plans.catalog import PLANS
 
-PLANS = known_plans()
 STATEMENTS = {
     name: statement
     for name, plan in PLANS.items()

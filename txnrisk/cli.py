@@ -2,174 +2,129 @@
 
 A TOPIC is kafka://HOST:PORT[/NAME][?OPTION=VALUE] or a folder of Parquet messages.
 A TABLE is a jdbc: address (login in TXNRISK_DB_USER and TXNRISK_DB_PASSWORD) or a folder.
+A job keeps its position in its --state folder and resumes from there when it is run again.
 """
 
-import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from dataclasses import fields
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-from txnrisk import plans
-from txnrisk.operators.messages import with_event_time
-from txnrisk.operators.scoring import find_alerts
-from txnrisk.rules import RuleSet
-from txnrisk.schemas import ALERT_TOPIC, TRANSACTION, TRANSACTION_TOPIC
+from txnrisk import commands
+from txnrisk.plans.catalog import PLANS
 from txnrisk.session import get_session
-from txnrisk.sources.addresses import open_alert_table, open_stream, open_topic
-from txnrisk.sources.files import Location
-from txnrisk.sources.synthetic import generate_transactions
-from txnrisk.streaming.detection import Detector
-from txnrisk.streaming.flow import Screening, send_alerts, send_transactions
-from txnrisk.streaming.loader import Loader
-
-_RULE_SETTINGS = [field for field in fields(RuleSet) if field.type in (int, float)]
-
-
-def known_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every plan in ``txnrisk.plans``, by name."""
-    found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, plan in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            if not name.startswith("_") and "data_dir" in inspect.signature(plan).parameters:
-                found[name] = plan
-    return dict(sorted(found.items()))
-
 
-def synthesize(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write a repeatable table of invented transactions."""
-    generate_transactions(spark, args.rows, args.seed, users=args.users).write.parquet(args.target)
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if problem := _conflict(args):
+        parser.error(problem)
+    if args.command == "plans":
+        for name, plan in PLANS.items():
+            print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
+    logging.getLogger("txnrisk").setLevel(logging.INFO)
+    args.run(get_session(f"txnrisk {args.command}"), args)
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send a table of transactions to the transaction topic."""
-    topic = open_topic(spark, args.target, TRANSACTION_TOPIC)
-    print(f"sent {send_transactions(_transactions(spark, args), topic, args.commit)} messages")
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(
+        "txnrisk", description=__doc__, formatter_class=RawDescriptionHelpFormatter
+    )
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    choices.add_parser("plans", help="List the plans that report can run.")
 
-def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Screen a table of transactions in one run and publish its alerts."""
-    alerts = find_alerts(with_event_time(_transactions(spark, args)), _rules(args), args.approximate)
-    topic = open_topic(spark, args.target, ALERT_TOPIC)
-    print(f"sent {send_alerts(alerts, topic, args.commit)} messages")
+    def command(run: Callable, *options: Callable[[ArgumentParser], None], **paths: str) -> None:
+        added = choices.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for name, kind in paths.items():
+            added.add_argument(f"--{name}", required=True, metavar=kind)
+        for add_options in options:
+            add_options(added)
+
+    stream = {"source": "TOPIC", "state": "FOLDER"}
+    command(commands.synthesize, _sizing, target="FOLDER")
+    command(commands.publish, _commit, source="PARQUET", target="TOPIC")
+    command(commands.rescore, _commit, _scoring, source="PARQUET", target="TOPIC")
+    command(commands.detect, _pace, _isolation, _scoring, **stream, target="TOPIC")
+    command(commands.replay, _scoring, state="FOLDER", target="TOPIC")
+    command(commands.load, _pace, _table_kind, **stream, target="TABLE")
+    command(commands.receipts, _pace, **stream)
+    command(commands.screen, _pace, _isolation, _scoring, **stream, alerts="TOPIC", target="TABLE")
+    command(commands.watch, _job, _pace, _rules, **stream)
+    command(commands.backfill, _scoring, source="PARQUET", table="PARQUET", target="FOLDER")
+    command(commands.compact, table="PARQUET", target="FOLDER")
+    command(commands.report, _plan, data="FOLDER")
+    return parser
 
 
-def detect(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score the transaction topic batch by batch and publish alerts."""
-    messages = open_stream(spark, args.source, TRANSACTION_TOPIC)
-    _detector(spark, args).start(messages, args.every).awaitTermination()
+def _conflict(args: Namespace) -> str | None:
+    """What is wrong with arguments that each look fine on their own, if anything."""
+    if getattr(args, "window_seconds", 1) <= 0:
+        return "--window-seconds must be positive"
+    if args.command == "watch" and args.job in commands.HISTORY_JOBS and not args.data:
+        return f"{args.job} needs --data"
+    if args.command == "load" and args.row_per == "message" and args.existing:
+        return "--existing needs --row-per alert or window"
+    if args.command == "load" and args.row_per != "message" and args.target.startswith("jdbc:"):
+        return "a database table has a row per message"
+    return None
 
 
-def replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Screen the batches that a detector quarantined, and publish their alerts."""
-    _detector(spark, args).replay_quarantine()
+def _sizing(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, required=True)
+    parser.add_argument("--seed", type=int, default=0)
+    parser.add_argument("--users", type=int, help="size of the user pool; default: one per row")
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the alert topic's flagged alerts in the alert table."""
-    messages = open_stream(spark, args.source, ALERT_TOPIC, "earliest")
-    loader = Loader(Location(spark, args.state), open_alert_table(spark, args.target))
-    loader.start(messages, args.every).awaitTermination()
+def _commit(parser: ArgumentParser) -> None:
+    parser.add_argument("--commit", default=uuid4().hex, help="a folder takes each name only once")
 
 
-def screen(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the detector and the loader together."""
-    messages = open_stream(spark, args.source, TRANSACTION_TOPIC)
-    flow = Screening(
-        Location(spark, args.state),
-        open_topic(spark, args.alerts, ALERT_TOPIC, "earliest"),
-        open_alert_table(spark, args.target),
-        _rules(args),
-        **_detector_options(args),
+def _pace(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--every", metavar="INTERVAL", help="such as '5 seconds'; default: stop once caught up"
     )
-    if not args.every:
-        flow.run(messages)
-        return
-    with flow.running(messages, args.every):
-        spark.streams.awaitAnyTermination()
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one of the plans on a data folder."""
-    result = known_plans()[args.plan](spark, args.data)
-    if args.target:
-        result.write.parquet(args.target)
-    else:
-        result.show(truncate=40)
-
-
-def _transactions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.read.parquet(args.source).select(*TRANSACTION)
-
-
-def _rules(args: argparse.Namespace) -> RuleSet:
-    return RuleSet(**{field.name: getattr(args, field.name) for field in _RULE_SETTINGS})
+def _isolation(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--isolate-failures", action="store_true", help="quarantine a failed batch and carry on"
+    )
 
 
-def _detector_options(args: argparse.Namespace) -> dict[str, bool]:
-    return {"approximate": args.approximate, "isolate_failures": args.isolate_failures}
+def _rules(parser: ArgumentParser) -> None:
+    rules = parser.add_argument_group("rules")
+    for field in commands.RULE_SETTINGS:
+        name = "--" + field.name.replace("_", "-")
+        rules.add_argument(name, type=field.type, default=field.default, help="default %(default)s")
 
 
-def _detector(spark: SparkSession, args: argparse.Namespace) -> Detector:
-    target = open_topic(spark, args.target, ALERT_TOPIC)
-    return Detector(Location(spark, args.state), target, _rules(args), **_detector_options(args))
+def _scoring(parser: ArgumentParser) -> None:
+    _rules(parser)
+    parser.add_argument("--approximate", action="store_true", help="estimate the country count")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        "txnrisk", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+def _table_kind(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--row-per",
+        choices=["message", "alert", "window"],
+        default="message",
+        help="keep every message, every distinct alert, or one merged row per user and window",
     )
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("plans", help="List the plans that report can run.")
+    parser.add_argument("--existing", metavar="PARQUET", help="alerts that a new table starts with")
 
-    def command(run: Callable, **required: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, isolate_failures=False)
-        for name, kind in required.items():
-            added.add_argument(f"--{name}", required=True, metavar=kind)
-        return added
-
-    synthesizing = command(synthesize, target="FOLDER")
-    publishing = command(publish, source="PARQUET", target="TOPIC")
-    rescoring = command(rescore, source="PARQUET", target="TOPIC")
-    detecting = command(detect, source="TOPIC", target="TOPIC", state="FOLDER")
-    replaying = command(replay, target="TOPIC", state="FOLDER")
-    loading = command(load, source="TOPIC", target="TABLE", state="FOLDER")
-    screening = command(screen, source="TOPIC", alerts="TOPIC", target="TABLE", state="FOLDER")
-    reporting = command(report, data="FOLDER")
-
-    synthesizing.add_argument("--rows", type=int, required=True)
-    synthesizing.add_argument("--seed", type=int, default=0)
-    synthesizing.add_argument("--users", type=int, help="size of the user pool; default: one per row")
-    reporting.add_argument("plan", choices=known_plans(), metavar="PLAN")
-    reporting.add_argument("--target", metavar="FOLDER", help="write the result instead of showing it")
-    for sub in (publishing, rescoring):
-        sub.add_argument("--commit", default=uuid4().hex, help="a folder takes each name only once")
-    for sub in (detecting, loading, screening):
-        sub.add_argument("--every", metavar="INTERVAL", help="keep running, such as '5 seconds'")
-    for sub in (detecting, screening):
-        sub.add_argument("--isolate-failures", action="store_true", help="quarantine failed batches")
-    for sub in (rescoring, detecting, replaying, screening):
-        rules = sub.add_argument_group("rules")
-        rules.add_argument("--approximate", action="store_true", help="estimate the country count")
-        for field in _RULE_SETTINGS:
-            option = "--" + field.name.replace("_", "-")
-            rules.add_argument(option, type=field.type, default=field.default, help="default: %(default)s")
-    return parser
 
+def _job(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=[*commands.TOPIC_JOBS, *commands.HISTORY_JOBS])
+    needed_by = ", ".join(commands.HISTORY_JOBS)
+    parser.add_argument("--data", metavar="FOLDER", help=f"the tables needed by {needed_by}")
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    args = _parser().parse_args(argv)
-    if args.command == "plans":
-        for name, plan in known_plans().items():
-            print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
-        return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
-    logging.getLogger("txnrisk").setLevel(logging.INFO)
-    args.run(get_session(f"txnrisk {args.command}"), args)
+
+def _plan(parser: ArgumentParser) -> None:
+    parser.add_argument("plan", choices=PLANS, metavar="PLAN")
+    parser.add_argument("--target", metavar="FOLDER", help="write the result instead of showing it")

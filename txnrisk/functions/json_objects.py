@@ -55,9 +55,9 @@ def parse_entries(text: Column) -> Column:
     return F.from_json(text, "map<string, variant>", _OPTIONS)
 
 
-def json_type(value: Column) -> Column:
-    """The name that JSON has for the type of a VARIANT."""
-    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+def json_type(variant_schema: Column) -> Column:
+    """The name that JSON has for a type as ``schema_of_variant`` spells it."""
+    kind = F.substring_index(F.coalesce(variant_schema, F.lit("VOID")), "<", 1)
     return (
         F.when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
         .when(kind == "VOID", "null")

@@ -69,9 +69,12 @@ def fit_rule_weights(windows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     factors = [None] * len(terms)
     if 0 < frauds.sum() < labelled.sum():
         factors = np.exp(_newton(design, labelled, frauds, penalty)).tolist()
-    rows = list(zip(terms, (labelled @ design).tolist(), factors, strict=True))
-    schema = "term string, window_count bigint, odds_factor double"
-    return windows.sparkSession.createDataFrame(rows, schema)
+    report = F.arrays_zip(
+        F.lit(terms).alias("term"),
+        F.lit((labelled @ design).tolist()).cast("array<bigint>").alias("window_count"),
+        F.lit(factors).cast("array<double>").alias("odds_factor"),
+    )
+    return windows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(report))
 
 
 def _newton(design: np.ndarray, labelled: np.ndarray, frauds: np.ndarray, penalty: float) -> np.ndarray:

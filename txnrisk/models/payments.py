@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
 from txnrisk.functions.times import floor_time, time_literal
-from txnrisk.operators.labels import decided
+from txnrisk.operators.labels import decided, with_labels
 from txnrisk.operators.scoring import features, in_windows
 from txnrisk.operators.skew import lookup
 from txnrisk.rules import CURRENT_RULES
@@ -37,10 +37,12 @@ PAYMENT_FIELDS = ("amount", "currency", "country", "merchant_category")
 
 def _amount_band(leading_digits: str) -> str:
     """SQL for an amount's order of magnitude, subdivided where ``leading_digits`` changes."""
-    digit = "CAST(amount / pow(10, floor(log10(amount))) AS INT)"
+    exponent = "floor(log10(amount))"
+    digit = f"CAST(amount / pow(10, {exponent}) AS INT)"
     return f"""CASE WHEN amount <= 0 THEN 'not positive'
                     WHEN amount >= double('inf') THEN 'not finite'
-                    ELSE concat(substr('{leading_digits}', {digit}, 1), 'e', floor(log10(amount))) END"""
+                    WHEN amount < 0.01 THEN 'below a cent'
+                    ELSE concat(substr('{leading_digits}', {digit}, 1), 'e', {exponent}) END"""
 
 
 # Features by name, as SQL over the payment's own fields. The bands start at 1, 2, 3, 5, 10, 20...
@@ -62,6 +64,8 @@ CONTEXT_FEATURES = {
 
 _HASH_SLOTS = 2**14
 _PENALTY = 0.001
+# Quality on held-out payments stops improving well before the loss has converged.
+_ITERATIONS = 25
 
 
 class PaymentModel:
@@ -90,45 +94,58 @@ def _fit(examples: DataFrame, features: Mapping[str, str]) -> PipelineModel:
     describe = SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
     counted = describe.transform(examples).groupBy(*names, "is_fraud").count()
     # One featureless example of each label keeps the fit defined when a label never occurs.
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("id AS is_fraud", "1 AS count")
+    both_labels = examples.sparkSession.range(0, 2, numPartitions=1)
+    prior = both_labels.selectExpr("id AS is_fraud", "1 AS count")
     hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASH_SLOTS)
     regression = LogisticRegression(
-        labelCol="is_fraud", weightCol="count", regParam=_PENALTY, standardization=False, tol=1e-4
+        labelCol="is_fraud",
+        weightCol="count",
+        regParam=_PENALTY,
+        standardization=False,
+        maxIter=_ITERATIONS,
     )
-    training = Snapshot(counted.unionByName(prior, allowMissingColumns=True))
-    fitted = Pipeline(stages=[hasher, regression]).fit(training.rows)
-    training.discard()
+    with Snapshot(counted.unionByName(prior, allowMissingColumns=True)) as training:
+        fitted = Pipeline(stages=[hasher, regression]).fit(training.rows)
     return PipelineModel([describe, *fitted.stages])
 
 
+def train_on_own_fields(
+    transactions: DataFrame, labels: DataFrame, folder: Location
+) -> PaymentModel:
+    """A model of the labelled rows that needs only ``PAYMENT_FIELDS``, and so suits a stream."""
+    examples = with_labels(transactions, labels, *PAYMENT_FIELDS, how="inner")
+    return PaymentModel.train(examples, folder)
+
+
 def received_before(cutoff: datetime) -> Column:
     """True for a row that arrived before the time that separates training from scoring."""
     return F.col("received_at") < time_literal(cutoff)
 
 
-def describe_payments(transactions: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row per transaction id, as it first arrived, with the fields for ``CONTEXT_FEATURES``.
-
-    ``is_early`` tells whether it arrived before ``cutoff``. A payment's context holds only rows from
-    its own side of that line, so nothing later leaks into training.
-    """
-    length = CURRENT_RULES.window_seconds
-    rows = transactions.withColumn("is_early", received_before(cutoff))
-    first_row = F.min(F.struct("received_at", "is_early", "user_id", "event_time", *PAYMENT_FIELDS))
-    payments = (
-        rows.where(filled("transaction_id"))
+def first_arrivals(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per transaction id, as it first arrived, with ``is_fraud`` where that is decided."""
+    first_row = F.min(F.struct("received_at", "user_id", "event_time", *PAYMENT_FIELDS))
+    return (
+        transactions.where(filled("transaction_id"))
         .groupBy("transaction_id")
         .agg(first_row.alias("first"))
-        .select("transaction_id", "first.*")
-        .withColumn("window_start", floor_time(F.col("event_time"), length))
+        .join(decided(labels), "transaction_id", "left")
+        .select("transaction_id", "first.*", "is_fraud")
     )
-    scope = [*USER_WINDOW, "is_early"]
-    return lookup(payments, in_windows(rows, length).groupBy(*scope).agg(*features()), scope, "left")
+
+
+def with_context(payments: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add what the ``transactions`` say about each payment's window, for ``CONTEXT_FEATURES``."""
+    length = CURRENT_RULES.window_seconds
+    windows = in_windows(transactions, length).groupBy(*USER_WINDOW).agg(*features())
+    placed = payments.withColumn("window_start", floor_time(F.col("event_time"), length))
+    return lookup(placed, windows, USER_WINDOW, "left")
 
 
 def measure_quality(scored: DataFrame) -> dict[str, float | None]:
     """The number of labelled rows, the area under their ROC curve and their mean squared error."""
     label, probability, count = F.col("is_fraud"), F.col("fraud_probability"), F.col("count")
+    squared_error = F.try_divide(F.sum(count * (probability - label) ** 2), F.sum(count))
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="fraud_probability", labelCol="is_fraud", weightCol="count"
     )
@@ -136,7 +153,7 @@ def measure_quality(scored: DataFrame) -> dict[str, float | None]:
         found = outcomes.agg(
             F.zeroifnull(F.sum(count)).alias("labelled"),
             F.zeroifnull(F.sum(count * label)).alias("frauds"),
-            F.try_divide(F.sum(count * (probability - label) ** 2), F.sum(count)).alias("squared_error"),
+            squared_error.alias("squared_error"),
         ).first()
         area = evaluator.evaluate(outcomes) if 0 < found.frauds < found.labelled else None
     return {**found.asDict(), "roc_area": area}
@@ -155,15 +172,17 @@ def train_and_test(
 ) -> Trial:
     """Train on the payments before ``cutoff`` and score the rest with the model as it was saved.
 
-    ``folder`` receives the model, the scores and a report on their quality.
+    A payment's context holds only rows from its own side of the cutoff, so nothing later leaks into
+    training. ``folder`` receives the model, the scores and a report on their quality.
     """
-    described = describe_payments(transactions, cutoff)
-    payments = Snapshot(described.join(decided(labels), "transaction_id", "left"))
-    examples = payments.rows.where(F.col("is_early") & filled("is_fraud"))
-    model = PaymentModel.train(examples, folder / "model", CONTEXT_FEATURES)
-    scored = model.score(payments.rows.where(~F.col("is_early")))
-    scores = write_once(scored.select("transaction_id", "is_fraud", "fraud_probability"), folder / "scores")
-    payments.discard()
+    early = received_before(cutoff)
+    with Snapshot(first_arrivals(transactions, labels)) as payments:
+        labelled = payments.rows.where(early & filled("is_fraud"))
+        examples = with_context(labelled, transactions.where(early))
+        model = PaymentModel.train(examples, folder / "model", CONTEXT_FEATURES)
+        later = with_context(payments.rows.where(~early), transactions.where(~early))
+        scored = model.score(later).select("transaction_id", "is_fraud", "fraud_probability")
+        scores = write_once(scored, folder / "scores")
 
     quality = measure_quality(scores)
     (folder / "quality.json").create_atomically(lambda draft: draft.write_text(json.dumps(quality)))

@@ -65,18 +65,21 @@ def transaction_reject_reason() -> Column:
 def encode_transactions(transactions: DataFrame) -> DataFrame:
     """One message without key per transaction. Null fields are left out."""
     record = F.struct(*[F.col(name).alias(key) for name, key in _WIRE_KEY.items()])
-    return transactions.select(
-        F.lit(None).cast("binary").alias("msg_key"),
-        F.to_json(record, {"ignoreNullFields": "true"}).cast("binary").alias("msg_value"),
-    )
+    return _as_messages(transactions, F.lit(None), record)
 
 
 def encode_alerts(alerts: DataFrame) -> DataFrame:
     """One message per alert, keyed by user. Null fields are left out."""
+    return _as_messages(alerts, F.col("user_id"), F.struct(*ALERT))
+
+
+def _as_messages(rows: DataFrame, key: Column, record: Column) -> DataFrame:
     options = {"ignoreNullFields": "true", "timestampNTZFormat": _WIRE_TIME}
-    return alerts.select(
-        F.col("user_id").cast("binary").alias("msg_key"),
-        F.to_json(F.struct(*ALERT), options).cast("binary").alias("msg_value"),
+    batch_no = F.col("batch_no") if "batch_no" in rows.columns else F.lit(None)
+    return rows.select(
+        key.cast("binary").alias("msg_key"),
+        F.to_json(record, options).cast("binary").alias("msg_value"),
+        batch_no.cast("int").alias("batch_no"),
     )
 
 

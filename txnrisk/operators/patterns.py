@@ -98,8 +98,8 @@ def probes_and_spends(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -
     )
 
 
-def probed_spends(payments: DataFrame) -> DataFrame:
-    """The spends among ``probes_and_spends`` that have probes shortly, and strictly, before them.
+def probed_spends(payments: DataFrame, count: int) -> DataFrame:
+    """The spends among ``count`` ``probes_and_spends`` with probes shortly, and strictly, before.
 
     Adds ``probe_count`` and ``first_probe_time``, without ever pairing a spend with a probe.
     """
@@ -117,6 +117,7 @@ def probed_spends(payments: DataFrame) -> DataFrame:
         ["at", "is_probe", *MESSAGE_ID],
         before=probes("recent", ~expires),
         after=probes("older", expires),
+        at_most=2 * count,
     )
     spends = scanned.where(~is_probe).select(
         *payments.columns,

@@ -8,7 +8,7 @@ from txnrisk.functions.times import HOUR, epoch_seconds, floor_time, from_epoch_
 from txnrisk.operators.labels import confirmed_fraud
 from txnrisk.operators.scoring import find_alerts, in_windows
 from txnrisk.operators.skew import ROW_TOKEN, lookup, row_token, scan, sum_of
-from txnrisk.operators.spans import with_burst_start
+from txnrisk.operators.spans import merge_into_bursts
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import FLAGS, USER_WINDOW
 from txnrisk.sources.workspace import Snapshot
@@ -59,15 +59,11 @@ def merge_into_cases(stored_alerts: DataFrame, rules: RuleSet = CURRENT_RULES) -
             *peaks,
         )
     )
+    counts = [F.sum(name).alias(name) for name in ("window_count", "row_count")]
     return (
-        with_burst_start(stretches, length)
-        .groupBy("user_id", F.col("burst_start").alias("case_start"))
-        .agg(
-            (F.max("last_time") + seconds(length)).alias("case_end"),
-            F.sum("window_count").alias("window_count"),
-            F.sum("row_count").alias("row_count"),
-            *peaks,
-        )
+        merge_into_bursts(stretches, length, [*counts, *peaks])
+        .withColumn("last_time", F.col("last_time") + seconds(length))
+        .withColumnsRenamed({"first_time": "case_start", "last_time": "case_end"})
     )
 
 

@@ -4,6 +4,7 @@ A strike of n users is kept as n memberships, never as its n^2 pairs. Every pass
 written to the work folder and reads only such tables.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -94,26 +95,32 @@ def _follow(rows: DataFrame, column: str, moves: Snapshot) -> DataFrame:
 def trace_from(sources: DataFrame, strikes: DataFrame) -> DataFrame:
     """Every user that the ``sources`` reach, with the ``hops`` to the nearest and its id.
 
-    This is a breadth-first search from all sources at once. Ties go to the smallest id.
+    This is a breadth-first search from all sources at once, with one pass per hop. Ties go to the
+    smallest id.
     """
-    members = Snapshot(strikes.select("user_id", "strike"))
-    nearest = F.min("nearest_source").alias("nearest_source")
+    start = sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source")
+    frontiers = [Snapshot(start)]
+    with Snapshot(strikes.select("user_id", "strike")) as members:
+        while frontiers[-1].count:
+            frontiers.append(_next_frontier(members.rows, frontiers))
+    return _all_rows(frontiers)
 
-    def spread(frontier: Snapshot, over: str, to: str) -> DataFrame:
-        return lookup(members.rows, frontier.rows, [over], small=frontier.is_small).groupBy(to).agg(nearest)
-
-    frontiers = [Snapshot(sources.select("user_id", F.col("user_id").alias("nearest_source")))]
-    while frontiers[-1].count:
-        touched = Snapshot(spread(frontiers[-1], "user_id", "strike"))
-        reached = spread(touched, "strike", "user_id")
-        # Links run both ways, so a neighbour that is not new was found in one of the last two passes.
-        for known in frontiers[-2:]:
-            reached = reached.join(known.rows, "user_id", "anti")
-        frontiers.append(Snapshot(reached))
-        touched.discard()
-    members.discard()
-    found = [
-        frontier.rows.select("user_id", F.lit(hops).alias("hops"), "nearest_source")
-        for hops, frontier in enumerate(frontiers)
-    ]
-    return reduce(DataFrame.union, found)
+
+def _next_frontier(members: DataFrame, frontiers: Sequence[Snapshot]) -> Snapshot:
+    last, hops = frontiers[-1], len(frontiers)
+    offers = lookup(members, last.rows, ["user_id"], small=last.is_small)
+    nearest = F.min("nearest_source").alias("nearest_source")
+    with Snapshot(offers.groupBy("strike").agg(nearest)) as touched:
+        reached = lookup(members, touched.rows, ["strike"], small=touched.is_small)
+        # Links run both ways, so a neighbour that is not new lies in one of the last two frontiers.
+        return Snapshot(
+            reached.select("user_id", F.lit(hops).alias("hops"), "nearest_source")
+            .union(_all_rows(frontiers[-2:]))
+            .groupBy("user_id")
+            .agg(F.min("hops").alias("hops"), nearest)
+            .where(F.col("hops") == hops)
+        )
+
+
+def _all_rows(snapshots: Sequence[Snapshot]) -> DataFrame:
+    return reduce(DataFrame.union, [snapshot.rows for snapshot in snapshots])

@@ -20,8 +20,10 @@ ROW_TOKEN = "row_token"
 # Session setting: the mean size, in rows, below which pieces are not worth cutting.
 PIECE_ROWS_SETTING = "spark.txnrisk.skew.minPieceRows"
 _PIECE_ROWS = 1024
-_LANDMARKS_PER_PARTITION = 16
+# Pieces vary in size and are placed by hash, so it takes many per partition to even out the load.
+_LANDMARKS_PER_PARTITION = 128
 _MAX_LANDMARKS = 2**17
+_PIECES_WORTH_CUTTING = 16
 
 
 def row_token(rows: DataFrame) -> Column:
@@ -158,7 +160,7 @@ def scan(
             for name, (fold, frame) in folds.items()
         }
 
-    if at_most is not None and at_most <= piece_rows(rows) * _LANDMARKS_PER_PARTITION:
+    if at_most is not None and at_most <= piece_rows(rows) * _PIECES_WORTH_CUTTING:
         found = within(F.struct(*keys)).items()
         return rows.withColumns({n: folds[n][0].combine(F.lit(None), value) for n, value in found})
 
@@ -212,6 +214,7 @@ def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         _landmarks(rows, _key_hash(keys).alias("_key"), place.alias("_place"))
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
     )
     placed = _attach(rows, cuts, keys).withColumns({"_place": place, "_number": F.lit(0)})
     # A binary search, unrolled so that it stays in generated code, which never copies the array.

@@ -1,6 +1,8 @@
 """The rules applied to other spans of time than the fixed window: sliding, trailing and sessions."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
@@ -113,44 +115,48 @@ def score_trailing_spans(transactions: DataFrame, rules: RuleSet = CURRENT_RULES
     return apply_rules(spans, rules)
 
 
-def with_burst_start(stretches: DataFrame, gap: int) -> DataFrame:
-    """Add ``burst_start`` to a user's stretches of activity from ``first_time`` to ``last_time``.
+def merge_into_bursts(
+    stretches: DataFrame,
+    gap: int,
+    combine: Sequence[Column],
+    distinct: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Merge each user's stretches of activity that are at most ``gap`` seconds apart.
+
+    A stretch runs from ``first_time`` to ``last_time`` inside one period of ``gap`` seconds. A
+    burst has the same two columns and may be of any length. ``combine`` holds aggregates that can
+    be applied to their own results; ``distinct`` names the distinct counts to add, with the column
+    that each one counts.
 
-    Stretches at most ``gap`` seconds apart belong to one burst, of any length. Each must lie inside
-    one period of ``gap`` seconds. Bursts are found week by week, and only one row for each week
-    that is active at its edge takes part in joining them up.
+    Bursts are first found week by week. Only those at the edge of a week then meet the user's other
+    weeks, so even a user who never pauses adds no more than two bursts a week to any one task.
     """
-    first, last, reach = F.col("first_time"), F.col("last_time"), seconds(gap)
-    block_length = max(_BURST_BLOCK_SECONDS // gap, 1) * gap
-    in_block = Window.partitionBy("user_id", "block").orderBy(first)
-    earlier = (Window.unboundedPreceding, -1)
-    follows = first <= F.max(last).over(in_block.rowsBetween(*earlier)) + reach
-    local = (
-        stretches.withColumn("block", floor_time(first, block_length))
-        .withColumn("opening", F.when(follows, None).otherwise(first))
-        .withColumn("local_start", F.max("opening").over(in_block))
+    distinct = distinct or {}
+    first, last, week = F.col("first_time"), F.col("last_time"), F.col("scope")
+    week_length = max(_BURST_BLOCK_SECONDS // gap, 1) * gap
+    burst = ["user_id", "scope", "first_time"]
+    latest = F.max(last).alias("last_time")
+    at_edge = (first <= week + seconds(gap)) | (last >= week + seconds(week_length - gap))
+    within_weeks = (
+        _date_back_to_burst_start(stretches.withColumn("scope", floor_time(first, week_length)), gap)
+        .groupBy(*burst, *distinct.values())
+        .agg(latest, *combine)
+        .withColumn("last_time", F.max(last).over(Window.partitionBy(*burst)))
+        .withColumn("scope", F.when(~at_edge, week))
     )
+    counts = [F.count_distinct(column).alias(name) for name, column in distinct.items()]
+    bursts = _date_back_to_burst_start(within_weeks, gap).groupBy(*burst)
+    return bursts.agg(latest, *combine, *counts).drop("scope")
 
-    block, across = F.col("block"), Window.partitionBy("user_id").orderBy("block")
-    unbroken = F.col("continues") & (F.col("last_start") == first)
-    true_start = F.when(unbroken, None).otherwise(F.col("last_start"))
-    continuations = (
-        local.groupBy("user_id", block)
-        .agg(
-            F.min(first).alias("first_time"),
-            F.max(last).alias("last_time"),
-            F.max("local_start").alias("last_start"),
-        )
-        .where((first <= block + reach) | (last >= block + seconds(block_length - gap)))
-        .withColumn("continues", first <= F.lag(last).over(across) + reach)
-        .withColumn("inherited", F.max(true_start).over(across.rowsBetween(*earlier)))
-        .where("continues")
-        .select("user_id", block, first.alias("continued"), "inherited")
-    )
-    start = F.when(F.col("local_start") == F.col("continued"), F.col("inherited"))
-    return local.join(continuations, ["user_id", "block"], "left").select(
-        *stretches.columns, start.otherwise(F.col("local_start")).alias("burst_start")
-    )
+
+def _date_back_to_burst_start(stretches: DataFrame, gap: int) -> DataFrame:
+    """Replace each ``first_time`` by that of its burst, looking only within a user's ``scope``."""
+    first = F.col("first_time")
+    in_order = Window.partitionBy("user_id", "scope").orderBy(first)
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(first <= reached + seconds(gap), None).otherwise(first)
+    marked = stretches.withColumn("opening", opening)
+    return marked.withColumn("first_time", F.max("opening").over(in_order))
 
 
 def score_sessions(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
@@ -165,9 +171,14 @@ def score_sessions(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> D
             *partial_features(),
         )
     )
-    sessions = (
-        with_burst_start(stretches, gap)
-        .groupBy("user_id", F.col("burst_start").alias("session_start"))
-        .agg(F.max("last_time").alias("session_end"), *merged_features())
+    combine = [F.sum("txn_count").alias("txn_count"), F.max("max_amount").alias("max_amount")]
+    bursts = merge_into_bursts(stretches, gap, combine, {"distinct_countries": "country"})
+    sessions = bursts.select(
+        "user_id",
+        F.col("first_time").alias("session_start"),
+        F.col("last_time").alias("session_end"),
+        "txn_count",
+        "distinct_countries",
+        "max_amount",
     )
     return apply_rules(sessions, rules)

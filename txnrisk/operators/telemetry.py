@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import filled, flag, is_finite, sum_if
 from txnrisk.functions.times import MINUTE, floor_time, parse_log_time, seconds_between
 from txnrisk.operators.messages import with_json
-from txnrisk.operators.skew import max_of, min_of, scan, sum_of, with_previous
+from txnrisk.operators.skew import Fold, max_of, min_of, scan, sum_of, with_previous
 from txnrisk.schemas import MESSAGE_ID
 from txnrisk.sources.workspace import Snapshot
 
@@ -63,71 +63,84 @@ def _is(*names: str) -> Column:
     return F.col("event_name").isin(*names)
 
 
-def _events(lines: DataFrame, names: Sequence[str], *columns: str) -> DataFrame:
+def _events(lines: DataFrame, names: Sequence[str], *columns: str) -> Snapshot:
     """Each line of the named events once. Lines that cannot spell such a name are not parsed."""
     might_match = F.col("log_line").rlike("|".join(map(re.escape, [*names, "\\u"])))
     parsed = parse_log_lines(lines.where(might_match), ["event_name", *columns])
-    return parsed.where(_is(*names)).select(*_LINE, "event_name", *columns).distinct()
+    return Snapshot(parsed.where(_is(*names)).select(*_LINE, "event_name", *columns).distinct())
+
+
+def _look_back(events: Snapshot, **folds: Fold) -> DataFrame:
+    """Add aggregates over the earlier lines of each line's container."""
+    return scan(events.rows, ["container"], ["line_no"], before=folds, at_most=events.count)
 
 
 def rebuild_batches(lines: DataFrame) -> DataFrame:
-    """What became of each batch that a detector received. A falling batch id marks a restart."""
+    """What became of each batch that a detector received. An id that does not rise is a restart."""
     names = ["batch_received", "fraud_detected", "batch_completed", "batch_processing_failed"]
-    events = _events(lines, names, "batch_id", "fraud_records", "duration_sec").where(filled("batch_id"))
-    opens, batch_id = _is("batch_received"), F.col("batch_id")
-    opening = F.when(opens, F.struct("line_no", batch_id))
-    placed = scan(events, ["container"], ["line_no"], before={"opened": max_of(opening)})
+    with _events(lines, names, "batch_id", "fraud_records", "duration_sec") as events:
+        batches = Snapshot(_batch_outcomes(events))
+    restart = F.col("restart")
+    return _look_back(batches, restarts=sum_of(restart)).select(
+        *_LINE,
+        (F.col("restarts") + restart + 1).alias("run_no"),
+        "batch_id",
+        "status",
+        "alert_count",
+        "duration_sec",
+    )
 
-    def first_value(event: str, column: str) -> Column:
-        return F.min_by(column, F.when(_is(event), F.col("line_no")))
 
+def _batch_outcomes(events: Snapshot) -> DataFrame:
+    """One row per line that opens a batch, summing up the lines with its id until the next one."""
+    batch_id, line_no, open_id = F.col("batch_id"), F.col("line_no"), F.col("opened.batch_id")
+    opens = _is("batch_received") & filled("batch_id")
     status = (
         F.when(F.bool_or(_is("batch_processing_failed")), "failed")
         .when(F.bool_or(_is("batch_completed")), "completed")
         .otherwise("unfinished")
     )
-    owner = F.when(opens, F.col("line_no")).otherwise(F.col("opened.line_no"))
-    batches = Snapshot(
-        placed.where(opens | (batch_id == F.col("opened.batch_id")))
-        .groupBy("container", owner.alias("owner"), batch_id)
+
+    def first_value(event: str, column: str) -> Column:
+        return F.min_by(column, F.when(_is(event), line_no))
+
+    return (
+        _look_back(events, opened=max_of(F.when(opens, F.struct(line_no, batch_id))))
+        .where(opens | (batch_id == open_id))
+        .withColumn("opening_line", F.when(opens, line_no).otherwise(F.col("opened.line_no")))
+        .groupBy("container", "opening_line", batch_id)
         .agg(
-            F.max(flag(opens & (batch_id <= F.col("opened.batch_id")))).alias("restart"),
+            F.max(flag(opens & (batch_id <= open_id))).alias("restart"),
             status.alias("status"),
             first_value("fraud_detected", "fraud_records").alias("alert_count"),
             first_value("batch_completed", "duration_sec").alias("duration_sec"),
         )
-    ).rows
-    restart = F.col("restart")
-    return scan(batches, ["container"], ["owner"], before={"restarts": sum_of(restart)}).select(
-        "container",
-        F.col("owner").alias("line_no"),
-        (F.col("restarts") + restart + 1).alias("run_no"),
-        batch_id,
-        "status",
-        "alert_count",
-        "duration_sec",
+        .withColumnRenamed("opening_line", "line_no")
     )
 
 
 def summarise_loader_runs(lines: DataFrame) -> DataFrame:
-    """Per run of a loader: messages received, read again after a restart, saved and failed."""
+    """Per run of a loader: messages received, read again after a restart, saved and failed.
+
+    A run's rereads are its receipts of identifiable messages, less those of messages that it was
+    the first run to receive.
+    """
     counted = {
         "message_received": "received_count",
         "fraud_alert_saved": "saved_count",
         "db_insert_failed": "failed_count",
     }
-    place = ["topic", *MESSAGE_ID]
-    events = _events(lines, ["consumer_started", *counted], "logged_at", *place)
+    place, run = ["topic", *MESSAGE_ID], ["container", "start_line_no"]
     start = F.when(_is("consumer_started"), F.col("line_no"))
     message = F.when(_is("message_received") & filled(*place), F.struct(*place))
-    run = ["container", "start_line_no"]
-    visits = Snapshot(
-        scan(events, ["container"], ["line_no"], before={"last_start": max_of(start)})
-        .withColumn("start_line_no", F.coalesce(start, F.col("last_start")))
-        .where(filled("start_line_no"))
-        .groupBy(*run, "event_name", message.alias("message"))
-        .agg(F.count("*").alias("lines"), F.min("logged_at").alias("logged_at"))
-    ).rows
+    with _events(lines, ["consumer_started", *counted], "logged_at", *place) as events:
+        visits = Snapshot(
+            _look_back(events, last_start=max_of(start))
+            .withColumn("start_line_no", F.coalesce(start, F.col("last_start")))
+            .where(filled("start_line_no"))
+            .groupBy(*run, "event_name", message.alias("message"))
+            .agg(F.count("*").alias("lines"), F.min("logged_at").alias("logged_at"))
+        ).rows
 
     runs = visits.groupBy(*run).agg(
         F.min(F.when(_is("consumer_started"), F.col("logged_at"))).alias("started_at"),
@@ -137,7 +150,10 @@ def summarise_loader_runs(lines: DataFrame) -> DataFrame:
     first_reads = (
         visits.where(filled("message"))
         .groupBy("container", "message")
-        .agg(F.min(run[1]).alias(run[1]), F.min_by("lines", run[1]).alias("lines"))
+        .agg(
+            F.min("start_line_no").alias("start_line_no"),
+            F.min_by("lines", "start_line_no").alias("lines"),
+        )
         .groupBy(*run)
         .agg(F.sum("lines").alias("first_reads"))
     )
@@ -149,13 +165,13 @@ def summarise_loader_runs(lines: DataFrame) -> DataFrame:
 
 def find_outages(lines: DataFrame) -> DataFrame:
     """Each unbroken run of failed attempts to reach the broker or the database."""
-    attempts = _events(lines, [*_BROKER_EVENTS, *_DATABASE_EVENTS], "logged_at").withColumn(
-        "dependency", F.when(_is(*_BROKER_EVENTS), "broker").otherwise("database")
-    )
-    link, line = ["container", "dependency"], F.struct("line_no", "logged_at")
+    events = _events(lines, [*_BROKER_EVENTS, *_DATABASE_EVENTS], "logged_at")
+    dependency = F.when(_is(*_BROKER_EVENTS), "broker").otherwise("database")
+    attempts, link = events.rows.withColumn("dependency", dependency), ["container", "dependency"]
     failed = F.col("event_name").endswith(_RETRY_SUFFIX)
+    next_success = min_of(F.when(~failed, F.struct("line_no", "logged_at")))
     outages = (
-        scan(attempts, link, ["line_no"], after={"success": min_of(F.when(~failed, line))})
+        scan(attempts, link, ["line_no"], after={"success": next_success}, at_most=events.count)
         .where(failed)
         .groupBy(*link, "success")
         .agg(

@@ -78,21 +78,8 @@ def measure_drift(archive: DataFrame, live: DataFrame, rules: RuleSet = CURRENT_
 
 
 def profile_payloads(messages: DataFrame) -> DataFrame:
-    """Which top-level keys arrive with which JSON types, and whether the fixed schema expects them."""
-    text, entries = payload_text(), F.col("entries")
-    parsed = compute_once(messages, "entries", parse_entries(text))
-    objects = parsed.where(is_object(text, entries.isNotNull()))
-    # An empty object yields one row without a key, so that it still counts as an object.
-    keys = objects.select("appended_at", F.posexplode_outer(entries).alias("place", "field_name", "value"))
-    kinds = Snapshot(
-        keys.groupBy("field_name", json_type(F.col("value")).alias("json_type")).agg(
-            F.count("*").alias("message_count"),
-            F.min("appended_at").alias("first_seen"),
-            F.max("appended_at").alias("last_seen"),
-            F.count_if(F.zeroifnull("place") == 0).alias("leading"),
-        ),
-        objects=F.sum("leading"),
-    )
+    """Which top-level keys arrive with which JSON types, and whether the schema expects them."""
+    kinds = Snapshot(_count_keys(messages), objects=F.sum("leading"))
     name, kind = F.col("field_name"), F.col("json_type")
     numeric = [key for key, column_type in TRANSACTION_JSON.items() if column_type == "double"]
     expected = F.when(name.isin(numeric), "number").otherwise("string")
@@ -107,6 +94,33 @@ def profile_payloads(messages: DataFrame) -> DataFrame:
     )
 
 
+def _count_keys(messages: DataFrame) -> DataFrame:
+    """Per key and type, its payloads and how many of them it is ``leading``.
+
+    Every object has one leading row, since an empty one yields a row without a key. So the objects
+    are counted in the same pass.
+    """
+    text, entries = payload_text(), F.col("entries")
+    return (
+        compute_once(messages, "entries", parse_entries(text))
+        .where(is_object(text, entries.isNotNull()))
+        .select("appended_at", F.posexplode_outer(entries).alias("place", "field_name", "value"))
+        .groupBy("field_name", F.schema_of_variant("value").alias("schema"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(F.zeroifnull("place") == 0).alias("leading"),
+            F.min("appended_at").alias("first_seen"),
+            F.max("appended_at").alias("last_seen"),
+        )
+        .groupBy("field_name", json_type(F.col("schema")).alias("json_type"))
+        .agg(
+            *[F.sum(name).alias(name) for name in ("message_count", "leading")],
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Gaps, redeliveries and load per ``source_table`` and partition."""
     partition, offset = ["source_table", "msg_partition"], F.col("msg_offset")

@@ -22,7 +22,7 @@ from txnrisk.sources.synthetic import generate_transactions
 from txnrisk.sources.tables import write_once
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.sources.workspace import runs_on_one_machine, work_folder
-from txnrisk.streaming.detection import Detector
+from txnrisk.streaming.detection import Detector, OutageDrill
 from txnrisk.streaming.flow import Screening, send_alerts, send_transactions
 
 # Session setting: the JDBC address of a scratch database for screen_live_broker_to_database.
@@ -119,14 +119,10 @@ BATCH_AUDIT_TOTALS_SQL = f"""
 def _run_outage_drill(
     spark: SparkSession, data_dir: str, refused: Collection[int]
 ) -> tuple[Detector, FolderTopic]:
-    def check_target(batch_no: int) -> None:
-        if batch_no in refused:
-            raise ConnectionRefusedError(f"the alert topic refuses batch {batch_no}")
-
     folder = work_folder(spark, "drill")
     topic = _alert_topic(folder)
-    detector = Detector(folder, topic, isolate_failures=True, check_target=check_target)
-    return detector.run(Dataset(spark, data_dir).replay("transaction_messages")), topic
+    drill = OutageDrill(folder, topic, refused)
+    return drill.run(Dataset(spark, data_dir).replay("transaction_messages")), topic
 
 
 def isolate_failed_batches(

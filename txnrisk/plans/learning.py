@@ -8,7 +8,7 @@ from txnrisk.models import payments
 from txnrisk.models.anomalies import score_anomalies
 from txnrisk.models.calibration import calibrate_scores, fit_rule_weights
 from txnrisk.models.segments import assign_segments, spending_habits
-from txnrisk.operators.labels import labelled_windows, with_labels
+from txnrisk.operators.labels import labelled_windows
 from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import USER_WINDOW
 from txnrisk.sources.dataset import Dataset
@@ -33,9 +33,8 @@ def stream_model_scoring(
     """Train on a payment's own fields, and score the stream with the saved model."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "model-scoring")
     early = data.with_tokens("card_transactions").where(payments.received_before(cutoff))
-    examples = with_labels(early, data.table("fraud_labels"), *payments.PAYMENT_FIELDS, how="inner")
-    job = ModelScorer(folder, payments.PaymentModel.train(examples, folder / "model"))
-    return job.run(data.stream("transaction_messages")).scores.read()
+    model = payments.train_on_own_fields(early, data.table("fraud_labels"), folder / "model")
+    return ModelScorer(folder, model).run(data.stream("transaction_messages")).scores.read()
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,18 @@
-"""The Spark session for the command line. Library calls work with any session they are given."""
+"""The Spark session of the command line. Library calls work with any session they are given."""
 
 from pyspark.sql import SparkSession
 
+# None of these changes a result. They cut what every micro-batch and every pass of a loop costs.
+SESSION_SETTINGS = {
+    # Do not record the Python call site of every expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep all generated code, and share it with the session that each stream clones for itself.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def get_session(name: str) -> SparkSession:
     """The running session, or a new one. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        # Recording the Python call site of every expression slows down each micro-batch.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()

@@ -49,25 +49,30 @@ class AlertStore(ABC):
 class MessageTable(Table):
     """A table with at most one row per message, however often a topic is read.
 
-    A redelivered message keeps its broker time. So a batch is compared only with the rows that
-    are as recent as itself, and not at all when it is newer than the whole table.
+    A redelivered message keeps its broker time. So a batch is compared only with the commits that
+    reach up to its own times, and with none when it is newer than the whole table.
     """
 
     def __init__(self, folder: Location, layout: Mapping[str, str]):
         super().__init__(folder, layout)
-        self._last_appended = self._greatest("appended_at") or datetime.min
+        newest = self._greatest("appended_at") or datetime.min
+        self._reaches_up_to = dict.fromkeys(self.commits(), newest)
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Append those of a batch's rows that the table does not hold yet."""
         self.append(self._complete(self._unseen(rows, delivery), delivery), delivery.commit)
-        self._last_appended = max(self._last_appended, delivery.last_appended)
+        self._reaches_up_to[delivery.commit] = delivery.last_appended
 
     def _unseen(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
-        if delivery.first_appended > self._last_appended:
+        first, last = delivery.first_appended, delivery.last_appended
+        overlapping = [commit for commit, time in self._reaches_up_to.items() if time >= first]
+        if not overlapping:
             return rows
-        span = time_literal(delivery.first_appended), time_literal(delivery.last_appended)
-        return rows.join(self.read().where(F.col("appended_at").between(*span)), [*MESSAGE_ID], "anti")
+        in_span = F.col("appended_at").between(time_literal(first), time_literal(last))
+        return rows.join(self.read(overlapping).where(in_span), [*MESSAGE_ID], "anti")
 
     def _complete(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
+        """Add the columns that the table itself fills in."""
         return rows
 
     def _greatest(self, name: str):

@@ -44,6 +44,11 @@ LAYOUTS = {
 }
 
 
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The columns that ``LAYOUTS`` lists under ``name``, from the Parquet data at ``path``."""
+    return spark.read.schema(ddl(LAYOUTS[name])).parquet(path).select(*LAYOUTS[name])
+
+
 class Dataset:
     """Readers for the tables in ``LAYOUTS``."""
 
@@ -53,7 +58,7 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return self.spark.read.schema(ddl(LAYOUTS[name])).parquet(self._path(name))
+        return read_table(self.spark, name, self._path(name))
 
     def with_tokens(self, name: str) -> DataFrame:
         """A table with a token per physical row, by which even exact copies can be spread."""

@@ -77,18 +77,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_atomically(self, write: Callable[["Location"], object]) -> None:
+    def create_atomically(self, write: Callable[["Scratch"], object]) -> None:
         """Let ``write`` fill a hidden sibling, then rename that into place.
 
         Readers see all of the result or none of it. Nothing is ever overwritten: if the location
-        exists, an earlier attempt finished and ``write`` is not called.
+        exists, an earlier attempt finished and ``write`` is not called. If ``write`` discards its
+        draft, nothing is created.
         """
         if self.exists():
             return
-        draft = Scratch(Location(self.spark, self._path.getParent().toString()), "_draft")
+        draft = Scratch(Location(self.spark, self._path.getParent().toString() or "."), "_draft")
         try:
             write(draft)
-            if self.exists() or not self._fs.rename(draft._path, self._path):
+            if draft.exists() and (self.exists() or not self._fs.rename(draft._path, self._path)):
                 raise OSError(f"could not commit {self}; is another job writing there?")
         finally:
             draft.discard()

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 
 from txnrisk.schemas import ddl
 from txnrisk.sources.files import Location
-from txnrisk.sources.workspace import narrow_to
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -23,9 +22,13 @@ def write_once(rows: DataFrame, target: Location, partition_by: Sequence[str] =
     return target.spark.read.schema(rows.schema).parquet(str(target))
 
 
+def in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """The layout's columns of the rows, in its order and with its types."""
+    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()])
+
+
 def _commit(rows: DataFrame, layout: Mapping[str, str], target: Location) -> None:
-    typed = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()]
-    target.create_atomically(lambda draft: rows.selectExpr(*typed).write.parquet(str(draft)))
+    target.create_atomically(lambda draft: in_layout(rows, layout).write.parquet(str(draft)))
 
 
 class Table:
@@ -35,22 +38,25 @@ class Table:
         self.folder = folder.make_folder()
         self.layout = layout
 
+    def commit_folder(self, commit: str) -> Location:
+        return self.folder / f"commit={commit}"
+
     def has(self, commit: str) -> bool:
-        return (self.folder / f"commit={commit}").exists()
+        return self.commit_folder(commit).exists()
 
     def commits(self) -> list[str]:
         return [name.removeprefix("commit=") for name in self.folder.names()]
 
     def append(self, rows: DataFrame, commit: str) -> None:
         """Add the layout's columns of ``rows``, unless this commit is already there."""
-        _commit(rows, self.layout, self.folder / f"commit={commit}")
+        _commit(rows, self.layout, self.commit_folder(commit))
 
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
         """The whole table, or just the named commits."""
         reader = self.folder.spark.read.schema(ddl(self.layout))
         if commits is None:
             return reader.parquet(str(self.folder), recursiveFileLookup=True)
-        return reader.parquet(*[f"{self.folder}/commit={commit}" for commit in commits])
+        return reader.parquet(*[str(self.commit_folder(commit)) for commit in commits])
 
     def stream(self) -> DataFrame:
         """All commits, past and future, in micro-batches of bounded size."""
@@ -124,11 +130,9 @@ class KeyedTable:
         if len(self._layers) > self._spare_layers + 1:
             self._compact()
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, just those whose key occurs there."""
+    def read(self) -> DataFrame:
+        """The current rows, one per key."""
         rows = self._scan(self._layers)
-        if only is not None:
-            rows = narrow_to(rows, only.select(*self._keys))
         return self._reduce(rows) if len(self._layers) > 1 else rows
 
     def superseded(self) -> list[str]:

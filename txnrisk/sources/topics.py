@@ -1,17 +1,17 @@
 """Topics: a Kafka topic, or a Parquet folder standing in for one. Both carry the same columns."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import row_in_task
 from txnrisk.functions.times import in_utc
 from txnrisk.schemas import MESSAGE
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import Table
+from txnrisk.sources.files import Location, Scratch
+from txnrisk.sources.tables import Table, in_layout
 
 
 class Topic(Protocol):
@@ -20,20 +20,23 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """The messages, as a stream with the ``MESSAGE`` columns."""
 
-    def publish(self, messages: DataFrame, commit: str, batch_no: int | None = None) -> int:
-        """Send rows of ``msg_key`` and ``msg_value``, and return how many were sent."""
+    def publish(self, messages: DataFrame, commit: str) -> int:
+        """Send rows of ``msg_key``, ``msg_value`` and ``batch_no``, and return their number."""
 
+    def has(self, commit: str) -> bool:
+        """True if the topic knows that it holds this commit and would not take it again."""
 
-def _counted(messages: DataFrame, send: Callable[[DataFrame], None]) -> int:
+
+def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
     sent = Observation()
-    send(messages.observe(sent, F.count("*").alias("messages")))
-    return sent.get["messages"]
+    return messages.observe(sent, F.count("*").alias("messages")), sent
 
 
 class FolderTopic(Table):
     """A topic kept as a table. A commit's messages are published exactly once, all together.
 
-    Each writing task is a partition. Offsets rise from commit to commit, with gaps.
+    Each writing task is a partition. Offsets rise from commit to commit, with gaps. Publishing no
+    messages leaves no trace.
     """
 
     _OFFSETS_PER_COMMIT = 2**33
@@ -43,19 +46,26 @@ class FolderTopic(Table):
         self.name = name
         self._commits = len(self.commits())
 
-    def publish(self, messages: DataFrame, commit: str, batch_no: int | None = None) -> int:
+    def publish(self, messages: DataFrame, commit: str) -> int:
         if self.has(commit):
             return 0
-        envelope: dict[str, Column] = {
+        envelope = {
             "topic": F.lit(self.name),
             "msg_partition": F.spark_partition_id(),
             "msg_offset": row_in_task() + self._commits * self._OFFSETS_PER_COMMIT,
             "appended_at": in_utc(F.current_timestamp()),
-            "batch_no": F.lit(batch_no),
         }
-        sent = _counted(messages.withColumns(envelope), lambda rows: self.append(rows, commit))
-        self._commits += 1
-        return sent
+        rows, sent = _counted(in_layout(messages.withColumns(envelope), MESSAGE))
+
+        def write(draft: Scratch) -> None:
+            rows.write.parquet(str(draft))
+            if not sent.get["messages"]:
+                draft.discard()
+
+        self.commit_folder(commit).create_atomically(write)
+        if sent.get["messages"]:
+            self._commits += 1
+        return sent.get["messages"]
 
 
 @dataclass(frozen=True)
@@ -86,10 +96,14 @@ class KafkaTopic:
             F.col("value").alias("msg_value"),
         )
 
-    def publish(self, messages: DataFrame, commit: str, batch_no: int | None = None) -> int:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        options = {"format": self.connector, "mode": "append", "topic": self.name, **self._connection()}
-        return _counted(records, lambda rows: rows.write.save(**options))
+    def publish(self, messages: DataFrame, commit: str) -> int:
+        records, sent = _counted(messages.selectExpr("msg_key AS key", "msg_value AS value"))
+        writer = records.write.format(self.connector).options(**self._connection())
+        writer.save(mode="append", topic=self.name)
+        return sent.get["messages"]
+
+    def has(self, commit: str) -> bool:
+        return False
 
     def _connection(self) -> dict[str, str]:
         # minPartitions lets several tasks share a broker partition that holds much of a batch.

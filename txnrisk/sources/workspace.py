@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,8 @@ class Snapshot:
     """An intermediate result, written to the work folder and measured on the way.
 
     Writing cuts the lineage, so loops do not grow their plans and a lost executor costs one task.
-    The measured size decides whether the rows may be broadcast.
+    The measured size decides whether the rows may be broadcast. As a context manager, a snapshot
+    removes its files at the end of the block.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column):
@@ -58,20 +60,23 @@ class Snapshot:
         self.count = self.measured["rows"]
         self.is_small = may_broadcast(spark, self.measured["bytes"])
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the files. ``rows`` cannot be read afterwards."""
         self._folder.discard()
 
+    def narrow(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows of a large table, with few rows per key, whose key occurs in this snapshot.
 
-def narrow_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that match a row of ``keys``, which should be cached.
-
-    If the keys measure small they are broadcast, and the table is filtered without a shuffle.
-    """
-    wanted = keys.distinct()
-    if may_broadcast(keys.sparkSession, keys.agg(_total_bytes(keys)).first()[0]):
-        wanted = F.broadcast(wanted)
-    return table.join(wanted, keys.columns, "semi")
+        If the snapshot is small, the table is filtered where it lies instead of being shuffled.
+        """
+        keys = self.rows.select(key)
+        return table.join(F.broadcast(keys) if self.is_small else keys.distinct(), key, "semi")
 
 
 def _total_bytes(rows: DataFrame) -> Column:

@@ -2,9 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import sum_if
@@ -16,7 +16,6 @@ from txnrisk.schemas import MESSAGE, USER_WINDOW
 from txnrisk.sources.files import Location
 from txnrisk.sources.tables import Ledger, Table
 from txnrisk.sources.topics import Topic
-from txnrisk.sources.workspace import cached
 from txnrisk.streaming.job import StreamJob
 
 _log = logging.getLogger(__name__)
@@ -44,7 +43,6 @@ class Detector(StreamJob):
 
     A failing batch stops the job and is retried on restart. With ``isolate_failures`` its messages
     go to ``quarantine`` instead, for ``replay_quarantine``, and the job carries on.
-    ``check_target`` is called with the batch number before publishing and may raise to fail it.
     """
 
     def __init__(
@@ -55,7 +53,6 @@ class Detector(StreamJob):
         *,
         approximate: bool = False,
         isolate_failures: bool = False,
-        check_target: Callable[[int], None] = lambda batch_no: None,
     ):
         super().__init__(folder)
         self.audit = Ledger(folder / "audit", BATCH_AUDIT)
@@ -64,7 +61,6 @@ class Detector(StreamJob):
         self._rules = rules
         self._approximate = approximate
         self._isolate_failures = isolate_failures
-        self._check_target = check_target
 
     def has_finished(self, commit: str) -> bool:
         if not self.audit.ends_with(commit):
@@ -98,48 +94,49 @@ class Detector(StreamJob):
         A batch is replayed once however often this is called. Stop this job first if its target
         is a folder, which takes one writer at a time.
         """
-        again = Detector(self.folder / "replay", self._target, self._rules, approximate=self._approximate)
+        folder = self.folder / "replay"
+        again = Detector(folder, self._target, self._rules, approximate=self._approximate)
         replayed = again.audit.commits()
         for commit in self.quarantine.commits():
             if commit not in replayed:
                 again.process(again.prepare(self.quarantine.read([commit])), commit)
         return again
 
-    def _screen(self, messages: DataFrame, commit: str) -> dict:
-        counts = None
-        timed = F.isnotnull("window_start")
-        alerting = timed & is_alert(self._rules)
+    def _screen(self, batch: DataFrame, commit: str) -> dict:
+        """Publish a batch's alerts, and return its counts and status for the audit."""
         try:
-            with cached(self._windows(messages)) as windows:
-                counts = windows.agg(
-                    F.max("batch_no").alias("batch_no"),
-                    F.sum("txn_count").alias("message_count"),
-                    sum_if(~timed, "txn_count").alias("dropped_count"),
-                    F.count_if(timed).alias("window_count"),
-                    F.count_if(alerting).alias("alert_count"),
-                ).first()
-                if counts.message_count:
-                    self._check_target(counts.batch_no)
-                if counts.alert_count:
-                    alerts = encode_alerts(windows.where(alerting))
-                    self._target.publish(alerts, commit, counts.batch_no)
+            return {**self._publish(batch, commit), "status": "ok"}
         except Exception as error:
             if not self._isolate_failures:
                 raise
             _log.exception("batch %s failed and goes to quarantine", commit)
-            size = F.max("batch_no").alias("batch_no"), F.count("*").alias("message_count")
-            counts = counts or messages.agg(*size).first()
-            return {**counts.asDict(), "status": "failed", "error": f"{type(error).__name__}: {error}"}
-        return {**counts.asDict(), "status": "ok"}
-
-    def _windows(self, messages: DataFrame) -> DataFrame:
-        """The scored windows, plus one row without a window for all messages without a time.
-
-        That row lets one pass over the payloads yield both the alerts and every audited count.
-        """
-        groups = messages.groupBy(*USER_WINDOW)
+            failure = {"status": "failed", "error": f"{type(error).__name__}: {error}"}
+        try:
+            return {**self._count(batch), **failure}
+        except Exception:
+            # It was the scoring that failed, not the target, so only the size can be told.
+            _log.exception("batch %s cannot be scored", commit)
+            size = batch.agg(F.max("batch_no").alias("batch_no"), F.count("*").alias("message_count"))
+            return {**size.first().asDict(), **failure}
+
+    def _publish(self, batch: DataFrame, commit: str) -> dict:
+        """Score, count and publish in a single pass over the payloads."""
+        if self._target.has(commit):
+            return self._count(batch)
+        counts = Observation()
+        alerts = self._windows(batch).observe(counts, *_audited_counts()).where("is_alert")
+        self._target.publish(encode_alerts(alerts), commit)
+        return counts.get
+
+    def _count(self, batch: DataFrame) -> dict:
+        return self._windows(batch).agg(*_audited_counts()).first().asDict()
+
+    def _windows(self, batch: DataFrame) -> DataFrame:
+        """The scored windows, plus one row without a window for all messages without a time."""
+        groups = batch.groupBy(*USER_WINDOW)
         windows = groups.agg(*features(self._approximate), F.max("batch_no").alias("batch_no"))
-        return as_scored_windows(windows, self._rules)
+        alerting = F.isnotnull("window_start") & is_alert(self._rules)
+        return as_scored_windows(windows, self._rules).withColumn("is_alert", alerting)
 
     def _record(self, outcome: dict, duration_sec: float, commit: str) -> None:
         record = {
@@ -151,3 +148,28 @@ class Detector(StreamJob):
         }
         self.audit.append(record, commit)
         _log.info("screened %s", record)
+
+
+class OutageDrill(Detector):
+    """A detector whose target refuses certain batches, to rehearse isolation and recovery."""
+
+    def __init__(self, folder: Location, target: Topic, refused: Collection[int]):
+        super().__init__(folder, target, isolate_failures=True)
+        self._refused = refused
+
+    def _publish(self, batch: DataFrame, commit: str) -> dict:
+        message = batch.select("batch_no").first()
+        if message and message.batch_no in self._refused:
+            raise ConnectionRefusedError(f"the alert topic refuses batch {message.batch_no}")
+        return super()._publish(batch, commit)
+
+
+def _audited_counts() -> list[Column]:
+    timed = F.isnotnull("window_start")
+    return [
+        F.max("batch_no").alias("batch_no"),
+        F.sum("txn_count").alias("message_count"),
+        sum_if(~timed, "txn_count").alias("dropped_count"),
+        F.count_if(timed).alias("window_count"),
+        F.count_if("is_alert").alias("alert_count"),
+    ]

@@ -1,6 +1,6 @@
 """Jobs that let only the first message of its kind through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
@@ -8,7 +8,7 @@ from txnrisk.operators.messages import decode_transactions
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, TRANSACTION, pick
 from txnrisk.sources.files import Location
 from txnrisk.sources.tables import Table, write_once
-from txnrisk.sources.workspace import cached, narrow_to
+from txnrisk.sources.workspace import Snapshot
 from txnrisk.streaming.job import StreamJob
 
 _ARRIVAL = ("batch_no", "appended_at", *MESSAGE_ID)
@@ -64,7 +64,7 @@ class NewCountries(StreamJob):
     def __init__(self, folder: Location, archive: DataFrame):
         super().__init__(folder)
         pairs = archive.select(*self._PAIR).where(filled(*self._PAIR)).distinct()
-        self._history = write_once(pairs, folder / "history").withColumn("in_history", F.lit(True))
+        self._history = write_once(pairs, folder / "history")
         layout = {
             **pick(TRANSACTION, *self._PAIR),
             **pick(MESSAGE, *MESSAGE_ID),
@@ -82,9 +82,18 @@ class NewCountries(StreamJob):
         return placed.select(*self._PAIR, F.struct(*_ARRIVAL, "amount", "event_time").alias("message"))
 
     def process(self, batch: DataFrame, commit: str) -> None:
+        history = self._history.withColumn("in_history", F.lit(True))
         reported = self.reports.read().select(*self._PAIR, F.lit(False).alias("in_history"))
-        with cached(batch.groupBy(*self._PAIR).agg(F.min("message").alias("message"))) as pairs:
-            seen = narrow_to(self._history.union(reported), pairs.select("user_id"))
-            sizes = seen.groupBy("user_id").agg(F.count_if("in_history").alias("known_countries"))
-            news = pairs.join(seen, [*self._PAIR], "anti").join(sizes, "user_id")
+        first_message = F.min("message").alias("message")
+        # This window has one row per country, however often the user pays.
+        known_countries = F.count_if("in_history").over(Window.partitionBy("user_id"))
+        with Snapshot(batch.groupBy(*self._PAIR).agg(first_message)) as pairs:
+            seen = pairs.narrow(history.union(reported), "user_id")
+            news = (
+                pairs.rows.unionByName(seen, allowMissingColumns=True)
+                .groupBy(*self._PAIR)
+                .agg(first_message, F.bool_or("in_history").alias("in_history"))
+                .withColumn("known_countries", known_countries)
+                .where(F.isnull("in_history") & (F.col("known_countries") > 0))
+            )
             self.reports.append(news.select("*", "message.*"), commit)

@@ -11,12 +11,12 @@ from txnrisk.functions.columns import filled
 from txnrisk.functions.times import epoch_seconds
 from txnrisk.operators.messages import decode_transactions
 from txnrisk.operators.patterns import PROBE_SECONDS, changes_country, probed_spends, probes_and_spends
-from txnrisk.operators.skew import max_of, scan
+from txnrisk.operators.skew import lookup, max_of, scan
 from txnrisk.rules import COUNTRY_CHANGE_SECONDS, CURRENT_RULES, RuleSet
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
 from txnrisk.sources.files import Location
 from txnrisk.sources.tables import KeyedTable, Table
-from txnrisk.sources.workspace import cached, narrow_to
+from txnrisk.sources.workspace import Snapshot, cached
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.windows import is_future
 
@@ -49,25 +49,29 @@ class CountryChanges(StreamJob):
         return usable.select(*self.positions.layout)
 
     def process(self, batch: DataFrame, commit: str) -> None:
+        with Snapshot(batch) as payments:
+            with cached(payments.narrow(self.positions.read(), "user_id")) as remembered:
+                self.reports.append(self._changes(payments, remembered), commit)
+            self.positions.merge(payments.rows, commit)
+
+    def _changes(self, payments: Snapshot, remembered: DataFrame) -> DataFrame:
         order = ["event_time", "is_new", *MESSAGE_ID]
-        with cached(batch) as payments:
-            remembered = self.positions.read(only=payments).withColumn("is_new", F.lit(False))
-            trail = scan(
-                payments.withColumn("is_new", F.lit(True)).unionByName(remembered),
-                ["user_id"],
-                order,
-                before={"previous": max_of(F.struct(*order, "country"))},
-                overall={"known_until": max_of(F.when(~F.col("is_new"), F.col("event_time")))},
-                at_most=2 * payments.count(),
-            )
-            in_order = F.isnull("known_until") | (F.col("event_time") >= F.col("known_until"))
-            changes = trail.where(F.col("is_new") & in_order & changes_country(self._within))
-            previous = {
-                "previous_time": F.col("previous.event_time"),
-                "previous_country": F.col("previous.country"),
-            }
-            self.reports.append(changes.withColumns(previous), commit)
-            self.positions.merge(payments, commit)
+        is_new, event_time = F.col("is_new"), F.col("event_time")
+        arrived = payments.rows.withColumn("is_new", F.lit(True))
+        trail = scan(
+            arrived.unionByName(remembered.withColumn("is_new", F.lit(False))),
+            ["user_id"],
+            order,
+            before={"previous": max_of(F.struct(*order, "country"))},
+            overall={"known_until": max_of(F.when(~is_new, event_time))},
+            at_most=2 * payments.count,
+        )
+        in_order = F.isnull("known_until") | (event_time >= F.col("known_until"))
+        return trail.where(is_new & in_order & changes_country(self._within)).select(
+            "*",
+            F.col("previous.event_time").alias("previous_time"),
+            F.col("previous.country").alias("previous_country"),
+        )
 
 
 class CardTesting(StreamJob):
@@ -105,13 +109,16 @@ class CardTesting(StreamJob):
         return payments.withColumn("period", period).select(*self.payments.layout)
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        period = F.col("period")
-        with cached(batch) as arrived:
-            first, last = arrived.agg(F.min(period), F.max(period)).first()
-            if first is None:
+        with Snapshot(batch, first=F.min("period"), last=F.max("period")) as arrived:
+            if not arrived.count:
                 return
-            around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
-            recent = self.payments.read().where(period.between(first - 1, last + 1))
-            nearby = narrow_to(recent, arrived.select("user_id", around))
-            self.matches.merge(probed_spends(arrived.unionByName(nearby)), commit)
-            self.payments.append(arrived, commit)
+            with Snapshot(arrived.rows.unionByName(self._stored_near(arrived))) as together:
+                self.matches.merge(probed_spends(together.rows, together.count), commit)
+            self.payments.append(arrived.rows, commit)
+
+    def _stored_near(self, arrived: Snapshot) -> DataFrame:
+        period, span = F.col("period"), arrived.measured
+        around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
+        wanted = arrived.rows.select("user_id", around).distinct()
+        recent = self.payments.read().where(period.between(span["first"] - 1, span["last"] + 1))
+        return lookup(recent, wanted, wanted.columns, "semi", arrived.is_small)
