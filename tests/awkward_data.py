@@ -206,3 +206,9 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     for name, layout in LAYOUTS.items():
         rows = getattr(_Maker(f"{seed}:{name}"), name)()
         pq.write_table(arrow_table(rows, layout), folder / f"{name}.parquet")
+
+
+def write_empty_tables(folder: Path) -> None:
+    """Write every input table into the folder, without rows."""
+    for name, layout in LAYOUTS.items():
+        pq.write_table(arrow_table([], layout), folder / f"{name}.parquet")

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.messages import with_event_time
-from txnrisk.schemas import MESSAGE
+from txnrisk.schemas import MESSAGE, ddl
 from txnrisk.sources.dataset import LAYOUTS
 
 NAN = float("nan")
@@ -37,8 +37,7 @@ def arrow_table(rows: Iterable[Mapping], layout: Mapping[str, str]) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping], layout: Mapping[str, str]) -> DataFrame:
-    ddl = ", ".join(f"{name} {kind}" for name, kind in layout.items())
-    return spark.createDataFrame(arrow_table(rows, layout), ddl)
+    return spark.createDataFrame(arrow_table(rows, layout), ddl(layout))
 
 
 def payment(user, seconds: float, amount=10.0, country="US", **other) -> dict:

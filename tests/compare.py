@@ -1,5 +1,6 @@
 """Comparing results as multisets of rows, and running the plans' SQL in DuckDB."""
 
+import inspect
 import math
 from pathlib import Path
 
@@ -7,8 +8,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from txnrisk.plans.catalog import PLANS
 from txnrisk.sources.dataset import LAYOUTS
 
+# The SQL that stands beside a plan, by the plan's name.
+STATEMENTS = {
+    name: statement
+    for name, plan in PLANS.items()
+    if (statement := getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None))
+}
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
@@ -37,7 +46,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _same(one: object, other: object, tolerance: float) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=tolerance) or (math.isnan(one) and math.isnan(other))
+        both_nan = math.isnan(one) and math.isnan(other)
+        return both_nan or math.isclose(one, other, rel_tol=tolerance)
     return one == other
 
 

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_data import write_awkward_tables
+from tests.awkward_data import write_awkward_tables, write_empty_tables
 from txnrisk.operators.skew import PIECE_ROWS_SETTING
+from txnrisk.session import SESSION_SETTINGS
 from txnrisk.sources.files import Location
 from txnrisk.sources.workspace import BROADCAST_BYTES_SETTING
 
@@ -17,19 +18,18 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # The inputs are tiny, so compiling less, in the JVM and in Spark, is what makes the tests fast.
+    # The inputs are tiny, so compiling less in the JVM is what makes the tests fast.
     java_options = [
         "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
         f"-Dderby.stream.error.file={scratch}/derby.log",
     ]
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", " ".join(java_options))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -57,21 +57,42 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, tmp_path)
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Make small inputs take the paths meant for large ones: cut groups and no broadcast tables."""
-    settings = {
-        PIECE_ROWS_SETTING: "3",
-        BROADCAST_BYTES_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
+def configure(spark):
+    """A function that sets an otherwise unset session setting until the test ends."""
+    changed = []
+
+    def set_for_test(key: str, value: object) -> None:
+        changed.append(key)
+        spark.conf.set(key, str(value))
+
+    yield set_for_test
+    for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Make small inputs take the paths meant for large ones: cut groups and no broadcast tables."""
+    configure(PIECE_ROWS_SETTING, 3)
+    configure(BROADCAST_BYTES_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -1,17 +1,68 @@
 """Every plan that has a statement in SQL gives exactly that statement's result."""
 
-import inspect
+from uuid import uuid4
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql
+from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of
 from txnrisk.plans.catalog import PLANS
+from txnrisk.sources.dataset import Dataset
+from txnrisk.sources.files import Location
+from txnrisk.sources.workspace import RUN_NAME_SETTING
 
-STATEMENTS = {
-    name: statement
-    for name, plan in PLANS.items()
-    if (statement := getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None))
-}
+# The streams whose batches are handled in another way once they are large.
+SIZED_STREAMS = [
+    "stream_country_changes",
+    "stream_new_countries",
+    "stream_probe_then_spend",
+    "stream_watchlist_hits",
+]
+OTHER_STREAMS = [
+    "alert_load_counts",
+    "alert_receipt_audit",
+    "batch_audit_totals",
+    "detect_and_publish_alerts",
+    "isolate_failed_batches",
+    "load_alert_table",
+    "merge_topic_into_archive",
+    "resume_alert_load",
+    "screen_end_to_end",
+    "stream_alert_updates",
+    "stream_dedup_transactions",
+    "stream_final_alerts",
+    "stream_late_transactions",
+    "stream_user_profiles",
+    "upsert_alert_table",
+]
+CRASH = "the job was killed by the test"
+
+
+@pytest.fixture
+def run_with_crashes(spark, configure, monkeypatch):
+    """A function that runs a plan in small batches and kills it after each write of the third."""
+    create = Location.create_atomically
+
+    def create_and_crash(location, write):
+        is_new = not location.exists()
+        create(location, write)
+        if is_new and location.exists() and f"-{2:010d}" in location.name:
+            raise RuntimeError(CRASH)
+
+    def run(name: str, data_dir: str):
+        configure(RUN_NAME_SETTING, uuid4().hex)
+        monkeypatch.setattr(Dataset, "stream", Dataset.replay)
+        monkeypatch.setattr(Location, "create_atomically", create_and_crash)
+        with pytest.raises(StreamingQueryException, match=CRASH):
+            PLANS[name](spark, data_dir)
+        while True:
+            try:
+                return PLANS[name](spark, data_dir)
+            except StreamingQueryException as error:
+                if CRASH not in str(error):
+                    raise
+
+    return run
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -20,6 +71,37 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in OTHER_STREAMS])
 def test_on_awkward_tables(spark, awkward_dir, name):
     assert assert_matches_sql(PLANS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", SIZED_STREAMS + OTHER_STREAMS)
+def test_on_awkward_tables_with_crashes(run_with_crashes, awkward_dir, name):
+    result = run_with_crashes(name, awkward_dir)
+    assert assert_matches_sql(result, STATEMENTS[name], awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", ["approx_heavy_users", "stream_model_scoring"])
+def test_crashes_change_no_estimate(spark, run_with_crashes, awkward_dir, name):
+    undisturbed = rows_of(PLANS[name](spark, awkward_dir))
+    assert_same_rows(run_with_crashes(name, awkward_dir), undisturbed, tolerance=1e-6)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alert_cooldown",
+        "approx_heavy_users",
+        "approx_replayed_events",
+        "backfill_alert_table",
+        "currency_adjusted_alerts",
+        "fraud_rings",
+        "rule_set_backtest",
+        "screen_end_to_end",
+        "stream_alert_updates",
+        "user_segments",
+    ],
+)
+def test_on_empty_tables(spark, empty_dir, name):
+    assert rows_of(PLANS[name](spark, empty_dir)) == []

@@ -128,3 +128,4 @@ def _job(parser: ArgumentParser) -> None:
 def _plan(parser: ArgumentParser) -> None:
     parser.add_argument("plan", choices=PLANS, metavar="PLAN")
     parser.add_argument("--target", metavar="FOLDER", help="write the result instead of showing it")
+    parser.add_argument("--run-name", metavar="NAME", help="repeat a name to resume that run")

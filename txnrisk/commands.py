@@ -20,6 +20,7 @@ from txnrisk.sources.dataset import Dataset, read_table
 from txnrisk.sources.files import Location
 from txnrisk.sources.synthetic import generate_transactions
 from txnrisk.sources.tables import write_once
+from txnrisk.sources.workspace import RUN_NAME_SETTING
 from txnrisk.streaming.context import Archiver, UserProfiles, WatchlistHits
 from txnrisk.streaming.detection import Detector
 from txnrisk.streaming.flow import Screening, send_alerts, send_transactions
@@ -144,6 +145,8 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the plans on a data folder."""
+    if args.run_name:
+        spark.conf.set(RUN_NAME_SETTING, args.run_name)
     result = PLANS[args.plan](spark, args.data)
     if args.target:
         result.write.parquet(args.target)

@@ -49,7 +49,7 @@ LOAD_ALERT_TABLE_SQL = f"SELECT msg_partition, msg_offset, {sql.STORED_FIELDS} F
 
 def alert_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader over the topic's own micro-batches and return its counters."""
-    folder = work_folder(spark, "load")
+    folder = work_folder(spark, "load-counts")
     loader = Loader(folder, AlertTable(folder / "alerts"))
     return loader.run(Dataset(spark, data_dir).replay("alert_messages")).counts.read()
 

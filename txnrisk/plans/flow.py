@@ -117,19 +117,18 @@ BATCH_AUDIT_TOTALS_SQL = f"""
 
 
 def _run_outage_drill(
-    spark: SparkSession, data_dir: str, refused: Collection[int]
+    folder: Location, data_dir: str, refused: Collection[int]
 ) -> tuple[Detector, FolderTopic]:
-    folder = work_folder(spark, "drill")
     topic = _alert_topic(folder)
     drill = OutageDrill(folder, topic, refused)
-    return drill.run(Dataset(spark, data_dir).replay("transaction_messages")), topic
+    return drill.run(Dataset(folder.spark, data_dir).replay("transaction_messages")), topic
 
 
 def isolate_failed_batches(
     spark: SparkSession, data_dir: str, refused: Collection[int] = (1, 4)
 ) -> DataFrame:
     """A drill in which the alert topic refuses some batches: what is published and quarantined."""
-    detector, topic = _run_outage_drill(spark, data_dir, refused)
+    detector, topic = _run_outage_drill(work_folder(spark, "outage"), data_dir, refused)
     report = detector.audit.read().select(
         "batch_no", "status", "message_count", F.col("alert_count").alias("alerts_found")
     )
@@ -150,7 +149,7 @@ def replay_failed_batches(
     spark: SparkSession, data_dir: str, refused: Collection[int] = (1, 4)
 ) -> DataFrame:
     """The same drill followed by the recovery: the topic then holds every batch's alerts, once."""
-    detector, topic = _run_outage_drill(spark, data_dir, refused)
+    detector, topic = _run_outage_drill(work_folder(spark, "recovery"), data_dir, refused)
     detector.replay_quarantine()
     return decode_alerts(topic.read()).select("batch_no", *ALERT)
 

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from txnrisk.sources.files import Location, Scratch
 
+# Session setting: a name for a run over one data folder. A plan that is run again under the same
+# name finds its earlier state and tables, and carries on from there.
+RUN_NAME_SETTING = "spark.txnrisk.runName"
 # Session setting: the most bytes of row data that may be broadcast.
 BROADCAST_BYTES_SETTING = "spark.txnrisk.broadcast.maxBytes"
 _BROADCAST_BYTES = 32 * 2**20
@@ -22,15 +26,20 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
-def work_folder(spark: SparkSession, purpose: str) -> Scratch:
-    """A new folder in the cluster's shared checkpoint directory."""
+def work_folder(spark: SparkSession, purpose: str) -> Location:
+    """Where a job keeps its state and tables: a new folder, unless the session names its run."""
+    run_name = spark.conf.get(RUN_NAME_SETTING, None) or uuid4().hex
+    return _shared_folder(spark) / f"txnrisk-{purpose}-{run_name}"
+
+
+def _shared_folder(spark: SparkSession) -> Location:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-"))
         root = spark.sparkContext.getCheckpointDir()
-    return Scratch(Location(spark, root), f"txnrisk-{purpose}")
+    return Location(spark, root)
 
 
 def may_broadcast(spark: SparkSession, size: int) -> bool:
@@ -52,7 +61,7 @@ class Snapshot:
         measures = {"rows": F.count("*"), "bytes": _total_bytes(rows), **measures}
         observation = Observation()
         observed = rows.observe(observation, *[value.alias(key) for key, value in measures.items()])
-        self._folder = work_folder(spark, "snapshot")
+        self._folder = Scratch(_shared_folder(spark), "txnrisk-snapshot")
         observed.write.parquet(str(self._folder))
 
         self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
