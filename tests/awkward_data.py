@@ -19,7 +19,17 @@ USERS = ["guest"] * 7 + [None, "", "ann", "Ann", "ann ", "bob", "cy", "dee", "7"
 AMOUNTS = [None, NAN, INF, -INF, -5.0, 0.0, 1.5, 9.99, 10.0, 100.0, 2900.0, 3000.0, 3000.01, 7000.0]
 COUNTRIES = ["US"] * 8 + [None, "", "us", " US", "DE", "NG"]
 MERCHANTS = ["chain"] * 4 + [None, "", 'Café "Süd"', "line\nbreak {}", "x" * 3000]
-BROKEN = [None, b"", b" ", b"null", b"{}", b"[{}]", b"heartbeat", b"\x00\xff\xfe", b'{"user_id": "a']
+BROKEN = [
+    None,
+    b"",
+    b" ",
+    b"null",
+    b"{}",
+    b"[{}]",
+    b"heartbeat",
+    b"\x00\xff\xfe",
+    b'{"user_id": "a',
+]
 BATCH_NUMBERS = (0, 1, 4, 10)
 # Around 1970, the turn of a week, a daylight-saving gap and the line between training and testing.
 _MOMENTS = [
@@ -38,7 +48,8 @@ class _Maker(random.Random):
     def near(self, centre: datetime, steps: int, seconds: int) -> datetime:
         """A time on a grid, or one microsecond off it."""
         step = self.randint(-steps, steps)
-        return centre + timedelta(seconds=step * seconds, microseconds=self.choice([0, 0, 0, 1, -1]))
+        off_grid = self.choice([0, 0, 0, 1, -1])
+        return centre + timedelta(seconds=step * seconds, microseconds=off_grid)
 
     def spelling(self, time: datetime) -> str | None:
         odd = [
@@ -80,7 +91,9 @@ class _Maker(random.Random):
                 "msg_offset": 2**32 - 200 + number,
                 "appended_at": start + timedelta(minutes=number // 4),
                 "batch_no": BATCH_NUMBERS[number * len(BATCH_NUMBERS) // len(payloads)],
-                "msg_value": self.choice(BROKEN) if self.random() < 0.08 else payload_bytes(payload),
+                "msg_value": (
+                    self.choice(BROKEN) if self.random() < 0.08 else payload_bytes(payload)
+                ),
             }
             for number, payload in enumerate(payloads)
         ]
@@ -89,17 +102,24 @@ class _Maker(random.Random):
         start, payloads = datetime(2025, 3, 9, 1, 30), []
         for number in range(400):
             delay = self.choice([0, 0, 0, 1, 5, 10, 30, 60, 80, -15, -16])
-            fields = self.transaction(self.near(start + timedelta(minutes=number // 4 - delay), 0, 0))
+            time = self.near(start + timedelta(minutes=number // 4 - delay), 0, 0)
+            fields = self.transaction(time)
             fields["timestamp"] = fields.pop("timestamp_text")
             if fields["amount"] in (NAN, INF, -INF):
                 fields["amount"] = json.dumps(fields["amount"])
-            odd = [{"amount": "12.5"}, {"user_id": 7}, {"device": {"country": "ZZ"}}, {"Country": [1]}]
+            odd = [
+                {"amount": "12.5"},
+                {"user_id": 7},
+                {"device": {"country": "ZZ"}},
+                {"Country": [1]},
+            ]
             payloads.append({**fields, **self.choice([{}] * 20 + odd)})
         payloads[0] = {"user_id": "ann", "amount": 9000, "timestamp": "1969-12-31T23:59:59"}
         return self.messages(payloads, start)
 
     def report(self) -> dict:
-        start = _MOMENTS[1] + timedelta(minutes=self.choice([-30, -20, -10, 0, 5, 10, 21, 1500, 4400]))
+        minutes = self.choice([-30, -20, -10, 0, 5, 10, 21, 1500, 4400])
+        start = _MOMENTS[1] + timedelta(minutes=minutes)
         return {
             "user_id": self.choice(USERS),
             "window_start": self.choice([None] + [start] * 12),

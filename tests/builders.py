@@ -82,7 +82,7 @@ def payload_bytes(payload: Mapping | str | bytes | None) -> bytes | None:
 
 
 def topic(spark: SparkSession, *batches: Iterable) -> DataFrame:
-    """Messages from one list of payloads per batch. Offsets count from 0; all arrive a day later."""
+    """Messages from a list of payloads per batch. Offsets count from 0; all arrive a day later."""
     numbered = [(number, payload) for number, batch in enumerate(batches) for payload in batch]
     rows = (
         {

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from txnrisk.operators.skew import PIECE_ROWS_SETTING
+from txnrisk.operators.skew import HOT_KEY_ROWS_SETTING, PIECE_ROWS_SETTING
 from txnrisk.session import SESSION_SETTINGS
-from txnrisk.sources.files import Location
-from txnrisk.sources.workspace import BROADCAST_BYTES_SETTING
+from txnrisk.storage.files import Location
+from txnrisk.storage.workspace import BROADCAST_BYTES_SETTING
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -92,7 +92,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths meant for large ones: cut groups and no broadcast tables."""
+    """Make small inputs take the paths meant for large ones: cut groups, no broadcast tables."""
+    configure(HOT_KEY_ROWS_SETTING, 3)
     configure(PIECE_ROWS_SETTING, 3)
     configure(BROADCAST_BYTES_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -25,6 +25,17 @@ def test_from_invented_transactions_to_the_alert_table(spark, folder, capsys):
     high = spark.read.parquet(str(invented)).where("amount > 6000").select("user_id", "amount")
     assert_same_rows(AlertTable(table).read().select("user_id", "max_amount"), high.union(high))
 
+    txnrisk("counters", state=folder / "state")
+    printed = capsys.readouterr().out.splitlines()
+    totals = {name: int(total) for name, total in map(str.split, printed[1::2])}
+    assert totals == {
+        "messages_sent_total": 600,
+        "spark_batches_total": 2,
+        "fraud_detected_total": 2 * high.count(),
+        "fraud_saved_total": 2 * high.count(),
+        "db_errors_total": 0,
+    }
+
 
 def test_loading_with_one_row_per_window(folder, awkward_dir):
     txnrisk(

@@ -8,6 +8,9 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceWriter,
@@ -99,6 +102,27 @@ def test_the_database_takes_each_message_once(spark, folder):
     assert rows_of(loader.quarantine.read().select("msg_offset", "reason")) == [(2, "bad_value")]
 
 
+def test_an_insert_that_fails_after_its_commit_is_not_doubled(spark, folder, monkeypatch):
+    insert, failures = DataFrameWriter.jdbc, [PySparkException("the connection was lost")]
+
+    def insert_and_fail_once(writer, *arguments):
+        insert(writer, *arguments)
+        if failures:
+            raise failures.pop()
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_and_fail_once)
+    table = DatabaseAlertTable(spark, f"jdbc:derby:{folder}/database;create=true", pauses=[0])
+    Loader(folder, table).run(replay_batches(topic(spark, [alert()]), folder / "source"))
+    assert not failures
+    assert rows_of(table.read().select("user_id")) == [("ann",)]
+
+
+def test_an_unreachable_database_is_given_up_after_the_last_pause(spark, folder, caplog):
+    with pytest.raises(Py4JJavaError, match="not found"):
+        DatabaseAlertTable(spark, f"jdbc:derby:{folder}/absent", pauses=[0, 0])
+    assert caplog.messages == ["db_not_available_retrying"] * 2
+
+
 def test_a_table_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseAlertTable(spark, "jdbc:derby:memory:unused", 'alerts"; DROP TABLE "users')

@@ -1,5 +1,6 @@
 """The models, judged on held-out outcomes or against the definition of their optimum."""
 
+import math
 import shutil
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 from txnrisk.models.calibration import calibrate_scores, fit_rule_weights
 from txnrisk.models.payments import received_before, train_and_test, train_on_own_fields
+from txnrisk.models.scorecard import Scorecard
 from txnrisk.plans import learning
 from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import FLAGS
@@ -90,6 +92,23 @@ def test_stream_scores_follow_the_four_fields(spark, sample_dir):
     assert flagged >= 2 * ordinary
 
 
+def test_a_scorecard_is_fitted_once_and_gives_unknown_values_no_points(spark, folder):
+    def examples(*rows: tuple):
+        labelled = [{"country": country, "is_fraud": label} for country, label in rows]
+        return frame(spark, labelled, {"country": "string", "is_fraud": "int"})
+
+    features = {"country": "country"}
+    training = examples(*[("", 1), ('"é"', 0)] * 20)
+    model = Scorecard.train(training, features, folder / "model")
+    assert model.points["country"][""] > 0 > model.points["country"]['"é"']
+    assert Scorecard.train(examples(), features, folder / "model") == model
+
+    unknown = model.score(examples(("ZZ", None), (None, None))).select("fraud_probability")
+    assert_same_rows(unknown, [(1 / (1 + math.exp(-model.base)),)] * 2)
+    untrained = Scorecard.train(examples(), features, folder / "untrained")
+    assert set(rows_of(untrained.score(training).select("fraud_probability"))) == {(0.5,)}
+
+
 def test_calibration_pools_the_scores_that_are_out_of_order(spark):
     outcomes = {0: [0, 0, 0, 0], 1: [1, 1], 2: [1, 0], 3: [0], 5: [1, None]}
     windows = [

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of
 from txnrisk.plans.catalog import PLANS
 from txnrisk.sources.dataset import Dataset
-from txnrisk.sources.files import Location
-from txnrisk.sources.workspace import RUN_NAME_SETTING
+from txnrisk.storage.files import Location
+from txnrisk.storage.workspace import RUN_NAME_SETTING
 
 # The streams whose batches are handled in another way once they are large.
 SIZED_STREAMS = [
@@ -26,6 +26,7 @@ OTHER_STREAMS = [
     "isolate_failed_batches",
     "load_alert_table",
     "merge_topic_into_archive",
+    "pipeline_counters",
     "resume_alert_load",
     "screen_end_to_end",
     "stream_alert_updates",
@@ -96,7 +97,11 @@ def test_crashes_change_no_estimate(spark, run_with_crashes, awkward_dir, name):
         "approx_replayed_events",
         "backfill_alert_table",
         "currency_adjusted_alerts",
+        "daily_fraud_losses",
+        "double_charges",
+        "fraud_classifier",
         "fraud_rings",
+        "points_of_compromise",
         "rule_set_backtest",
         "screen_end_to_end",
         "stream_alert_updates",

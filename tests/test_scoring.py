@@ -1,13 +1,19 @@
 """The rules, on cases worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, archive, at, payment
 from tests.compare import assert_same_rows, rows_of
 from txnrisk import Rule, RuleSet
 from txnrisk.operators.patterns import find_country_changes
-from txnrisk.operators.scoring import find_alerts, score_windows
-from txnrisk.operators.spans import score_sessions, score_sliding_windows, score_trailing_spans
+from txnrisk.operators.scoring import find_alerts, is_alert, score_windows
+from txnrisk.operators.spans import (
+    find_sliding_alerts,
+    score_sessions,
+    score_sliding_windows,
+    score_trailing_spans,
+)
 
 PAYMENTS = [
     payment("at_limit", 60, 3000.0),
@@ -87,6 +93,21 @@ def test_sliding_windows_catch_what_an_edge_splits(spark):
     assert_same_rows(caught, [(at(60 * minute),) for minute in range(1, 10)])
 
 
+@pytest.mark.parametrize(
+    "rules",
+    [
+        RuleSet(),
+        RuleSet(country_limit=0, count_limit=1, alert_cutoff=3),
+        RuleSet(value_weight=-2, country_limit=0),
+    ],
+    ids=["current", "strict", "negative weight"],
+)
+def test_skipping_quiet_blocks_loses_no_sliding_alert(spark, rules):
+    payments = archive(spark, PAYMENTS)
+    every_window = score_sliding_windows(payments, rules)
+    assert_same_rows(find_sliding_alerts(payments, rules), every_window.where(is_alert(rules)))
+
+
 def test_a_payment_leaves_the_trailing_span_after_exactly_ten_minutes(spark):
     payments = [payment("ann", 0, 4000.0, "DE"), payment("ann", 599), payment("ann", 600)]
     spans = score_trailing_spans(archive(spark, payments))

@@ -1,12 +1,16 @@
-"""The skew-proof join and scan give plain results, and really spread a busy key."""
+"""The skew-proof join and windows give plain results, and really spread a busy key."""
+
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, payment
 from tests.compare import assert_same_rows
-from txnrisk.operators.skew import lookup, max_of, min_of, scan, sum_of
+from txnrisk.operators.skew import lookup, max_of, min_of, scan, sum_of, with_previous
+from txnrisk.plans.review import alert_evidence
+from txnrisk.sources.dataset import LAYOUTS
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,6 +50,24 @@ def test_scan_equals_a_loop(spark, at_most):
     assert_same_rows(scanned, [expected(*row) for row in ROWS])
 
 
+def test_scan_without_keys_runs_over_the_whole_table(spark):
+    scanned = scan(table_of(spark, ROWS), [], ["place"], after={"later": sum_of(F.lit(1))})
+    assert_same_rows(scanned, [(*row, len(ROWS) - 1 - row[1]) for row in ROWS])
+
+
+@pytest.mark.parametrize("at_most", [None, 1], ids=["cut", "uncut"])
+def test_previous_equals_a_loop_despite_ties_and_nulls(spark, at_most):
+    expected = []
+    for key in set(KEYS):
+        values = sorted((value for k, _, value in ROWS if k == key), key=lambda value: value or 0)
+        expected.append((key, values[0], False, None))
+        expected += [(key, value, True, earlier) for earlier, value in pairwise(values)]
+
+    trail = with_previous(table_of(spark, ROWS), ["key"], ["value"], at_most)
+    previous = F.isnotnull("previous"), F.col("previous.value").alias("earlier")
+    assert_same_rows(trail.select("key", "value", *previous), expected)
+
+
 @pytest.mark.parametrize("small", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_dictionary(spark, how, small):
@@ -68,3 +90,13 @@ def test_one_key_is_spread_over_all_tasks(spark, configure):
     scanned = scan(rows, ["key"], ["place"], before={"total": sum_of(F.col("value"))})
     assert largest_share(scanned) < 0.2
     assert largest_share(lookup(rows, table, ["key"])) < 0.2
+    assert largest_share(with_previous(rows, ["key"], ["place"])) < 0.2
+
+
+def test_exact_copies_of_one_row_are_spread_too(spark, configure, folder):
+    configure("spark.sql.adaptive.enabled", "false")
+    copies = frame(spark, [payment("ann", 0, 4000.0)] * 5000, LAYOUTS["card_transactions"])
+    copies.write.parquet(str(folder / "card_transactions.parquet"))
+    evidence = alert_evidence(spark, str(folder))
+    assert largest_share(evidence) < 0.2
+    assert_same_rows(evidence.select("seq_no"), [(number + 1,) for number in range(5000)])

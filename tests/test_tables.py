@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from txnrisk.sources.tables import KeyedTable, Ledger, Table, write_once
-from txnrisk.sources.workspace import BROADCAST_BYTES_SETTING, Snapshot
+from txnrisk.storage.tables import KeyedTable, Ledger, Table, write_once
+from txnrisk.storage.workspace import BROADCAST_BYTES_SETTING, Snapshot
 
 
 def test_a_repeated_commit_adds_nothing(spark, folder):

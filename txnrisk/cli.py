@@ -6,12 +6,12 @@ A job keeps its position in its --state folder and resumes from there when it is
 """
 
 import inspect
-import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from txnrisk import commands
+from txnrisk.logs import log_as_json
 from txnrisk.plans.catalog import PLANS
 from txnrisk.session import get_session
 
@@ -26,8 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, plan in PLANS.items():
             print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
         return
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
-    logging.getLogger("txnrisk").setLevel(logging.INFO)
+    log_as_json(args.log_level)
     args.run(get_session(f"txnrisk {args.command}"), args)
 
 
@@ -35,6 +34,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(
         "txnrisk", description=__doc__, formatter_class=RawDescriptionHelpFormatter
     )
+    parser.add_argument("--log-level", choices=["INFO", "WARNING", "ERROR"], default="INFO")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     choices.add_parser("plans", help="List the plans that report can run.")
 
@@ -55,6 +55,7 @@ def _parser() -> ArgumentParser:
     command(commands.load, _pace, _table_kind, **stream, target="TABLE")
     command(commands.receipts, _pace, **stream)
     command(commands.screen, _pace, _isolation, _scoring, **stream, alerts="TOPIC", target="TABLE")
+    command(commands.counters, state="FOLDER")
     command(commands.watch, _job, _pace, _rules, **stream)
     command(commands.backfill, _scoring, source="PARQUET", table="PARQUET", target="FOLDER")
     command(commands.compact, table="PARQUET", target="FOLDER")

@@ -6,7 +6,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.models.payments import PaymentModel, train_on_own_fields
+from txnrisk.models.payments import train_on_own_fields
 from txnrisk.operators.maintenance import drop_copies
 from txnrisk.operators.messages import with_event_time
 from txnrisk.operators.scoring import find_alerts
@@ -17,13 +17,13 @@ from txnrisk.sources import intake
 from txnrisk.sources.addresses import open_alert_table, open_stream, open_topic
 from txnrisk.sources.alert_tables import AlertStore, CurrentAlertTable, DistinctAlertTable
 from txnrisk.sources.dataset import Dataset, read_table
-from txnrisk.sources.files import Location
 from txnrisk.sources.synthetic import generate_transactions
-from txnrisk.sources.tables import write_once
-from txnrisk.sources.workspace import RUN_NAME_SETTING
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import write_once
+from txnrisk.storage.workspace import RUN_NAME_SETTING
 from txnrisk.streaming.context import Archiver, UserProfiles, WatchlistHits
 from txnrisk.streaming.detection import Detector
-from txnrisk.streaming.flow import Screening, send_alerts, send_transactions
+from txnrisk.streaming.flow import Screening, read_counters, send_alerts, send_transactions
 from txnrisk.streaming.heavy_users import HeavyUsers
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.loader import Loader, ReceiptLog
@@ -36,7 +36,7 @@ RULE_SETTINGS = [field for field in fields(RuleSet) if field.type in (int, float
 
 
 def _model_scorer(state: Location, rules: RuleSet, data: Dataset) -> ModelScorer:
-    archive, labels = data.with_tokens("card_transactions"), data.table("fraud_labels")
+    archive, labels = data.table("card_transactions", tokens=True), data.table("fraud_labels")
     return ModelScorer(state, train_on_own_fields(archive, labels, state / "model"), rules)
 
 
@@ -121,6 +121,12 @@ def screen(spark: SparkSession, args: Namespace) -> None:
         spark.streams.awaitAnyTermination()
 
 
+def counters(spark: SparkSession, args: Namespace) -> None:
+    """Print the running totals of the screen command, in Prometheus' text format."""
+    for metric, total in read_counters(Location(spark, args.state)).collect():
+        print(f"# TYPE {metric} counter\n{metric} {total}")
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Run a job that remembers across batches. Its tables are kept in its state folder."""
     state, rules = Location(spark, args.state), _rules(args)

@@ -18,6 +18,15 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array(`{name}`))"))
 
 
+def with_constant(rows: DataFrame, name: str, value: int) -> DataFrame:
+    """``withColumn`` for a constant that is to stay data and not become part of the plan.
+
+    A literal is written into the generated code, which then has to be compiled and warmed up again
+    for every new value, and it is folded out of join and window keys.
+    """
+    return rows.withColumn(name, F.expr(f"explode(array({value:d}))"))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)
@@ -39,7 +48,7 @@ def filled(*names: str) -> Column:
 
 
 def is_finite(name: str) -> Column:
-    """True for a number that is neither NaN nor infinite, in a form that Parquet can filter on."""
+    """True for a number that is neither NaN nor infinite, in a form Parquet can filter on."""
     return F.col(name).between(-sys.float_info.max, sys.float_info.max)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot
 
 # Per feature, whether unusually low values are suspicious too, as tiny amounts are.
 _TWO_SIDED = {"max_amount": True, "txn_count": False, "distinct_countries": False}
@@ -25,7 +25,7 @@ def _bin(name: str) -> Column:
 
 
 def score_anomalies(windows: DataFrame) -> DataFrame:
-    """Add ``anomaly_score`` to windows with their features. It is finite; higher is more unusual."""
+    """Add a finite ``anomaly_score`` to windows with their features. Higher is more unusual."""
     windows = Snapshot(windows).rows
     binned = windows.select(*[_bin(name).alias(name) for name in _TWO_SIDED])
     bins = binned.unpivot([], list(_TWO_SIDED), "feature", "bin").dropna()

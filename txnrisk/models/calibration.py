@@ -26,8 +26,8 @@ def _outcomes(windows: DataFrame, *keys: str) -> DataFrame:
 def calibrate_scores(windows: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
     """Per score, the observed fraud rate and the closest rates that never fall as the score rises.
 
-    That isotonic fit has a closed form: over the runs of scores that contain a score, take the least
-    pooled rate for each start, and the greatest of those.
+    That isotonic fit has a closed form: over the runs of scores that contain a score, take the
+    least pooled rate for each start, and the greatest of those.
     """
     scores, place = F.col("scores"), F.col("place") + 1
 
@@ -62,7 +62,8 @@ def fit_rule_weights(windows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     The loss is the mean log loss plus ``penalty`` times the squared weights, without the intercept.
     The factors are null unless both outcomes occur.
     """
-    cells = np.array(_outcomes(windows, *FLAGS).collect(), dtype=np.int64).reshape(-1, len(FLAGS) + 2)
+    combinations = _outcomes(windows, *FLAGS).collect()
+    cells = np.array(combinations, dtype=np.int64).reshape(-1, len(FLAGS) + 2)
     design = np.column_stack([np.ones(len(cells), dtype=np.int64), cells[:, :-2]])
     labelled, frauds = cells[:, -2], cells[:, -1]
     terms = ["intercept", *FLAGS]
@@ -77,7 +78,9 @@ def fit_rule_weights(windows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     return windows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(report))
 
 
-def _newton(design: np.ndarray, labelled: np.ndarray, frauds: np.ndarray, penalty: float) -> np.ndarray:
+def _newton(
+    design: np.ndarray, labelled: np.ndarray, frauds: np.ndarray, penalty: float
+) -> np.ndarray:
     ridge = 2 * penalty * labelled.sum() * np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):

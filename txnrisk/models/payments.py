@@ -1,34 +1,25 @@
-"""A model of the probability that a payment is fraud, learned from confirmed outcomes.
-
-It is a logistic regression over hashed categories. Hashing needs no vocabulary, so unseen and dirty
-values are harmless. And since every feature is a category, equal examples are counted before the
-fit, whose iterations then cost the same for a terabyte as for a gigabyte.
-"""
+"""The probability that a payment is fraud: its features, and training and testing by time."""
 
 import json
 import logging
-from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
 from txnrisk.functions.times import floor_time, time_literal
+from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.labels import decided, with_labels
 from txnrisk.operators.scoring import features, in_windows
 from txnrisk.operators.skew import lookup
 from txnrisk.rules import CURRENT_RULES
 from txnrisk.schemas import USER_WINDOW
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import write_once
-from txnrisk.sources.workspace import Snapshot, cached
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import write_once
+from txnrisk.storage.workspace import Snapshot, cached
 
 _log = logging.getLogger(__name__)
 
@@ -62,59 +53,11 @@ CONTEXT_FEATURES = {
     "countries": "least(distinct_countries, 3)",
 }
 
-_HASH_SLOTS = 2**14
-_PENALTY = 0.001
-# Quality on held-out payments stops improving well before the loss has converged.
-_ITERATIONS = 25
-
-
-class PaymentModel:
-    """A saved model. It takes rows with the fields that its features were written over."""
-
-    def __init__(self, folder: Location):
-        self._pipeline = PipelineModel.load(str(folder))
-
-    @classmethod
-    def train(
-        cls, examples: DataFrame, folder: Location, features: Mapping[str, str] = PAYMENT_FEATURES
-    ) -> "PaymentModel":
-        """Fit rows labelled by ``is_fraud`` unless ``folder`` holds a model, and load it from there."""
-        folder.create_atomically(lambda draft: _fit(examples, features).save(str(draft)))
-        return cls(folder)
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``fraud_probability`` to the rows of a table or a stream."""
-        probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
-        return self._pipeline.transform(rows).select(*rows.columns, probability)
-
-
-def _fit(examples: DataFrame, features: Mapping[str, str]) -> PipelineModel:
-    names = [f"feature_{name}" for name in features]
-    terms = [f"CAST({sql} AS STRING) AS feature_{name}" for name, sql in features.items()]
-    describe = SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
-    counted = describe.transform(examples).groupBy(*names, "is_fraud").count()
-    # One featureless example of each label keeps the fit defined when a label never occurs.
-    both_labels = examples.sparkSession.range(0, 2, numPartitions=1)
-    prior = both_labels.selectExpr("id AS is_fraud", "1 AS count")
-    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASH_SLOTS)
-    regression = LogisticRegression(
-        labelCol="is_fraud",
-        weightCol="count",
-        regParam=_PENALTY,
-        standardization=False,
-        maxIter=_ITERATIONS,
-    )
-    with Snapshot(counted.unionByName(prior, allowMissingColumns=True)) as training:
-        fitted = Pipeline(stages=[hasher, regression]).fit(training.rows)
-    return PipelineModel([describe, *fitted.stages])
-
 
-def train_on_own_fields(
-    transactions: DataFrame, labels: DataFrame, folder: Location
-) -> PaymentModel:
+def train_on_own_fields(transactions: DataFrame, labels: DataFrame, folder: Location) -> Scorecard:
     """A model of the labelled rows that needs only ``PAYMENT_FIELDS``, and so suits a stream."""
     examples = with_labels(transactions, labels, *PAYMENT_FIELDS, how="inner")
-    return PaymentModel.train(examples, folder)
+    return Scorecard.train(examples, PAYMENT_FEATURES, folder)
 
 
 def received_before(cutoff: datetime) -> Column:
@@ -134,12 +77,18 @@ def first_arrivals(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def with_context(payments: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add what the ``transactions`` say about each payment's window, for ``CONTEXT_FEATURES``."""
-    length = CURRENT_RULES.window_seconds
-    windows = in_windows(transactions, length).groupBy(*USER_WINDOW).agg(*features())
-    placed = payments.withColumn("window_start", floor_time(F.col("event_time"), length))
-    return lookup(placed, windows, USER_WINDOW, "left")
+def with_context(payments: DataFrame, transactions: DataFrame, cutoff: datetime) -> DataFrame:
+    """Add the features of each payment's window, or nulls if the payment was alone in it.
+
+    A window counts only rows from the payment's own side of the cutoff, so nothing later leaks into
+    training.
+    """
+    length, early = CURRENT_RULES.window_seconds, received_before(cutoff)
+    windows = in_windows(transactions, length).groupBy(*USER_WINDOW, early.alias("early"))
+    shared = Snapshot(windows.agg(*features()).where(F.col("txn_count") > 1).drop("max_amount"))
+    window = {"window_start": floor_time(F.col("event_time"), length), "early": early}
+    placed = payments.withColumns(window)
+    return lookup(placed, shared.rows, ["user_id", *window], "left", shared.is_small)
 
 
 def measure_quality(scored: DataFrame) -> dict[str, float | None]:
@@ -162,7 +111,7 @@ def measure_quality(scored: DataFrame) -> dict[str, float | None]:
 class Trial(NamedTuple):
     """A model, its scores for the held-out payments and their ``measure_quality``."""
 
-    model: PaymentModel
+    model: Scorecard
     scores: DataFrame
     quality: dict[str, float | None]
 
@@ -172,19 +121,17 @@ def train_and_test(
 ) -> Trial:
     """Train on the payments before ``cutoff`` and score the rest with the model as it was saved.
 
-    A payment's context holds only rows from its own side of the cutoff, so nothing later leaks into
-    training. ``folder`` receives the model, the scores and a report on their quality.
+    ``folder`` receives the model, the scores and a report on their quality.
     """
     early = received_before(cutoff)
-    with Snapshot(first_arrivals(transactions, labels)) as payments:
-        labelled = payments.rows.where(early & filled("is_fraud"))
-        examples = with_context(labelled, transactions.where(early))
-        model = PaymentModel.train(examples, folder / "model", CONTEXT_FEATURES)
-        later = with_context(payments.rows.where(~early), transactions.where(~early))
-        scored = model.score(later).select("transaction_id", "is_fraud", "fraud_probability")
-        scores = write_once(scored, folder / "scores")
+    needed = first_arrivals(transactions, labels).where(~early | filled("is_fraud"))
+    with Snapshot(needed) as arrivals:
+        payments = with_context(arrivals.rows, transactions, cutoff)
+        model = Scorecard.train(payments.where(early), CONTEXT_FEATURES, folder / "model")
+        shown = ["transaction_id", "is_fraud", "fraud_probability"]
+        scores = write_once(model.score(payments.where(~early)).select(*shown), folder / "scores")
 
     quality = measure_quality(scores)
     (folder / "quality.json").create_atomically(lambda draft: draft.write_text(json.dumps(quality)))
-    _log.info("quality on payments from %s: %s", cutoff, quality)
+    _log.info("model_tested", extra={"cutoff": cutoff, **quality})
     return Trial(model, scores, quality)

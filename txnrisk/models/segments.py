@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled, flag, is_positive
 from txnrisk.rules import CURRENT_RULES, RuleSet
-from txnrisk.sources.workspace import Snapshot, cached
+from txnrisk.storage.workspace import Snapshot, cached
 
 # A spread below this is rounding noise in a constant.
 _LEAST_SPREAD = 1e-12
@@ -47,6 +47,7 @@ def assign_segments(habits: DataFrame, segments: int = 5, starts: int = 3) -> Da
 
     point = array_to_vector(F.array(*map(standardised, range(len(axes)))))
     with cached(users.rows.select(point.alias("features"))) as points:
-        fits = [KMeans(k=segments, seed=seed, predictionCol="segment").fit(points) for seed in range(starts)]
+        kmeans = KMeans(k=segments, predictionCol="segment")
+        fits = kmeans.fit(points, [{kmeans.seed: seed} for seed in range(starts)])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(users.rows.withColumn("features", point)).drop("features")

@@ -3,8 +3,8 @@
 Whether an alert is notified depends on the last one that was, so the rule reads like a loop over a
 user's alerts. It is solved without one. Every alert points to the first that its notification would
 not silence, and the notified alerts are those reachable from one that nothing could have silenced.
-Doubling the pointers finds them in log2(n) passes, where n is the longest stretch, in quiet periods,
-for which some user never pauses. Only alerts of such stretches take part.
+Doubling the pointers finds them in log2(n) passes, where n is the longest stretch, in quiet
+periods, for which some user never pauses. Only alerts of such stretches take part.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import filled
 from txnrisk.functions.times import HOUR, seconds
 from txnrisk.operators.skew import lookup, max_of, min_of, scan, sum_of
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot
 
 _NOTIFICATION = ("alert_id", "user_id", "created_at", "silenced_count")
 
@@ -76,10 +76,10 @@ def _double(moments: DataFrame, small: bool) -> DataFrame:
         .groupBy("user_id", F.col("successor").alias("created_at"))
         .agg(F.bool_or("notified").alias("reached"))
     )
-    onward = moments.select(
+    onward = moments.where(filled("successor")).select(
         "user_id", F.col("created_at").alias("successor"), F.col("successor").alias("onward")
     )
-    advanced = lookup(moments, onward.where(filled("onward")), ["user_id", "successor"], "left", small)
+    advanced = lookup(moments, onward, ["user_id", "successor"], "left", small)
     return (
         advanced.join(pointed_to, ["user_id", "created_at"], "left")
         .where(F.col("notified") | filled("reached"))

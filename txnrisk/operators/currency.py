@@ -10,7 +10,7 @@ from txnrisk.operators.scoring import SCORED_FIELDS, features, in_windows
 from txnrisk.operators.skew import lookup, row_token
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import USER_WINDOW
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot
 
 
 def with_usd_rate(transactions: DataFrame, rates: DataFrame) -> DataFrame:

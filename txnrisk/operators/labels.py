@@ -8,6 +8,7 @@ from txnrisk.operators.scoring import SCORED_FIELDS, as_scored_windows, features
 from txnrisk.operators.skew import lookup, row_token
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import USER_WINDOW
+from txnrisk.storage.workspace import fits_broadcast
 
 
 def decided(labels: DataFrame) -> DataFrame:
@@ -16,10 +17,14 @@ def decided(labels: DataFrame) -> DataFrame:
     return known.select("transaction_id", "is_fraud")
 
 
-def with_labels(transactions: DataFrame, labels: DataFrame, *keep: str, how: str = "left") -> DataFrame:
+def with_labels(
+    transactions: DataFrame, labels: DataFrame, *keep: str, how: str = "left"
+) -> DataFrame:
     """The ``keep`` columns of the transactions, with ``is_fraud`` where it is decided."""
-    narrow = transactions.select("transaction_id", *keep, row_token(transactions))
-    return lookup(narrow, decided(labels), ["transaction_id"], how).select(*keep, "is_fraud")
+    narrow = transactions.select(*dict.fromkeys(["transaction_id", *keep]), row_token(transactions))
+    known = decided(labels)
+    labelled = lookup(narrow, known, ["transaction_id"], how, fits_broadcast(known))
+    return labelled.select(*keep, "is_fraud")
 
 
 def confirmed_fraud(transactions: DataFrame, labels: DataFrame, *keep: str) -> DataFrame:

@@ -24,17 +24,25 @@ def with_new_ids(alerts: DataFrame, last_id: int) -> DataFrame:
     )
 
 
-def missing_alerts(alerts: DataFrame, table: DataFrame) -> DataFrame:
-    """Each distinct alert whose stored fields the table lacks, with the first message carrying it."""
+def missing_alerts(alerts: DataFrame, table: DataFrame, small: bool = False) -> DataFrame:
+    """Each distinct alert whose stored fields the table lacks, with its first message.
+
+    If the alerts are known to be ``small``, the table is filtered where it lies and only its
+    matching rows are shuffled.
+    """
     first_message = F.min(F.struct("appended_at", *MESSAGE_ID)).alias("message")
-    offered = alerts.groupBy(F.struct(*STORED_ALERT).alias("alert")).agg(first_message)
-    earliest = alerts.agg(F.min("window_start")).scalar()
-    comparable = table.where(F.isnull("window_start") | (F.col("window_start") >= earliest))
-    held = comparable.select(F.struct(*STORED_ALERT).alias("alert")).distinct()
-    return offered.join(held, "alert", "anti").select("alert.*", "message.*")
+    alert = F.struct(*STORED_ALERT).alias("alert")
+    start, earliest = F.col("window_start"), alerts.agg(F.min("window_start")).scalar()
+    held = table.where(start.isNull() | (start >= earliest)).select(alert)
+    if small:
+        held = held.join(F.broadcast(alerts.select(alert)), "alert", "semi")
+    offered = alerts.groupBy(alert).agg(first_message)
+    return offered.join(held.distinct(), "alert", "anti").select("alert.*", "message.*")
 
 
-def replace_outdated(table: DataFrame, fresh: DataFrame, last_id: int, small: bool = False) -> DataFrame:
+def replace_outdated(
+    table: DataFrame, fresh: DataFrame, last_id: int, small: bool = False
+) -> DataFrame:
     """The table with rescored alerts merged in, and a ``merge_action`` for every row.
 
     A fresh alert replaces all rows of its user and window and takes the smallest of their ids; one
@@ -42,21 +50,21 @@ def replace_outdated(table: DataFrame, fresh: DataFrame, last_id: int, small: bo
     and window, neither of them null, and may be broadcast if it is known to be ``small``.
     """
     kept = lookup(table, fresh.select(*USER_WINDOW), USER_WINDOW, "anti", small)
-    first_ids = (
-        table.where(filled(*USER_WINDOW)).groupBy(*USER_WINDOW).agg(F.min("alert_id").alias("old_id"))
-    )
+    keyed = table.where(filled(*USER_WINDOW))
+    first_ids = keyed.groupBy(*USER_WINDOW).agg(F.min("alert_id").alias("old_id"))
     merged = with_new_ids(fresh.join(first_ids, [*USER_WINDOW], "left"), last_id).withColumns(
         {
             "alert_id": F.coalesce("old_id", "alert_id"),
             "merge_action": F.when(F.isnull("old_id"), "inserted").otherwise("replaced"),
         }
     )
-    columns = ["alert_id", *STORED_ALERT, "created_at", "merge_action"]
-    return kept.withColumn("merge_action", F.lit("kept")).select(*columns).union(merged.select(*columns))
+    columns = ["alert_id", *STORED_ALERT, "created_at"]
+    unchanged = kept.select(*columns, F.lit("kept").alias("merge_action"))
+    return unchanged.union(merged.select(*columns, "merge_action"))
 
 
 def drop_copies(table: DataFrame) -> DataFrame:
-    """Of the rows equal in all stored fields, the one loaded first, with the number of ``copies``."""
+    """Of rows equal in all stored fields, the one loaded first, with the number of ``copies``."""
     sets = table.groupBy(*STORED_ALERT).agg(
         F.min(F.struct("created_at", "alert_id")).alias("first"), F.count("*").alias("copies")
     )

@@ -24,7 +24,7 @@ def payload_text() -> Column:
 
 
 def with_json(rows: DataFrame, text: Column, layout: dict[str, str]) -> DataFrame:
-    """Add the struct ``json`` and the verdict ``is_json``, without which it is not to be trusted."""
+    """Add the struct ``json``, and ``is_json``, without which the struct is not to be trusted."""
     parsed = compute_once(rows, "json", parse_fields(text, layout))
     return compute_once(parsed, "is_json", is_object(text, fits_layout(F.col("json"))))
 
@@ -34,7 +34,9 @@ def with_event_time(transactions: DataFrame) -> DataFrame:
     return compute_once(transactions, "event_time", parse_iso_time(F.col("timestamp_text")))
 
 
-def decode_transactions(messages: DataFrame, fields: Sequence[str] = tuple(TRANSACTION)) -> DataFrame:
+def decode_transactions(
+    messages: DataFrame, fields: Sequence[str] = tuple(TRANSACTION)
+) -> DataFrame:
     """Add the transaction fields, ``event_time`` and ``is_json`` to every message.
 
     No payload fails: one that is not a JSON object gives nulls throughout, and a mistyped amount

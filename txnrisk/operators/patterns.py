@@ -10,6 +10,7 @@ from txnrisk.operators.skew import ROW_TOKEN, lookup, min_of, row_token, scan, s
 from txnrisk.operators.spans import in_panes
 from txnrisk.rules import COUNTRY_CHANGE_SECONDS, CURRENT_RULES, RuleSet
 from txnrisk.schemas import MESSAGE_ID
+from txnrisk.storage.workspace import Snapshot
 
 # A payment below this amount may be a test of a stolen card, if a large one follows this soon.
 PROBE_AMOUNT = 10
@@ -44,16 +45,25 @@ def find_country_changes(
 
 
 def find_double_charges(transactions: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Charges that repeat the one before under a new transaction id. Resent rows do not count."""
+    """Charges that repeat the one before under a new transaction id. Resent rows do not count.
+
+    Nearly every purchase occurs once. Counting their hashes first, at eight bytes a row, leaves
+    only the few that recur to be shuffled whole and put in order.
+    """
     purchase = ["user_id", "merchant", "currency", "amount"]
+    order = ["event_time", "transaction_id"]
+    usable = transactions.where(filled(*purchase, "transaction_id") & is_positive("amount"))
+    rows = usable.select(*purchase, *order, F.xxhash64(*purchase).alias("hash"), row_token(usable))
+    recurring = Snapshot(rows.groupBy("hash").count().where("count > 1"), most=F.max("count"))
     charges = (
-        transactions.where(filled(*purchase, "transaction_id", "event_time") & is_positive("amount"))
+        lookup(rows, recurring.rows, ["hash"], "semi", recurring.is_small)
+        .where(filled("event_time"))
         .groupBy(*purchase, "transaction_id")
         .agg(F.min("event_time").alias("event_time"))
     )
     previous_time = F.col("previous.event_time")
     return (
-        with_previous(charges, purchase, ["event_time", "transaction_id"])
+        with_previous(charges, purchase, order, at_most=recurring.measured["most"])
         .where(F.col("event_time") <= previous_time + seconds(within_seconds))
         .select(
             *charges.columns,
@@ -73,10 +83,12 @@ def find_amount_outliers(
     payer, amount, median = ["user_id", "currency"], F.col("amount"), F.col("median_amount")
     shown = [*payer, "event_id", "transaction_id", "amount"]
     payments = transactions.where(filled(*payer) & is_positive("amount"))
-    norms = exact_quantiles(payments, payer, "amount", {"median_amount": 500})
-    established = norms.where(F.col("size") >= least_history)
+    norms = exact_quantiles(payments, payer, "amount", {"median_amount": 500, "greatest": 1000})
+    has_outlier = (F.col("size") >= least_history) & (F.col("greatest") > median * factor)
+    exceeded = Snapshot(norms.where(has_outlier).drop("greatest"))
+    narrow = payments.select(*shown, row_token(payments))
     return (
-        lookup(payments.select(*shown, row_token(payments)), established, payer)
+        lookup(narrow, exceeded.rows, payer, small=exceeded.is_small)
         .where(amount > median * factor)
         .select(
             *shown,

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import filled
 from txnrisk.operators.skew import lookup, piece_rows, shuffle_partitions
-from txnrisk.sources.workspace import Snapshot, cached
+from txnrisk.storage.workspace import Snapshot, cached
 
 _PASSES_PER_SNAPSHOT = 3
 
@@ -21,7 +20,7 @@ def propagate_risk(
     Nodes are numbered once. The edges are then partitioned once per direction, with busy nodes
     salted according to their degree, so that a pass shuffles only risks and never edges.
     """
-    pairs = Snapshot(transactions.select("user_id", "merchant").where(filled("user_id", "merchant")).distinct())
+    pairs = Snapshot(transactions.select("user_id", "merchant").dropna().distinct())
     priors = known_users.withColumn("prior", F.lit(1.0))
     users = _numbered(pairs.rows.groupBy("user_id").count().join(priors, "user_id", "left"), "user")
     merchants = _numbered(pairs.rows.groupBy("merchant").count(), "merchant")
@@ -74,7 +73,7 @@ class _Direction:
         )
 
     def spread(self, risks: DataFrame, new_risk: Column) -> DataFrame:
-        """The other side's nodes with their degree and ``new_risk``, an aggregate over their edges."""
+        """The other side's nodes, with their degree and ``new_risk`` aggregated over edges."""
         salted = risks.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
         return (
             self.edges.join(salted.select(*self._slot, "risk").hint("shuffle_hash"), self._slot)

@@ -19,9 +19,8 @@ def exact_quantiles(
     """
     frequency = F.col("frequency")
     counted = rows.groupBy(*keys, value).agg(F.count("*").alias("frequency"))
-    ranked = scan(
-        counted, keys, [value], before={"below": sum_of(frequency)}, overall={"size": sum_of(frequency)}
-    )
+    total = sum_of(frequency)
+    ranked = scan(counted, keys, [value], before={"below": total}, overall={"size": total})
     reached = (F.col("below") + frequency) * 1000
     quantiles = [
         F.min(F.when(reached >= F.col("size") * share, F.col(value))).alias(name)

@@ -1,5 +1,7 @@
 """What investigators work from: evidence, cases, queues, samples and alert rates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,25 +13,44 @@ from txnrisk.operators.skew import ROW_TOKEN, lookup, row_token, scan, sum_of
 from txnrisk.operators.spans import merge_into_bursts
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import FLAGS, USER_WINDOW
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot
 
 _HOURS_PER_DAY = 24
 
 
-def _join_alerts(transactions: DataFrame, rules: RuleSet, keep: list[str], how: str) -> DataFrame:
-    """The scored rows with the ``fraud_score`` and ``max_amount`` of their window, if it alerts."""
+def _alerts_of(transactions: DataFrame, rules: RuleSet) -> Snapshot:
+    """The windows that alert, with the size of the ``busiest`` measured."""
+    kept = [*USER_WINDOW, "fraud_score", "txn_count", "max_amount"]
+    return Snapshot(find_alerts(transactions, rules).select(*kept), busiest=F.max("txn_count"))
+
+
+def _join_alerts(
+    transactions: DataFrame, alerts: Snapshot, rules: RuleSet, keep: Sequence[str], how: str
+) -> DataFrame:
     rows = in_windows(transactions, rules.window_seconds)
-    alerts = Snapshot(find_alerts(transactions, rules).select(*USER_WINDOW, "fraud_score", "max_amount"))
     narrow = rows.select(*USER_WINDOW, *keep, row_token(rows))
-    return lookup(narrow, alerts.rows, USER_WINDOW, how, alerts.is_small)
+    return lookup(narrow, alerts.rows.drop("txn_count"), USER_WINDOW, how, alerts.is_small)
+
+
+def with_alert_score(
+    transactions: DataFrame, keep: Sequence[str], rules: RuleSet = CURRENT_RULES
+) -> DataFrame:
+    """The ``keep`` columns of the timed rows, with their window's ``fraud_score`` if it alerts."""
+    return _join_alerts(transactions, _alerts_of(transactions, rules), rules, keep, "left")
 
 
 def list_evidence(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
     """The rows behind every alert, numbered in order of time, with the largest amount marked."""
     shown = ["event_time", "event_id", "transaction_id", "amount", "country", "merchant"]
     is_largest = filled("amount") & F.col("amount").eqNullSafe(F.col("max_amount"))
-    evidence = _join_alerts(transactions, rules, shown, "inner")
-    numbered = scan(evidence, USER_WINDOW, [*shown, ROW_TOKEN], before={"earlier": sum_of(F.lit(1))})
+    alerts = _alerts_of(transactions, rules)
+    numbered = scan(
+        _join_alerts(transactions, alerts, rules, shown, "inner"),
+        USER_WINDOW,
+        [*shown, ROW_TOKEN],
+        before={"earlier": sum_of(F.lit(1))},
+        at_most=alerts.measured["busiest"],
+    )
     return numbered.select(
         *USER_WINDOW,
         (F.col("earlier") + 1).alias("seq_no"),
@@ -78,7 +99,8 @@ def rank_daily_suspects(alerts: DataFrame, places: int = 20) -> DataFrame:
             F.max("max_amount").alias("max_amount"),
         )
     )
-    day = Window.partitionBy("alert_date").orderBy(F.desc("total_score"), F.desc("max_amount"), "user_id")
+    order = F.desc("total_score"), F.desc("max_amount"), "user_id"
+    day = Window.partitionBy("alert_date").orderBy(*order)
     ranked = users.withColumn("queue_rank", F.row_number().over(day))
     return ranked.where(F.col("queue_rank") <= places).select(
         "alert_date", "queue_rank", "user_id", "total_score", "alert_count", "max_amount"
@@ -91,7 +113,7 @@ def sample_by_score(windows: DataFrame, per_score: int = 50) -> DataFrame:
     A window's ticket depends on its user and start alone, so the same windows are drawn each time.
     """
     shown = [*USER_WINDOW, "fraud_score", "txn_count", "max_amount"]
-    known = windows.where(filled("user_id"))
+    known = Snapshot(windows.where(filled("user_id")).select(*shown)).rows
     ticket = F.md5(F.concat_ws(":", "user_id", epoch_seconds(F.col("window_start")).cast("string")))
     draw = Window.partitionBy("fraud_score").orderBy("ticket", *USER_WINDOW)
     drawn = known.withColumn("ticket", ticket).withColumn("place", F.row_number().over(draw))
@@ -108,7 +130,7 @@ def rate_merchants(
     transactions: DataFrame, labels: DataFrame, rules: RuleSet = CURRENT_RULES
 ) -> DataFrame:
     """Per merchant, how many of its scored rows fall into alerts or are confirmed fraud."""
-    rows = _join_alerts(transactions, rules, ["merchant"], "left")
+    rows = with_alert_score(transactions, ["merchant"], rules)
     merchants = Snapshot(
         rows.groupBy("merchant").agg(
             F.count("*").alias("txn_count"),
@@ -140,7 +162,7 @@ def cube_alert_rates(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) ->
     axes = ["country", "merchant_category", "currency"]
     alerted_user = F.when(filled("fraud_score"), F.col("user_id")).alias("alerted_user")
     cube = (
-        _join_alerts(transactions, rules, axes, "left")
+        with_alert_score(transactions, axes, rules)
         .groupBy(*axes, alerted_user)
         .agg(F.count("*").alias("rows"), F.count("fraud_score").alias("alerted"))
         .cube(*axes)
@@ -175,7 +197,7 @@ def count_alerts_by_hour(stored_alerts: DataFrame, spike_factor: int = 3) -> Dat
         hours.withColumn("target", F.explode(F.sequence(midnight, hour + _HOURS_PER_DAY)))
         .groupBy(from_epoch_seconds(target * HOUR).alias("hour_start"))
         .agg(
-            *[sum_if(target == hour, name).alias(name) for name in ["alert_count", *counts.values()]],
+            *[sum_if(target == hour, name).alias(name) for name in hours.drop("hour").columns],
             sum_if(target > hour, "alert_count").alias("prior_count"),
             F.bool_or(target < midnight + _HOURS_PER_DAY).alias("day_has_alerts"),
         )

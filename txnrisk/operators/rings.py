@@ -14,18 +14,15 @@ from txnrisk.functions.columns import filled, is_finite
 from txnrisk.operators.scoring import in_windows
 from txnrisk.operators.skew import lookup
 from txnrisk.rules import CURRENT_RULES, RuleSet
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot
 
 
 def shared_strikes(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
     """One row per ``user_id`` and ``strike`` that has several users, with its ``first_user``."""
     place = ["merchant", "window_start"]
     high_value = is_finite("amount") & (F.col("amount") > rules.amount_limit)
-    members = (
-        in_windows(transactions.where(filled("user_id", "merchant") & high_value), rules.window_seconds)
-        .select(*place, "user_id")
-        .distinct()
-    )
+    payments = transactions.where(filled("user_id", "merchant") & high_value)
+    members = in_windows(payments, rules.window_seconds).select(*place, "user_id").distinct()
     strikes = Snapshot(
         members.groupBy(*place)
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
@@ -49,14 +46,14 @@ def find_rings(strikes: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> Snapshot:
     """The ``component`` of each ``node`` that a link from ``one`` to an ``other`` touches.
 
-    Each node moves to the neighbour with the least hash, which merges it with the others that move
-    there (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions",
-    2018). A pass removes a fixed share of the nodes on average, even in a long chain.
+    Each node moves to a leader close by, which merges it with the others that move there (Łącki,
+    Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). A pass
+    collapses a star of any size, and shortens even a chain to about a third.
     """
     levels: list[Snapshot] = []
     edges = Snapshot(_simple(links))
     while edges.count or not levels:
-        levels.append(Snapshot(_choose_leaders(edges.rows, seed=len(levels))))
+        levels.append(_choose_leaders(edges.rows, seed=len(levels)))
         contracted = _follow(_follow(edges.rows, "one", levels[-1]), "other", levels[-1])
         used, edges = edges, Snapshot(_simple(contracted))
         used.discard()
@@ -76,13 +73,19 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where(F.col("one") != F.col("other")).select(*ends).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, seed: int) -> Snapshot:
+    """For each node, the one with the least hash among those at most two links away."""
+    links = edges.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
+    with Snapshot(_least_neighbour(links, seed)) as nearby:
+        return Snapshot(_least_neighbour(_follow(links, "neighbour", nearby), seed))
+
+
+def _least_neighbour(links: DataFrame, seed: int) -> DataFrame:
     ranked = [
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("one", "other")
+        for end in ("node", "neighbour")
     ]
-    ends = edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["name"].alias("component"))
+    return links.groupBy("node").agg(F.min(F.least(*ranked))["name"].alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, moves: Snapshot) -> DataFrame:

@@ -7,20 +7,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import all_of, filled, is_finite
-from txnrisk.operators.skew import lookup
-from txnrisk.sources.workspace import may_broadcast
+from txnrisk.operators.skew import lookup, shuffle_partitions
+from txnrisk.storage.workspace import may_broadcast
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8 %.
 _USER_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 
 
+def _in_one_wave(rows: DataFrame) -> DataFrame:
+    """The rows in no more tasks than the cluster is set up to run side by side.
+
+    Every task sends one sketch per group to the task that merges them, whose work would otherwise
+    grow with the size of the input.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, shuffle_partitions(rows)))
+
+
 def sketch_daily_users(transactions: DataFrame) -> DataFrame:
     """Per day and country, the number of rows and a HyperLogLog sketch of their users."""
     # The sketch ignores empty text, so it is given a hash of the id.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), _USER_SKETCH_BITS)
     return (
-        transactions.where(filled("user_id", "event_time"))
+        _in_one_wave(transactions.where(filled("user_id", "event_time")))
         .groupBy(F.col("event_time").cast("date").alias("event_date"), "country")
         .agg(F.count("*").alias("txn_count"), sketch.alias("users"))
     )
@@ -44,10 +54,10 @@ def estimate_active_users(sketches: DataFrame, days: int = 7) -> DataFrame:
 def estimate_amount_quantiles(
     transactions: DataFrame, per_mille: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
-    """Amounts at the given ranks per currency and category, to within 0.01 % of the group's size."""
+    """Amounts at the given ranks per currency and category, to 0.01 % of the group's size."""
     shares = [rank / 1000 for rank in per_mille]
     groups = (
-        transactions.where(is_finite("amount"))
+        _in_one_wave(transactions.where(is_finite("amount")))
         .groupBy("currency", "merchant_category")
         .agg(
             F.count("*").alias("amount_count"),
@@ -94,7 +104,8 @@ class BloomFilter:
         small = may_broadcast(rows.sparkSession, self.block_count * self._BLOCK_BYTES)
         placed = rows.withColumn("block", self._block(name, self.block_count))
         found = lookup(placed, self._blocks.drop("block_count"), ["block"], "left", small)
-        all_set = all_of(F.col(word).bitwiseAND(mask) == mask for word, mask in self._masks(name).items())
+        masks = self._masks(name).items()
+        all_set = all_of(F.col(word).bitwiseAND(mask) == mask for word, mask in masks)
         return found.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(answer))
 
     @staticmethod

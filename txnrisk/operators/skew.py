@@ -1,10 +1,13 @@
-"""Joins and running aggregates that stay parallel when one key holds much of the data.
+"""Joins and windows that stay parallel when one key holds much of the data.
 
 A shared guest account, a large chain or one resent message can own a third of all rows, and a plain
 join or window hands them all to one task. The operators here draw a bounded sample of *landmark*
-rows, and split each key into about as many pieces as it has landmarks. The sample only balances the
-work: results are exact and whole whichever rows it holds. It is drawn by hash, not at random, so a
-task that is run again after losing its executor sends every row to the same place.
+rows. A key with many landmarks is hot, and is split into about as many pieces as it has landmarks.
+
+The sample only balances the work: results are exact and whole whichever rows it holds. It is drawn
+by hash, not at random, so a task that is run again after losing its executor sends every row to the
+same place. The input is read once more for the sample, so it should be a table, or an aggregate
+whose shuffle is reused, and it must give the same rows each time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,23 +16,24 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import compute_once
+from txnrisk.functions.columns import compute_once, with_constant
 
 ROW_TOKEN = "row_token"
 
-# Session setting: the mean size, in rows, below which pieces are not worth cutting.
+# Session settings, in rows: the least size of a hot key, and the least mean size of its pieces.
+HOT_KEY_ROWS_SETTING = "spark.txnrisk.skew.minHotKeyRows"
 PIECE_ROWS_SETTING = "spark.txnrisk.skew.minPieceRows"
+_HOT_KEY_ROWS = 32 * 1024
 _PIECE_ROWS = 1024
 # Pieces vary in size and are placed by hash, so it takes many per partition to even out the load.
 _LANDMARKS_PER_PARTITION = 128
 _MAX_LANDMARKS = 2**17
-_PIECES_WORTH_CUTTING = 16
 
 
 def row_token(rows: DataFrame) -> Column:
     """A repeatable pseudo-random number per row, by which a hot key's rows are spread.
 
-    Table readers supply one from the row's place in its file, which also spreads exact copies.
+    Table readers can supply one from the row's place in its file, which also spreads exact copies.
     Without that column it is a hash of the row's values.
     """
     if ROW_TOKEN in rows.columns:
@@ -50,32 +54,6 @@ def piece_rows(rows: DataFrame, count: int = 0) -> int:
     return max(least, count // _landmark_bound(rows))
 
 
-def _landmark_bound(rows: DataFrame) -> int:
-    return min(shuffle_partitions(rows) * _LANDMARKS_PER_PARTITION, _MAX_LANDMARKS) - 1
-
-
-def _landmarks(rows: DataFrame, *values: Column) -> DataFrame:
-    """The values of a uniform sample. It has one row per slot, so its size has a fixed bound."""
-    token = F.col(ROW_TOKEN)
-    return (
-        rows.select(row_token(rows), *values)
-        .where(F.pmod(token, F.lit(piece_rows(rows))) == 0)
-        .groupBy(F.pmod(F.xxhash64(token), F.lit(_landmark_bound(rows))).alias("slot"))
-        .agg(F.min(F.struct("*")).alias("landmark"))
-        .select("landmark.*")
-    )
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
-def _attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add what the landmarks say about each row's key. A hash collision only adds pieces."""
-    hashed = rows.withColumn("_key", _key_hash(keys))
-    return hashed.join(F.broadcast(per_key), "_key", "left").drop("_key")
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", small: bool = False
 ) -> DataFrame:
@@ -84,27 +62,33 @@ def lookup(
     ``how`` is inner, left, semi or anti. Pass ``small`` only after checking the table's size; the
     table is then broadcast. Otherwise hot keys are salted, and their table rows repeated per salt.
     """
-    added = [name for name in table.columns if name not in on]
     if small:
-        left = rows.withColumn("_match", F.struct(*on))
-        right = F.broadcast(table.select(F.struct(*on).alias("_match"), *added))
-        return left.join(right, "_match", how).drop("_match")
-
-    hot_keys = (
-        _landmarks(rows, _key_hash(on).alias("_key"))
-        .groupBy("_key")
-        .agg(F.count("*").alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(row_token(rows), salts).alias("_salt")
-    left = _attach(rows, hot_keys, on).select(F.struct(*on, salt).alias("_match"), *rows.columns)
-    right = (
-        _attach(table, hot_keys, on)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .select(F.struct(*on, "_salt").alias("_match"), *added)
-    )
-    return left.join(right, "_match", how).drop("_match")
+        return _join(rows, F.broadcast(table), on, how)
+    hot_keys = _hot_keys(rows, on)
+    salts = F.coalesce("_landmarks", F.lit(1))
+    own_salt = F.pmod(row_token(rows), salts).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    left = _join(rows, hot_keys, on, "left").select(*rows.columns, own_salt)
+    right = _join(table, hot_keys, on, "left").select(*table.columns, every_salt)
+    return _join(left, right, [*on, "_salt"], how).drop("_salt")
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the row before, or null for a key's first row.
+
+    This is ``lag`` over the window that ``scan`` describes. Every piece ends with a landmark, so
+    the row before a piece is known from the sample and no piece has to wait for another.
+    """
+    lag = F.lag(F.struct(*order))
+    if _is_cold(rows, at_most):
+        return rows.withColumn("previous", lag.over(Window.partitionBy(*keys).orderBy(*order)))
+    hot_keys = _hot_keys(rows, keys, order)
+    in_piece = lag.over(Window.partitionBy(*keys, "_piece").orderBy(*order))
+    lagged = _cut_into_pieces(rows, hot_keys, keys, order).withColumn("previous", in_piece)
+    previous = F.coalesce("previous", F.get("_cuts", F.col("_piece") - 1)).alias("previous")
+    return _join(lagged, hot_keys, keys, "left").select(*rows.columns, previous)
 
 
 class Fold(NamedTuple):
@@ -143,84 +127,104 @@ def scan(
     """Add aggregates over the rows before each row, after it, or in its whole group.
 
     This is a window partitioned by ``keys`` and ordered by ``order`` (ascending, nulls first, ties
-    in any order), except that a large group is cut at its landmarks. Each piece is windowed alone
-    and then combined with the totals of the other pieces. Tied rows stay in one piece, so end
-    ``order`` with ``ROW_TOKEN`` where ties can be many.
+    in any order), except that a hot key is cut at its landmarks. Each piece is windowed alone and
+    then combined with the totals of the other pieces, which takes another pass over the input.
+    Tied rows stay in one piece, so end ``order`` with ``ROW_TOKEN`` where ties can be many.
 
-    ``rows`` is read three times. It should be a table, or an aggregate whose shuffle is reused. A
-    caller that has counted ``at_most`` so many rows is spared the cutting if those are very few.
+    A caller that knows a key to have ``at_most`` so many rows is spared all that if they are few.
     """
+    if not keys:
+        one_group = with_constant(rows, "_all", 0)
+        scanned = scan(one_group, ["_all"], order, before=before, after=after, overall=overall)
+        return scanned.drop("_all")
+
     sides = [(before or {}, _earlier), (after or {}, _later), (overall or {}, _everywhere)]
-    folds = {name: (fold, frame) for side, frame in sides for name, fold in side.items()}
-    position = [F.col(name) for name in order]
-
-    def within(group: Column) -> dict[str, Column]:
-        return {
-            name: fold.aggregate(fold.value).over(frame(group, position))
-            for name, (fold, frame) in folds.items()
-        }
-
-    if at_most is not None and at_most <= piece_rows(rows) * _PIECES_WORTH_CUTTING:
-        found = within(F.struct(*keys)).items()
-        return rows.withColumns({n: folds[n][0].combine(F.lit(None), value) for n, value in found})
-
-    pieces = _cut_into_pieces(rows, keys, order)
-    group, number = F.col("_piece.keys"), [F.col("_piece.number")]
-    other_pieces = (
-        pieces.where("_is_cut")
-        .groupBy("_piece")
-        .agg(*[fold.aggregate(fold.value).alias(name) for name, (fold, _) in folds.items()])
-        .select(
-            "_piece",
-            *[
-                fold.aggregate(F.col(name)).over(frame(group, number)).alias(f"_outer_{name}")
-                for name, (fold, frame) in folds.items()
-            ],
+    folds = [(name, fold, frame) for side, frame in sides for name, fold in side.items()]
+    if _is_cold(rows, at_most):
+        return rows.withColumns(
+            {
+                name: fold.combine(F.lit(None), fold.aggregate(fold.value).over(frame(keys, order)))
+                for name, fold, frame in folds
+            }
         )
-    )
-    inner = within(F.col("_piece"))
-    own_piece = pieces.withColumns({f"_inner_{name}": value for name, value in inner.items()})
-    results = []
-    for name, (fold, frame) in folds.items():
+
+    piece = [*keys, "_piece"]
+    totals, inner, outer, results = [], [], [], []
+    for name, fold, frame in folds:
+        own, others = f"_own_{name}", f"_others_{name}"
+        totals.append(fold.aggregate(fold.value).alias(name))
+        inner.append(fold.aggregate(fold.value).over(frame(piece, order)).alias(own))
+        outer.append(fold.aggregate(F.col(name)).over(frame(keys, ["_piece"])).alias(others))
         combine = F.coalesce if frame is _everywhere else fold.combine
-        results.append(combine(F.col(f"_outer_{name}"), F.col(f"_inner_{name}")).alias(name))
-    return own_piece.join(other_pieces, "_piece", "left").select(*rows.columns, *results)
+        results.append(combine(F.col(others), F.col(own)).alias(name))
+    pieces = _cut_into_pieces(rows, _hot_keys(rows, keys, order), keys, order)
+    # This has one row per piece of a hot key, so fewer than two per landmark.
+    around = pieces.where("_is_hot").groupBy(*piece).agg(*totals).select(*piece, *outer)
+    combined = _join(pieces.select("*", *inner), F.broadcast(around), piece, "left")
+    return combined.select(*rows.columns, *results)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``previous``: the ``order`` and ``carry`` columns of the row before, or null."""
-    return scan(rows, keys, order, before={"previous": max_of(F.struct(*order, *carry))})
+def _earlier(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _earlier(group: Column, order: Sequence[Column]) -> WindowSpec:
-    return Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _later(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    # A frame that ends at UNBOUNDED FOLLOWING is summed afresh for every row; this one is not.
+    return _earlier(keys, [F.desc(name) for name in order])
 
 
-def _later(group: Column, order: Sequence[Column]) -> WindowSpec:
-    # A frame that ends at UNBOUNDED FOLLOWING is summed afresh for every row; this one is not.
-    return _earlier(group, [column.desc() for column in order])
+def _everywhere(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return _earlier(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _everywhere(group: Column, order: Sequence[Column]) -> WindowSpec:
-    return _earlier(group, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join on equally named columns in which null matches null."""
+    renamed = {name: f"_other_{name}" for name in on}
+    same = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_piece``: the row's keys and the number of their landmarks at or before the row."""
-    place = F.struct(*order)
-    cuts = (
-        _landmarks(rows, _key_hash(keys).alias("_key"), place.alias("_place"))
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+
+
+def _is_cold(rows: DataFrame, rows_per_key: int | None) -> bool:
+    return rows_per_key is not None and rows_per_key <= _hot_key_rows(rows)
+
+
+def _landmark_bound(rows: DataFrame) -> int:
+    return min(shuffle_partitions(rows) * _LANDMARKS_PER_PARTITION, _MAX_LANDMARKS) - 1
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The hot keys with their number of ``_landmarks`` and, given an order, those as ``_cuts``.
+
+    The sample keeps one row in each of a fixed number of slots, so this can always be broadcast.
+    """
+    token, spacing = F.col(ROW_TOKEN), piece_rows(rows)
+    cuts = [F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")] if order else []
+    return F.broadcast(
+        rows.select(row_token(rows), *keys, *[name for name in order if name != ROW_TOKEN])
+        .where(F.pmod(token, F.lit(spacing)) == 0)
+        .groupBy(F.pmod(F.xxhash64(token), F.lit(_landmark_bound(rows))).alias("slot"))
+        .agg(F.min(F.struct("*")).alias("landmark"))
+        .select("landmark.*")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_landmarks"), *cuts)
+        .where(F.col("_landmarks") * spacing > _hot_key_rows(rows))
+    )
+
+
+def _cut_into_pieces(
+    rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Add ``_is_hot`` and ``_piece``, the number of the key's cuts that come before the row."""
+    placed = _join(rows, hot_keys, keys, "left").withColumns(
+        {"_place": F.struct(*order), "_piece": F.lit(0)}
     )
-    placed = _attach(rows, cuts, keys).withColumns({"_place": place, "_number": F.lit(0)})
     # A binary search, unrolled so that it stays in generated code, which never copies the array.
     for bit in reversed(range(_landmark_bound(rows).bit_length())):
-        step = f"_number + if(get(_cuts, _number + {2**bit - 1}) <= _place, {2**bit}, 0)"
-        placed = placed.withColumn("_number", F.expr(step))
-    piece = F.struct(F.struct(*keys).alias("keys"), F.col("_number").alias("number"))
-    marked = placed.select(*rows.columns, "_number", F.isnotnull("_cuts").alias("_is_cut"))
-    return compute_once(marked, "_number", F.col("_number")).withColumn("_piece", piece).drop("_number")
+        step = f"_piece + if(get(_cuts, _piece + {2**bit - 1}) < _place, {2**bit}, 0)"
+        placed = placed.withColumn("_piece", F.expr(step))
+    marked = placed.select(*rows.columns, "_piece", F.isnotnull("_cuts").alias("_is_hot"))
+    return compute_once(marked, "_piece", F.col("_piece"))

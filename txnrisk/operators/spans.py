@@ -1,4 +1,4 @@
-"""The rules applied to other spans of time than the fixed window: sliding, trailing and sessions."""
+"""The rules applied to other spans than the fixed window: sliding, trailing and sessions."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,8 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
-from txnrisk.functions.times import DAY, MINUTE, epoch_seconds, floor_time, from_epoch_seconds, seconds
-from txnrisk.operators.scoring import apply_rules, as_scored_windows, merged_features, partial_features
+from txnrisk.functions.times import (
+    DAY,
+    MINUTE,
+    epoch_seconds,
+    floor_time,
+    from_epoch_seconds,
+    seconds,
+)
+from txnrisk.operators.scoring import (
+    apply_rules,
+    as_scored_windows,
+    is_alert,
+    merged_features,
+    partial_features,
+)
 from txnrisk.operators.skew import max_of, scan, sum_of
 from txnrisk.rules import CURRENT_RULES, RuleSet
 
@@ -23,6 +36,33 @@ def score_sliding_windows(
     A row lies in many windows, but is not shuffled that many times: rows are reduced per step, sent
     to the one or two blocks of windows that they reach, and multiplied only there.
     """
+    return _score_blocks(_steps_in_blocks(transactions, rules, step), rules, step)
+
+
+def find_sliding_alerts(
+    transactions: DataFrame, rules: RuleSet = CURRENT_RULES, step: int = MINUTE
+) -> DataFrame:
+    """Those of ``score_sliding_windows`` that reach the cut-off.
+
+    Most blocks would not reach it even if all their rows fell into one window, and are dropped
+    before the rows are multiplied.
+    """
+    steps = _steps_in_blocks(transactions, rules, step)
+    if rules.only_rises:
+        block = Window.partitionBy("user_id", "block")
+        one_country = F.min("country").over(block) == F.max("country").over(block)
+        ceilings = {
+            "block_count": F.sum("txn_count").over(block),
+            "block_amount": F.max("max_amount").over(block),
+            "block_countries": F.when(one_country, 1).otherwise(F.count("country").over(block)),
+        }
+        best = rules.score(amount="block_amount", count="block_count", countries="block_countries")
+        steps = steps.withColumns(ceilings).where(best >= rules.alert_cutoff)
+    return _score_blocks(steps, rules, step).where(is_alert(rules))
+
+
+def _steps_in_blocks(transactions: DataFrame, rules: RuleSet, step: int) -> DataFrame:
+    """Partial features per user, step and country, with the step's ``windows`` in each block."""
     if rules.window_seconds % step:
         raise ValueError("the window length must be a multiple of the step")
     last = F.col("step_no")
@@ -33,13 +73,19 @@ def score_sliding_windows(
         F.greatest(first, block_start), F.least(last, block_start + (_WINDOWS_PER_BLOCK - 1))
     )
     step_no = F.floor(epoch_seconds(F.col("event_time")) / step).alias("step_no")
-    windows = (
+    return (
         transactions.where(filled("event_time"))
         .groupBy("user_id", step_no, "country")
         .agg(*partial_features())
         .withColumn("block", F.explode(blocks))
         .repartition("user_id", "block")
-        .withColumn("window_no", F.explode(in_block))
+        .withColumn("windows", in_block)
+    )
+
+
+def _score_blocks(steps: DataFrame, rules: RuleSet, step: int) -> DataFrame:
+    windows = (
+        steps.withColumn("window_no", F.explode("windows"))
         .groupBy("user_id", "block", "window_no")
         .agg(*merged_features())
         .withColumn("window_start", from_epoch_seconds(F.col("window_no") * step))
@@ -72,7 +118,10 @@ def score_trailing_spans(transactions: DataFrame, rules: RuleSet = CURRENT_RULES
     presence = (
         events.where(filled("country"))
         .groupBy(*pane, "country")
-        .agg(F.min(F.when(~expires, at)).alias("arrival"), F.max(F.when(expires, at)).alias("expiry"))
+        .agg(
+            F.min(F.when(~expires, at)).alias("arrival"),
+            F.max(F.when(expires, at)).alias("expiry"),
+        )
     )
     back = F.when(filled("arrival"), F.greatest("arrival", "expiry"))
     country_events = presence.select(
@@ -137,8 +186,9 @@ def merge_into_bursts(
     burst = ["user_id", "scope", "first_time"]
     latest = F.max(last).alias("last_time")
     at_edge = (first <= week + seconds(gap)) | (last >= week + seconds(week_length - gap))
+    by_week = stretches.withColumn("scope", floor_time(first, week_length))
     within_weeks = (
-        _date_back_to_burst_start(stretches.withColumn("scope", floor_time(first, week_length)), gap)
+        _date_back_to_burst_start(by_week, gap)
         .groupBy(*burst, *distinct.values())
         .agg(latest, *combine)
         .withColumn("last_time", F.max(last).over(Window.partitionBy(*burst)))

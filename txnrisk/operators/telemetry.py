@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import filled, flag, is_finite, sum_if
 from txnrisk.functions.times import MINUTE, floor_time, parse_log_time, seconds_between
 from txnrisk.operators.messages import with_json
-from txnrisk.operators.skew import Fold, max_of, min_of, scan, sum_of, with_previous
+from txnrisk.operators.skew import (
+    ROW_TOKEN,
+    Fold,
+    max_of,
+    min_of,
+    row_token,
+    scan,
+    sum_of,
+    with_previous,
+)
 from txnrisk.schemas import MESSAGE_ID
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot
 
 # Each column of the event table, with the key it comes from and that key's type.
 LOG_FIELDS = {
@@ -56,7 +65,8 @@ def parse_log_lines(lines: DataFrame, columns: Sequence[str] = tuple(LOG_FIELDS)
 def event_table(lines: DataFrame) -> DataFrame:
     """Each line once with all event columns. A line that is not JSON keeps its ``raw_line``."""
     raw_line = F.when(~F.col("is_json"), F.col("log_line")).alias("raw_line")
-    return parse_log_lines(lines).select(*_LINE, "service", "is_json", *LOG_FIELDS, raw_line).distinct()
+    events = parse_log_lines(lines).select(*_LINE, "service", "is_json", *LOG_FIELDS, raw_line)
+    return events.distinct()
 
 
 def _is(*names: str) -> Column:
@@ -190,21 +200,24 @@ def find_outages(lines: DataFrame) -> DataFrame:
 
 
 def counter_rates(samples: DataFrame) -> DataFrame:
-    """Per minute, how much each running counter gained. A falling reading is a restart from zero."""
+    """Per minute, how much each running counter gained.
+
+    A falling reading is a restart from zero. A sample that is repeated makes no step.
+    """
     series, reading, time = ["container", "metric"], F.col("reading"), F.col("scraped_at")
-    usable = samples.where(is_finite("reading") & (reading >= 0)).select(*series, time, reading)
-    steps = with_previous(usable.distinct(), series, ["scraped_at"], ["reading"])
-    reset = reading < F.col("previous.reading")
-    gain = F.when(reset, reading).otherwise(reading - F.col("previous.reading"))
-    since = F.col("previous.scraped_at")
+    usable = samples.where(is_finite("reading") & (reading >= 0))
+    narrow = usable.select(*series, time, reading, row_token(usable))
+    since, reset = F.col("previous.scraped_at"), reading < F.col("previous.reading")
+    increase = F.sum(F.when(reset, reading).otherwise(reading - F.col("previous.reading")))
     return (
-        steps.where(filled("previous"))
+        with_previous(narrow, series, ["scraped_at", "reading", ROW_TOKEN])
+        .where(since < time)
         .groupBy(*series, floor_time(time, MINUTE).alias("minute_start"))
         .agg(
             F.count("*").alias("step_count"),
-            F.sum(gain).alias("increase"),
+            increase.alias("increase"),
             F.count_if(reset).alias("reset_count"),
-            F.try_divide(F.sum(gain), seconds_between(F.min(since), F.max(time))).alias("per_second"),
+            F.try_divide(increase, seconds_between(F.min(since), F.max(time))).alias("per_second"),
             F.max(seconds_between(since, time)).alias("longest_step_seconds"),
         )
     )

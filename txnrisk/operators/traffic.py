@@ -8,10 +8,10 @@ from txnrisk.functions.json_objects import is_object, json_type, parse_entries
 from txnrisk.functions.times import seconds_between
 from txnrisk.operators.messages import payload_text
 from txnrisk.operators.quantiles import exact_quantiles
-from txnrisk.operators.skew import max_of, scan
+from txnrisk.operators.skew import with_previous
 from txnrisk.rules import CURRENT_RULES, WATERMARK_DELAY_SECONDS, RuleSet
 from txnrisk.schemas import TRANSACTION_JSON
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot
 
 DRIFT_FEATURES = ("country", "currency", "merchant_category", "amount")
 _LOW_AMOUNT = 100
@@ -39,7 +39,7 @@ def measure_lateness(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SE
 def measure_drift(archive: DataFrame, live: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
     """The population stability index between two sets of transactions, per feature and value.
 
-    Shares are smoothed by one row per value, so that a value seen on one side only has finite drift.
+    Shares are smoothed by one row per value, so a value seen on one side only has finite drift.
     """
     amount = F.col("amount")
     band = (
@@ -66,10 +66,13 @@ def measure_drift(archive: DataFrame, live: DataFrame, rules: RuleSet = CURRENT_
     then, now = F.col("archive_count") + 1, F.col("live_count") + 1
     before, after = F.col("archive_share"), F.col("live_share")
     # Both broadcasts hold one row for each of the four features.
-    totals = counts.groupBy("feature").agg(F.sum(then).alias("all_then"), F.sum(now).alias("all_now"))
+    totals = counts.groupBy("feature").agg(
+        F.sum(then).alias("all_then"), F.sum(now).alias("all_now")
+    )
     values = (
         counts.join(F.broadcast(totals), "feature")
-        .withColumns({"archive_share": then / F.col("all_then"), "live_share": now / F.col("all_now")})
+        .withColumn("archive_share", then / F.col("all_then"))
+        .withColumn("live_share", now / F.col("all_now"))
         .withColumn("drift", (after - before) * F.ln(after / before))
         .drop("all_then", "all_now")
     )
@@ -122,21 +125,34 @@ def _count_keys(messages: DataFrame) -> DataFrame:
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
-    """Gaps, redeliveries and load per ``source_table`` and partition."""
+    """Gaps, redeliveries and load per ``source_table`` and partition.
+
+    Offsets are folded into words of 64 bits before the shuffle. A gap is then a run of zeros inside
+    a word, or lies between a word and the one before it.
+    """
     partition, offset = ["source_table", "msg_partition"], F.col("msg_offset")
-    offsets = messages.groupBy(*partition, offset).count()
-    gap = offset - F.col("previous") - 1
+    first, last = F.col("first_offset"), F.col("last_offset")
+    words = messages.groupBy(*partition, F.shiftright(offset, 6).alias("word")).agg(
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        F.expr("bit_or(shiftleft(1L, CAST(msg_offset & 63 AS INT)))").alias("present"),
+        F.count("*").alias("deliveries"),
+    )
+    inner_gaps = F.transform(F.split(F.btrim(F.bin("present"), F.lit("0")), "1+"), F.length)
+    gap_before = F.zeroifnull(first - F.col("previous.last_offset") - 1)
+    message_count = F.sum(F.bit_count("present"))
     partitions = (
-        scan(offsets, partition, ["msg_offset"], before={"previous": max_of(offset)})
+        with_previous(words, partition, ["last_offset"])
+        .withColumn("gaps", F.concat(inner_gaps, F.array(gap_before)))
         .groupBy(*partition)
         .agg(
-            F.min(offset).alias("first_offset"),
-            F.max(offset).alias("last_offset"),
-            F.count("*").alias("message_count"),
-            F.sum(F.col("count") - 1).alias("redelivered"),
-            F.count_if(gap > 0).alias("gap_count"),
-            F.zeroifnull(F.sum(gap)).alias("missing_count"),
-            F.zeroifnull(F.max(gap)).alias("longest_gap"),
+            F.min(first).alias("first_offset"),
+            F.max(last).alias("last_offset"),
+            message_count.alias("message_count"),
+            (F.sum("deliveries") - message_count).alias("redelivered"),
+            F.sum(F.size(F.array_remove("gaps", 0))).alias("gap_count"),
+            (F.max(last) - F.min(first) + 1 - message_count).alias("missing_count"),
+            F.max(F.array_max("gaps")).alias("longest_gap"),
         )
     )
     # This window has one row per partition of a topic.

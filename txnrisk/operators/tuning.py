@@ -1,4 +1,4 @@
-"""How well the rules work: what fires, what other settings would catch, and what distorts scores."""
+"""How well the rules work: what fires, what other settings would catch, what distorts scores."""
 
 import math
 from dataclasses import fields
@@ -12,6 +12,7 @@ from txnrisk.operators.labels import decided, group_label, with_labels
 from txnrisk.operators.loading import passes_gate
 from txnrisk.operators.scoring import (
     SCORED_FIELDS,
+    as_scored_windows,
     features,
     in_windows,
     is_alert,
@@ -20,8 +21,8 @@ from txnrisk.operators.scoring import (
 )
 from txnrisk.operators.skew import scan, sum_of
 from txnrisk.rules import CURRENT_RULES, RuleSet
-from txnrisk.schemas import FLAGS, USER_WINDOW
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.schemas import ALERT, FLAGS, MESSAGE_ID, USER_WINDOW
+from txnrisk.storage.workspace import Snapshot
 
 
 def count_flag_combinations(windows: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
@@ -36,7 +37,8 @@ def count_flag_combinations(windows: DataFrame, rules: RuleSet = CURRENT_RULES)
         *[F.bit_get("id", F.lit(bit)).cast("int").alias(name) for bit, name in enumerate(FLAGS)],
         *[F.lit(0).alias(name) for name in sums],
     )
-    combinations = seen.union(zeros).groupBy(*FLAGS).agg(*[F.sum(name).alias(name) for name in sums])
+    totals = [F.sum(name).alias(name) for name in sums]
+    combinations = seen.union(zeros).groupBy(*FLAGS).agg(*totals)
     all_eight = combinations.agg(
         F.collect_list(F.struct("*")).alias("rows"), F.sum("window_count").alias("all_windows")
     )
@@ -73,8 +75,9 @@ def backtest(transactions: DataFrame, labels: DataFrame, rule_sets: DataFrame) -
         .agg(*merged_features(), group_label())
     )
 
-    settings = {field.name: F.col(field.name) for field in fields(RuleSet) if field.name in rule_sets.columns}
-    rules = RuleSet(**settings)
+    # Limits and weights are columns here, so that each row is judged by its own rule set.
+    settings = [field.name for field in fields(RuleSet) if field.name in rule_sets.columns]
+    rules = RuleSet(**{name: F.col(name) for name in settings})
     alerts, fraud = rules.score() >= rules.alert_cutoff, F.col("is_fraud") == 1
     counts = {
         "window_count": F.count("*"),
@@ -154,6 +157,44 @@ def compare_split_windows(transactions: DataFrame, rules: RuleSet = CURRENT_RULE
     return split.withColumn("verdict", verdict)
 
 
+def rescore_with_late_rows(
+    transactions: DataFrame, late: DataFrame, rules: RuleSet = CURRENT_RULES
+) -> DataFrame:
+    """The alerts that are ``missed`` or ``understated`` without the ``late`` messages.
+
+    ``transactions`` are decoded messages, the late ones among them.
+    """
+    on_time = F.isnull("is_late")
+    marks = late.select(*MESSAGE_ID, F.lit(True).alias("is_late"))
+    windows = (
+        in_windows(transactions, rules.window_seconds)
+        .join(marks, [*MESSAGE_ID], "left")
+        .groupBy(*USER_WINDOW, "country")
+        .agg(
+            *partial_features(),
+            F.count_if(on_time).alias("on_time_count"),
+            F.max(F.when(on_time, F.col("amount"))).alias("on_time_amount"),
+        )
+        .groupBy(*USER_WINDOW)
+        .agg(
+            F.sum(F.col("txn_count") - F.col("on_time_count")).alias("late_count"),
+            *[F.sum(name).alias(name) for name in ("txn_count", "on_time_count")],
+            *[F.max(name).alias(name) for name in ("max_amount", "on_time_amount")],
+            F.count("country").alias("distinct_countries"),
+            F.count_if(filled("country") & (F.col("on_time_count") > 0)).alias("on_time_countries"),
+        )
+    )
+    before = rules.score(
+        amount="on_time_amount", count="on_time_count", countries="on_time_countries"
+    )
+    verdict = F.when(before < rules.alert_cutoff, "missed").otherwise("understated")
+    return (
+        as_scored_windows(windows, rules)
+        .where(is_alert(rules) & (F.col("fraud_score") > before))
+        .select(*ALERT, "late_count", before.alias("on_time_score"), verdict.alias("verdict"))
+    )
+
+
 def find_inflated_windows(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
     """The windows in which a transaction id recurs, scored with and without the repeats."""
     unique = F.count_distinct("transaction_id") + F.count_if(F.isnull("transaction_id"))

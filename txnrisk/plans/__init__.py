@@ -1,8 +1,8 @@
 """Ready-made jobs and reports. Each takes a session and a data folder and returns a DataFrame.
 
 A plan wires readers, operators and jobs together. One that writes does so in a new folder below
-``spark.checkpoint.dir`` and returns what it wrote, read back. Setting ``spark.txnrisk.runName`` fixes
-that folder, so that an interrupted plan resumes when it is run again.
+``spark.checkpoint.dir`` and returns what it wrote, read back. Setting ``spark.txnrisk.runName``
+fixes that folder, so that an interrupted plan resumes when it is run again.
 
 Where SQL can state a plan's result, a ``..._SQL`` constant beside it does, in DuckDB's dialect and
 over the same tables. It is written for clarity, not for scale, and the tests hold the plan to it.

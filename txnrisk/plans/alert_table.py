@@ -11,8 +11,8 @@ from txnrisk.schemas import MESSAGE_ID, STORED_ALERT
 from txnrisk.sources.alert_tables import AlertTable, CurrentAlertTable, DistinctAlertTable
 from txnrisk.sources.dataset import Dataset
 from txnrisk.sources.intake import backfill, sort_alerts
-from txnrisk.sources.tables import write_once
-from txnrisk.sources.workspace import work_folder
+from txnrisk.storage.tables import write_once
+from txnrisk.storage.workspace import work_folder
 from txnrisk.streaming.loader import Loader, ReceiptLog
 
 
@@ -33,7 +33,8 @@ def alert_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted.union(rejected).select(*MESSAGE_ID, "outcome", "reason")
 
 
-ALERT_LOAD_OUTCOMES_SQL = f"SELECT msg_partition, msg_offset, outcome, reason FROM {sql.JUDGED_ALERTS}"
+ALERT_LOAD_OUTCOMES_SQL = f"""
+    SELECT msg_partition, msg_offset, outcome, reason FROM {sql.JUDGED_ALERTS}"""
 
 
 def load_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def load_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*MESSAGE_ID, *STORED_ALERT)
 
 
-LOAD_ALERT_TABLE_SQL = f"SELECT msg_partition, msg_offset, {sql.STORED_FIELDS} FROM {sql.SAVED_ALERTS}"
+LOAD_ALERT_TABLE_SQL = f"""
+    SELECT msg_partition, msg_offset, {sql.STORED_FIELDS} FROM {sql.SAVED_ALERTS}"""
 
 
 def alert_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from txnrisk.operators.messages import decode_transactions
 from txnrisk.operators.scoring import score_windows
 from txnrisk.schemas import MESSAGE_ID
 from txnrisk.sources.dataset import Dataset
-from txnrisk.sources.tables import write_once
-from txnrisk.sources.workspace import work_folder
+from txnrisk.storage.tables import write_once
+from txnrisk.storage.workspace import work_folder
 from txnrisk.streaming.heavy_users import HeavyUsers
 
 

@@ -5,25 +5,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators.messages import (
-    ALERT_TIMES,
-    decode_alerts,
-    decode_transactions,
-    payload_text,
-)
+from txnrisk.operators.messages import ALERT_TIMES, decode_alerts, decode_transactions, payload_text
 from txnrisk.operators.scoring import find_alerts
 from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import ALERT, ALERT_TOPIC, STORED_ALERT, TRANSACTION, TRANSACTION_TOPIC
 from txnrisk.sources.alert_tables import AlertTable
 from txnrisk.sources.database import DatabaseAlertTable
 from txnrisk.sources.dataset import Dataset
-from txnrisk.sources.files import Location
 from txnrisk.sources.synthetic import generate_transactions
-from txnrisk.sources.tables import write_once
 from txnrisk.sources.topics import FolderTopic
-from txnrisk.sources.workspace import runs_on_one_machine, work_folder
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import write_once
+from txnrisk.storage.workspace import runs_on_one_machine, work_folder
 from txnrisk.streaming.detection import Detector, OutageDrill
-from txnrisk.streaming.flow import Screening, send_alerts, send_transactions
+from txnrisk.streaming.flow import Screening, read_counters, send_alerts, send_transactions
 
 # Session setting: the JDBC address of a scratch database for screen_live_broker_to_database.
 REHEARSAL_DATABASE_SETTING = "spark.txnrisk.rehearsal.jdbcUrl"
@@ -157,13 +152,16 @@ def replay_failed_batches(
 REPLAY_FAILED_BATCHES_SQL = f"SELECT * FROM {sql.BATCH_WINDOWS} WHERE fraud_score >= 2"
 
 
-def screen_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the transaction topic through detection and the alert topic into a new alert table."""
-    folder = work_folder(spark, "screening")
+def _run_screening(folder: Location, data_dir: str) -> AlertTable:
     table = AlertTable(folder / "alerts")
     flow = Screening(folder, _alert_topic(folder), table)
-    flow.run(Dataset(spark, data_dir).replay("transaction_messages"))
-    return table.read().select(*STORED_ALERT)
+    flow.run(Dataset(folder.spark, data_dir).replay("transaction_messages"))
+    return table
+
+
+def screen_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the transaction topic through detection and the alert topic into a new alert table."""
+    return _run_screening(work_folder(spark, "screening"), data_dir).read().select(*STORED_ALERT)
 
 
 SCREEN_END_TO_END_SQL = f"""
@@ -173,6 +171,24 @@ SCREEN_END_TO_END_SQL = f"""
     WHERE fraud_score >= 2 AND user_id IS NOT NULL AND max_amount IS NOT NULL"""
 
 
+def pipeline_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow and read the five counters that its monitoring shows."""
+    folder = work_folder(spark, "counters")
+    _run_screening(folder, data_dir)
+    return read_counters(folder)
+
+
+PIPELINE_COUNTERS_SQL = f"""
+    WITH alerts AS (
+        SELECT user_id IS NOT NULL AND max_amount IS NOT NULL AS storable
+        FROM {sql.BATCH_WINDOWS} WHERE fraud_score >= 2)
+    SELECT 'messages_sent_total' AS metric, count(*) AS total FROM transaction_messages
+    UNION ALL SELECT 'spark_batches_total', count(DISTINCT batch_no) FROM transaction_messages
+    UNION ALL SELECT 'fraud_detected_total', count(*) FROM alerts
+    UNION ALL SELECT 'fraud_saved_total', count(*) FROM alerts WHERE storable
+    UNION ALL SELECT 'db_errors_total', count(*) FROM alerts WHERE NOT storable"""
+
+
 def screen_live_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the deployment: both jobs run side by side on a timer and fill a database table.
 

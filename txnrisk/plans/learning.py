@@ -12,7 +12,7 @@ from txnrisk.operators.labels import labelled_windows
 from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import USER_WINDOW
 from txnrisk.sources.dataset import Dataset
-from txnrisk.sources.workspace import work_folder
+from txnrisk.storage.workspace import work_folder
 from txnrisk.streaming.model_scoring import ModelScorer
 
 # Payments that arrived before this time are for training; the later ones are held out.
@@ -24,7 +24,8 @@ def fraud_classifier(
 ) -> DataFrame:
     """Learn from the earlier confirmed outcomes, then score and evaluate the later payments."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "classifier")
-    return payments.train_and_test(data.archive(), data.table("fraud_labels"), cutoff, folder).scores
+    trial = payments.train_and_test(data.archive(), data.table("fraud_labels"), cutoff, folder)
+    return trial.scores
 
 
 def stream_model_scoring(
@@ -32,14 +33,14 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Train on a payment's own fields, and score the stream with the saved model."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "model-scoring")
-    early = data.with_tokens("card_transactions").where(payments.received_before(cutoff))
+    early = data.table("card_transactions", tokens=True).where(payments.received_before(cutoff))
     model = payments.train_on_own_fields(early, data.table("fraud_labels"), folder / "model")
     return ModelScorer(folder, model).run(data.stream("transaction_messages")).scores.read()
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return labelled_windows(data.archive(), data.table("fraud_labels"))
+    return labelled_windows(data.archive(tokens=True), data.table("fraud_labels"))
 
 
 def calibrate_fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame:

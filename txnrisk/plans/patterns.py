@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.labels import fraud_users
-from txnrisk.operators.patterns import find_amount_outliers, find_country_changes, find_double_charges
+from txnrisk.operators.losses import find_compromised_merchants
+from txnrisk.operators.patterns import (
+    find_amount_outliers,
+    find_country_changes,
+    find_double_charges,
+)
 from txnrisk.operators.propagation import propagate_risk
 from txnrisk.operators.rings import find_rings, shared_strikes, trace_from
 from txnrisk.plans import shared_sql as sql
@@ -12,7 +17,7 @@ from txnrisk.sources.dataset import Dataset
 
 def country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's consecutive payments from different countries within five minutes."""
-    return find_country_changes(Dataset(spark, data_dir).archive())
+    return find_country_changes(Dataset(spark, data_dir).archive(tokens=True))
 
 
 COUNTRY_CHANGES_SQL = f"""
@@ -27,7 +32,7 @@ COUNTRY_CHANGES_SQL = f"""
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments charged again under a new transaction id within a minute."""
-    return find_double_charges(Dataset(spark, data_dir).archive())
+    return find_double_charges(Dataset(spark, data_dir).archive(tokens=True))
 
 
 DOUBLE_CHARGES_SQL = f"""
@@ -44,11 +49,12 @@ DOUBLE_CHARGES_SQL = f"""
 
 def user_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments over ten times their user's own median, which one limit for everybody misses."""
-    return find_amount_outliers(Dataset(spark, data_dir).with_tokens("card_transactions"))
+    return find_amount_outliers(Dataset(spark, data_dir).table("card_transactions", tokens=True))
 
 
 USER_AMOUNT_OUTLIERS_SQL = """
-    SELECT user_id, currency, event_id, transaction_id, amount, count(*) OVER payer AS history_count,
+    SELECT user_id, currency, event_id, transaction_id, amount,
+        count(*) OVER payer AS history_count,
         quantile_disc(amount, 0.5) OVER payer AS median_amount,
         amount / median_amount AS times_median, amount <= 3000 AS under_limit
     FROM card_transactions
@@ -62,7 +68,8 @@ _LINKS = f"""strikes AS (
         WHERE isfinite(amount) AND amount > 3000),
     links AS (
         SELECT DISTINCT a.user_id, b.user_id AS partner
-        FROM strikes a JOIN strikes b USING (merchant, window_start) WHERE a.user_id <> b.user_id)"""
+        FROM strikes a JOIN strikes b USING (merchant, window_start)
+        WHERE a.user_id <> b.user_id)"""
 _FRAUD_USERS = """(
     SELECT DISTINCT user_id FROM card_transactions JOIN fraud_labels USING (transaction_id)
     WHERE is_fraud = 1 AND user_id IS NOT NULL)"""
@@ -84,7 +91,7 @@ FRAUD_RINGS_SQL = f"""
 def hops_from_known_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared high-value strikes separate each user from the nearest confirmed fraud."""
     data = Dataset(spark, data_dir)
-    sources = fraud_users(data.with_tokens("card_transactions"), data.table("fraud_labels"))
+    sources = fraud_users(data.table("card_transactions", tokens=True), data.table("fraud_labels"))
     return trace_from(sources, shared_strikes(data.archive()))
 
 
@@ -101,7 +108,7 @@ HOPS_FROM_KNOWN_FRAUD_SQL = f"""
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread risk from confirmed fraud through shared merchants, to rank those not yet caught."""
     data = Dataset(spark, data_dir)
-    transactions = data.with_tokens("card_transactions")
+    transactions = data.table("card_transactions", tokens=True)
     return propagate_risk(transactions, fraud_users(transactions, data.table("fraud_labels")))
 
 
@@ -121,3 +128,29 @@ RISK_PROPAGATION_SQL = f"""
     UNION ALL
     SELECT 'merchant', merchant, count(*), min(merchant_risk)
     FROM passes WHERE pass = 10 GROUP BY merchant"""
+
+
+def points_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cards may have been stolen: merchants whose customers later suffer fraud too often."""
+    data = Dataset(spark, data_dir)
+    return find_compromised_merchants(data.archive(tokens=True), data.table("fraud_labels"))
+
+
+POINTS_OF_COMPROMISE_SQL = f"""
+    WITH payments AS (
+        SELECT *, min(event_time) FILTER (is_fraud = 1) OVER (PARTITION BY user_id) AS first_fraud
+        FROM {sql.LABELLED_ROWS} WHERE user_id IS NOT NULL),
+    customers AS (
+        SELECT merchant, user_id, min(event_time) FILTER (first_fraud IS NOT NULL) AS exposure
+        FROM payments
+        WHERE merchant IS NOT NULL AND (first_fraud IS NULL OR event_time < first_fraud)
+        GROUP BY ALL),
+    merchants AS (
+        SELECT merchant, count(*) AS customer_count, count(exposure) AS victim_count,
+            min(exposure) AS first_exposure, max(exposure) AS last_exposure,
+            (SELECT count(exposure) / count(*) FROM customers) AS share
+        FROM customers GROUP BY merchant)
+    SELECT * EXCLUDE (share), customer_count * share AS expected_victims,
+        (victim_count - expected_victims) / nullif(sqrt(expected_victims * (1 - share)), 0)
+            AS surprise
+    FROM merchants"""

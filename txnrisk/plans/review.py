@@ -17,7 +17,7 @@ _SCORED_ROWS = f"""(
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions behind every alert, in order."""
-    return review.list_evidence(Dataset(spark, data_dir).archive())
+    return review.list_evidence(Dataset(spark, data_dir).archive(tokens=True))
 
 
 ALERT_EVIDENCE_SQL = f"""
@@ -42,7 +42,8 @@ ALERT_CASES_SQL = """
             + lag(window_start) OVER (PARTITION BY user_id ORDER BY window_start) AS opens
         FROM stored_alerts WHERE user_id IS NOT NULL AND window_start IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY window_start) AS number
+        SELECT *,
+            count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY window_start) AS number
         FROM alerts)
     SELECT user_id, min(window_start) AS case_start,
         max(window_start) + INTERVAL 600 SECOND AS case_end,
@@ -67,7 +68,8 @@ ALERT_COOLDOWN_SQL = """
     SELECT min(alert_id) FILTER (a.created_at = since) AS alert_id, user_id, since AS created_at,
         count(*) - 1 AS silenced_count
     FROM notified JOIN stored_alerts a USING (user_id)
-    WHERE a.created_at >= since AND a.created_at < since + INTERVAL 1 HOUR GROUP BY user_id, since"""
+    WHERE a.created_at >= since AND a.created_at < since + INTERVAL 1 HOUR
+    GROUP BY user_id, since"""
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,7 @@ REVIEW_SAMPLE_SQL = f"""
 def merchant_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which merchants' payments end up in alerts or confirmed fraud more often than average."""
     data = Dataset(spark, data_dir)
-    return review.rate_merchants(data.archive(), data.table("fraud_labels"))
+    return review.rate_merchants(data.archive(tokens=True), data.table("fraud_labels"))
 
 
 MERCHANT_ALERT_RATES_SQL = f"""
@@ -119,7 +121,7 @@ MERCHANT_ALERT_RATES_SQL = f"""
 
 def alert_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rates by country, merchant category and currency, with all subtotals."""
-    return review.cube_alert_rates(Dataset(spark, data_dir).archive())
+    return review.cube_alert_rates(Dataset(spark, data_dir).archive(tokens=True))
 
 
 ALERT_RATE_CUBE_SQL = f"""
@@ -139,7 +141,8 @@ def hourly_alert_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_ALERT_TREND_SQL = """
     WITH alerts AS (
         SELECT date_trunc('hour', window_start) AS hour, bool_or(high_value_flag = 1) AS by_value,
-            bool_or(location_change_flag = 1) AS by_place, bool_or(high_frequency_flag = 1) AS by_rate
+            bool_or(location_change_flag = 1) AS by_place,
+            bool_or(high_frequency_flag = 1) AS by_rate
         FROM stored_alerts WHERE window_start IS NOT NULL GROUP BY user_id, window_start),
     hours AS (
         SELECT day + to_hours(unnest(range(24))) AS hour_start

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import messages
-from txnrisk.operators.scoring import find_alerts, is_alert, score_windows
-from txnrisk.operators.spans import score_sessions, score_sliding_windows, score_trailing_spans
+from txnrisk.operators.scoring import find_alerts, score_windows
+from txnrisk.operators.spans import find_sliding_alerts, score_sessions, score_trailing_spans
 from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import MESSAGE_ID, TRANSACTION
 from txnrisk.sources.dataset import Dataset
 from txnrisk.sources.intake import sort_messages
-from txnrisk.sources.workspace import work_folder
+from txnrisk.storage.workspace import work_folder
 
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRANSACTION_REJECTS_SQL = f"""
-    SELECT msg_partition, msg_offset, batch_no, coalesce(octet_length(msg_value), 0) AS payload_bytes,
+    SELECT msg_partition, msg_offset, batch_no,
+        coalesce(octet_length(msg_value), 0) AS payload_bytes,
         CASE WHEN payload_bytes = 0 THEN 'empty_payload' WHEN j IS NULL THEN 'not_json_object'
             WHEN timestamp_text IS NULL THEN 'missing_time' ELSE 'bad_time' END AS reason
     FROM {sql.DECODED} WHERE event_time IS NULL"""
@@ -56,7 +57,7 @@ ARCHIVE_ALERTS_SQL = f"SELECT * FROM {sql.ARCHIVE_WINDOWS} WHERE fraud_score >=
 
 def sliding_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts over windows that start every minute, which catch bursts that fixed edges split."""
-    return score_sliding_windows(Dataset(spark, data_dir).archive()).where(is_alert())
+    return find_sliding_alerts(Dataset(spark, data_dir).archive())
 
 
 _SLID = f"""(

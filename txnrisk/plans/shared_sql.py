@@ -28,7 +28,8 @@ def window_of(time: str, length: str = "600") -> str:
 
 def json_object(text: str) -> str:
     """The text as JSON if it is an object, else null."""
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    parsed = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 def json_integer(key: str) -> str:
@@ -85,7 +86,9 @@ _NOT_INTEGER = _any_value(
     ["txn_count", "distinct_countries", "fraud_score", *_FLAG_KEYS],
     lambda key: f"NOT {json_integer(key)}",
 )
-_NOT_NUMBER = _any_value(["max_amount", "fraud_probability"], lambda key: f"{json_double(key)} IS NULL")
+_NOT_NUMBER = _any_value(
+    ["max_amount", "fraud_probability"], lambda key: f"{json_double(key)} IS NULL"
+)
 _NOT_STORABLE = _any_value(
     ["window_start", "window_end", "txn_count", *_FLAG_KEYS], lambda key: f"{key} IS NULL"
 )

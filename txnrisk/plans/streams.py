@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.operators.messages import decode_transactions
+from txnrisk.operators.scoring import SCORED_FIELDS
+from txnrisk.operators.tuning import rescore_with_late_rows
 from txnrisk.plans import shared_sql as sql
 from txnrisk.sources.dataset import Dataset
-from txnrisk.sources.workspace import work_folder
+from txnrisk.storage.workspace import work_folder
 from txnrisk.streaming.context import Archiver, UserProfiles, WatchlistHits
 from txnrisk.streaming.novelty import Deduplicator, NewCountries
 from txnrisk.streaming.sequences import CardTesting, CountryChanges
-from txnrisk.streaming.windows import AlertUpdates, ExcludedTransactions, FinalAlerts
+from txnrisk.streaming.windows import AlertUpdates, ExcludedTransactions, FinalAlerts, is_future
 
 _TOPIC = "transaction_messages"
 
@@ -38,7 +41,8 @@ def stream_final_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FINAL_ALERTS_SQL = f"""
     WITH kept AS {_IN_TIME}
     SELECT * FROM {sql.scored("kept")}
-    WHERE fraud_score >= 2 AND window_end <= (SELECT max(event_time) - INTERVAL 15 MINUTE FROM kept)"""
+    WHERE fraud_score >= 2
+        AND window_end <= (SELECT max(event_time) - INTERVAL 15 MINUTE FROM kept)"""
 
 
 def stream_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +78,25 @@ STREAM_LATE_TRANSACTIONS_SQL = f"""
     FROM {_UNDER_WATERMARK} WHERE reason IS NOT NULL"""
 
 
+def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescore the windows that lost late messages, for the alerts that the watermark cost."""
+    data = Dataset(spark, data_dir)
+    job = ExcludedTransactions(work_folder(spark, "corrections")).run(data.replay(_TOPIC))
+    plausible = decode_transactions(data.table(_TOPIC), SCORED_FIELDS).where(~is_future())
+    return rescore_with_late_rows(plausible, job.excluded.read().where("reason = 'late'"))
+
+
+LATE_ALERT_CORRECTIONS_SQL = f"""
+    WITH plausible AS (SELECT * FROM {_UNDER_WATERMARK} WHERE NOT is_future),
+    kept AS (SELECT * FROM plausible WHERE reason IS NULL)
+    SELECT w.*, w.txn_count - coalesce(k.txn_count, 0) AS late_count,
+        coalesce(k.fraud_score, 0) AS on_time_score,
+        if(on_time_score < 2, 'missed', 'understated') AS verdict
+    FROM {sql.scored("plausible")} w LEFT JOIN {sql.scored("kept")} k
+        ON k.user_id IS NOT DISTINCT FROM w.user_id AND k.window_start = w.window_start
+    WHERE w.fraud_score >= 2 AND w.fraud_score > on_time_score"""
+
+
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the first arrival of each event, so that resends do not inflate scores."""
     job = Deduplicator(work_folder(spark, "dedup"))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.operators import telemetry
 from txnrisk.plans import shared_sql as sql
 from txnrisk.sources.dataset import Dataset
-from txnrisk.sources.tables import write_once
-from txnrisk.sources.workspace import work_folder
+from txnrisk.storage.tables import write_once
+from txnrisk.storage.workspace import work_folder
 
 
 def parse_service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +46,17 @@ BATCH_HISTORY_FROM_LOGS_SQL = f"""
         FROM events WHERE event_name = 'batch_received' AND batch_id IS NOT NULL
         WINDOW log AS (PARTITION BY container ORDER BY line_no)),
     batches AS (
-        SELECT *, 1 + count(*) FILTER (restart) OVER (PARTITION BY container ORDER BY line_no) AS run_no
+        SELECT *,
+            1 + count(*) FILTER (restart) OVER (PARTITION BY container ORDER BY line_no) AS run_no
         FROM openings)
     SELECT b.container, b.line_no, run_no, b.batch_id,
         CASE WHEN bool_or(event_name = 'batch_processing_failed') THEN 'failed'
             WHEN bool_or(event_name = 'batch_completed') THEN 'completed'
             ELSE 'unfinished' END AS status,
-        first(fraud_records ORDER BY e.line_no) FILTER (event_name = 'fraud_detected') AS alert_count,
-        first(duration_sec ORDER BY e.line_no) FILTER (event_name = 'batch_completed') AS duration_sec
+        first(fraud_records ORDER BY e.line_no)
+            FILTER (event_name = 'fraud_detected') AS alert_count,
+        first(duration_sec ORDER BY e.line_no)
+            FILTER (event_name = 'batch_completed') AS duration_sec
     FROM batches b LEFT JOIN events e ON e.container = b.container AND e.batch_id = b.batch_id
         AND e.line_no > b.line_no AND (next_line IS NULL OR e.line_no < next_line)
     GROUP BY 1, 2, 3, 4"""
@@ -107,7 +110,7 @@ CONNECTION_OUTAGES_SQL = f"""
 
 def counter_increases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services' running counters as throughput per minute, allowing for restarts."""
-    return telemetry.counter_rates(Dataset(spark, data_dir).table("metric_samples"))
+    return telemetry.counter_rates(Dataset(spark, data_dir).table("metric_samples", tokens=True))
 
 
 COUNTER_INCREASES_SQL = """

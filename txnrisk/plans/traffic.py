@@ -22,9 +22,11 @@ ARRIVAL_LATENESS_SQL = f"""
         lags[ceil(0.99 * message_count)::BIGINT] AS p99_lag, lags[-1] AS max_lag
     FROM (
         SELECT appended_at::DATE AS arrival_date, count(*) AS message_count,
-            count(*) FILTER (lag < 0) AS early_count, count(*) FILTER (lag > 900) AS beyond_delay_count,
+            count(*) FILTER (lag < 0) AS early_count,
+            count(*) FILTER (lag > 900) AS beyond_delay_count,
             list(lag ORDER BY lag) AS lags
-        FROM (SELECT *, (epoch_us(appended_at) - epoch_us(event_time)) / 1e6 AS lag FROM {sql.DECODED})
+        FROM (SELECT *, (epoch_us(appended_at) - epoch_us(event_time)) / 1e6 AS lag
+            FROM {sql.DECODED})
         WHERE lag IS NOT NULL GROUP BY ALL)"""
 
 
@@ -48,7 +50,8 @@ TRAFFIC_DRIFT_SQL = f"""
             count(*) FILTER (live) AS live_count
         FROM observed GROUP BY ALL),
     shares AS (
-        SELECT *, (archive_count + 1) / (sum(archive_count) OVER f + count(*) OVER f) AS archive_share,
+        SELECT *,
+            (archive_count + 1) / (sum(archive_count) OVER f + count(*) OVER f) AS archive_share,
             (live_count + 1) / (sum(live_count) OVER f + count(*) OVER f) AS live_share,
             (live_share - archive_share) * ln(live_share / archive_share) AS drift
         FROM counts WINDOW f AS (PARTITION BY feature))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import tuning
 from txnrisk.operators.currency import compare_in_dollars
+from txnrisk.operators.losses import sum_daily_losses
 from txnrisk.operators.messages import decode_transactions
 from txnrisk.operators.scoring import SCORED_FIELDS, score_windows
 from txnrisk.plans import shared_sql as sql
@@ -25,13 +26,15 @@ FLAG_COMBINATIONS_SQL = f"""
     SELECT *, window_count / nullif(sum(window_count) OVER (), 0) AS window_share FROM (
         SELECT c.*, count(window_start) AS window_count,
             coalesce(sum(txn_count), 0)::BIGINT AS txn_count, count(DISTINCT user_id) AS user_count
-        FROM combinations c LEFT JOIN {sql.ARCHIVE_WINDOWS} USING ({sql.FLAG_FIELDS}) GROUP BY ALL)"""
+        FROM combinations c LEFT JOIN {sql.ARCHIVE_WINDOWS} USING ({sql.FLAG_FIELDS})
+        GROUP BY ALL)"""
 
 
 def rule_set_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume, precision and recall that each candidate rule set would have had."""
     data = Dataset(spark, data_dir)
-    return tuning.backtest(data.archive(), data.table("fraud_labels"), data.table("rule_sets"))
+    labels, rule_sets = data.table("fraud_labels"), data.table("rule_sets")
+    return tuning.backtest(data.archive(tokens=True), labels, rule_sets)
 
 
 RULE_SET_BACKTEST_SQL = f"""
@@ -108,16 +111,38 @@ DUPLICATE_INFLATED_WINDOWS_SQL = f"""
 def currency_adjusted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alerts appear or vanish when the amount rule is applied in US dollars."""
     data = Dataset(spark, data_dir)
-    return compare_in_dollars(data.archive(), data.table("exchange_rates"))
+    return compare_in_dollars(data.archive(tokens=True), data.table("exchange_rates"))
 
 
-_IN_DOLLARS = "max(amount * rate) AS max_usd, count(amount) FILTER (rate IS NULL) AS unconverted_count,"
+_RATED = f"""(
+    SELECT t.*, if(t.currency = 'USD', 1, usd_rate) AS rate
+    FROM {sql.timed(sql.ARCHIVE)} t
+    ASOF LEFT JOIN (SELECT * FROM exchange_rates WHERE isfinite(usd_rate) AND usd_rate > 0) r
+        ON t.currency = r.currency AND t.event_time::DATE >= r.rate_date)"""
+_IN_DOLLARS = """max(amount * rate) AS max_usd,
+    count(amount) FILTER (rate IS NULL) AS unconverted_count,"""
 CURRENCY_ADJUSTED_ALERTS_SQL = f"""
-    WITH rated AS (
-        SELECT t.*, if(t.currency = 'USD', 1, usd_rate) AS rate
-        FROM {sql.timed(sql.ARCHIVE)} t
-        ASOF LEFT JOIN (SELECT * FROM exchange_rates WHERE isfinite(usd_rate) AND usd_rate > 0) r
-            ON t.currency = r.currency AND t.event_time::DATE >= r.rate_date)
     SELECT user_id, window_start, max_amount, max_usd, fraud_score AS raw_score,
         fraud_score - 2 * high_value_flag + if(max_usd > 3000, 2, 0) AS usd_score, unconverted_count
-    FROM {sql.scored("rated", _IN_DOLLARS)} WHERE raw_score >= 2 OR usd_score >= 2"""
+    FROM {sql.scored(_RATED, _IN_DOLLARS)} WHERE raw_score >= 2 OR usd_score >= 2"""
+
+
+def daily_fraud_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmed fraud that the rules caught and missed each day, in number and in dollars."""
+    data = Dataset(spark, data_dir)
+    labels, rates = data.table("fraud_labels"), data.table("exchange_rates")
+    return sum_daily_losses(data.archive(tokens=True), labels, rates)
+
+
+DAILY_FRAUD_LOSSES_SQL = f"""
+    WITH frauds AS (
+        SELECT min(event_time)::DATE AS event_date, bool_or(fraud_score >= 2) AS caught,
+            max(amount * rate) FILTER (isfinite(amount * rate) AND amount * rate > 0) AS usd
+        FROM {_RATED} t JOIN fraud_labels USING (transaction_id) JOIN {sql.ARCHIVE_WINDOWS} w
+            ON t.user_id IS NOT DISTINCT FROM w.user_id AND t.window_start = w.window_start
+        WHERE is_fraud = 1 GROUP BY transaction_id)
+    SELECT event_date, count(*) FILTER (caught) AS caught_count,
+        count(*) FILTER (NOT caught) AS missed_count, count(*) - count(usd) AS unpriced_count,
+        coalesce(sum(usd) FILTER (caught), 0) AS caught_usd,
+        coalesce(sum(usd) FILTER (NOT caught), 0) AS missed_usd
+    FROM frauds GROUP BY event_date"""

@@ -41,12 +41,17 @@ class RuleSet:
     alert_cutoff: int = 2
     extra_rules: tuple[Rule, ...] = ()
 
-    def rules(self, amount: str = "max_amount", count: str = "txn_count") -> list[Rule]:
-        """Every rule. ``amount`` and ``count`` point the built-in ones at other columns."""
-        countries = F.col("distinct_countries")
+    def rules(
+        self,
+        amount: str = "max_amount",
+        count: str = "txn_count",
+        countries: str = "distinct_countries",
+    ) -> list[Rule]:
+        """Every rule. The arguments point the built-in ones at other columns."""
+        several_countries = F.col(countries) > self.country_limit
         return [
             Rule("high_value_flag", F.col(amount) > self.amount_limit, self.value_weight),
-            Rule("location_change_flag", countries > self.country_limit, self.location_weight),
+            Rule("location_change_flag", several_countries, self.location_weight),
             Rule("high_frequency_flag", F.col(count) > self.count_limit, self.frequency_weight),
             *self.extra_rules,
         ]
@@ -55,9 +60,9 @@ class RuleSet:
         """A 0 or 1 per rule, by flag name. A null feature fires nothing."""
         return {rule.name: flag(rule.fires) for rule in self.rules()}
 
-    def score(self, amount: str = "max_amount", count: str = "txn_count") -> Column:
-        """The points that a row's features earn."""
-        return sum(flag(rule.fires) * rule.weight for rule in self.rules(amount, count))
+    def score(self, **columns: str) -> Column:
+        """The points that a row's features earn. ``columns`` are the arguments of ``rules``."""
+        return sum(flag(rule.fires) * rule.weight for rule in self.rules(**columns))
 
     def score_of_flags(self) -> Column:
         """The points of a row that already carries flags. Only a flag equal to 1 counts."""
@@ -69,5 +74,11 @@ class RuleSet:
         built_in = self.value_weight + self.location_weight + self.frequency_weight
         return built_in + sum(rule.weight for rule in self.extra_rules)
 
+    @property
+    def only_rises(self) -> bool:
+        """True if it is certain that one more payment never lowers a score."""
+        weights = self.value_weight, self.location_weight, self.frequency_weight
+        return min(weights) >= 0 and not self.extra_rules
+
 
 CURRENT_RULES = RuleSet()

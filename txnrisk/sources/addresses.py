@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.sources.alert_tables import AlertStore, AlertTable
 from txnrisk.sources.captures import stream_capture
 from txnrisk.sources.database import DatabaseAlertTable
-from txnrisk.sources.files import Location
 from txnrisk.sources.topics import FolderTopic, KafkaTopic, Topic
+from txnrisk.storage.files import Location
 
 # The environment variables that hold the database login, by JDBC property.
 _LOGIN_VARIABLES = {"user": "TXNRISK_DB_USER", "password": "TXNRISK_DB_PASSWORD"}
@@ -29,7 +29,9 @@ def open_topic(spark: SparkSession, address: str, name: str, start_at: str = "la
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or name, start_at, options)
 
 
-def open_stream(spark: SparkSession, address: str, name: str, start_at: str = "latest") -> DataFrame:
+def open_stream(
+    spark: SparkSession, address: str, name: str, start_at: str = "latest"
+) -> DataFrame:
     """The messages at an address as for ``open_topic``, or in a single Parquet file."""
     if address.startswith(_KAFKA):
         return open_topic(spark, address, name, start_at).stream()
@@ -37,7 +39,7 @@ def open_stream(spark: SparkSession, address: str, name: str, start_at: str = "l
 
 
 def open_alert_table(spark: SparkSession, address: str) -> AlertStore:
-    """The table ``alerts`` of the database at a ``jdbc:`` address, or a Parquet table in a folder."""
+    """The table ``alerts`` of the database at a ``jdbc:`` address, or the table in a folder."""
     if not address.startswith("jdbc:"):
         return AlertTable(Location(spark, address))
     login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}

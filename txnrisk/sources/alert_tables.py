@@ -13,8 +13,9 @@ from txnrisk.functions.columns import filled
 from txnrisk.functions.times import time_literal
 from txnrisk.operators.maintenance import ID_STRIDE, missing_alerts, with_new_ids
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, STORED_ALERT, USER_WINDOW, pick
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import KeyedTable, Table
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import KeyedTable, Table
+from txnrisk.storage.workspace import fits_broadcast
 
 ALERT_TABLE = {
     "alert_id": "bigint",
@@ -106,7 +107,7 @@ class DistinctAlertTable(AlertTable):
     """
 
     def _unseen(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
-        return missing_alerts(rows, self.read())
+        return missing_alerts(rows, self.read(), fits_broadcast(rows.select(*STORED_ALERT)))
 
 
 class CurrentAlertTable(KeyedTable, AlertStore):

@@ -5,19 +5,20 @@ import time
 from pyspark.sql import DataFrame
 
 from txnrisk.schemas import MESSAGE, ddl
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import MAX_BATCH_BYTES
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import MAX_BATCH_BYTES
 
 
 def stream_capture(capture: Location) -> DataFrame:
-    """Stream a capture from where it lies, cut by size. For jobs to which batch cuts don't matter."""
+    """Stream a capture from where it lies, cut by size. For jobs that batch cuts do not affect."""
     path = str(capture)
     if capture.is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
     reader = capture.spark.readStream.schema(ddl(MESSAGE))
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path, recursiveFileLookup=True)
+    paced = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return paced.parquet(path, recursiveFileLookup=True)
 
 
 def replay_batches(messages: DataFrame, staging: Location) -> DataFrame:
@@ -37,7 +38,8 @@ def replay_batches(messages: DataFrame, staging: Location) -> DataFrame:
 
 
 def _stage(messages: DataFrame, folder: Location) -> None:
-    messages.selectExpr(*MESSAGE, "batch_no AS batch").write.parquet(str(folder), partitionBy="batch")
+    labelled = messages.selectExpr(*MESSAGE, "batch_no AS batch")
+    labelled.write.parquet(str(folder), partitionBy="batch")
     in_order = sorted(folder.names(), key=lambda name: int(name.removeprefix("batch=")))
     files = {batch: (folder / batch).names() for batch in in_order}
     files_per_batch = max(map(len, files.values()), default=0)

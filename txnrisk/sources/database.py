@@ -1,14 +1,20 @@
 """The alert table in a relational database, through JDBC."""
 
-from collections.abc import Iterator, Mapping
+import logging
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.schemas import MESSAGE_ID, STORED_ALERT
 from txnrisk.sources.alert_tables import AlertStore, Delivery
-from txnrisk.sources.files import Location
+from txnrisk.storage.files import Location
+
+_log = logging.getLogger(__name__)
 
 _SQL_TYPES = {
     "string": "TEXT",
@@ -19,17 +25,21 @@ _SQL_TYPES = {
 # Derby has no TEXT, and its DOUBLE cannot hold NaN or infinity, so amounts are kept as text there.
 _DERBY_TYPES = {**_SQL_TYPES, "string": "CLOB", "double": "CLOB"}
 _ROWS_PER_INSERT = 10_000
+# Seconds to wait before each further attempt: long enough in all to sit out a database restart.
+_PAUSES = (2, 4, 8, 16, 32)
 
 
 class DatabaseAlertTable(AlertStore):
     """An alert table in PostgreSQL or Derby, created if absent. The database fills in id and time.
 
-    Messages that the table already holds are left out, so a repeated batch adds nothing, and a
-    unique constraint stops a task that is run twice. An older table without the ``msg_partition``
-    and ``msg_offset`` columns is appended to as it is, at least once.
+    Messages that the table already holds are left out, so a repeated batch adds nothing. A task
+    that is run again after it had committed trips a unique constraint, and the next attempt at the
+    batch adds only what is still missing. An older table without the ``msg_partition`` and
+    ``msg_offset`` columns is appended to as it is, at least once.
 
-    ``connections`` bounds the tasks that talk to the database at the same time. ``properties`` are
-    JDBC connection properties such as ``user`` and ``password``.
+    ``properties`` are JDBC connection properties such as ``user`` and ``password``. ``connections``
+    bounds the tasks that talk to the database at the same time. After a failure there is one more
+    attempt for each of the ``pauses``.
     """
 
     def __init__(
@@ -39,6 +49,7 @@ class DatabaseAlertTable(AlertStore):
         name: str = "alerts",
         properties: Mapping[str, str] | None = None,
         connections: int = 16,
+        pauses: Sequence[float] = _PAUSES,
     ):
         if not name.isidentifier():
             raise ValueError(f"not a plain table name: {name!r}")
@@ -48,7 +59,8 @@ class DatabaseAlertTable(AlertStore):
         self._quoted_name = f'"{name}"'
         self._properties = dict(properties or {})
         self._connections = connections
-        self._create_if_absent()
+        self._pauses = pauses
+        self._retrying(self._create_if_absent)
         self._column_types = dict(self._read().dtypes)
 
     @classmethod
@@ -64,13 +76,7 @@ class DatabaseAlertTable(AlertStore):
         return F.when(F.col("user_id").contains("\0"), "bad_value")
 
     def store(self, alerts: DataFrame, delivery: Delivery) -> None:
-        names = list(STORED_ALERT)
-        if self._column_types.keys() >= set(MESSAGE_ID):
-            alerts = alerts.join(self._stored_near(alerts), [*MESSAGE_ID], "anti")
-            names += MESSAGE_ID
-        rows = alerts.select(*[F.col(name).cast(self._column_types[name]) for name in names])
-        writer = rows.write.options(numPartitions=self._connections, batchsize=_ROWS_PER_INSERT)
-        writer.jdbc(self._url, self._quoted_name, "append", self._properties)
+        self._retrying(lambda: self._insert_missing(alerts))
 
     def read(self) -> DataFrame:
         """The whole table, read in ranges of its id."""
@@ -81,8 +87,32 @@ class DatabaseAlertTable(AlertStore):
         )
         return rows.withColumn("max_amount", F.col("max_amount").cast("double"))
 
+    def _retrying(self, attempt: Callable[[], None]) -> None:
+        for failures, pause in enumerate([*self._pauses, None]):
+            try:
+                attempt()
+            except (Py4JJavaError, PySparkException) as error:
+                if pause is None:
+                    raise
+                details = {"error": str(error), "retry_in": pause}
+                _log.warning("db_not_available_retrying", extra=details)
+                time.sleep(pause)
+            else:
+                if failures:
+                    _log.info("db_connected")
+                return
+
+    def _insert_missing(self, alerts: DataFrame) -> None:
+        names = list(STORED_ALERT)
+        if self._column_types.keys() >= set(MESSAGE_ID):
+            alerts = alerts.join(self._stored_near(alerts), [*MESSAGE_ID], "anti")
+            names += MESSAGE_ID
+        rows = alerts.select(*[F.col(name).cast(self._column_types[name]) for name in names])
+        writer = rows.write.options(numPartitions=self._connections, batchsize=_ROWS_PER_INSERT)
+        writer.jdbc(self._url, self._quoted_name, "append", self._properties)
+
     def _stored_near(self, alerts: DataFrame) -> DataFrame:
-        """The stored messages within the batch's offsets: one indexed range per topic partition."""
+        """The stored messages within the batch's offsets: an indexed range per topic partition."""
         ranges = alerts.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
         predicates = [
             f'"msg_partition" = {partition:d} AND "msg_offset" BETWEEN {low:d} AND {high:d}'
@@ -91,8 +121,9 @@ class DatabaseAlertTable(AlertStore):
         return self._read(predicates=predicates).select(*MESSAGE_ID).coalesce(self._connections)
 
     def _read(self, **partitioning) -> DataFrame:
-        reader = self._spark.read.option("preferTimestampNTZ", "true")
-        return reader.jdbc(self._url, self._quoted_name, properties=self._properties, **partitioning)
+        return self._spark.read.option("preferTimestampNTZ", "true").jdbc(
+            self._url, self._quoted_name, properties=self._properties, **partitioning
+        )
 
     def _create_if_absent(self) -> None:
         # Spark's own CREATE TABLE cannot declare an identity, a default or a constraint.
@@ -106,8 +137,8 @@ class DatabaseAlertTable(AlertStore):
             'UNIQUE ("msg_partition", "msg_offset")',
         ]
         with self._connect() as connection:
-            known = connection.getMetaData().getTables(None, connection.getSchema(), self._name, None)
-            if not known.next():
+            catalog = connection.getMetaData()
+            if not catalog.getTables(None, connection.getSchema(), self._name, None).next():
                 statement = f"CREATE TABLE {self._quoted_name} ({', '.join(parts)})"
                 connection.createStatement().executeUpdate(statement)
 

@@ -7,8 +7,8 @@ from txnrisk.operators.messages import with_event_time
 from txnrisk.operators.skew import ROW_TOKEN
 from txnrisk.schemas import MESSAGE, STORED_ALERT, TRANSACTION, ddl
 from txnrisk.sources.captures import replay_batches, stream_capture
-from txnrisk.sources.files import Location
-from txnrisk.sources.workspace import work_folder
+from txnrisk.storage.files import Location
+from txnrisk.storage.workspace import work_folder
 
 LAYOUTS = {
     "card_transactions": {**TRANSACTION, "received_at": "timestamp_ntz"},
@@ -56,18 +56,20 @@ class Dataset:
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return read_table(self.spark, name, self._path(name))
+    def table(self, name: str, *, tokens: bool = False) -> DataFrame:
+        """A table as it is stored.
 
-    def with_tokens(self, name: str) -> DataFrame:
-        """A table with a token per physical row, by which even exact copies can be spread."""
-        token = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        return self.table(name).withColumn(ROW_TOKEN, token)
+        ``tokens`` adds a number per physical row, by which joins and scans spread exact copies.
+        Aggregations need none, as they collapse copies before they shuffle.
+        """
+        rows = read_table(self.spark, name, self._path(name))
+        if not tokens:
+            return rows
+        return rows.withColumn(ROW_TOKEN, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
-    def archive(self) -> DataFrame:
-        """The archived transactions, with their tokens and their parsed ``event_time``."""
-        return with_event_time(self.with_tokens("card_transactions"))
+    def archive(self, *, tokens: bool = False) -> DataFrame:
+        """The archived transactions with their parsed ``event_time``."""
+        return with_event_time(self.table("card_transactions", tokens=tokens))
 
     def stream(self, name: str) -> DataFrame:
         """A message table as a stream, in batches of whatever size suits the reader."""

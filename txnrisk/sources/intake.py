@@ -12,9 +12,9 @@ from txnrisk.functions.columns import filled
 from txnrisk.operators.loading import distinct_messages, judge_alerts, stored_fields
 from txnrisk.operators.maintenance import replace_outdated
 from txnrisk.operators.messages import decode_transactions, transaction_reject_reason
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import write_once
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import write_once
+from txnrisk.storage.workspace import Snapshot
 
 
 class Landed(NamedTuple):

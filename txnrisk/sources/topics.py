@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import row_in_task
 from txnrisk.functions.times import in_utc
 from txnrisk.schemas import MESSAGE
-from txnrisk.sources.files import Location, Scratch
-from txnrisk.sources.tables import Table, in_layout
+from txnrisk.storage.files import Location, Scratch
+from txnrisk.storage.tables import Table, in_layout
 
 
 class Topic(Protocol):

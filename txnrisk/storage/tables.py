@@ -5,13 +5,13 @@ nothing. A table has one writer at a time and any number of readers.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from txnrisk.schemas import ddl
-from txnrisk.sources.files import Location
+from txnrisk.storage.files import Location
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -24,7 +24,8 @@ def write_once(rows: DataFrame, target: Location, partition_by: Sequence[str] =
 
 def in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """The layout's columns of the rows, in its order and with its types."""
-    return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()])
+    casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()]
+    return rows.selectExpr(*casts)
 
 
 def _commit(rows: DataFrame, layout: Mapping[str, str], target: Location) -> None:
@@ -130,9 +131,11 @@ class KeyedTable:
         if len(self._layers) > self._spare_layers + 1:
             self._compact()
 
-    def read(self) -> DataFrame:
-        """The current rows, one per key."""
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows, one per key. ``only`` filters by key before layers are combined."""
         rows = self._scan(self._layers)
+        if only:
+            rows = only(rows)
         return self._reduce(rows) if len(self._layers) > 1 else rows
 
     def superseded(self) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from txnrisk.sources.files import Location, Scratch
+from txnrisk.storage.files import Location, Scratch
 
 # Session setting: a name for a run over one data folder. A plan that is run again under the same
 # name finds its earlier state and tables, and carries on from there.
@@ -47,6 +47,11 @@ def may_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """``may_broadcast`` for rows that are cheap to read, which are measured by reading them."""
+    return may_broadcast(rows.sparkSession, rows.agg(_total_bytes(rows)).first()[0])
+
+
 class Snapshot:
     """An intermediate result, written to the work folder and measured on the way.
 

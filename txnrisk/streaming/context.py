@@ -9,9 +9,9 @@ from txnrisk.operators.scoring import SCORED_FIELDS
 from txnrisk.operators.skew import lookup
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import FLAGS, MESSAGE, MESSAGE_ID, TRANSACTION, USER_WINDOW, pick
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import KeyedTable, Table
-from txnrisk.sources.workspace import Snapshot, cached
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import KeyedTable, Table
+from txnrisk.storage.workspace import Snapshot, cached
 from txnrisk.streaming.job import StreamJob
 
 _SEED_COMMIT = "archive"
@@ -151,5 +151,5 @@ class WatchlistHits(StreamJob):
         return decoded.select(*MESSAGE_ID, *self._FIELDS, "event_time")
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        watchlist = self._watchlist
-        self.hits.append(lookup(batch, watchlist.rows, ["user_id"], small=watchlist.is_small), commit)
+        hits = lookup(batch, self._watchlist.rows, ["user_id"], small=self._watchlist.is_small)
+        self.hits.append(hits, commit)

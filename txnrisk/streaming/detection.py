@@ -13,10 +13,10 @@ from txnrisk.operators.messages import decode_transactions, encode_alerts
 from txnrisk.operators.scoring import SCORED_FIELDS, as_scored_windows, features, is_alert
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import MESSAGE, USER_WINDOW
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import Ledger, Table
 from txnrisk.sources.topics import Topic
-from txnrisk.streaming.job import StreamJob
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import Ledger, Table
+from txnrisk.streaming.job import StreamJob, batch_id_of
 
 _log = logging.getLogger(__name__)
 
@@ -80,6 +80,7 @@ class Detector(StreamJob):
     def process(self, batch: DataFrame, commit: str) -> None:
         # The audit row settles the batch's fate, so a restart never both publishes and quarantines.
         if not self.audit.ends_with(commit):
+            _log.info("batch_received", extra={"batch_id": batch_id_of(commit)})
             started = time.monotonic()
             outcome = self._screen(batch, commit)
             if not outcome["message_count"]:
@@ -107,17 +108,19 @@ class Detector(StreamJob):
         try:
             return {**self._publish(batch, commit), "status": "ok"}
         except Exception as error:
+            _log.exception("batch_processing_failed", extra={"batch_id": batch_id_of(commit)})
             if not self._isolate_failures:
                 raise
-            _log.exception("batch %s failed and goes to quarantine", commit)
-            failure = {"status": "failed", "error": f"{type(error).__name__}: {error}"}
+            described = f"{type(error).__name__}: {error}"
+        return {**self._count_failed(batch), "status": "failed", "error": described}
+
+    def _count_failed(self, batch: DataFrame) -> dict:
         try:
-            return {**self._count(batch), **failure}
+            return self._count(batch)
         except Exception:
             # It was the scoring that failed, not the target, so only the size can be told.
-            _log.exception("batch %s cannot be scored", commit)
-            size = batch.agg(F.max("batch_no").alias("batch_no"), F.count("*").alias("message_count"))
-            return {**size.first().asDict(), **failure}
+            size = F.max("batch_no").alias("batch_no"), F.count("*").alias("message_count")
+            return batch.agg(*size).first().asDict()
 
     def _publish(self, batch: DataFrame, commit: str) -> dict:
         """Score, count and publish in a single pass over the payloads."""
@@ -147,7 +150,10 @@ class Detector(StreamJob):
             "alerts_total": self.audit.total("alerts_total", outcome.get("alert_count", 0)),
         }
         self.audit.append(record, commit)
-        _log.info("screened %s", record)
+        if outcome["status"] == "ok":
+            batch = {"batch_id": batch_id_of(commit)}
+            _log.info("fraud_detected", extra={**batch, "fraud_records": outcome["alert_count"]})
+            _log.info("batch_completed", extra={**batch, "duration_sec": duration_sec})
 
 
 class OutageDrill(Detector):

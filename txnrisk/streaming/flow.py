@@ -5,15 +5,17 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.messages import encode_alerts, encode_transactions
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.sources.alert_tables import AlertStore
-from txnrisk.sources.files import Location
 from txnrisk.sources.topics import Topic
-from txnrisk.streaming.detection import Detector
-from txnrisk.streaming.loader import Loader
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import Ledger
+from txnrisk.streaming.detection import BATCH_AUDIT, Detector
+from txnrisk.streaming.loader import LOAD_COUNTS, Loader
 
 _log = logging.getLogger(__name__)
 
@@ -21,14 +23,14 @@ _log = logging.getLogger(__name__)
 def send_transactions(transactions: DataFrame, topic: Topic, commit: str) -> int:
     """Publish every row as a message without key, and return how many this call sent."""
     sent = topic.publish(encode_transactions(transactions), commit)
-    _log.info("sent %d transactions", sent)
+    _log.info("transactions_sent", extra={"count": sent})
     return sent
 
 
 def send_alerts(alerts: DataFrame, topic: Topic, commit: str) -> int:
     """Publish every alert as a message keyed by its user, and return how many this call sent."""
     sent = topic.publish(encode_alerts(alerts), commit)
-    _log.info("sent %d alerts", sent)
+    _log.info("alerts_sent", extra={"count": sent})
     return sent
 
 
@@ -57,10 +59,27 @@ class Screening:
 
     @contextmanager
     def running(self, transactions: DataFrame, every: str) -> Iterator[list[StreamingQuery]]:
-        """Keep both jobs going for the length of a block, which gets their queries in flow order."""
+        """Keep both jobs going during a block, which gets their queries in flow order."""
         with ExitStack() as stack:
             detecting = self.detector.start(transactions, every)
             stack.callback(detecting.stop)
             loading = self.loader.start(self._alerts.stream(), every)
             stack.callback(loading.stop)
             yield [detecting, loading]
+
+
+def read_counters(folder: Location) -> DataFrame:
+    """The ``total`` of each ``metric`` of the ``Screening`` that keeps its state in a folder.
+
+    They come from the jobs' audit tables, so a restart neither resets them nor counts twice.
+    """
+    detected = Ledger(folder / "detector/audit", BATCH_AUDIT).read().agg(
+        F.sum("message_count").alias("messages_sent_total"),
+        F.count("*").alias("spark_batches_total"),
+        F.sum("alert_count").alias("fraud_detected_total"),
+    )
+    loaded = Ledger(folder / "loader/counts", LOAD_COUNTS).read().agg(
+        F.sum("saved").alias("fraud_saved_total"), F.sum("rejected").alias("db_errors_total")
+    )
+    detected, loaded = (job.unpivot([], None, "metric", "total") for job in (detected, loaded))
+    return detected.union(loaded).fillna(0)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
 from txnrisk.operators.messages import decode_transactions
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import Ledger, Table
-from txnrisk.sources.workspace import cached
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import Ledger, Table
+from txnrisk.storage.workspace import cached
 from txnrisk.streaming.job import StreamJob
 
 
@@ -43,8 +43,8 @@ class HeavyUsers(StreamJob):
             toll = leaders.agg(F.when(overflowing, F.min("messages")).otherwise(0)).first()[0]
             reduced = counts.withColumn("messages", F.col("messages") - toll)
             self.summaries.append(reduced.where(F.col("messages") > 0), commit)
-            total = self.totals.total("total_messages", counts.agg(F.sum("arrived")).first()[0] or 0)
-        self.totals.append({"total_messages": total}, commit)
+            added = counts.agg(F.sum("arrived")).first()[0] or 0
+        self.totals.append({"total_messages": self.totals.total("total_messages", added)}, commit)
 
     def summary(self) -> DataFrame:
         """The counters after the last finished batch."""

@@ -10,24 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk.sources.files import Location
-from txnrisk.sources.workspace import runs_on_one_machine
+from txnrisk.functions.columns import with_constant
+from txnrisk.operators.skew import HOT_KEY_ROWS_SETTING
+from txnrisk.storage.files import Location
+from txnrisk.storage.workspace import runs_on_one_machine
 
-# Used unless the session says otherwise. RocksDB keeps state off the heap, and its change log makes
-# a commit cost what the batch changed instead of what the state holds.
+# Used unless the session says otherwise.
 _DEFAULT_SETTINGS = {
+    # RocksDB keeps state off the heap, and with a change log a commit costs only what has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Every batch is planned anew, so splitting a key pays off later than it does in a batch job.
+    HOT_KEY_ROWS_SETTING: "500000",
 }
 
-# For checkpoints on a local disk, where Hadoop already keeps checksums and where Spark's usual way of
-# renaming starts several shell processes per file.
+# For checkpoints on a local disk, where Hadoop already keeps checksums and where Spark's usual way
+# of renaming starts several shell processes per file.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -77,11 +82,10 @@ class StreamJob(ABC):
                 # Stateful operators commit their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
                 return
-            if "batch_no" in batch.columns:
-                batch = batch.withColumn("batch_no", F.coalesce("batch_no", F.lit(batch_id)))
-            self.process(batch, commit)
+            self.process(_numbered(batch, batch_id), commit)
 
-        writer = self.prepare(messages).writeStream.outputMode(self.output_mode).foreachBatch(handle)
+        prepared = self.prepare(messages)
+        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _defaults(messages.sparkSession, self.settings()):
             query = paced.start(checkpointLocation=str(self.folder / "checkpoint"))
@@ -94,6 +98,19 @@ class StreamJob(ABC):
         return self
 
 
+def batch_id_of(commit: str) -> int:
+    """Spark's id of the micro-batch that a commit name stands for."""
+    return int(commit.rpartition("-")[2])
+
+
+def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Fill in ``batch_no`` for messages that bring none of their own, as a broker's do not."""
+    if "batch_no" not in batch.columns:
+        return batch
+    numbered = with_constant(batch, "_batch_id", batch_id)
+    return numbered.withColumn("batch_no", F.coalesce("batch_no", "_batch_id")).drop("_batch_id")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, just long enough for a starting query to copy it."""

@@ -2,15 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.operators.loading import OUTCOMES, distinct_messages, judge_alerts, receipts
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
 from txnrisk.sources.alert_tables import AlertStore, Delivery, MessageTable
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import KeyedTable, Ledger
-from txnrisk.sources.workspace import cached
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import KeyedTable, Ledger
+from txnrisk.storage.workspace import cached
 from txnrisk.streaming.job import StreamJob
 
 _log = logging.getLogger(__name__)
@@ -59,13 +59,15 @@ class Loader(StreamJob):
                 self.table.store(judged.where(outcome == "saved"), delivery)
             if found.rejected:
                 self.quarantine.store(judged.where(outcome == "rejected"), delivery)
-        record = {
-            **{name: found[name] for name in ("batch_no", "deliveries", *OUTCOMES)},
-            "redelivered": found.deliveries - found.messages,
-            **{f"{name}_total": self.counts.total(f"{name}_total", found[name]) for name in OUTCOMES},
-        }
+        self._record(found, commit)
+
+    def _record(self, found: Row, commit: str) -> None:
+        record = {name: found[name] for name in ("batch_no", "deliveries", *OUTCOMES)}
+        record["redelivered"] = found.deliveries - found.messages
+        for name in OUTCOMES:
+            record[f"{name}_total"] = self.counts.total(f"{name}_total", found[name])
         self.counts.append(record, commit)
-        _log.info("loaded %s", record)
+        _log.info("batch_loaded", extra=record)
 
 
 class ReceiptLog(StreamJob):

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled, flag
-from txnrisk.models.payments import PAYMENT_FIELDS, PaymentModel
+from txnrisk.models.payments import PAYMENT_FIELDS
+from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.messages import decode_transactions
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import Table
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import Table
 from txnrisk.streaming.job import StreamJob
 
 
 class ModelScorer(StreamJob):
     """Appends to ``scores`` every timed message's probability of fraud, next to the amount rule."""
 
-    def __init__(self, folder: Location, model: PaymentModel, rules: RuleSet = CURRENT_RULES):
+    def __init__(self, folder: Location, model: Scorecard, rules: RuleSet = CURRENT_RULES):
         super().__init__(folder)
         self._model = model
         self._amount_limit = rules.amount_limit

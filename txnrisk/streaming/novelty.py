@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import filled
 from txnrisk.operators.messages import decode_transactions
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, TRANSACTION, pick
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import Table, write_once
-from txnrisk.sources.workspace import Snapshot
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import Table, write_once
+from txnrisk.storage.workspace import Snapshot
 from txnrisk.streaming.job import StreamJob
 
 _ARRIVAL = ("batch_no", "appended_at", *MESSAGE_ID)
@@ -27,7 +27,8 @@ class Deduplicator(StreamJob):
     def __init__(self, folder: Location):
         super().__init__(folder)
         place = pick(MESSAGE, *MESSAGE_ID, "batch_no")
-        self.passed = Table(folder / "passed", {**place, **TRANSACTION, "event_time": "timestamp_ntz"})
+        layout = {**place, **TRANSACTION, "event_time": "timestamp_ntz"}
+        self.passed = Table(folder / "passed", layout)
 
     def has_finished(self, commit: str) -> bool:
         return self.passed.has(commit)
@@ -79,18 +80,20 @@ class NewCountries(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         placed = decode_transactions(messages, [*self._PAIR, "amount"]).where(filled(*self._PAIR))
-        return placed.select(*self._PAIR, F.struct(*_ARRIVAL, "amount", "event_time").alias("message"))
+        message = F.struct(*_ARRIVAL, "amount", "event_time")
+        return placed.select(*self._PAIR, message.alias("message"))
 
     def process(self, batch: DataFrame, commit: str) -> None:
         history = self._history.withColumn("in_history", F.lit(True))
         reported = self.reports.read().select(*self._PAIR, F.lit(False).alias("in_history"))
         first_message = F.min("message").alias("message")
-        # This window has one row per country, however often the user pays.
+        # A user has at most two rows per country here, however often they pay.
         known_countries = F.count_if("in_history").over(Window.partitionBy("user_id"))
         with Snapshot(batch.groupBy(*self._PAIR).agg(first_message)) as pairs:
             seen = pairs.narrow(history.union(reported), "user_id")
             news = (
                 pairs.rows.unionByName(seen, allowMissingColumns=True)
+                .repartition("user_id")
                 .groupBy(*self._PAIR)
                 .agg(first_message, F.bool_or("in_history").alias("in_history"))
                 .withColumn("known_countries", known_countries)

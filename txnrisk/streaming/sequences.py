@@ -1,7 +1,7 @@
 """Jobs that look for patterns in the order of a user's payments, across micro-batches.
 
-A per-key state function would pass all of a busy user's rows through one task. These jobs keep their
-memory in tables instead, so that each batch can use the skew-proof operators of the batch jobs.
+A per-key state function would pass all of a busy user's rows through one task. These jobs keep
+their memory in tables instead, so each batch can use the skew-proof operators of the batch jobs.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import filled
 from txnrisk.functions.times import epoch_seconds
 from txnrisk.operators.messages import decode_transactions
-from txnrisk.operators.patterns import PROBE_SECONDS, changes_country, probed_spends, probes_and_spends
-from txnrisk.operators.skew import lookup, max_of, scan
+from txnrisk.operators.patterns import (
+    PROBE_SECONDS,
+    changes_country,
+    probed_spends,
+    probes_and_spends,
+)
+from txnrisk.operators.skew import lookup, with_previous
 from txnrisk.rules import COUNTRY_CHANGE_SECONDS, CURRENT_RULES, RuleSet
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import KeyedTable, Table
-from txnrisk.sources.workspace import Snapshot, cached
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import KeyedTable, Table
+from txnrisk.storage.workspace import Snapshot
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.windows import is_future
 
@@ -30,15 +35,27 @@ class CountryChanges(StreamJob):
     reports are never revised.
     """
 
+    _ORDER = ("event_time", *MESSAGE_ID, "country")
+
     def __init__(self, folder: Location, within_seconds: int = COUNTRY_CHANGE_SECONDS):
         super().__init__(folder)
         self._within = within_seconds
-        payment = {"user_id": "string", "event_time": "timestamp_ntz", "country": "string"}
+        payment = {
+            **pick(MESSAGE, *MESSAGE_ID),
+            "user_id": "string",
+            "event_time": "timestamp_ntz",
+            "country": "string",
+        }
         previous = {"previous_time": "timestamp_ntz", "previous_country": "string"}
-        self.reports = Table(folder / "reports", {**pick(MESSAGE, *MESSAGE_ID), **payment, **previous})
-        layout = {**payment, **pick(MESSAGE, "batch_no", *MESSAGE_ID)}
+        self.reports = Table(folder / "reports", {**payment, **previous})
         latest = F.max(F.struct("event_time", "batch_no", *MESSAGE_ID, "country")).alias("row")
-        self.positions = KeyedTable(folder / "positions", layout, ["user_id"], [latest], _SPARE_LAYERS)
+        self.positions = KeyedTable(
+            folder / "positions",
+            {**payment, "batch_no": "int"},
+            keys=["user_id"],
+            combine=[latest],
+            spare_layers=_SPARE_LAYERS,
+        )
 
     def has_finished(self, commit: str) -> bool:
         return self.positions.has(commit)
@@ -50,27 +67,25 @@ class CountryChanges(StreamJob):
 
     def process(self, batch: DataFrame, commit: str) -> None:
         with Snapshot(batch) as payments:
-            with cached(payments.narrow(self.positions.read(), "user_id")) as remembered:
-                self.reports.append(self._changes(payments, remembered), commit)
+            self.reports.append(self._changes(payments), commit)
             self.positions.merge(payments.rows, commit)
 
-    def _changes(self, payments: Snapshot, remembered: DataFrame) -> DataFrame:
-        order = ["event_time", "is_new", *MESSAGE_ID]
-        is_new, event_time = F.col("is_new"), F.col("event_time")
-        arrived = payments.rows.withColumn("is_new", F.lit(True))
-        trail = scan(
-            arrived.unionByName(remembered.withColumn("is_new", F.lit(False))),
-            ["user_id"],
-            order,
-            before={"previous": max_of(F.struct(*order, "country"))},
-            overall={"known_until": max_of(F.when(~is_new, event_time))},
-            at_most=2 * payments.count,
-        )
-        in_order = F.isnull("known_until") | (event_time >= F.col("known_until"))
-        return trail.where(is_new & in_order & changes_country(self._within)).select(
-            "*",
-            F.col("previous.event_time").alias("previous_time"),
-            F.col("previous.country").alias("previous_country"),
+    def _changes(self, payments: Snapshot) -> DataFrame:
+        positions = self.positions.read(only=lambda rows: payments.narrow(rows, "user_id"))
+        # At most one row like it per payment, so this is small if the batch is.
+        remembered = positions.select("user_id", F.struct(*self._ORDER).alias("remembered"))
+        placed = lookup(payments.rows, remembered, ["user_id"], "left", payments.is_small)
+        known_until = F.col("remembered.event_time")
+        is_current = known_until.isNull() | (F.col("event_time") >= known_until)
+        return (
+            with_previous(placed.where(is_current), ["user_id"], self._ORDER, payments.count)
+            .withColumn("previous", F.coalesce("previous", "remembered"))
+            .where(changes_country(self._within))
+            .select(
+                *payments.rows.columns,
+                F.col("previous.event_time").alias("previous_time"),
+                F.col("previous.country").alias("previous_country"),
+            )
         )
 
 
@@ -92,7 +107,8 @@ class CardTesting(StreamJob):
             "amount": "double",
             "event_time": "timestamp_ntz",
         }
-        self.payments = Table(folder / "payments", {**payment, "is_probe": "boolean", "period": "bigint"})
+        sorted_out = {**payment, "is_probe": "boolean", "period": "bigint"}
+        self.payments = Table(folder / "payments", sorted_out)
         layout = {**payment, "probe_count": "bigint", "first_probe_time": "timestamp_ntz"}
         combine = [
             F.max("probe_count").alias("probe_count"),
@@ -104,7 +120,8 @@ class CardTesting(StreamJob):
         return self.payments.has(commit)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        payments = probes_and_spends(decode_transactions(messages, ["user_id", "amount"]), self._rules)
+        decoded = decode_transactions(messages, ["user_id", "amount"])
+        payments = probes_and_spends(decoded, self._rules)
         period = F.floor(epoch_seconds(F.col("event_time")) / PROBE_SECONDS)
         return payments.withColumn("period", period).select(*self.payments.layout)
 

@@ -1,7 +1,7 @@
 """User windows that accumulate across micro-batches under a watermark, and the rows it excludes.
 
-Spark judges a batch's rows by the watermark that was in force during the batch before, which in turn
-comes from the batches before that one. A row is late if its window ended by then.
+Spark judges a batch's rows by the watermark that was in force during the batch before, which in
+turn comes from the batches before that one. A row is late if its window ended by then.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -13,12 +13,10 @@ from txnrisk.operators.messages import decode_transactions
 from txnrisk.operators.scoring import SCORED_FIELDS, as_scored_windows, is_alert, partial_features
 from txnrisk.rules import CURRENT_RULES, WATERMARK_DELAY_SECONDS, RuleSet
 from txnrisk.schemas import ALERT, MESSAGE, TRANSACTION, USER_WINDOW, pick
-from txnrisk.sources.files import Location
-from txnrisk.sources.tables import KeyedTable, Ledger, Table
+from txnrisk.storage.files import Location
+from txnrisk.storage.tables import KeyedTable, Ledger, Table
 from txnrisk.streaming.job import StreamJob
 
-_RUN_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 def is_future(tolerance: int = WATERMARK_DELAY_SECONDS) -> Column:
     """True for an event dated too long after its arrival. One such row would close every window."""
@@ -35,11 +33,16 @@ class _WindowJob(StreamJob):
         self._flush = flush
 
     def settings(self) -> dict[str, str]:
-        return {**super().settings(), _RUN_WITHOUT_DATA: str(self._flush).lower()}
+        return {
+            **super().settings(),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(self._flush).lower(),
+            # A window's set holds each country code once, so far more than 128 fit in memory.
+            "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+        }
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         event_time, length = F.col("event_time"), self._rules.window_seconds
-        # A watermark starts at 1970 and would take anything older for late, so the clock stops there.
+        # A watermark starts at 1970 and takes anything older for late, so the clock stops there.
         clock = F.timestamp_seconds(F.greatest(epoch_seconds(event_time), F.lit(0)))
         windows = (
             decode_transactions(messages, SCORED_FIELDS)
@@ -137,7 +140,7 @@ class ExcludedTransactions(StreamJob):
         times = dict.fromkeys(["event_time", "window_end"], "timestamp_ntz")
         layout = {**MESSAGE, **pick(TRANSACTION, *self._FIELDS), **times, "reason": "string"}
         self.excluded = Table(folder / "excluded", layout)
-        self.progress = Ledger(folder / "progress", dict.fromkeys(["newest", "newest_before"], "bigint"))
+        self.progress = Ledger(folder / "progress", {"newest": "bigint", "newest_before": "bigint"})
 
     def has_finished(self, commit: str) -> bool:
         return self.progress.ends_with(commit)
@@ -153,7 +156,8 @@ class ExcludedTransactions(StreamJob):
         if newest_before is not None:
             closed = epoch_seconds(F.col("window_end")) <= newest_before - self._delay
             reason = reason.when(closed, "late")
-        latest = epoch_seconds(F.max(F.when(~F.col("is_future"), F.col("event_time")))).alias("latest")
+        plausible_time = F.when(~F.col("is_future"), F.col("event_time"))
+        latest = epoch_seconds(F.max(plausible_time)).alias("latest")
 
         if self.excluded.has(commit):
             in_batch = batch.agg(latest).first().latest
