@@ -26,7 +26,7 @@ OTHER_STREAMS = [
     "isolate_failed_batches",
     "load_alert_table",
     "merge_topic_into_archive",
-    "pipeline_counters",
+    "screening_counters",
     "resume_alert_load",
     "screen_end_to_end",
     "stream_alert_updates",

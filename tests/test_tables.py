@@ -52,6 +52,12 @@ def test_a_snapshot_is_small_by_its_bytes_and_not_by_its_rows(spark, configure):
     assert not Snapshot(spark.range(1).select(F.lit("x" * 1000).alias("text"))).is_small
 
 
+def test_a_snapshot_bounds_the_rows_of_its_busiest_key_closely(spark):
+    key = F.when(F.col("id") >= 3000, F.col("id")).alias("key")
+    assert 3000 <= Snapshot(spark.range(10_000).select(key), "key").most_per_key < 3100
+    assert Snapshot(spark.range(0), "id").most_per_key == 0
+
+
 def test_a_snapshot_lies_in_the_shared_folder_until_its_block_ends(spark):
     with Snapshot(spark.range(3), highest=F.max("id")) as snapshot:
         file = Path(snapshot.rows.inputFiles()[0].removeprefix("file:"))

@@ -1,5 +1,6 @@
 """Small general-purpose expressions."""
 
+import json
 import operator
 import sys
 from collections.abc import Iterable
@@ -27,6 +28,11 @@ def with_constant(rows: DataFrame, name: str, value: int) -> DataFrame:
     return rows.withColumn(name, F.expr(f"explode(array({value:d}))"))
 
 
+def collection_literal(collection: list | dict, kind: str) -> Column:
+    """An array or map of the given type, sent to the JVM at once and not item by item."""
+    return F.from_json(F.lit(json.dumps(collection)), kind)
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

@@ -1,44 +1,72 @@
 """How unusual a window is, judged without labels or hand-set limits.
 
-The method is that of Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative
-Distribution Functions" (2022): a window scores the summed surprise of lying as far out in each
-feature's distribution as it does. The distributions are histograms with a fixed number of bins.
+A window scores its summed surprise. For its amount and counts, that is the surprise of lying as far
+out in their distributions as it does (Li et al., "ECOD: Unsupervised Outlier Detection Using
+Empirical Cumulative Distribution Functions", 2022). For country and merchant category, it is the
+surprise of its rarest value. Every distribution is a histogram with a fixed number of bins.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import collection_literal
 from txnrisk.storage.workspace import Snapshot
 
 # Per feature, whether unusually low values are suspicious too, as tiny amounts are.
 _TWO_SIDED = {"max_amount": True, "txn_count": False, "distinct_countries": False}
-_BINS = 256
+_CATEGORIES = ("country", "merchant_category")
+_BINS = 1024
 _BINS_PER_DOUBLING = 8
 
 
-def _bin(name: str) -> Column:
-    """A feature's bin on a logarithmic scale. NaN goes to the top one; null stays null."""
-    value = F.col(name)
-    scaled = F.log2(F.greatest(value, F.lit(0)) + 1) * _BINS_PER_DOUBLING
-    return F.when(value.isNotNull(), F.least(scaled, F.lit(_BINS - 1)).cast("int"))
+def with_rarity(transactions: DataFrame) -> DataFrame:
+    """Add ``rarity``: the surprise of a payment's country and category among all payments."""
+    bins = {name: _hashed_bin(name) for name in _CATEGORIES}
+    surprises = (
+        _surprise(bins[name], counts, counts.sum())
+        for name, counts in _histograms(transactions, bins).items()
+    )
+    return transactions.withColumn("rarity", sum(surprises))
 
 
 def score_anomalies(windows: DataFrame) -> DataFrame:
-    """Add a finite ``anomaly_score`` to windows with their features. Higher is more unusual."""
+    """Turn windows' features and greatest ``rarity`` into a finite ``anomaly_score``."""
     windows = Snapshot(windows).rows
-    binned = windows.select(*[_bin(name).alias(name) for name in _TWO_SIDED])
-    bins = binned.unpivot([], list(_TWO_SIDED), "feature", "bin").dropna()
-    histograms = {name: np.zeros(_BINS) for name in _TWO_SIDED}
-    for name, number, count in bins.groupBy("feature", "bin").count().collect():
-        histograms[name][number] = count
-
-    def surprise(name: str) -> Column:
-        counts = histograms[name]
+    bins = {name: _logarithmic_bin(name) for name in _TWO_SIDED}
+    score = F.col("rarity")
+    for name, counts in _histograms(windows, bins).items():
         tail = counts[::-1].cumsum()[::-1]
         if _TWO_SIDED[name]:
             tail = np.minimum(tail, counts.cumsum())
-        by_bin = np.log(counts.sum() + 1) - np.log(tail + 1)
-        return F.zeroifnull(F.get(F.lit(by_bin), _bin(name)))
+        score += _surprise(bins[name], tail, counts.sum())
+    return windows.withColumn("anomaly_score", score).drop("rarity")
+
+
+def _hashed_bin(name: str) -> Column:
+    return F.when(F.isnotnull(name), F.pmod(F.hash(name), F.lit(_BINS)))
+
+
+def _logarithmic_bin(name: str) -> Column:
+    """NaN goes to the top bin, and anything below zero to the bottom one."""
+    value = F.col(name)
+    scaled = F.log2(F.greatest(value, F.lit(0)) + 1) * _BINS_PER_DOUBLING
+    return F.when(value.isNotNull(), F.least(scaled, F.lit(_BINS - 1)).cast("int"))
+
+
+def _histograms(rows: DataFrame, bins: Mapping[str, Column]) -> dict[str, np.ndarray]:
+    """The number of rows in each bin, for all features in one pass. Nulls are in no bin."""
+    binned = rows.select(*[number.alias(name) for name, number in bins.items()])
+    counted = binned.unpivot([], list(bins), "feature", "bin").dropna().groupBy("feature", "bin")
+    histograms = {name: np.zeros(_BINS) for name in bins}
+    for name, number, count in counted.count().collect():
+        histograms[name][number] = count
+    return histograms
+
 
-    return windows.withColumn("anomaly_score", sum(map(surprise, _TWO_SIDED)))
+def _surprise(number: Column, counts: np.ndarray, total: float) -> Column:
+    """The negative logarithm of a bin's share of the total; 0 for a row that is in no bin."""
+    by_bin = np.log(total + 1) - np.log(counts + 1)
+    return F.zeroifnull(F.get(collection_literal(by_bin.tolist(), "array<double>"), number))

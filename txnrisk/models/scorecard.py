@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import collection_literal
 from txnrisk.storage.files import Location
 from txnrisk.storage.workspace import Snapshot
 
@@ -54,7 +55,7 @@ class Scorecard:
         """Add ``fraud_probability`` to rows that have the fields the features read."""
         log_odds = F.lit(self.base)
         for name, points in self.points.items():
-            by_value = _literal(points, "map<string, double>")
+            by_value = collection_literal(points, "map<string, double>")
             log_odds += F.zeroifnull(F.try_element_at(by_value, _value(self.features[name])))
         return rows.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
 
@@ -63,10 +64,6 @@ def _value(feature: str) -> Column:
     return F.expr(feature).cast("string")
 
 
-def _literal(collection: object, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(collection)), kind)
-
-
 def _fit(examples: DataFrame, features: Mapping[str, str]) -> Scorecard:
     described = [_value(sql).alias(name) for name, sql in features.items()]
     counted = examples.groupBy(*described, "is_fraud").count()
@@ -111,7 +108,7 @@ def _indicators(values: Mapping[str, list[str]]) -> Column:
     """A vector with one place for each of the values, holding 1 where the row has that value."""
 
     def of_feature(name: str) -> Column:
-        known = _literal(values[name], "array<string>")
+        known = collection_literal(values[name], "array<string>")
         return F.transform(known, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
 
     return array_to_vector(F.concat(*map(of_feature, values))).alias("features")

@@ -2,15 +2,18 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled, flag, is_positive
 from txnrisk.rules import CURRENT_RULES, RuleSet
-from txnrisk.storage.workspace import Snapshot, cached
+from txnrisk.storage.workspace import Snapshot
 
 # A spread below this is rounding noise in a constant.
 _LEAST_SPREAD = 1e-12
+# In standard deviations: the width of a grid cell, and the move below which a centre has settled.
+_CELL_WIDTH = 0.05
+_SETTLED = 0.001
 
 
 def spending_habits(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
@@ -28,26 +31,33 @@ def spending_habits(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) ->
 
 
 def assign_segments(habits: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Add ``segment`` by k-means on standardised habits, keeping the tightest of several starts."""
+    """Add ``segment`` by k-means on standardised habits, keeping the tightest of several starts.
+
+    The centres are fitted to the number of users in each cell of a fine grid, so the iterations do
+    not grow with the users. Every user then goes to the centre nearest to their own point.
+    """
     axes = [
         F.ln("txn_count"),
         F.ln("typical_amount"),
         F.col("high_value_share"),
         F.log1p("distinct_countries"),
     ]
-    means = {f"mean{number}": F.avg(axis) for number, axis in enumerate(axes)}
-    spreads = {f"spread{number}": F.stddev_pop(axis) for number, axis in enumerate(axes)}
-    users = Snapshot(habits, **means, **spreads)
+    users = Snapshot(
+        habits, means=F.array(*map(F.avg, axes)), spreads=F.array(*map(F.stddev_pop, axes))
+    )
     if users.count < 2:
         return users.rows.withColumn("segment", F.lit(0))
 
-    def standardised(number: int) -> Column:
-        mean, spread = users.measured[f"mean{number}"], users.measured[f"spread{number}"]
-        return (axes[number] - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
-
-    point = array_to_vector(F.array(*map(standardised, range(len(axes)))))
-    with cached(users.rows.select(point.alias("features"))) as points:
-        kmeans = KMeans(k=segments, predictionCol="segment")
-        fits = kmeans.fit(points, [{kmeans.seed: seed} for seed in range(starts)])
+    scales = zip(axes, users.measured["means"], users.measured["spreads"], strict=True)
+    point = [
+        (axis - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
+        for axis, mean, spread in scales
+    ]
+    cell = F.array(*[F.rint(coordinate / _CELL_WIDTH) * _CELL_WIDTH for coordinate in point])
+    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=_SETTLED)
+    with Snapshot(users.rows.groupBy(cell.alias("cell")).count()) as cells:
+        training = cells.rows.withColumn("features", array_to_vector(F.col("cell")))
+        fits = kmeans.fit(training, [{kmeans.seed: seed} for seed in range(starts)])
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(users.rows.withColumn("features", point)).drop("features")
+    placed = users.rows.withColumn("features", array_to_vector(F.array(*point)))
+    return best.transform(placed).drop("features")

@@ -1,5 +1,7 @@
 """Confirmed outcomes, attached to payments, windows and users."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,16 @@ def group_label() -> Column:
 
 
 def labelled_windows(
-    transactions: DataFrame, labels: DataFrame, rules: RuleSet = CURRENT_RULES
+    transactions: DataFrame,
+    labels: DataFrame,
+    rules: RuleSet = CURRENT_RULES,
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
-    """Every scored user window, with its ``group_label``."""
+    """Every scored user window, with its ``group_label`` and the ``greatest`` of other columns."""
     timed = in_windows(transactions, rules.window_seconds)
-    windows = with_labels(timed, labels, *SCORED_FIELDS, "window_start").groupBy(*USER_WINDOW)
-    return as_scored_windows(windows.agg(*features(), group_label()), rules)
+    windows = (
+        with_labels(timed, labels, *SCORED_FIELDS, "window_start", *greatest)
+        .groupBy(*USER_WINDOW)
+        .agg(*features(), group_label(), *[F.max(name).alias(name) for name in greatest])
+    )
+    return as_scored_windows(windows, rules)

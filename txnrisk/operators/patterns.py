@@ -110,10 +110,11 @@ def probes_and_spends(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -
     )
 
 
-def probed_spends(payments: DataFrame, count: int) -> DataFrame:
-    """The spends among ``count`` ``probes_and_spends`` with probes shortly, and strictly, before.
+def probed_spends(payments: DataFrame, most_per_pane: int) -> DataFrame:
+    """The spends among ``probes_and_spends`` that have probes shortly, and strictly, before them.
 
     Adds ``probe_count`` and ``first_probe_time``, without ever pairing a spend with a probe.
+    ``most_per_pane`` bounds the payments that a user makes in one pane of ``PROBE_SECONDS``.
     """
     is_probe, expires = F.col("is_probe"), F.col("expires")
 
@@ -129,7 +130,7 @@ def probed_spends(payments: DataFrame, count: int) -> DataFrame:
         ["at", "is_probe", *MESSAGE_ID],
         before=probes("recent", ~expires),
         after=probes("older", expires),
-        at_most=2 * count,
+        at_most=2 * most_per_pane,
     )
     spends = scanned.where(~is_probe).select(
         *payments.columns,

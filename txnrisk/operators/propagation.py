@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.skew import lookup, piece_rows, shuffle_partitions
+from txnrisk.operators.skew import lookup, piece_rows
 from txnrisk.storage.workspace import Snapshot, cached
 
 _PASSES_PER_SNAPSHOT = 3
+_EDGES_PER_PARTITION = 4_000_000
 
 
 def propagate_risk(
@@ -60,6 +61,12 @@ def _report(nodes: Snapshot, risks: DataFrame, side: str, name: str) -> DataFram
     )
 
 
+def _partitions_for(edges: Snapshot) -> int:
+    """Spark does not merge partitions that are cached, so a small graph has to ask for few."""
+    cores = edges.rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, edges.count // _EDGES_PER_PARTITION)
+
+
 class _Direction:
     """The edges, partitioned for carrying risk from one side of the graph to the other."""
 
@@ -68,9 +75,8 @@ class _Direction:
         self._slot = [f"{origin}_no", "salt"]
         self._target = target
         salted = edges.rows.withColumn("salt", F.pmod(F.xxhash64(f"{target}_no"), self._salts))
-        self.edges = salted.select(*self._slot, f"{target}_no", "prior").repartition(
-            shuffle_partitions(salted), *self._slot
-        )
+        narrow = salted.select(*self._slot, f"{target}_no", "prior")
+        self.edges = narrow.repartition(_partitions_for(edges), *self._slot)
 
     def spread(self, risks: DataFrame, new_risk: Column) -> DataFrame:
         """The other side's nodes, with their degree and ``new_risk`` aggregated over edges."""

@@ -77,19 +77,20 @@ def _events(lines: DataFrame, names: Sequence[str], *columns: str) -> Snapshot:
     """Each line of the named events once. Lines that cannot spell such a name are not parsed."""
     might_match = F.col("log_line").rlike("|".join(map(re.escape, [*names, "\\u"])))
     parsed = parse_log_lines(lines.where(might_match), ["event_name", *columns])
-    return Snapshot(parsed.where(_is(*names)).select(*_LINE, "event_name", *columns).distinct())
+    wanted = parsed.where(_is(*names)).select(*_LINE, "event_name", *columns)
+    return Snapshot(wanted.distinct(), "container")
 
 
 def _look_back(events: Snapshot, **folds: Fold) -> DataFrame:
     """Add aggregates over the earlier lines of each line's container."""
-    return scan(events.rows, ["container"], ["line_no"], before=folds, at_most=events.count)
+    return scan(events.rows, ["container"], ["line_no"], before=folds, at_most=events.most_per_key)
 
 
 def rebuild_batches(lines: DataFrame) -> DataFrame:
     """What became of each batch that a detector received. An id that does not rise is a restart."""
     names = ["batch_received", "fraud_detected", "batch_completed", "batch_processing_failed"]
     with _events(lines, names, "batch_id", "fraud_records", "duration_sec") as events:
-        batches = Snapshot(_batch_outcomes(events))
+        batches = Snapshot(_batch_outcomes(events), "container")
     restart = F.col("restart")
     return _look_back(batches, restarts=sum_of(restart)).select(
         *_LINE,
@@ -179,9 +180,9 @@ def find_outages(lines: DataFrame) -> DataFrame:
     dependency = F.when(_is(*_BROKER_EVENTS), "broker").otherwise("database")
     attempts, link = events.rows.withColumn("dependency", dependency), ["container", "dependency"]
     failed = F.col("event_name").endswith(_RETRY_SUFFIX)
-    next_success = min_of(F.when(~failed, F.struct("line_no", "logged_at")))
+    next_success = {"success": min_of(F.when(~failed, F.struct("line_no", "logged_at")))}
     outages = (
-        scan(attempts, link, ["line_no"], after={"success": next_success}, at_most=events.count)
+        scan(attempts, link, ["line_no"], after=next_success, at_most=events.most_per_key)
         .where(failed)
         .groupBy(*link, "success")
         .agg(

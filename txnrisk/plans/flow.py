@@ -9,18 +9,21 @@ from txnrisk.operators.messages import ALERT_TIMES, decode_alerts, decode_transa
 from txnrisk.operators.scoring import find_alerts
 from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import ALERT, ALERT_TOPIC, STORED_ALERT, TRANSACTION, TRANSACTION_TOPIC
+from txnrisk.sources.addresses import database_login
 from txnrisk.sources.alert_tables import AlertTable
+from txnrisk.sources.captures import split_into_batches
 from txnrisk.sources.database import DatabaseAlertTable
 from txnrisk.sources.dataset import Dataset
 from txnrisk.sources.synthetic import generate_transactions
-from txnrisk.sources.topics import FolderTopic
+from txnrisk.sources.topics import FolderTopic, KafkaTopic, Topic
 from txnrisk.storage.files import Location
 from txnrisk.storage.tables import write_once
 from txnrisk.storage.workspace import runs_on_one_machine, work_folder
 from txnrisk.streaming.detection import Detector, OutageDrill
 from txnrisk.streaming.flow import Screening, read_counters, send_alerts, send_transactions
 
-# Session setting: the JDBC address of a scratch database for screen_live_broker_to_database.
+# Session settings: the Kafka servers and the JDBC address that screen_live_broker_to_database uses.
+REHEARSAL_BROKERS_SETTING = "spark.txnrisk.rehearsal.brokers"
 REHEARSAL_DATABASE_SETTING = "spark.txnrisk.rehearsal.jdbcUrl"
 
 
@@ -171,14 +174,14 @@ SCREEN_END_TO_END_SQL = f"""
     WHERE fraud_score >= 2 AND user_id IS NOT NULL AND max_amount IS NOT NULL"""
 
 
-def pipeline_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow and read the five counters that its monitoring shows."""
     folder = work_folder(spark, "counters")
     _run_screening(folder, data_dir)
     return read_counters(folder)
 
 
-PIPELINE_COUNTERS_SQL = f"""
+SCREENING_COUNTERS_SQL = f"""
     WITH alerts AS (
         SELECT user_id IS NOT NULL AND max_amount IS NOT NULL AS storable
         FROM {sql.BATCH_WINDOWS} WHERE fraud_score >= 2)
@@ -189,25 +192,43 @@ PIPELINE_COUNTERS_SQL = f"""
     UNION ALL SELECT 'db_errors_total', count(*) FROM alerts WHERE NOT storable"""
 
 
+def _rehearsal_topic(folder: Location, name: str, start_at: str) -> Topic:
+    servers = folder.spark.conf.get(REHEARSAL_BROKERS_SETTING, None)
+    if servers:
+        return KafkaTopic(folder.spark, servers, f"{folder.name}-{name}", start_at)
+    return FolderTopic(folder / name, name)
+
+
+def _rehearsal_table(folder: Location) -> DatabaseAlertTable | AlertTable:
+    url = folder.spark.conf.get(REHEARSAL_DATABASE_SETTING, None)
+    if url:
+        name = folder.name.replace("-", "_")
+        return DatabaseAlertTable(folder.spark, url, name, database_login())
+    if runs_on_one_machine(folder.spark) and folder.local_path():
+        return DatabaseAlertTable.embedded(folder / "database")
+    return AlertTable(folder / "alerts")
+
+
 def screen_live_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the deployment: both jobs run side by side on a timer and fill a database table.
+    """Rehearse the deployment: both jobs run on a timer and fill a database as traffic arrives.
+
+    The jobs start first, at the newest offset. The captured messages are then published batch by
+    batch, and the jobs are stopped once the table has caught up. ``python -m txnrisk screen
+    --every`` runs the same flow without end.
 
-    The captured topic plays the broker, and the jobs are stopped once it is drained; for a real
-    broker use ``python -m txnrisk screen --every``. The database is the one that
-    ``REHEARSAL_DATABASE_SETTING`` names, or else an embedded Derby. A cluster's executors could not
-    reach that, so there a Parquet table takes its place.
+    The rehearsal makes its own topics and table on the broker and the database that the session's
+    settings name. Without those it uses folders and an embedded Derby or, since a cluster's
+    executors could not reach that, a Parquet table.
     """
     folder = work_folder(spark, "rehearsal")
-    url = spark.conf.get(REHEARSAL_DATABASE_SETTING, None)
-    if url:
-        table = DatabaseAlertTable(spark, url, folder.name.replace("-", "_"))
-    elif runs_on_one_machine(spark) and folder.local_path():
-        table = DatabaseAlertTable.embedded(folder / "database")
-    else:
-        table = AlertTable(folder / "alerts")
-    flow = Screening(folder, _alert_topic(folder), table)
-    transactions = Dataset(spark, data_dir).replay("transaction_messages")
-    with flow.running(transactions, every="100 milliseconds") as queries:
-        for query in queries:
-            query.processAllAvailable()
+    transactions = _rehearsal_topic(folder, TRANSACTION_TOPIC, "latest")
+    table = _rehearsal_table(folder)
+    flow = Screening(folder, _rehearsal_topic(folder, ALERT_TOPIC, "earliest"), table)
+    captured = Dataset(spark, data_dir).table("transaction_messages")
+    with flow.running(transactions.stream(), every="100 milliseconds") as (detecting, loading):
+        detecting.processAllAvailable()
+        for number, batch in split_into_batches(captured):
+            transactions.publish(batch, f"batch-{number}")
+            detecting.processAllAvailable()
+        loading.processAllAvailable()
     return table.read().select(*STORED_ALERT)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.models import payments
-from txnrisk.models.anomalies import score_anomalies
+from txnrisk.models.anomalies import score_anomalies, with_rarity
 from txnrisk.models.calibration import calibrate_scores, fit_rule_weights
 from txnrisk.models.segments import assign_segments, spending_habits
 from txnrisk.operators.labels import labelled_windows
@@ -77,5 +77,8 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each user window is. Its label is shown for evaluation and plays no part."""
+    data = Dataset(spark, data_dir)
+    rated = with_rarity(data.archive(tokens=True))
+    windows = labelled_windows(rated, data.table("fraud_labels"), greatest=["rarity"])
     shown = [*USER_WINDOW, "txn_count", "distinct_countries", "max_amount", "is_fraud"]
-    return score_anomalies(_windows(spark, data_dir).select(*shown))
+    return score_anomalies(windows.select(*shown, "rarity"))

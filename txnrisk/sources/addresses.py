@@ -42,5 +42,9 @@ def open_alert_table(spark: SparkSession, address: str) -> AlertStore:
     """The table ``alerts`` of the database at a ``jdbc:`` address, or the table in a folder."""
     if not address.startswith("jdbc:"):
         return AlertTable(Location(spark, address))
-    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
-    return DatabaseAlertTable(spark, address, properties=login)
+    return DatabaseAlertTable(spark, address, properties=database_login())
+
+
+def database_login() -> dict[str, str]:
+    """The JDBC properties for the login that the environment holds, if any."""
+    return {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}

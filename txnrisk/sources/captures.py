@@ -1,8 +1,10 @@
 """Streams over a captured topic, that is, a Parquet table of its messages."""
 
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.schemas import MESSAGE, ddl
 from txnrisk.storage.files import Location
@@ -21,6 +23,12 @@ def stream_capture(capture: Location) -> DataFrame:
     return paced.parquet(path, recursiveFileLookup=True)
 
 
+def split_into_batches(messages: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The number and the messages of each micro-batch of a capture, in order."""
+    for (number,) in sorted(messages.select("batch_no").distinct().collect()):
+        yield number, messages.where(F.col("batch_no") == number)
+
+
 def replay_batches(messages: DataFrame, staging: Location) -> DataFrame:
     """Stream captured messages in their original micro-batches: one per ``batch_no``, ascending.
 

@@ -1,8 +1,9 @@
 """Working storage that outlives any executor: folders below ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from struct import Struct
 from typing import Self
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ RUN_NAME_SETTING = "spark.txnrisk.runName"
 BROADCAST_BYTES_SETTING = "spark.txnrisk.broadcast.maxBytes"
 _BROADCAST_BYTES = 32 * 2**20
 _FIELD_BYTES = 8
+_KEY_COUNTERS = 256
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -60,10 +62,15 @@ class Snapshot:
     removes its files at the end of the block.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
-        """Write the rows. ``measures`` are further aggregates, whose values go to ``measured``."""
+    def __init__(self, rows: DataFrame, *keys: str, **measures: Column):
+        """Write the rows. ``measures`` are further aggregates, whose values go to ``measured``.
+
+        No value of the ``keys`` has more rows than ``most_per_key``.
+        """
         spark = rows.sparkSession
         measures = {"rows": F.count("*"), "bytes": _total_bytes(rows), **measures}
+        if keys:
+            measures["key_counters"] = _key_counters(keys)
         observation = Observation()
         observed = rows.observe(observation, *[value.alias(key) for key, value in measures.items()])
         self._folder = Scratch(_shared_folder(spark), "txnrisk-snapshot")
@@ -72,6 +79,7 @@ class Snapshot:
         self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))
         self.measured = dict(observation.get)
         self.count = self.measured["rows"]
+        self.most_per_key = _fullest(self.measured["key_counters"]) if keys else self.count
         self.is_small = may_broadcast(spark, self.measured["bytes"])
 
     def __enter__(self) -> Self:
@@ -103,6 +111,17 @@ def _total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
+def _key_counters(keys: Sequence[str]) -> Column:
+    """A count-min sketch with a single row of counters, each shared by the keys that hash to it."""
+    return F.count_min_sketch(F.xxhash64(*keys), eps=2 / _KEY_COUNTERS, confidence=0.5, seed=0)
+
+
+def _fullest(sketch: bytes) -> int:
+    # A serialised sketch ends with its counters, as big-endian longs.
+    counters = Struct(f">{_KEY_COUNTERS}q")
+    return max(counters.unpack(sketch[-counters.size :]))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a block with several actions. Lost blocks are recomputed."""

@@ -24,7 +24,7 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Every batch is planned anew, so splitting a key pays off later than it does in a batch job.
-    HOT_KEY_ROWS_SETTING: "500000",
+    HOT_KEY_ROWS_SETTING: "100000",
 }
 
 # For checkpoints on a local disk, where Hadoop already keeps checksums and where Spark's usual way

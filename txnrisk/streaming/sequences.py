@@ -66,7 +66,7 @@ class CountryChanges(StreamJob):
         return usable.select(*self.positions.layout)
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        with Snapshot(batch) as payments:
+        with Snapshot(batch, "user_id") as payments:
             self.reports.append(self._changes(payments), commit)
             self.positions.merge(payments.rows, commit)
 
@@ -78,7 +78,7 @@ class CountryChanges(StreamJob):
         known_until = F.col("remembered.event_time")
         is_current = known_until.isNull() | (F.col("event_time") >= known_until)
         return (
-            with_previous(placed.where(is_current), ["user_id"], self._ORDER, payments.count)
+            with_previous(placed.where(is_current), ["user_id"], self._ORDER, payments.most_per_key)
             .withColumn("previous", F.coalesce("previous", "remembered"))
             .where(changes_country(self._within))
             .select(
@@ -129,8 +129,9 @@ class CardTesting(StreamJob):
         with Snapshot(batch, first=F.min("period"), last=F.max("period")) as arrived:
             if not arrived.count:
                 return
-            with Snapshot(arrived.rows.unionByName(self._stored_near(arrived))) as together:
-                self.matches.merge(probed_spends(together.rows, together.count), commit)
+            related = arrived.rows.unionByName(self._stored_near(arrived))
+            with Snapshot(related, "user_id", "period") as together:
+                self.matches.merge(probed_spends(together.rows, together.most_per_key), commit)
             self.payments.append(arrived.rows, commit)
 
     def _stored_near(self, arrived: Snapshot) -> DataFrame:

@@ -36,8 +36,6 @@ class _WindowJob(StreamJob):
         return {
             **super().settings(),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self._flush).lower(),
-            # A window's set holds each country code once, so far more than 128 fit in memory.
-            "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
         }
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -53,6 +51,7 @@ class _WindowJob(StreamJob):
             .groupBy(*USER_WINDOW, F.window("clock", f"{length} seconds"))
             .agg(
                 *partial_features(),
+                # A stream allows no exact distinct count. The set holds each country code once.
                 F.size(F.collect_set("country")).cast("bigint").alias("distinct_countries"),
                 F.max("batch_no").alias("batch_no"),
             )
