@@ -1,6 +1,8 @@
 """The Spark session and the data folders that all tests share."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,9 @@ from txnrisk.storage.workspace import BROADCAST_BYTES_SETTING
 
 pytest.register_assert_rewrite("tests.compare")
 
+_THREADS = 4
+_OUTCOMES = pytest.StashKey[dict]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,6 +36,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", " ".join(java_options))
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
@@ -97,3 +103,22 @@ def as_if_large(configure):
     configure(PIECE_ROWS_SETTING, 3)
     configure(BROADCAST_BYTES_SETTING, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def side_by_side(request):
+    """A function that gives ``run(name)`` for a test that is parametrised by ``name``.
+
+    On small inputs a plan keeps one core busy, with planning. So the first case of a test runs
+    those of all selected cases on several threads, and each case then gets its own result or error.
+    """
+
+    def result_of(run: Callable[[str], object]):
+        outcomes = request.session.stash.setdefault(_OUTCOMES, {})
+        if request.node not in outcomes:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(_THREADS) as pool:
+                outcomes |= {case: pool.submit(run, case.callspec.params["name"]) for case in cases}
+        return outcomes[request.node].result()
+
+    return result_of

@@ -1,9 +1,12 @@
 """The commands, run one after the other as an operator would."""
 
+import json
+
 import pytest
 
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, run_sql
 from txnrisk.cli import main
+from txnrisk.models.scorecard import Scorecard
 from txnrisk.plans.catalog import PLANS
 from txnrisk.sources.alert_tables import AlertTable, CurrentAlertTable
 
@@ -57,6 +60,27 @@ def test_a_watching_job_writes_a_plain_parquet_table(spark, folder, awkward_dir)
     assert_matches_sql(hits, STATEMENTS["stream_watchlist_hits"], awkward_dir)
 
 
+def test_a_merged_table_is_exported_with_its_layers_combined(spark, folder, awkward_dir):
+    source = f"{awkward_dir}/transaction_messages.parquet"
+    export = folder / "export"
+    txnrisk("watch", "profiles", source=source, data=awkward_dir, state=folder, export=export)
+    exported = spark.read.parquet(str(export))
+    assert_matches_sql(exported, STATEMENTS["stream_user_profiles"], awkward_dir)
+
+
+def test_training_leaves_a_model_and_reports_its_quality(folder, sample_dir, capsys):
+    txnrisk(
+        "train",
+        source=f"{sample_dir}/card_transactions.parquet",
+        labels=f"{sample_dir}/fraud_labels.parquet",
+        cutoff="2025-03-08",
+        target=folder,
+    )
+    assert json.loads(capsys.readouterr().out)["roc_area"] >= 0.9
+    countries = Scorecard.load(folder / "model").points["country"]
+    assert countries["NG"] > countries["US"]
+
+
 def test_backfilling_twice_changes_no_alert(spark, folder, awkward_dir):
     archive = f"{awkward_dir}/card_transactions.parquet"
     table = f"{awkward_dir}/stored_alerts.parquet"
@@ -86,6 +110,7 @@ def test_listing_the_plans(capsys):
     ("line", "complaint"),
     [
         ("watch profiles --source a --state b", "needs --data"),
+        ("watch dedup --source a --state b --export c --every 1s", "a job that stops"),
         ("detect --source a --state b --target c --window-seconds 0", "must be positive"),
         ("load --source a --state b --target jdbc:c --row-per window", "row per message"),
     ],

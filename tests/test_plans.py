@@ -1,5 +1,8 @@
 """Every plan that has a statement in SQL gives exactly that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Event
 from uuid import uuid4
 
 import pytest
@@ -40,9 +43,15 @@ CRASH = "the job was killed by the test"
 
 
 @pytest.fixture
-def run_with_crashes(spark, configure, monkeypatch):
+def run(spark):
+    """A function that runs a plan."""
+    return lambda name, data_dir: PLANS[name](spark, data_dir)
+
+
+@pytest.fixture
+def run_with_crashes(run, configure, monkeypatch):
     """A function that runs a plan in small batches and kills it after each write of the third."""
-    create = Location.create_atomically
+    create, run_name = Location.create_atomically, uuid4().hex
 
     def create_and_crash(location, write):
         is_new = not location.exists()
@@ -50,63 +59,83 @@ def run_with_crashes(spark, configure, monkeypatch):
         if is_new and location.exists() and f"-{2:010d}" in location.name:
             raise RuntimeError(CRASH)
 
-    def run(name: str, data_dir: str):
-        configure(RUN_NAME_SETTING, uuid4().hex)
+    def run_until_done(name: str, data_dir: str):
+        configure(RUN_NAME_SETTING, run_name)
         monkeypatch.setattr(Dataset, "stream", Dataset.replay)
         monkeypatch.setattr(Location, "create_atomically", create_and_crash)
         with pytest.raises(StreamingQueryException, match=CRASH):
-            PLANS[name](spark, data_dir)
+            run(name, data_dir)
         while True:
             try:
-                return PLANS[name](spark, data_dir)
+                return run(name, data_dir)
             except StreamingQueryException as error:
                 if CRASH not in str(error):
                     raise
 
-    return run
+    return run_until_done
+
+
+@pytest.fixture
+def losing_executors(spark):
+    """Keep discarding all that executors hold: shuffle output and cached rows."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def discard_until_done() -> None:
+        pause = 0.5
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+            pause *= 1.1
+
+    with ThreadPoolExecutor(1) as pool:
+        discarding = pool.submit(discard_until_done)
+        yield
+        done.set()
+        discarding.result()
+
+
+def matching_rows(run, data_dir: str):
+    """A function that holds a plan to its statement and gives the number of rows."""
+    return lambda name: assert_matches_sql(run(name, data_dir), STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, sample_dir), STATEMENTS[name], sample_dir) > 0
+def test_on_sample_tables(side_by_side, run, sample_dir, name):
+    assert side_by_side(matching_rows(run, sample_dir)) > 0
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", [name for name in STATEMENTS if name not in OTHER_STREAMS])
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
+def test_on_awkward_tables(side_by_side, run, awkward_dir, name):
+    assert side_by_side(matching_rows(run, awkward_dir)) > 0
 
 
 @pytest.mark.parametrize("name", SIZED_STREAMS + OTHER_STREAMS)
-def test_on_awkward_tables_with_crashes(run_with_crashes, awkward_dir, name):
-    result = run_with_crashes(name, awkward_dir)
-    assert assert_matches_sql(result, STATEMENTS[name], awkward_dir) > 0
+def test_on_awkward_tables_with_crashes(side_by_side, run_with_crashes, awkward_dir, name):
+    assert side_by_side(matching_rows(run_with_crashes, awkward_dir)) > 0
+
+
+@pytest.mark.usefixtures("losing_executors")
+@pytest.mark.parametrize(
+    "name", ["alert_load_counts", "batch_audit_totals", "fraud_rings", "merchant_alert_rates"]
+)
+def test_with_lost_executors(side_by_side, run, sample_dir, name):
+    assert side_by_side(matching_rows(run, sample_dir)) > 0
 
 
 @pytest.mark.parametrize("name", ["approx_heavy_users", "stream_model_scoring"])
-def test_crashes_change_no_estimate(spark, run_with_crashes, awkward_dir, name):
-    undisturbed = rows_of(PLANS[name](spark, awkward_dir))
+def test_crashes_change_no_estimate(run, run_with_crashes, awkward_dir, name):
+    undisturbed = rows_of(run(name, awkward_dir))
     assert_same_rows(run_with_crashes(name, awkward_dir), undisturbed, tolerance=1e-6)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "alert_cooldown",
-        "approx_heavy_users",
-        "approx_replayed_events",
-        "backfill_alert_table",
-        "currency_adjusted_alerts",
-        "daily_fraud_losses",
-        "double_charges",
-        "fraud_classifier",
-        "fraud_rings",
-        "points_of_compromise",
-        "rule_set_backtest",
-        "screen_end_to_end",
-        "stream_alert_updates",
-        "user_segments",
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert rows_of(PLANS[name](spark, empty_dir)) == []
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(side_by_side, run, empty_dir, name):
+    fixed_rows = {"flag_combinations": 8, "learn_rule_weights": 4, "screening_counters": 5}
+    assert len(side_by_side(lambda plan: rows_of(run(plan, empty_dir)))) == fixed_rows.get(name, 0)
+
+
+def test_every_plan_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in PLANS if f"`{name}`" not in page] == []

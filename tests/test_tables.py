@@ -27,6 +27,16 @@ def test_a_failed_write_leaves_nothing_and_can_be_repeated(spark, folder, tmp_pa
     assert write_once(spark.range(100), folder / "result").count() == 100
 
 
+def test_of_two_attempts_at_one_write_the_first_to_finish_stands(spark, folder, tmp_path):
+    def write_and_be_overtaken(draft) -> None:
+        spark.range(5).write.parquet(str(draft))
+        write_once(spark.range(1), folder / "result")
+
+    (folder / "result").create_atomically(write_and_be_overtaken)
+    assert rows_of(spark.read.parquet(str(folder / "result"))) == [(0,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["result"]
+
+
 def test_a_keyed_table_merges_each_commit_once_across_reopening(spark, folder):
     def reopen() -> KeyedTable:
         layout = {"id": "bigint", "seen": "bigint"}

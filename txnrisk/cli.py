@@ -8,6 +8,7 @@ A job keeps its position in its --state folder and resumes from there when it is
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from uuid import uuid4
 
 from txnrisk import commands
@@ -53,10 +54,11 @@ def _parser() -> ArgumentParser:
     command(commands.detect, _pace, _isolation, _scoring, **stream, target="TOPIC")
     command(commands.replay, _scoring, state="FOLDER", target="TOPIC")
     command(commands.load, _pace, _table_kind, **stream, target="TABLE")
-    command(commands.receipts, _pace, **stream)
+    command(commands.receipts, _pace, _export, **stream)
     command(commands.screen, _pace, _isolation, _scoring, **stream, alerts="TOPIC", target="TABLE")
     command(commands.counters, state="FOLDER")
-    command(commands.watch, _job, _pace, _rules, **stream)
+    command(commands.watch, _job, _pace, _export, _rules, **stream)
+    command(commands.train, _cutoff, source="PARQUET", labels="PARQUET", target="FOLDER")
     command(commands.backfill, _scoring, source="PARQUET", table="PARQUET", target="FOLDER")
     command(commands.compact, table="PARQUET", target="FOLDER")
     command(commands.report, _plan, data="FOLDER")
@@ -67,6 +69,8 @@ def _conflict(args: Namespace) -> str | None:
     """What is wrong with arguments that each look fine on their own, if anything."""
     if getattr(args, "window_seconds", 1) <= 0:
         return "--window-seconds must be positive"
+    if getattr(args, "export", None) and args.every:
+        return "--export needs a job that stops, so not --every"
     if args.command == "watch" and args.job in commands.HISTORY_JOBS and not args.data:
         return f"{args.job} needs --data"
     if args.command == "load" and args.row_per == "message" and args.existing:
@@ -92,6 +96,16 @@ def _pace(parser: ArgumentParser) -> None:
     )
 
 
+def _export(parser: ArgumentParser) -> None:
+    parser.add_argument("--export", metavar="FOLDER", help="once caught up, copy the result here")
+
+
+def _cutoff(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--cutoff", type=datetime.fromisoformat, required=True, help="an arrival time in UTC"
+    )
+
+
 def _isolation(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--isolate-failures", action="store_true", help="quarantine a failed batch and carry on"

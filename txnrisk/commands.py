@@ -1,12 +1,13 @@
 """What each command of the command line does. ``cli`` declares their arguments."""
 
+import json
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.models.payments import train_on_own_fields
+from txnrisk.models.payments import train_and_test, train_on_own_fields
 from txnrisk.operators.maintenance import drop_copies
 from txnrisk.operators.messages import with_event_time
 from txnrisk.operators.scoring import find_alerts
@@ -100,7 +101,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def receipts(spark: SparkSession, args: Namespace) -> None:
     """Record the place and the user of every message on the alert topic."""
     messages = open_stream(spark, args.source, ALERT_TOPIC, "earliest")
-    ReceiptLog(Location(spark, args.state)).start(messages, args.every).awaitTermination()
+    _run_and_export(ReceiptLog(Location(spark, args.state)), messages, args)
 
 
 def screen(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +135,14 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         job = HISTORY_JOBS[args.job](state, rules, Dataset(spark, args.data))
     else:
         job = TOPIC_JOBS[args.job](state, rules)
-    job.start(open_stream(spark, args.source, TRANSACTION_TOPIC), args.every).awaitTermination()
+    _run_and_export(job, open_stream(spark, args.source, TRANSACTION_TOPIC), args)
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Fit a scorecard to the payments before a cutoff, and score and evaluate the later ones."""
+    labels = read_table(spark, "fraud_labels", args.labels)
+    trial = train_and_test(_archive(spark, args), labels, args.cutoff, Location(spark, args.target))
+    print(json.dumps(trial.quality))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -164,9 +172,18 @@ def _rules(args: Namespace) -> RuleSet:
     return RuleSet(**{field.name: getattr(args, field.name) for field in RULE_SETTINGS})
 
 
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    return with_event_time(read_table(spark, "card_transactions", args.source))
+
+
 def _archive_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
-    transactions = with_event_time(read_table(spark, "card_transactions", args.source))
-    return find_alerts(transactions, _rules(args), args.approximate)
+    return find_alerts(_archive(spark, args), _rules(args), args.approximate)
+
+
+def _run_and_export(job: StreamJob, messages: DataFrame, args: Namespace) -> None:
+    job.start(messages, args.every).awaitTermination()
+    if args.export:
+        job.result().write.parquet(args.export)
 
 
 def _detector(spark: SparkSession, args: Namespace, isolate_failures: bool) -> Detector:

@@ -39,7 +39,10 @@ class Draws:
     def uuid(self, name: str) -> Column:
         """A version 4 UUID."""
         digest = F.md5(F.concat(F.lit(f"{self.seed}:{name}:"), self.row_no.cast("string")))
-        return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
+        version = F.concat(F.lit("4"), digest.substr(14, 3))
+        variant = F.concat(F.lit("8"), digest.substr(18, 3))
+        groups = digest.substr(1, 8), digest.substr(9, 4), version, variant, digest.substr(21, 12)
+        return F.concat_ws("-", *groups)
 
     def iso_time(self, name: str, start: datetime, end: datetime) -> Column:
         """ISO 8601 text of a time from ``start`` up to ``end``."""

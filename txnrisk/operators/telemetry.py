@@ -3,13 +3,12 @@
 A container's lines are ordered by line number, never by time, which may be unreadable or wrong.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import filled, flag, is_finite, sum_if
+from txnrisk.functions.columns import any_of, filled, flag, is_finite, sum_if
 from txnrisk.functions.times import MINUTE, floor_time, parse_log_time, seconds_between
 from txnrisk.operators.messages import with_json
 from txnrisk.operators.skew import (
@@ -75,7 +74,7 @@ def _is(*names: str) -> Column:
 
 def _events(lines: DataFrame, names: Sequence[str], *columns: str) -> Snapshot:
     """Each line of the named events once. Lines that cannot spell such a name are not parsed."""
-    might_match = F.col("log_line").rlike("|".join(map(re.escape, [*names, "\\u"])))
+    might_match = any_of(F.col("log_line").contains(text) for text in [*names, "\\u"])
     parsed = parse_log_lines(lines.where(might_match), ["event_name", *columns])
     wanted = parsed.where(_is(*names)).select(*_LINE, "event_name", *columns)
     return Snapshot(wanted.distinct(), "container")

@@ -19,7 +19,7 @@ from txnrisk.streaming.loader import Loader, ReceiptLog
 def alert_receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the place and the user of every message that reaches the loader."""
     log = ReceiptLog(work_folder(spark, "receipts"))
-    return log.run(Dataset(spark, data_dir).stream("alert_messages")).receipts.read()
+    return log.run(Dataset(spark, data_dir).stream("alert_messages")).result()
 
 
 ALERT_RECEIPT_AUDIT_SQL = f"""
@@ -53,7 +53,7 @@ def alert_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader over the topic's own micro-batches and return its counters."""
     folder = work_folder(spark, "load-counts")
     loader = Loader(folder, AlertTable(folder / "alerts"))
-    return loader.run(Dataset(spark, data_dir).replay("alert_messages")).counts.read()
+    return loader.run(Dataset(spark, data_dir).replay("alert_messages")).result()
 
 
 ALERT_LOAD_COUNTS_SQL = f"""

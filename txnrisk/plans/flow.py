@@ -94,7 +94,7 @@ DETECT_AND_PUBLISH_ALERTS_SQL = f"""
 
 def batch_audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector and return its audit: counts per micro-batch, with running totals."""
-    folder = work_folder(spark, "detection")
+    folder = work_folder(spark, "batch-audit")
     detector = Detector(folder, _alert_topic(folder))
     detector.run(Dataset(spark, data_dir).replay("transaction_messages"))
     return detector.audit.read().drop("status", "error", "duration_sec")

@@ -35,7 +35,7 @@ def stream_model_scoring(
     data, folder = Dataset(spark, data_dir), work_folder(spark, "model-scoring")
     early = data.table("card_transactions", tokens=True).where(payments.received_before(cutoff))
     model = payments.train_on_own_fields(early, data.table("fraud_labels"), folder / "model")
-    return ModelScorer(folder, model).run(data.stream("transaction_messages")).scores.read()
+    return ModelScorer(folder, model).run(data.stream("transaction_messages")).result()
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,8 +80,8 @@ class Location:
     def create_atomically(self, write: Callable[["Scratch"], object]) -> None:
         """Let ``write`` fill a hidden sibling, then rename that into place.
 
-        Readers see all of the result or none of it. Nothing is ever overwritten: if the location
-        exists, an earlier attempt finished and ``write`` is not called. If ``write`` discards its
+        Readers see all of the result or none of it. Nothing is ever overwritten: the first attempt
+        to finish stands, and once one has, ``write`` is not called. If ``write`` discards its
         draft, nothing is created.
         """
         if self.exists():
@@ -89,8 +89,10 @@ class Location:
         draft = Scratch(Location(self.spark, self._path.getParent().toString() or "."), "_draft")
         try:
             write(draft)
-            if draft.exists() and (self.exists() or not self._fs.rename(draft._path, self._path)):
-                raise OSError(f"could not commit {self}; is another job writing there?")
+            if draft.exists() and not self.exists():
+                self._fs.rename(draft._path, self._path)
+                if not self.exists():
+                    raise OSError(f"could not rename {draft} to {self}")
         finally:
             draft.discard()
 

@@ -36,6 +36,9 @@ class Archiver(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.archive.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.archive.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         payload = F.when(F.isnull("event_id"), F.col("msg_value"))
         decoded = decode_transactions(messages).withColumnRenamed("appended_at", "received_at")
@@ -54,7 +57,7 @@ class UserProfiles(StreamJob):
     """Keeps each user's activity, starting from ``archive``.
 
     The table has a row per user and country, so that the exact number of countries needs no list
-    per user; ``profiles`` rolls it up.
+    per user; ``result`` rolls it up.
     """
 
     _SUMS = {
@@ -86,7 +89,7 @@ class UserProfiles(StreamJob):
     def process(self, batch: DataFrame, commit: str) -> None:
         self.activity.merge(batch, commit)
 
-    def profiles(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """One row per user. The mean covers finite, positive amounts only."""
         last_seen = F.max(F.when(filled("country"), F.struct("last_time", "country")))
         return (
@@ -146,6 +149,9 @@ class WatchlistHits(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.hits.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.hits.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         decoded = decode_transactions(messages, self._FIELDS).where(filled("user_id"))
         return decoded.select(*MESSAGE_ID, *self._FIELDS, "event_time")

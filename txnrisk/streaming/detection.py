@@ -67,6 +67,9 @@ class Detector(StreamJob):
             return False
         return self.audit.last["status"] == "ok" or self.quarantine.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.audit.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         event_time = F.col("event_time")
         return decode_transactions(messages, SCORED_FIELDS).select(

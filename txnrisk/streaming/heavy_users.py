@@ -30,6 +30,9 @@ class HeavyUsers(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.totals.ends_with(commit)
 
+    def result(self) -> DataFrame:
+        return self.report()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode_transactions(messages, ["user_id"]).select("user_id").where(filled("user_id"))
 

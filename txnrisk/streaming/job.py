@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
+# Jobs start one at a time, so that none copies the defaults of another.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream of messages that is handled micro-batch by micro-batch.
@@ -62,6 +66,10 @@ class StreamJob(ABC):
     def has_finished(self, commit: str) -> bool:
         """True if the last write of that batch was made."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the job has to show for the batches that it has finished."""
+
     def settings(self) -> dict[str, str]:
         """Defaults for the query's session."""
         spark, settings = self.folder.spark, dict(_DEFAULT_SETTINGS)
@@ -114,11 +122,12 @@ def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, just long enough for a starting query to copy it."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

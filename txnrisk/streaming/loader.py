@@ -38,6 +38,9 @@ class Loader(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.counts.ends_with(commit)
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         return judge_alerts(messages, self.table.refusal())
 
@@ -83,6 +86,9 @@ class ReceiptLog(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.receipts.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.receipts.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         return receipts(messages)
 

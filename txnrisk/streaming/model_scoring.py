@@ -32,6 +32,9 @@ class ModelScorer(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.scores.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.scores.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         fields = ["transaction_id", *PAYMENT_FIELDS]
         timed = decode_transactions(messages, fields).where(filled("event_time"))

@@ -33,6 +33,9 @@ class Deduplicator(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.passed.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.passed.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         values = [name for name in TRANSACTION if name != "event_id"]
         # In a stream, current_timestamp is the batch's start, also when the batch is repeated.
@@ -78,6 +81,9 @@ class NewCountries(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.reports.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.reports.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         placed = decode_transactions(messages, [*self._PAIR, "amount"]).where(filled(*self._PAIR))
         message = F.struct(*_ARRIVAL, "amount", "event_time")

@@ -60,6 +60,9 @@ class CountryChanges(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.positions.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.reports.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         decoded = decode_transactions(messages, ["user_id", "country"])
         usable = decoded.where(filled("user_id", "country", "event_time") & ~is_future())
@@ -119,6 +122,9 @@ class CardTesting(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.payments.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.matches.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         decoded = decode_transactions(messages, ["user_id", "amount"])
         payments = probes_and_spends(decoded, self._rules)

@@ -80,6 +80,9 @@ class FinalAlerts(_WindowJob):
     def has_finished(self, commit: str) -> bool:
         return self.alerts.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
     def process(self, batch: DataFrame, commit: str) -> None:
         self.alerts.append(batch, commit)
 
@@ -112,6 +115,9 @@ class AlertUpdates(_WindowJob):
     def has_finished(self, commit: str) -> bool:
         return self.alerts.has(commit)
 
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
     def process(self, batch: DataFrame, commit: str) -> None:
         number = F.col("batch_no")
         emission = {"first_batch_no": number, "last_batch_no": number, "emissions": F.lit(1)}
@@ -144,6 +150,9 @@ class ExcludedTransactions(StreamJob):
     def has_finished(self, commit: str) -> bool:
         return self.progress.ends_with(commit)
 
+    def result(self) -> DataFrame:
+        return self.excluded.read()
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         window_end = floor_time(F.col("event_time"), self._length) + seconds(self._length)
         timed = decode_transactions(messages, self._FIELDS).where(filled("event_time"))
