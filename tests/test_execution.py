@@ -2,9 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import arrow_table, topic
 from txnrisk.plans.catalog import PLANS
+from txnrisk.schemas import MESSAGE
+from txnrisk.sources.captures import replay_batches
 
 
 @pytest.fixture
@@ -60,5 +65,34 @@ def test_a_ranking_is_cut_short_before_its_shuffle(explain, name):
         "user_amount_outliers",
     ],
 )
-def test_no_step_needs_python_all_pairs_or_a_single_task(explain, name):
+@pytest.mark.parametrize("large", [False, True], ids=["small", "large"])
+def test_no_step_needs_python_all_pairs_or_a_single_task(request, explain, name, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     assert not re.search("EvalPython|CartesianProduct|NestedLoop|SinglePartition", explain(name))
+
+
+@pytest.mark.parametrize(("row_group_size", "expected"), [(1000, 0), (100_000, 1)])
+def test_only_a_file_that_cannot_be_split_is_shuffled_for_parsing(
+    spark, tmp_path, capsys, row_group_size, expected
+):
+    messages = arrow_table([{"msg_offset": 0}] * 100_000, MESSAGE)
+    pq.write_table(messages, tmp_path / "transaction_messages.parquet", row_group_size)
+    PLANS["decode_transactions"](spark, str(tmp_path)).explain("formatted")
+    assert shuffles(capsys.readouterr().out) == expected
+
+
+def test_a_replayed_batch_from_a_single_file_is_shared_by_several_tasks(spark, folder):
+    payload = "CAST(sha2(CAST(id AS STRING), 512) AS BINARY) AS msg_value"
+    in_one_task = spark.range(0, 50_000, numPartitions=1).selectExpr("0 AS batch_no", payload)
+    messages = topic(spark).unionByName(in_one_task, allowMissingColumns=True)
+    tasks = []
+
+    def count_tasks(batch, batch_id) -> None:
+        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+
+    writer = replay_batches(messages, folder / "source").writeStream.foreachBatch(count_tasks)
+    state = str(folder / "state")
+    writer.trigger(availableNow=True).start(checkpointLocation=state).awaitTermination()
+    assert len(tasks) == 1
+    assert tasks[0] > 1

@@ -98,6 +98,10 @@ class Fold(NamedTuple):
     aggregate: Callable[[Column], Column]
     combine: Callable[..., Column]
 
+    def over(self, window: WindowSpec) -> Column:
+        """The aggregate of the value over a window."""
+        return self.aggregate(self.value).over(window)
+
 
 def sum_of(value: Column) -> Fold:
     """The sum of a value; 0 over no rows."""
@@ -133,27 +137,24 @@ def scan(
 
     A caller that knows a key to have ``at_most`` so many rows is spared all that if they are few.
     """
+    columns = rows.columns
     if not keys:
-        one_group = with_constant(rows, "_all", 0)
-        scanned = scan(one_group, ["_all"], order, before=before, after=after, overall=overall)
-        return scanned.drop("_all")
-
+        rows, keys = with_constant(rows, "_all", 0), ["_all"]
     sides = [(before or {}, _earlier), (after or {}, _later), (overall or {}, _everywhere)]
     folds = [(name, fold, frame) for side, frame in sides for name, fold in side.items()]
     if _is_cold(rows, at_most):
-        return rows.withColumns(
-            {
-                name: fold.combine(F.lit(None), fold.aggregate(fold.value).over(frame(keys, order)))
-                for name, fold, frame in folds
-            }
-        )
+        results = [
+            fold.combine(F.lit(None), fold.over(frame(keys, order))).alias(name)
+            for name, fold, frame in folds
+        ]
+        return rows.select(*columns, *results)
 
     piece = [*keys, "_piece"]
     totals, inner, outer, results = [], [], [], []
     for name, fold, frame in folds:
         own, others = f"_own_{name}", f"_others_{name}"
         totals.append(fold.aggregate(fold.value).alias(name))
-        inner.append(fold.aggregate(fold.value).over(frame(piece, order)).alias(own))
+        inner.append(fold.over(frame(piece, order)).alias(own))
         outer.append(fold.aggregate(F.col(name)).over(frame(keys, ["_piece"])).alias(others))
         combine = F.coalesce if frame is _everywhere else fold.combine
         results.append(combine(F.col(others), F.col(own)).alias(name))
@@ -161,7 +162,7 @@ def scan(
     # This has one row per piece of a hot key, so fewer than two per landmark.
     around = pieces.where("_is_hot").groupBy(*piece).agg(*totals).select(*piece, *outer)
     combined = _join(pieces.select("*", *inner), F.broadcast(around), piece, "left")
-    return combined.select(*rows.columns, *results)
+    return combined.select(*columns, *results)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:

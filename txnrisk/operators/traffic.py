@@ -1,15 +1,13 @@
-"""The health of the topics: lateness, drift, payload shapes and offsets."""
+"""The health of the topics: drift, payload shapes and offsets."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import compute_once, filled, sum_if
+from txnrisk.functions.columns import compute_once, filled
 from txnrisk.functions.json_objects import is_object, json_type, parse_entries
-from txnrisk.functions.times import seconds_between
 from txnrisk.operators.messages import payload_text
-from txnrisk.operators.quantiles import exact_quantiles
 from txnrisk.operators.skew import with_previous
-from txnrisk.rules import CURRENT_RULES, WATERMARK_DELAY_SECONDS, RuleSet
+from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import TRANSACTION_JSON
 from txnrisk.storage.workspace import Snapshot
 
@@ -17,25 +15,6 @@ DRIFT_FEATURES = ("country", "currency", "merchant_category", "amount")
 _LOW_AMOUNT = 100
 
 
-def measure_lateness(decoded: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """Per day of arrival, exact quantiles of the seconds from event to broker."""
-    lags = decoded.where(filled("event_time")).select(
-        F.col("appended_at").cast("date").alias("arrival_date"),
-        seconds_between(F.col("event_time"), F.col("appended_at")).alias("lag"),
-    )
-    quantiles = {"median_lag": 500, "p95_lag": 950, "p99_lag": 990, "max_lag": 1000}
-    days = exact_quantiles(
-        lags,
-        ["arrival_date"],
-        "lag",
-        quantiles,
-        sum_if(F.col("lag") < 0, "frequency").alias("early_count"),
-        sum_if(F.col("lag") > delay_seconds, "frequency").alias("beyond_delay_count"),
-    )
-    size = F.col("size").alias("message_count")
-    return days.select("arrival_date", size, "early_count", "beyond_delay_count", *quantiles)
-
-
 def measure_drift(archive: DataFrame, live: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
     """The population stability index between two sets of transactions, per feature and value.
 

@@ -120,7 +120,7 @@ def threshold_curve(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     )
     above = {"frauds_above": sum_of(F.col("frauds")), "genuine_above": sum_of(F.col("genuine"))}
     frauds, genuine = F.col("frauds_above"), F.col("genuine_above")
-    return scan(amounts.rows, [], ["threshold"], after=above).select(
+    return scan(amounts.rows, [], ["threshold"], after=above, at_most=amounts.count).select(
         "threshold",
         frauds,
         genuine,

@@ -28,7 +28,7 @@ ALERT_RECEIPT_AUDIT_SQL = f"""
 
 def alert_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each alert message whether it is saved, skipped or rejected, and why."""
-    messages = Dataset(spark, data_dir).table("alert_messages")
+    messages = Dataset(spark, data_dir).spread("alert_messages")
     accepted, rejected = sort_alerts(messages, work_folder(spark, "outcomes"))
     return accepted.union(rejected).select(*MESSAGE_ID, "outcome", "reason")
 
@@ -142,7 +142,7 @@ COMPACT_ALERT_TABLE_SQL = f"""
 def reconcile_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the alerts that were lost, stored too often or stored without a message."""
     data = Dataset(spark, data_dir)
-    saved = judge_alerts(data.table("alert_messages")).where(F.col("outcome") == "saved")
+    saved = judge_alerts(data.spread("alert_messages")).where(F.col("outcome") == "saved")
     return reconcile(distinct_messages(saved), data.table("stored_alerts"))
 
 

@@ -40,6 +40,6 @@ def approx_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     blocks = sketches.BloomFilter.summarise(data.table("card_transactions"), "event_id")
     archived = sketches.BloomFilter(write_once(blocks, work_folder(spark, "event-filter")))
-    decoded = decode_transactions(data.table("transaction_messages"), ["event_id"])
+    decoded = decode_transactions(data.spread("transaction_messages"), ["event_id"])
     events = decoded.where(filled("event_id")).select(*MESSAGE_ID, "event_id")
     return archived.probe(events, "event_id", "maybe_archived")

@@ -44,7 +44,7 @@ def synthetic_transactions(spark: SparkSession, data_dir: str, seed: int = 0) ->
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the archive to the transaction topic and decode what arrived."""
     topic = FolderTopic(work_folder(spark, "topic"), TRANSACTION_TOPIC)
-    send_transactions(Dataset(spark, data_dir).table("card_transactions"), topic, "archive")
+    send_transactions(Dataset(spark, data_dir).spread("card_transactions"), topic, "archive")
     arrived = _with_key_text(decode_transactions(topic.read()))
     return arrived.select("topic", "message_key", *TRANSACTION)
 
@@ -224,7 +224,7 @@ def screen_live_broker_to_database(spark: SparkSession, data_dir: str) -> DataFr
     transactions = _rehearsal_topic(folder, TRANSACTION_TOPIC, "latest")
     table = _rehearsal_table(folder)
     flow = Screening(folder, _rehearsal_topic(folder, ALERT_TOPIC, "earliest"), table)
-    captured = Dataset(spark, data_dir).table("transaction_messages")
+    captured = Dataset(spark, data_dir).spread("transaction_messages")
     with flow.running(transactions.stream(), every="100 milliseconds") as (detecting, loading):
         detecting.processAllAvailable()
         for number, batch in split_into_batches(captured):

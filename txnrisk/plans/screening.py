@@ -15,7 +15,7 @@ from txnrisk.storage.workspace import work_folder
 
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed fields and the event time of every message on the transaction topic."""
-    decoded = messages.decode_transactions(Dataset(spark, data_dir).table("transaction_messages"))
+    decoded = messages.decode_transactions(Dataset(spark, data_dir).spread("transaction_messages"))
     return decoded.select(*MESSAGE_ID, *TRANSACTION, "event_time")
 
 
@@ -25,7 +25,7 @@ DECODE_TRANSACTIONS_SQL = f"""
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that detection would drop for want of a time, and list why."""
-    topic = Dataset(spark, data_dir).table("transaction_messages")
+    topic = Dataset(spark, data_dir).spread("transaction_messages")
     rejected = sort_messages(topic, work_folder(spark, "intake")).rejected
     size = F.zeroifnull(F.octet_length("msg_value")).cast("bigint")
     return rejected.select(*MESSAGE_ID, "batch_no", size.alias("payload_bytes"), "reason")

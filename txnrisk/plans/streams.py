@@ -82,7 +82,7 @@ def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the windows that lost late messages, for the alerts that the watermark cost."""
     data = Dataset(spark, data_dir)
     job = ExcludedTransactions(work_folder(spark, "corrections")).run(data.replay(_TOPIC))
-    plausible = decode_transactions(data.table(_TOPIC), SCORED_FIELDS).where(~is_future())
+    plausible = decode_transactions(data.spread(_TOPIC), SCORED_FIELDS).where(~is_future())
     return rescore_with_late_rows(plausible, job.result().where("reason = 'late'"))
 
 

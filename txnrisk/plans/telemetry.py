@@ -11,7 +11,7 @@ from txnrisk.storage.workspace import work_folder
 
 def parse_service_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw log lines as one typed event table, in which unparsed lines keep their text."""
-    events = telemetry.event_table(Dataset(spark, data_dir).table("service_logs"))
+    events = telemetry.event_table(Dataset(spark, data_dir).spread("service_logs"))
     return write_once(events, work_folder(spark, "events")).drop("raw_line")
 
 
@@ -35,7 +35,7 @@ PARSE_SERVICE_LOGS_SQL = f"""
 
 def batch_history_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every detection batch, across restarts that reuse batch ids."""
-    return telemetry.rebuild_batches(Dataset(spark, data_dir).table("service_logs"))
+    return telemetry.rebuild_batches(Dataset(spark, data_dir).spread("service_logs"))
 
 
 BATCH_HISTORY_FROM_LOGS_SQL = f"""
@@ -64,7 +64,7 @@ BATCH_HISTORY_FROM_LOGS_SQL = f"""
 
 def loader_rereads_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each run of a loader saved, failed on and read again after a restart."""
-    return telemetry.summarise_loader_runs(Dataset(spark, data_dir).table("service_logs"))
+    return telemetry.summarise_loader_runs(Dataset(spark, data_dir).spread("service_logs"))
 
 
 LOADER_REREADS_FROM_LOGS_SQL = f"""
@@ -87,7 +87,7 @@ LOADER_REREADS_FROM_LOGS_SQL = f"""
 
 def connection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spell in which a service could not reach the broker or the database."""
-    return telemetry.find_outages(Dataset(spark, data_dir).table("service_logs"))
+    return telemetry.find_outages(Dataset(spark, data_dir).spread("service_logs"))
 
 
 CONNECTION_OUTAGES_SQL = f"""

@@ -1,18 +1,19 @@
-"""Reports on the health of the two topics."""
+"""Reports on the health of the two topics, and on how long data takes to pass through them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import traffic
+from txnrisk.operators import lateness, traffic
 from txnrisk.operators.messages import decode_transactions
 from txnrisk.plans import shared_sql as sql
 from txnrisk.sources.dataset import Dataset
+from txnrisk.streaming.windows import is_future
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late transactions reach the topic each day, to judge the watermark's delay."""
-    topic = Dataset(spark, data_dir).table("transaction_messages")
-    return traffic.measure_lateness(decode_transactions(topic, fields=[]))
+    topic = Dataset(spark, data_dir).spread("transaction_messages")
+    return lateness.measure_lateness(decode_transactions(topic, fields=[]))
 
 
 ARRIVAL_LATENESS_SQL = f"""
@@ -30,10 +31,48 @@ ARRIVAL_LATENESS_SQL = f"""
         WHERE lag IS NOT NULL GROUP BY ALL)"""
 
 
+def watermark_delay_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages, and how many high-value ones, each of several watermark delays drops."""
+    topic = Dataset(spark, data_dir).spread("transaction_messages")
+    return lateness.compare_delays(decode_transactions(topic, ["amount"]).where(~is_future()))
+
+
+WATERMARK_DELAY_OPTIONS_SQL = f"""
+    WITH arrivals AS (
+        SELECT * FROM {sql.timed(sql.DECODED)}
+        WHERE event_time <= appended_at + INTERVAL 15 MINUTE),
+    marks AS (
+        SELECT batch_no, unnest([0, 300, 900, 3600, 21600, 86400]) AS delay_seconds,
+            max(max(event_time)) OVER (
+                ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS newest
+        FROM arrivals GROUP BY batch_no)
+    SELECT delay_seconds, count(*) FILTER (late) AS late_count,
+        count(*) FILTER (late AND amount > 3000) AS late_high_value_count,
+        late_count / count(*) AS late_share
+    FROM (SELECT *, window_start + to_seconds(600 + delay_seconds) <= newest AS late
+        FROM arrivals JOIN marks USING (batch_no))
+    GROUP BY delay_seconds"""
+
+
+def time_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its window began an alert first reached the table, day by day."""
+    return lateness.measure_time_to_alert(Dataset(spark, data_dir).table("stored_alerts"))
+
+
+TIME_TO_ALERT_SQL = """
+    SELECT window_start::DATE AS alert_date, count(*) AS alert_count,
+        quantile_disc(lag, 0.5) AS median_lag, quantile_disc(lag, 0.95) AS p95_lag,
+        quantile_disc(lag, 0.99) AS p99_lag, max(lag) AS max_lag
+    FROM (
+        SELECT window_start, (epoch_us(min(created_at)) - epoch_us(window_start)) / 1e6 AS lag
+        FROM stored_alerts WHERE window_start IS NOT NULL GROUP BY user_id, window_start)
+    GROUP BY alert_date"""
+
+
 def traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How current traffic differs from the archive, to see when the rules need retuning."""
     data = Dataset(spark, data_dir)
-    live = decode_transactions(data.table("transaction_messages"), traffic.DRIFT_FEATURES)
+    live = decode_transactions(data.spread("transaction_messages"), traffic.DRIFT_FEATURES)
     return traffic.measure_drift(data.archive(), live)
 
 
@@ -60,7 +99,7 @@ TRAFFIC_DRIFT_SQL = f"""
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types really arrive on the transaction topic."""
-    return traffic.profile_payloads(Dataset(spark, data_dir).table("transaction_messages"))
+    return traffic.profile_payloads(Dataset(spark, data_dir).spread("transaction_messages"))
 
 
 PAYLOAD_FIELD_PROFILE_SQL = f"""

@@ -81,7 +81,7 @@ AMOUNT_THRESHOLD_CURVE_SQL = """
 
 def split_window_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that per-batch detection misses, repeats or understates at batch edges."""
-    topic = Dataset(spark, data_dir).table("transaction_messages")
+    topic = Dataset(spark, data_dir).spread("transaction_messages")
     return tuning.compare_split_windows(decode_transactions(topic, SCORED_FIELDS))
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.schemas import MESSAGE, ddl
 from txnrisk.storage.files import Location
-from txnrisk.storage.tables import MAX_BATCH_BYTES
+from txnrisk.storage.tables import max_batch_bytes, spread_if_unsplittable
+
+# A capture in time order puts each batch into few files. Small row groups let tasks share them.
+_STAGING_OPTIONS = {"parquet.block.size": 2**20, "parquet.enable.dictionary": False}
 
 
 def stream_capture(capture: Location) -> DataFrame:
@@ -19,8 +22,8 @@ def stream_capture(capture: Location) -> DataFrame:
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
     reader = capture.spark.readStream.schema(ddl(MESSAGE))
-    paced = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return paced.parquet(path, recursiveFileLookup=True)
+    paced = reader.option("maxBytesPerTrigger", max_batch_bytes(capture.spark))
+    return spread_if_unsplittable(paced.parquet(path, recursiveFileLookup=True), capture)
 
 
 def split_into_batches(messages: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -47,7 +50,7 @@ def replay_batches(messages: DataFrame, staging: Location) -> DataFrame:
 
 def _stage(messages: DataFrame, folder: Location) -> None:
     labelled = messages.selectExpr(*MESSAGE, "batch_no AS batch")
-    labelled.write.parquet(str(folder), partitionBy="batch")
+    labelled.write.options(**_STAGING_OPTIONS).parquet(str(folder), partitionBy="batch")
     in_order = sorted(folder.names(), key=lambda name: int(name.removeprefix("batch=")))
     files = {batch: (folder / batch).names() for batch in in_order}
     files_per_batch = max(map(len, files.values()), default=0)

@@ -8,6 +8,7 @@ from txnrisk.operators.skew import ROW_TOKEN
 from txnrisk.schemas import MESSAGE, STORED_ALERT, TRANSACTION, ddl
 from txnrisk.sources.captures import replay_batches, stream_capture
 from txnrisk.storage.files import Location
+from txnrisk.storage.tables import spread_if_unsplittable
 from txnrisk.storage.workspace import work_folder
 
 LAYOUTS = {
@@ -67,6 +68,10 @@ class Dataset:
             return rows
         return rows.withColumn(ROW_TOKEN, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
+    def spread(self, name: str) -> DataFrame:
+        """A table whose rows are about to be converted from or to JSON, on all cores."""
+        return spread_if_unsplittable(self.table(name), Location(self.spark, self._path(name)))
+
     def archive(self, *, tokens: bool = False) -> DataFrame:
         """The archived transactions with their parsed ``event_time``."""
         return with_event_time(self.table("card_transactions", tokens=tokens))

@@ -1,6 +1,7 @@
 """Folders on any file system that the session's Hadoop configuration can reach."""
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import cached_property
 from uuid import uuid4
 
@@ -56,6 +57,12 @@ class Location:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def row_group_sizes(self) -> list[int]:
+        """The number of rows in each row group of a Parquet file."""
+        readers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(self._fs.getConf(), self._path)) as reader:
+            return [group.getRowCount() for group in reader.getRowGroups()]
+
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
@@ -63,19 +70,13 @@ class Location:
         self._fs.setTimes(self._path, millis, -1)
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
         """Write a new file. An existing one is an error."""
-        stream = self._fs.create(self._path, False)
-        try:
+        with closing(self._fs.create(self._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def create_atomically(self, write: Callable[["Scratch"], object]) -> None:
         """Let ``write`` fill a hidden sibling, then rename that into place.

@@ -8,12 +8,14 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from txnrisk.schemas import ddl
 from txnrisk.storage.files import Location
 
-MAX_BATCH_BYTES = 64 * 2**30
+_BATCH_BYTES_PER_CORE = 2**29
+_LEAST_BATCH_BYTES = 64 * 2**30
+_LARGE_ROW_GROUP = 50_000
 
 
 def write_once(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -22,6 +24,26 @@ def write_once(rows: DataFrame, target: Location, partition_by: Sequence[str] =
     return target.spark.read.schema(rows.schema).parquet(str(target))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files goes into one micro-batch: a few tasks for every core."""
+    return max(_LEAST_BATCH_BYTES, spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+
+
+def spread_if_unsplittable(rows: DataFrame, source: Location) -> DataFrame:
+    """Deal a scan's rows out to all cores if its ``source`` is a file of a few large row groups.
+
+    Only one task can read a row group. The shuffle is worth it before work that costs far more
+    than moving a row, such as parsing JSON. A source that fills the cluster is left as it is.
+    """
+    cores = source.spark.sparkContext.defaultParallelism
+    sizes = source.row_group_sizes() if source.is_file() else []
+    largest = max(sizes, default=0)
+    leaves_most_idle = 2 * sum(sizes) <= cores * largest
+    if largest > _LARGE_ROW_GROUP and leaves_most_idle:
+        return rows.repartition(cores, "_metadata.row_index")
+    return rows
+
+
 def in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """The layout's columns of the rows, in its order and with its types."""
     casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.items()]
@@ -62,7 +84,7 @@ class Table:
     def stream(self) -> DataFrame:
         """All commits, past and future, in micro-batches of bounded size."""
         reader = self.folder.spark.readStream.schema(ddl(self.layout))
-        bounded = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        bounded = reader.option("maxBytesPerTrigger", max_batch_bytes(self.folder.spark))
         return bounded.parquet(str(self.folder), recursiveFileLookup=True)
 
 
