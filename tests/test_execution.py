@@ -1,15 +1,19 @@
 """The physical plans have the shape that lets them scale."""
 
+import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, topic
+from tests.compare import rows_of
 from txnrisk.plans.catalog import PLANS
 from txnrisk.schemas import MESSAGE
 from txnrisk.sources.captures import replay_batches
+from txnrisk.storage.files import Location
 
 
 @pytest.fixture
@@ -27,6 +31,18 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def values_per_batch(messages: DataFrame, folder: Location, value: Column) -> list[list[tuple]]:
+    """Replay the messages, and give each micro-batch's distinct values of an expression."""
+    seen = []
+    writer = replay_batches(messages, folder / "source").writeStream.foreachBatch(
+        lambda batch, batch_id: seen.append(rows_of(batch.select(value).distinct()))
+    )
+    query = writer.start(checkpointLocation=str(folder / "state"))
+    query.processAllAvailable()
+    query.stop()
+    return seen
+
+
 def test_scoring_reads_four_columns_and_aggregates_before_it_shuffles(explain):
     plan = explain("window_scores")
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
@@ -86,13 +102,27 @@ def test_a_replayed_batch_from_a_single_file_is_shared_by_several_tasks(spark, f
     payload = "CAST(sha2(CAST(id AS STRING), 512) AS BINARY) AS msg_value"
     in_one_task = spark.range(0, 50_000, numPartitions=1).selectExpr("0 AS batch_no", payload)
     messages = topic(spark).unionByName(in_one_task, allowMissingColumns=True)
-    tasks = []
-
-    def count_tasks(batch, batch_id) -> None:
-        tasks.append(batch.select(F.spark_partition_id()).distinct().count())
-
-    writer = replay_batches(messages, folder / "source").writeStream.foreachBatch(count_tasks)
-    state = str(folder / "state")
-    writer.trigger(availableNow=True).start(checkpointLocation=state).awaitTermination()
-    assert len(tasks) == 1
-    assert tasks[0] > 1
+    (tasks,) = values_per_batch(messages, folder, F.spark_partition_id())
+    assert len(tasks) > 1
+
+
+def test_batches_of_more_files_than_spark_caches_stay_whole(spark, folder, tmp_path, configure):
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 100_000)
+    messages = topic(spark, ["{}"], ["{}"])
+    replay_batches(messages, folder / "source")
+    for batch in (tmp_path / "source").glob("batch=*"):
+        date = next(batch.glob("*.parquet")).stat().st_mtime
+        for number in range(10_000):
+            (batch / f"more-{number}").touch()
+            os.utime(batch / f"more-{number}", (date, date))
+    assert values_per_batch(messages, folder, F.col("batch_no")) == [[(0,)], [(1,)]]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["alert_evidence", "country_changes", "topic_offset_audit"])
+def test_a_hot_keys_cuts_stay_in_generated_code_and_are_never_copied(explain, configure, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    steps = explain(name).split("\n\n")
+    readers = [step.splitlines()[0] for step in steps if re.search(r"\nInput .*_cuts#", step)]
+    assert readers
+    assert [step for step in readers if not re.search("codegen id|BroadcastExchange", step)] == []

@@ -87,8 +87,10 @@ def with_previous(
     hot_keys = _hot_keys(rows, keys, order)
     in_piece = lag.over(Window.partitionBy(*keys, "_piece").orderBy(*order))
     lagged = _cut_into_pieces(rows, hot_keys, keys, order).withColumn("previous", in_piece)
-    previous = F.coalesce("previous", F.get("_cuts", F.col("_piece") - 1)).alias("previous")
-    return _join(lagged, hot_keys, keys, "left").select(*rows.columns, previous)
+    previous = F.coalesce("previous", F.get("_cuts", F.col("_piece") - 1))
+    # Merged into a later step outside generated code, this would copy all cuts into every row.
+    found = compute_once(_join(lagged, hot_keys, keys, "left"), "previous", previous)
+    return found.select(*rows.columns, "previous")
 
 
 class Fold(NamedTuple):

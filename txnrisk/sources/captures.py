@@ -44,7 +44,8 @@ def replay_batches(messages: DataFrame, staging: Location) -> DataFrame:
     batches = staging.names()
     files_per_batch = len((staging / batches[0]).names()) if batches else 1
     reader = staging.spark.readStream.schema(ddl(MESSAGE))
-    paced = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Spark's cache of unread files is bounded, and a batch would end wherever that cache does.
+    paced = reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=0)
     return paced.parquet(str(staging), recursiveFileLookup=True)
 
 
