@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,15 +71,21 @@ class Screening:
 def read_counters(folder: Location) -> DataFrame:
     """The ``total`` of each ``metric`` of the ``Screening`` that keeps its state in a folder.
 
-    They come from the jobs' audit tables, so a restart neither resets them nor counts twice.
+    They come from the jobs' audit tables, so a restart neither resets them nor counts twice. Sent
+    messages are those that reached the detector, and errors are the alerts the loader rejected.
     """
-    detected = Ledger(folder / "detector/audit", BATCH_AUDIT).read().agg(
-        F.sum("message_count").alias("messages_sent_total"),
-        F.count("*").alias("spark_batches_total"),
-        F.sum("alert_count").alias("fraud_detected_total"),
+    audit = Ledger(folder / "detector/audit", BATCH_AUDIT).read()
+    counts = Ledger(folder / "loader/counts", LOAD_COUNTS).read()
+    detected = _totals(
+        audit,
+        messages_sent_total=F.sum("message_count"),
+        spark_batches_total=F.count("*"),
+        fraud_detected_total=F.sum("alert_count"),
     )
-    loaded = Ledger(folder / "loader/counts", LOAD_COUNTS).read().agg(
-        F.sum("saved").alias("fraud_saved_total"), F.sum("rejected").alias("db_errors_total")
-    )
-    detected, loaded = (job.unpivot([], None, "metric", "total") for job in (detected, loaded))
-    return detected.union(loaded).fillna(0)
+    loaded = _totals(counts, fraud_saved_total=F.sum("saved"), db_errors_total=F.sum("rejected"))
+    return detected.union(loaded)
+
+
+def _totals(batches: DataFrame, **metrics: Column) -> DataFrame:
+    totals = batches.agg(*[F.zeroifnull(total).alias(name) for name, total in metrics.items()])
+    return totals.unpivot([], list(metrics), "metric", "total")
