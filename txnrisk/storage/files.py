@@ -33,6 +33,10 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    def uri(self) -> str:
+        """The full address, which does not depend on a default file system or working folder."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def local_path(self) -> str | None:
         """The path on this machine's own disk, or None if it lies on another file system."""
         uri = self._fs.makeQualified(self._path).toUri()

@@ -97,8 +97,15 @@ class Snapshot:
 
         If the snapshot is small, the table is filtered where it lies instead of being shuffled.
         """
+        return table.join(self._keys(key), key, "semi")
+
+    def without(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows that ``narrow`` leaves out."""
+        return table.join(self._keys(key), key, "anti")
+
+    def _keys(self, key: str) -> DataFrame:
         keys = self.rows.select(key)
-        return table.join(F.broadcast(keys) if self.is_small else keys.distinct(), key, "semi")
+        return F.broadcast(keys) if self.is_small else keys.distinct()
 
 
 def _total_bytes(rows: DataFrame) -> Column:
