@@ -5,11 +5,14 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators.messages import with_event_time
 from txnrisk.schemas import MESSAGE, ddl
+from txnrisk.sources.captures import Capture
 from txnrisk.sources.dataset import LAYOUTS
+from txnrisk.storage.files import Location
 
 NAN = float("nan")
 INF = float("inf")
@@ -82,9 +85,19 @@ def payload_bytes(payload: Mapping | str | bytes | None) -> bytes | None:
 
 
 def topic(spark: SparkSession, *batches: Iterable) -> DataFrame:
+    return frame(spark, messages(*batches), MESSAGE)
+
+
+def capture(file: Location, *batches: Iterable) -> Capture:
+    """A file that holds the ``messages`` of these batches."""
+    pq.write_table(arrow_table(messages(*batches), MESSAGE), str(file))
+    return Capture(file)
+
+
+def messages(*batches: Iterable) -> list[dict]:
     """Messages from a list of payloads per batch. Offsets count from 0; all arrive a day later."""
     numbered = [(number, payload) for number, batch in enumerate(batches) for payload in batch]
-    rows = (
+    return [
         {
             "topic": "test",
             "msg_partition": 0,
@@ -94,5 +107,4 @@ def topic(spark: SparkSession, *batches: Iterable) -> DataFrame:
             "msg_value": payload_bytes(payload),
         }
         for offset, (batch_no, payload) in enumerate(numbered)
-    )
-    return frame(spark, rows, MESSAGE)
+    ]

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from txnrisk.plans.catalog import PLANS
-from txnrisk.sources.dataset import LAYOUTS
 
 # The SQL that stands beside a plan, by the plan's name.
 STATEMENTS = {
@@ -22,10 +21,8 @@ STATEMENTS = {
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.datasource import (
     DataSource,
@@ -18,14 +18,14 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tests.builders import NAN, alert, sent, topic
+from tests.builders import NAN, alert, capture, sent
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from txnrisk.plans import flow
 from txnrisk.sources.addresses import open_topic
-from txnrisk.sources.captures import replay_batches
 from txnrisk.sources.database import DatabaseAlertTable
 from txnrisk.sources.topics import KafkaTopic
 from txnrisk.streaming.detection import Detector
+from txnrisk.streaming.job import wait_for
 from txnrisk.streaming.loader import Loader
 
 
@@ -72,9 +72,8 @@ def test_detection_between_two_kafka_topics(spark, folder, tmp_path):
         KafkaTopic(spark, "broker:9092", name, connector=broker.name())
         for name in ("transactions", "fraud_alerts")
     )
-    query = Detector(folder / "state", target).start(source.stream(), every="1 second")
-    query.processAllAvailable()
-    query.stop()
+    with Detector(folder / "state", target).running(source.stream(), every="1 second") as queries:
+        wait_for(queries)
 
     noted = {path.stem: json.loads(path.read_text()) for path in tmp_path.glob("*.json")}
     assert noted["key-ann"] == alert()
@@ -93,7 +92,7 @@ def test_a_kafka_address(spark):
 
 def test_the_database_takes_each_message_once(spark, folder):
     payloads = [alert(), alert(user_id=None, max_amount="NaN"), alert(user_id="nul\0byte")]
-    messages = replay_batches(topic(spark, payloads), folder / "source")
+    messages = capture(folder / "source", payloads)
     for state in ("first", "second"):
         table = DatabaseAlertTable.embedded(folder / "database")
         loader = Loader(folder / state, table).run(messages)
@@ -102,23 +101,56 @@ def test_the_database_takes_each_message_once(spark, folder):
     assert rows_of(loader.quarantine.read().select("msg_offset", "reason")) == [(2, "bad_value")]
 
 
-def test_an_insert_that_fails_after_its_commit_is_not_doubled(spark, folder, monkeypatch):
-    insert, failures = DataFrameWriter.jdbc, [PySparkException("the connection was lost")]
+@pytest.fixture
+def failing_once(spark, monkeypatch):
+    """A function that makes the next insert fail after its commit, with a given SQLSTATE."""
+    insert, failures = DataFrameWriter.jdbc, []
 
-    def insert_and_fail_once(writer, *arguments):
+    def insert_and_fail(writer, *arguments):
         insert(writer, *arguments)
         if failures:
-            raise failures.pop()
+            cause = spark._jvm.java.sql.SQLException("made up for the test", failures.pop())
+            raise Py4JJavaError("the job failed", spark._jvm.RuntimeException(cause))
 
-    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_and_fail_once)
-    table = DatabaseAlertTable(spark, f"jdbc:derby:{folder}/database;create=true", pauses=[0])
-    Loader(folder, table).run(replay_batches(topic(spark, [alert()]), folder / "source"))
-    assert not failures
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_and_fail)
+    return failures.append
+
+
+def test_an_insert_that_fails_after_its_commit_is_not_doubled(folder, failing_once, caplog):
+    failing_once("08006")
+    table = DatabaseAlertTable.embedded(folder / "database")
+    Loader(folder, table, pauses=[0]).run(capture(folder / "source", [alert()]))
+    assert caplog.messages.count("db_not_available_retrying") == 1
     assert rows_of(table.read().select("user_id")) == [("ann",)]
 
 
+def test_an_error_that_is_no_outage_is_not_retried(folder, failing_once, caplog):
+    failing_once("42501")
+    loader = Loader(folder, DatabaseAlertTable.embedded(folder / "database"), pauses=[0])
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        loader.run(capture(folder / "source", [alert()]))
+    assert "db_not_available_retrying" not in caplog.messages
+
+
+def test_rows_that_the_database_refuses_are_set_aside_and_the_rest_load(folder, caplog):
+    table = DatabaseAlertTable.embedded(folder / "database")
+    with table._connect() as connection:
+        rule = 'ALTER TABLE "alerts" ADD CONSTRAINT "lucky" CHECK (MOD("txn_count", 13) <> 0)'
+        connection.createStatement().executeUpdate(rule)
+    messages = capture(folder / "source", [*[alert(txn_count=n) for n in range(1, 31)], "broken"])
+    for state in ("first", "second"):
+        loader = Loader(folder / state, table).run(messages)
+        refused = loader.refused.read().selectExpr("txn_count", "refusal LIKE '23513: %lucky%'")
+        assert rows_of(refused) == [(13, True), (26, True)]
+        assert rows_of(loader.result().select("saved", "rejected", "db_errors")) == [(30, 1, 2)]
+    assert_same_rows(table.read().select("txn_count"), [(n,) for n in range(1, 31) if n % 13])
+    assert "db_not_available_retrying" not in caplog.messages
+    with table._connect() as connection:
+        assert not connection.getMetaData().getTables(None, None, "batch%", None).next()
+
+
 def test_an_unreachable_database_is_given_up_after_the_last_pause(spark, folder, caplog):
-    with pytest.raises(Py4JJavaError, match="not found"):
+    with pytest.raises(ConnectionError, match="not found"):
         DatabaseAlertTable(spark, f"jdbc:derby:{folder}/absent", pauses=[0, 0])
     assert caplog.messages == ["db_not_available_retrying"] * 2
 

@@ -3,14 +3,12 @@
 import json
 import logging
 
-from tests.builders import frame, sent, topic
+from tests.builders import capture, frame, sent
 from tests.compare import rows_of
 from txnrisk.logs import JsonFormatter
 from txnrisk.operators.telemetry import event_table, rebuild_batches
-from txnrisk.sources.captures import replay_batches
 from txnrisk.sources.dataset import LAYOUTS
-from txnrisk.sources.topics import FolderTopic
-from txnrisk.streaming.detection import OutageDrill
+from txnrisk.streaming.drills import FailingTopic, OutageDrill
 
 
 def test_an_event_is_one_line_with_its_fields_and_a_time_in_utc():
@@ -22,10 +20,10 @@ def test_an_event_is_one_line_with_its_fields_and_a_time_in_utc():
 
 
 def test_the_batch_history_can_be_rebuilt_from_the_detectors_own_log(spark, folder, caplog):
-    batches = topic(spark, [sent("ann", 1, 4000.0)], [sent("bob", 2)], [sent("cy", 3)])
-    detector = OutageDrill(folder, FolderTopic(folder / "topic", "alerts"), refused=[1])
+    batches = [sent("ann", 1, 4000.0)], [sent("bob", 2)], [sent("cy", 3)]
+    detector = OutageDrill(folder, FailingTopic(folder / "topic", "alerts"), refused=[1])
     with caplog.at_level(logging.INFO, "txnrisk"):
-        detector.run(replay_batches(batches, folder / "source"))
+        detector.run(capture(folder / "source", *batches))
 
     written = [
         {"container": "detector", "line_no": number, "log_line": JsonFormatter().format(record)}

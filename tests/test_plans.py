@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of
 from txnrisk.plans.catalog import PLANS
-from txnrisk.sources.dataset import Dataset
 from txnrisk.storage.files import Location
 from txnrisk.storage.workspace import RUN_NAME_SETTING
+from txnrisk.streaming.job import StreamJob
 
 # The streams whose batches are handled in another way once they are large.
 SIZED_STREAMS = [
@@ -26,7 +26,9 @@ OTHER_STREAMS = [
     "alert_receipt_audit",
     "batch_audit_totals",
     "detect_and_publish_alerts",
+    "flow_loss_audit",
     "isolate_failed_batches",
+    "isolate_refused_alerts",
     "load_alert_table",
     "merge_topic_into_archive",
     "screening_counters",
@@ -54,14 +56,14 @@ def run_with_crashes(run, configure, monkeypatch):
     create, run_name = Location.create_atomically, uuid4().hex
 
     def create_and_crash(location, write):
-        is_new = not location.exists()
-        create(location, write)
-        if is_new and location.exists() and f"-{2:010d}" in location.name:
+        created = create(location, write)
+        if created and f"-{2:010d}" in location.name:
             raise RuntimeError(CRASH)
+        return created
 
     def run_until_done(name: str, data_dir: str):
         configure(RUN_NAME_SETTING, run_name)
-        monkeypatch.setattr(Dataset, "stream", Dataset.replay)
+        monkeypatch.setattr(StreamJob, "follows_batches", True)
         monkeypatch.setattr(Location, "create_atomically", create_and_crash)
         with pytest.raises(StreamingQueryException, match=CRASH):
             run(name, data_dir)
@@ -124,8 +126,10 @@ def test_with_lost_executors(side_by_side, run, sample_dir, name):
     assert side_by_side(matching_rows(run, sample_dir)) > 0
 
 
-@pytest.mark.parametrize("name", ["approx_heavy_users", "stream_model_scoring"])
-def test_crashes_change_no_estimate(run, run_with_crashes, awkward_dir, name):
+@pytest.mark.parametrize(
+    "name", ["approx_heavy_users", "stream_bounded_dedup", "stream_model_scoring"]
+)
+def test_crashes_change_no_other_result(run, run_with_crashes, awkward_dir, name):
     undisturbed = rows_of(run(name, awkward_dir))
     assert_same_rows(run_with_crashes(name, awkward_dir), undisturbed, tolerance=1e-6)
 

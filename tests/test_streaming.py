@@ -1,26 +1,32 @@
 """What the stream jobs keep besides their results. The broken payloads here are made up."""
 
+from datetime import datetime, timedelta
+from itertools import groupby
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import alert, at, frame, sent, topic
-from tests.compare import assert_same_rows, rows_of
+from tests.builders import alert, at, capture, frame, sent, topic
+from tests.compare import assert_same_rows, rows_of, run_sql
 from txnrisk import Rule, RuleSet
+from txnrisk.plans import shared_sql as sql
 from txnrisk.sources.alert_tables import AlertTable, CurrentAlertTable, DistinctAlertTable
-from txnrisk.sources.captures import replay_batches
-from txnrisk.sources.dataset import LAYOUTS
+from txnrisk.sources.dataset import LAYOUTS, Dataset
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.streaming.detection import Detector
+from txnrisk.streaming.drills import FailingTopic, OutageDrill
 from txnrisk.streaming.heavy_users import HeavyUsers
+from txnrisk.streaming.job import wait_for
 from txnrisk.streaming.loader import Loader
+from txnrisk.streaming.novelty import BoundedDeduplicator, Deduplicator
 from txnrisk.streaming.windows import FinalAlerts
 
 
 @pytest.fixture
 def stream(spark, folder):
     """A function that streams one micro-batch per list of payloads."""
-    return lambda *batches: replay_batches(topic(spark, *batches), folder / "source")
+    return lambda *batches: capture(folder / "source", *batches)
 
 
 @pytest.fixture
@@ -49,11 +55,12 @@ def test_the_detector_sees_one_batch_at_a_time(folder, stream, alert_topic):
     assert rows_of(counts) == [(0, 1, 1, True), (1, 0, 1, True), (2, 0, 0, True)]
 
 
-def test_an_empty_batch_leaves_no_trace(spark, folder, alert_topic):
+def test_an_empty_batch_is_counted_but_not_audited(spark, folder, alert_topic):
     source = FolderTopic(folder / "source", "transactions")
     source.append(topic(spark), "nothing")
     detector = Detector(folder, alert_topic).run(source.stream())
     assert not detector.audit.commits()
+    assert rows_of(detector.empty_batches.read()) == [(1,)]
     assert not alert_topic.commits()
 
 
@@ -107,12 +114,48 @@ def test_an_alert_without_a_key_cannot_be_merged(folder, stream):
 def test_a_closed_window_is_written_and_forgotten(folder, stream):
     job = FinalAlerts(folder)
     messages = stream([sent("ann", 1)], [sent("ann", 2, country="DE"), sent("bob", 1500, 4000.0)])
-    query = job.start(messages)
-    query.awaitTermination()
+    with job.running(messages) as (query,):
+        wait_for([query])
     assert rows_of(job.alerts.read().select("user_id", "txn_count")) == [("ann", 2)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_refusal_in_the_middle_of_publishing_leaves_no_file(folder, stream, tmp_path):
+    target = FailingTopic(folder / "topic", "alerts")
+    drill = OutageDrill(folder, target, [0]).run(stream([sent("ann", 1, 4000.0)]))
+    assert rows_of(drill.audit.read().select("status", "alert_count")) == [("failed", 1)]
+    assert list((tmp_path / "topic").iterdir()) == []
+
+
+def test_deduplication_remembers_only_ids_and_counts(spark, folder, stream):
+    first = [sent("ann", 1, event_id="a"), sent("ann", 1)]
+    Deduplicator(folder).run(stream(first, [*first, sent("bob", 2, event_id="b")]))
+    state = spark.read.format("statestore").load(str(folder / "checkpoint"))
+    assert rows_of(state.select("key.*", "value.*")) == [("a", 2), ("b", 1)]
+
+
+@pytest.mark.parametrize("horizon", [0, 900])
+def test_bounded_deduplication_against_a_plain_loop(spark, folder, data_dir, tmp_path, horizon):
+    arrivals = f"""
+        SELECT batch_no, appended_at, msg_partition, msg_offset, event_id FROM {sql.DECODED}
+        WHERE event_time IS NOT NULL ORDER BY ALL"""
+    rows = [tuple(row.values()) for row in run_sql(arrivals, data_dir).to_pylist()]
+    passed, memory, newest = [], {}, datetime.min
+    for _, batch in groupby(rows, key=lambda row: row[0]):
+        for _, time, *place, event in batch:
+            newest = max(newest, time)
+            if event is None or time > memory.get(event, datetime.min):
+                passed.append(place)
+                memory[event] = time + timedelta(seconds=horizon)
+        memory = {key: end for key, end in memory.items() if key is not None and end >= newest}
+
+    job = BoundedDeduplicator(folder, horizon)
+    job.run(Dataset(spark, data_dir).capture("transaction_messages"))
+    assert_same_rows(job.result().select("msg_partition", "msg_offset"), passed)
+    assert_same_rows(job.remembered(), list(memory.items()))
+    assert len(list((tmp_path / "memory").iterdir())) == 1
+
+
 def test_the_heavy_user_summary_stays_small(folder, stream):
     crowd = [sent(f"user{number}", 0) for number in range(30)]
     job = HeavyUsers(folder, counters=3)

@@ -7,8 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from txnrisk.storage.tables import KeyedTable, Ledger, Table, write_once
-from txnrisk.storage.workspace import BROADCAST_BYTES_SETTING, Snapshot
+from txnrisk.storage.tables import KeyedTable, Ledger, Table, shelf_of, write_once
+from txnrisk.storage.workspace import BROADCAST_BYTES_SETTING, Snapshot, temporary_snapshots
 
 
 def test_a_repeated_commit_adds_nothing(spark, folder):
@@ -49,6 +49,35 @@ def test_a_keyed_table_merges_each_commit_once_across_reopening(spark, folder):
     assert in_use.isdisjoint(Path(path).name for path in reopen().superseded())
 
 
+def test_a_keyed_table_does_not_grow_with_its_merges(spark, folder):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("xxhash64(id) AS id", "1 AS seen")
+    layout, combine = {"id": "bigint", "seen": "bigint"}, [F.sum("seen").alias("seen")]
+    for number in [*range(50), 0, 25]:
+        table = KeyedTable(folder, layout, ["id"], combine)
+        table.merge(rows, f"batch-{number}")
+    assert rows_of(table.read().groupBy("seen").count()) == [(50, 20_000)]
+    live = [Path(file.removeprefix("file:")) for file in table.read().inputFiles()]
+    assert folder.size() < 3.5 * sum(file.stat().st_size for file in live)
+
+
+def test_reading_a_few_shelves_skips_the_other_row_groups(spark, folder, configure):
+    configure("parquet.block.size", 2**17)
+    table = Table(folder, {"id": "bigint"}, shelf_of("id"))
+    table.append(spark.range(1_000_000, numPartitions=1), "all")
+    shelves = spark.range(12).agg(F.collect_set(table.shelf)).first()[0]
+    wanted = table.read(shelves=shelves)
+    assert {row.id for row in wanted.collect()} > set(range(12))
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 300_000
+
+
+def test_snapshots_of_a_temporary_block_are_removed_even_after_an_error(spark):
+    with pytest.raises(ZeroDivisionError), temporary_snapshots():
+        file = Path(Snapshot(spark.range(3)).rows.inputFiles()[0].removeprefix("file:"))
+        raise ZeroDivisionError
+    assert not file.exists()
+
+
 def test_a_ledger_carries_its_totals_across_reopening(folder):
     for commit, amount in [("a", 2), ("b", 3), ("b", 3), ("c", 4)]:
         ledger = Ledger(folder, {"total": "int"})

@@ -49,7 +49,7 @@ def _parser() -> ArgumentParser:
 
     stream = {"source": "TOPIC", "state": "FOLDER"}
     command(commands.synthesize, _sizing, target="FOLDER")
-    command(commands.publish, _commit, source="PARQUET", target="TOPIC")
+    command(commands.publish, _commit, _counting, source="PARQUET", target="TOPIC")
     command(commands.rescore, _commit, _scoring, source="PARQUET", target="TOPIC")
     command(commands.detect, _pace, _isolation, _scoring, **stream, target="TOPIC")
     command(commands.replay, _scoring, state="FOLDER", target="TOPIC")
@@ -90,6 +90,10 @@ def _commit(parser: ArgumentParser) -> None:
     parser.add_argument("--commit", default=uuid4().hex, help="a folder takes each name only once")
 
 
+def _counting(parser: ArgumentParser) -> None:
+    parser.add_argument("--state", metavar="FOLDER", help="of the flow that counts these messages")
+
+
 def _pace(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--every", metavar="INTERVAL", help="such as '5 seconds'; default: stop once caught up"
@@ -132,12 +136,16 @@ def _table_kind(parser: ArgumentParser) -> None:
         help="keep every message, every distinct alert, or one merged row per user and window",
     )
     parser.add_argument("--existing", metavar="PARQUET", help="alerts that a new table starts with")
+    parser.add_argument("--count-batches", action="store_true", help="keep counts per batch_no")
 
 
 def _job(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=[*commands.TOPIC_JOBS, *commands.HISTORY_JOBS])
     needed_by = ", ".join(commands.HISTORY_JOBS)
     parser.add_argument("--data", metavar="FOLDER", help=f"the tables needed by {needed_by}")
+    parser.add_argument(
+        "--end-of-input", action="store_true", help="the source folder will get no more messages"
+    )
 
 
 def _plan(parser: ArgumentParser) -> None:

@@ -15,21 +15,21 @@ from txnrisk.plans.catalog import PLANS
 from txnrisk.rules import RuleSet
 from txnrisk.schemas import ALERT_TOPIC, TRANSACTION_TOPIC
 from txnrisk.sources import intake
-from txnrisk.sources.addresses import open_alert_table, open_stream, open_topic
+from txnrisk.sources.addresses import open_alert_table, open_source, open_topic
 from txnrisk.sources.alert_tables import AlertStore, CurrentAlertTable, DistinctAlertTable
 from txnrisk.sources.dataset import Dataset, read_table
 from txnrisk.sources.synthetic import generate_transactions
 from txnrisk.storage.files import Location
 from txnrisk.storage.tables import write_once
-from txnrisk.storage.workspace import RUN_NAME_SETTING
+from txnrisk.storage.workspace import RUN_NAME_SETTING, temporary_snapshots
 from txnrisk.streaming.context import Archiver, UserProfiles, WatchlistHits
 from txnrisk.streaming.detection import Detector
-from txnrisk.streaming.flow import Screening, read_counters, send_alerts, send_transactions
+from txnrisk.streaming.flow import Screening, SendLog, read_counters, send_alerts, send_transactions
 from txnrisk.streaming.heavy_users import HeavyUsers
-from txnrisk.streaming.job import StreamJob
+from txnrisk.streaming.job import Source, StreamJob
 from txnrisk.streaming.loader import Loader, ReceiptLog
 from txnrisk.streaming.model_scoring import ModelScorer
-from txnrisk.streaming.novelty import Deduplicator, NewCountries
+from txnrisk.streaming.novelty import BoundedDeduplicator, Deduplicator, NewCountries
 from txnrisk.streaming.sequences import CardTesting, CountryChanges
 from txnrisk.streaming.windows import AlertUpdates, ExcludedTransactions, FinalAlerts
 
@@ -48,6 +48,7 @@ TOPIC_JOBS: dict[str, Callable[[Location, RuleSet], StreamJob]] = {
     "late-transactions": ExcludedTransactions,
     "card-testing": CardTesting,
     "dedup": lambda state, rules: Deduplicator(state),
+    "bounded-dedup": lambda state, rules: BoundedDeduplicator(state),
     "country-changes": lambda state, rules: CountryChanges(state),
     "heavy-users": lambda state, rules: HeavyUsers(state),
 }
@@ -71,7 +72,10 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     """Send a table of transactions to the transaction topic."""
     transactions = read_table(spark, "card_transactions", args.source)
     topic = open_topic(spark, args.target, TRANSACTION_TOPIC)
-    print(f"sent {send_transactions(transactions, topic, args.commit)} messages")
+    sent = send_transactions(transactions, topic, args.commit)
+    if args.state:
+        SendLog(Location(spark, args.state)).record(sent, args.commit)
+    print(f"sent {sent} messages")
 
 
 def rescore(spark: SparkSession, args: Namespace) -> None:
@@ -82,8 +86,8 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Score the transaction topic batch by batch and publish alerts."""
-    messages = open_stream(spark, args.source, TRANSACTION_TOPIC)
-    _detector(spark, args, args.isolate_failures).start(messages, args.every).awaitTermination()
+    messages = open_source(spark, args.source, TRANSACTION_TOPIC)
+    _detector(spark, args, args.isolate_failures).run(messages, args.every)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -93,20 +97,20 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store the alert topic's flagged alerts in the alert table."""
-    messages = open_stream(spark, args.source, ALERT_TOPIC, "earliest")
-    loader = Loader(Location(spark, args.state), _alert_table(spark, args))
-    loader.start(messages, args.every).awaitTermination()
+    messages = open_source(spark, args.source, ALERT_TOPIC, "earliest")
+    state, table = Location(spark, args.state), _alert_table(spark, args)
+    Loader(state, table, follows_batches=args.count_batches).run(messages, args.every)
 
 
 def receipts(spark: SparkSession, args: Namespace) -> None:
     """Record the place and the user of every message on the alert topic."""
-    messages = open_stream(spark, args.source, ALERT_TOPIC, "earliest")
+    messages = open_source(spark, args.source, ALERT_TOPIC, "earliest")
     _run_and_export(ReceiptLog(Location(spark, args.state)), messages, args)
 
 
 def screen(spark: SparkSession, args: Namespace) -> None:
     """Run the detector and the loader together."""
-    messages = open_stream(spark, args.source, TRANSACTION_TOPIC)
+    messages = open_source(spark, args.source, TRANSACTION_TOPIC)
     flow = Screening(
         Location(spark, args.state),
         open_topic(spark, args.alerts, ALERT_TOPIC, "earliest"),
@@ -115,11 +119,7 @@ def screen(spark: SparkSession, args: Namespace) -> None:
         approximate=args.approximate,
         isolate_failures=args.isolate_failures,
     )
-    if not args.every:
-        flow.run(messages)
-        return
-    with flow.running(messages, args.every):
-        spark.streams.awaitAnyTermination()
+    flow.run(messages, args.every)
 
 
 def counters(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +135,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
         job = HISTORY_JOBS[args.job](state, rules, Dataset(spark, args.data))
     else:
         job = TOPIC_JOBS[args.job](state, rules)
-    _run_and_export(job, open_stream(spark, args.source, TRANSACTION_TOPIC), args)
+    messages = open_source(spark, args.source, TRANSACTION_TOPIC, has_ended=args.end_of_input)
+    _run_and_export(job, messages, args)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -161,11 +162,12 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the plans on a data folder."""
     if args.run_name:
         spark.conf.set(RUN_NAME_SETTING, args.run_name)
-    result = PLANS[args.plan](spark, args.data)
-    if args.target:
-        result.write.parquet(args.target)
-    else:
-        result.show(truncate=40)
+    with temporary_snapshots():
+        result = PLANS[args.plan](spark, args.data)
+        if args.target:
+            result.write.parquet(args.target)
+        else:
+            result.show(truncate=40)
 
 
 def _rules(args: Namespace) -> RuleSet:
@@ -180,8 +182,8 @@ def _archive_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     return find_alerts(_archive(spark, args), _rules(args), args.approximate)
 
 
-def _run_and_export(job: StreamJob, messages: DataFrame, args: Namespace) -> None:
-    job.start(messages, args.every).awaitTermination()
+def _run_and_export(job: StreamJob, messages: Source, args: Namespace) -> None:
+    job.run(messages, args.every)
     if args.export:
         job.result().write.parquet(args.export)
 

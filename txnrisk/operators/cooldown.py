@@ -7,7 +7,7 @@ Doubling the pointers finds them in log2(n) passes, where n is the longest stret
 periods, for which some user never pauses. Only alerts of such stretches take part.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
@@ -20,9 +20,19 @@ _NOTIFICATION = ("alert_id", "user_id", "created_at", "silenced_count")
 
 def notifications(stored_alerts: DataFrame, quiet_seconds: int = HOUR) -> DataFrame:
     """The alerts to notify about, in order of load time, with the number that each silences."""
+    return _notifications(stored_alerts, seconds(quiet_seconds))
+
+
+def spaced_moments(rows: DataFrame, key: str, time: str, gap: Column) -> DataFrame:
+    """Per key its first time, and then always the first that is at least ``gap`` after the last."""
+    alerts = rows.selectExpr(f"{key} AS user_id", f"{time} AS created_at", "0 AS alert_id")
+    return _notifications(alerts, gap).select("user_id", "created_at").toDF(key, time)
+
+
+def _notifications(stored_alerts: DataFrame, quiet: Column) -> DataFrame:
     notified, has_successor = F.col("notified"), filled("successor")
     unfinished = F.count_if(notified & has_successor)
-    moments = Snapshot(_link_moments(stored_alerts, quiet_seconds), unfinished=unfinished)
+    moments = Snapshot(_link_moments(stored_alerts, quiet), unfinished=unfinished)
     alone = notified & ~has_successor
 
     latest, linked = moments, moments.rows.where(~alone)
@@ -34,13 +44,13 @@ def notifications(stored_alerts: DataFrame, quiet_seconds: int = HOUR) -> DataFr
     return moments.rows.where(alone).unionByName(linked.where(notified)).select(*_NOTIFICATION)
 
 
-def _link_moments(stored_alerts: DataFrame, quiet_seconds: int) -> DataFrame:
+def _link_moments(stored_alerts: DataFrame, quiet: Column) -> DataFrame:
     """One row per user and load time: what notifying then would silence, and what would be next.
 
     A moment that follows a full quiet period is ``notified`` for certain and is nobody's
     ``successor``.
     """
-    quiet, at, is_alert = seconds(quiet_seconds), F.col("at"), F.col("is_alert")
+    at, is_alert = F.col("at"), F.col("is_alert")
     created_at, alert_time = F.col("created_at"), F.when(is_alert, at)
     # Each moment is placed on the time line twice: as the alert and as the end of its quiet period.
     marks = (

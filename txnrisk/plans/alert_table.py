@@ -1,5 +1,7 @@
 """Loading the alert topic into the alert table, and keeping that table in order."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +9,26 @@ from txnrisk.operators.loading import distinct_messages, judge_alerts
 from txnrisk.operators.maintenance import drop_copies, reconcile
 from txnrisk.operators.scoring import find_alerts
 from txnrisk.plans import shared_sql as sql
-from txnrisk.schemas import MESSAGE_ID, STORED_ALERT
+from txnrisk.schemas import FLAGS, MESSAGE_ID, STORED_ALERT
 from txnrisk.sources.alert_tables import AlertTable, CurrentAlertTable, DistinctAlertTable
 from txnrisk.sources.dataset import Dataset
 from txnrisk.sources.intake import backfill, sort_alerts
 from txnrisk.storage.tables import write_once
 from txnrisk.storage.workspace import work_folder
+from txnrisk.streaming.drills import InterruptedAlertTable
 from txnrisk.streaming.loader import Loader, ReceiptLog
 
+# What a strict alert table demands of a row, by the name under which it refuses one.
+STRICT_CONSTRAINTS = {
+    "not_null": " AND ".join(f"{name} IS NOT NULL" for name in STORED_ALERT),
+    "flag_range": " AND ".join(f"{name} IN (0, 1)" for name in FLAGS),
+}
+
 
 def alert_receipt_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the place and the user of every message that reaches the loader."""
     log = ReceiptLog(work_folder(spark, "receipts"))
-    return log.run(Dataset(spark, data_dir).stream("alert_messages")).result()
+    return log.run(Dataset(spark, data_dir).capture("alert_messages")).result()
 
 
 ALERT_RECEIPT_AUDIT_SQL = f"""
@@ -41,7 +50,7 @@ def load_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader over the whole alert topic into a new table."""
     folder = work_folder(spark, "load")
     table = AlertTable(folder / "alerts")
-    Loader(folder, table).run(Dataset(spark, data_dir).stream("alert_messages"))
+    Loader(folder, table).run(Dataset(spark, data_dir).capture("alert_messages"))
     return table.read().select(*MESSAGE_ID, *STORED_ALERT)
 
 
@@ -52,8 +61,8 @@ LOAD_ALERT_TABLE_SQL = f"""
 def alert_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader over the topic's own micro-batches and return its counters."""
     folder = work_folder(spark, "load-counts")
-    loader = Loader(folder, AlertTable(folder / "alerts"))
-    return loader.run(Dataset(spark, data_dir).replay("alert_messages")).result()
+    loader = Loader(folder, AlertTable(folder / "alerts"), follows_batches=True)
+    return loader.run(Dataset(spark, data_dir).capture("alert_messages")).result().drop("db_errors")
 
 
 ALERT_LOAD_COUNTS_SQL = f"""
@@ -70,11 +79,34 @@ ALERT_LOAD_COUNTS_SQL = f"""
     WINDOW so_far AS (ORDER BY batch_no)"""
 
 
+def isolate_refused_alerts(
+    spark: SparkSession, data_dir: str, constraints: Mapping[str, str] = STRICT_CONSTRAINTS
+) -> DataFrame:
+    """Load a table that refuses some rows and drops a connection: what is stored and set aside."""
+    folder = work_folder(spark, "refusals")
+    demands = {name: F.expr(condition) for name, condition in constraints.items()}
+    table = InterruptedAlertTable(folder / "alerts", demands)
+    loader = Loader(folder, table, pauses=[0])
+    loader.run(Dataset(spark, data_dir).capture("alert_messages"))
+    both = table.read().unionByName(loader.refused.read(), allowMissingColumns=True)
+    outcome = F.when(F.isnull("refusal"), "stored").otherwise("refused").alias("outcome")
+    return both.select(*MESSAGE_ID, outcome, "refusal", *STORED_ALERT)
+
+
+ISOLATE_REFUSED_ALERTS_SQL = f"""
+    SELECT msg_partition, msg_offset, if(refusal IS NULL, 'stored', 'refused') AS outcome, refusal,
+        {sql.STORED_FIELDS}
+    FROM (
+        SELECT *, CASE WHEN NOT ({STRICT_CONSTRAINTS["not_null"]}) THEN 'not_null'
+            WHEN NOT ({STRICT_CONSTRAINTS["flag_range"]}) THEN 'flag_range' END AS refusal
+        FROM {sql.SAVED_ALERTS})"""
+
+
 def resume_alert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reread the topic without a saved position and add only what a copy of the table lacks."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "resume")
     table = DistinctAlertTable(folder / "alerts", existing=data.table("stored_alerts"))
-    Loader(folder, table).run(data.stream("alert_messages"))
+    Loader(folder, table).run(data.capture("alert_messages"))
     existing_id = F.when(F.isnull("msg_offset"), F.col("alert_id"))
     return table.read().select(existing_id.alias("existing_id"), *STORED_ALERT)
 
@@ -91,7 +123,7 @@ def upsert_alert_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the table's and the topic's partial and repeated reports into one alert per window."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "upsert")
     table = CurrentAlertTable(folder / "alerts", existing=data.table("stored_alerts"))
-    Loader(folder, table).run(data.stream("alert_messages"))
+    Loader(folder, table).run(data.capture("alert_messages"))
     return table.read()
 
 

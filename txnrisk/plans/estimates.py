@@ -32,7 +32,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that dominate the stream and keep firing the frequency rule."""
     job = HeavyUsers(work_folder(spark, "heavy-users"))
-    return job.run(Dataset(spark, data_dir).stream("transaction_messages")).result()
+    return job.run(Dataset(spark, data_dir).capture("transaction_messages")).result()
 
 
 def approx_replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,26 @@ from txnrisk.plans import shared_sql as sql
 from txnrisk.schemas import ALERT, ALERT_TOPIC, STORED_ALERT, TRANSACTION, TRANSACTION_TOPIC
 from txnrisk.sources.addresses import database_login
 from txnrisk.sources.alert_tables import AlertTable
-from txnrisk.sources.captures import split_into_batches
+from txnrisk.sources.captures import Capture
 from txnrisk.sources.database import DatabaseAlertTable
 from txnrisk.sources.dataset import Dataset
 from txnrisk.sources.synthetic import generate_transactions
-from txnrisk.sources.topics import FolderTopic, KafkaTopic, Topic
+from txnrisk.sources.topics import FolderTopic, KafkaTopic, QueueTopic, Topic
 from txnrisk.storage.files import Location
 from txnrisk.storage.tables import write_once
 from txnrisk.storage.workspace import runs_on_one_machine, work_folder
-from txnrisk.streaming.detection import Detector, OutageDrill
-from txnrisk.streaming.flow import Screening, read_counters, send_alerts, send_transactions
+from txnrisk.streaming.detection import Detector
+from txnrisk.streaming.drills import FailingTopic, LossyTopic, OutageDrill
+from txnrisk.streaming.flow import (
+    Publisher,
+    Screening,
+    read_counters,
+    reconcile_counts,
+    send_alerts,
+    send_transactions,
+)
+from txnrisk.streaming.job import wait_for
+from txnrisk.streaming.loader import Loader
 
 # Session settings: the Kafka servers and the JDBC address that screen_live_broker_to_database uses.
 REHEARSAL_BROKERS_SETTING = "spark.txnrisk.rehearsal.brokers"
@@ -83,7 +93,7 @@ def detect_and_publish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector over the topic's own micro-batches and decode what it published."""
     folder = work_folder(spark, "detection")
     topic = _alert_topic(folder)
-    Detector(folder, topic).run(Dataset(spark, data_dir).replay("transaction_messages"))
+    Detector(folder, topic).run(Dataset(spark, data_dir).capture("transaction_messages"))
     return _with_key_text(decode_alerts(topic.read())).select("batch_no", "message_key", *ALERT)
 
 
@@ -96,8 +106,8 @@ def batch_audit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector and return its audit: counts per micro-batch, with running totals."""
     folder = work_folder(spark, "batch-audit")
     detector = Detector(folder, _alert_topic(folder))
-    detector.run(Dataset(spark, data_dir).replay("transaction_messages"))
-    return detector.audit.read().drop("status", "error", "duration_sec")
+    detector.run(Dataset(spark, data_dir).capture("transaction_messages"))
+    return detector.audit.read().drop("status", "error", "duration_sec", "all_batches_total")
 
 
 _BATCH_COUNTS = f"""(
@@ -117,9 +127,9 @@ BATCH_AUDIT_TOTALS_SQL = f"""
 def _run_outage_drill(
     folder: Location, data_dir: str, refused: Collection[int]
 ) -> tuple[Detector, FolderTopic]:
-    topic = _alert_topic(folder)
+    topic = FailingTopic(folder / ALERT_TOPIC, ALERT_TOPIC)
     drill = OutageDrill(folder, topic, refused)
-    return drill.run(Dataset(folder.spark, data_dir).replay("transaction_messages")), topic
+    return drill.run(Dataset(folder.spark, data_dir).capture("transaction_messages")), topic
 
 
 def isolate_failed_batches(
@@ -155,16 +165,13 @@ def replay_failed_batches(
 REPLAY_FAILED_BATCHES_SQL = f"SELECT * FROM {sql.BATCH_WINDOWS} WHERE fraud_score >= 2"
 
 
-def _run_screening(folder: Location, data_dir: str) -> AlertTable:
-    table = AlertTable(folder / "alerts")
-    flow = Screening(folder, _alert_topic(folder), table)
-    flow.run(Dataset(folder.spark, data_dir).replay("transaction_messages"))
-    return table
-
-
 def screen_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the transaction topic through detection and the alert topic into a new alert table."""
-    return _run_screening(work_folder(spark, "screening"), data_dir).read().select(*STORED_ALERT)
+    folder = work_folder(spark, "screening")
+    table = AlertTable(folder / "alerts")
+    flow = Screening(folder, _alert_topic(folder), table)
+    flow.run(Dataset(spark, data_dir).capture("transaction_messages"))
+    return table.read().select(*STORED_ALERT)
 
 
 SCREEN_END_TO_END_SQL = f"""
@@ -177,7 +184,9 @@ SCREEN_END_TO_END_SQL = f"""
 def screening_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow and read the five counters that its monitoring shows."""
     folder = work_folder(spark, "counters")
-    _run_screening(folder, data_dir)
+    transactions = QueueTopic(folder / TRANSACTION_TOPIC, TRANSACTION_TOPIC)
+    Publisher(folder, transactions).run(Dataset(spark, data_dir).capture("transaction_messages"))
+    Screening(folder, _alert_topic(folder), AlertTable(folder / "alerts")).run(transactions)
     return read_counters(folder)
 
 
@@ -189,14 +198,58 @@ SCREENING_COUNTERS_SQL = f"""
     UNION ALL SELECT 'spark_batches_total', count(DISTINCT batch_no) FROM transaction_messages
     UNION ALL SELECT 'fraud_detected_total', count(*) FROM alerts
     UNION ALL SELECT 'fraud_saved_total', count(*) FROM alerts WHERE storable
-    UNION ALL SELECT 'db_errors_total', count(*) FROM alerts WHERE NOT storable"""
+    UNION ALL SELECT 'db_errors_total', 0"""
 
 
-def _rehearsal_topic(folder: Location, name: str, start_at: str) -> Topic:
+def flow_loss_audit(
+    spark: SparkSession,
+    data_dir: str,
+    lost: str = "batch_no = 3 OR (batch_no = 1 AND msg_partition % 2 = 0)",
+    unpublished: Collection[int] = (4,),
+    unstored: Collection[int] = (2,),
+) -> DataFrame:
+    """A drill with a fault at every hop, and the jobs' own counts reconciled batch by batch.
+
+    The transaction topic silently drops the messages for which the condition ``lost`` holds. The
+    alert topic refuses the ``unpublished`` batches, and the table every row of the ``unstored``
+    ones.
+    """
+    folder = work_folder(spark, "loss-audit")
+    transactions = LossyTopic(folder / TRANSACTION_TOPIC, TRANSACTION_TOPIC, F.expr(lost))
+    alerts = FailingTopic(folder / ALERT_TOPIC, ALERT_TOPIC)
+    table = AlertTable(folder / "alerts", constraints={"drill": ~F.col("batch_no").isin(*unstored)})
+    Publisher(folder, transactions).run(Dataset(spark, data_dir).capture("transaction_messages"))
+    OutageDrill(folder / "detector", alerts, unpublished).run(transactions)
+    Loader(folder / "loader", table, follows_batches=True).run(Capture(alerts.folder))
+    return reconcile_counts(folder)
+
+
+FLOW_LOSS_AUDIT_SQL = f"""
+    WITH sent AS (
+        SELECT *, batch_no <> 3 AND (batch_no <> 1 OR msg_partition % 2 <> 0) AS arrives
+        FROM {sql.DECODED}),
+    alerts AS (
+        SELECT batch_no, count(*) AS found,
+            count(*) FILTER (user_id IS NULL OR max_amount IS NULL) AS incomplete
+        FROM {sql.scored(sql.timed("(SELECT * FROM sent WHERE arrives)"), "batch_no,")}
+        WHERE fraud_score >= 2 GROUP BY ALL)
+    SELECT batch_no, messages_sent, messages_received,
+        messages_sent - messages_received AS messages_lost, coalesce(found, 0) AS alerts_found,
+        if(batch_no = 4, 0, alerts_found) AS alerts_received,
+        if(batch_no = 4, 0, coalesce(incomplete, 0)) AS alerts_rejected,
+        if(batch_no = 2, alerts_received - alerts_rejected, 0) AS db_errors,
+        alerts_received - alerts_rejected - db_errors AS alerts_saved,
+        row_number() OVER (ORDER BY batch_no) AS batches_total
+    FROM (SELECT batch_no, count(*) AS messages_sent, count(*) FILTER (arrives) AS messages_received
+        FROM sent GROUP BY ALL)
+    LEFT JOIN alerts USING (batch_no)"""
+
+
+def _rehearsal_topic(folder: Location, name: str, start_at: str, stand_in: type) -> Topic:
     servers = folder.spark.conf.get(REHEARSAL_BROKERS_SETTING, None)
     if servers:
         return KafkaTopic(folder.spark, servers, f"{folder.name}-{name}", start_at)
-    return FolderTopic(folder / name, name)
+    return stand_in(folder / name, name)
 
 
 def _rehearsal_table(folder: Location) -> DatabaseAlertTable | AlertTable:
@@ -212,8 +265,8 @@ def _rehearsal_table(folder: Location) -> DatabaseAlertTable | AlertTable:
 def screen_live_broker_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the deployment: both jobs run on a timer and fill a database as traffic arrives.
 
-    The jobs start first, at the newest offset. The captured messages are then published batch by
-    batch, and the jobs are stopped once the table has caught up. ``python -m txnrisk screen
+    The jobs start first, at the newest offset. A third job then publishes the captured messages
+    batch by batch, and all are stopped once the table has caught up. ``python -m txnrisk screen
     --every`` runs the same flow without end.
 
     The rehearsal makes its own topics and table on the broker and the database that the session's
@@ -221,14 +274,13 @@ def screen_live_broker_to_database(spark: SparkSession, data_dir: str) -> DataFr
     executors could not reach that, a Parquet table.
     """
     folder = work_folder(spark, "rehearsal")
-    transactions = _rehearsal_topic(folder, TRANSACTION_TOPIC, "latest")
+    transactions = _rehearsal_topic(folder, TRANSACTION_TOPIC, "latest", QueueTopic)
     table = _rehearsal_table(folder)
-    flow = Screening(folder, _rehearsal_topic(folder, ALERT_TOPIC, "earliest"), table)
-    captured = Dataset(spark, data_dir).spread("transaction_messages")
-    with flow.running(transactions.stream(), every="100 milliseconds") as (detecting, loading):
-        detecting.processAllAvailable()
-        for number, batch in split_into_batches(captured):
-            transactions.publish(batch, f"batch-{number}")
-            detecting.processAllAvailable()
-        loading.processAllAvailable()
+    flow = Screening(folder, _rehearsal_topic(folder, ALERT_TOPIC, "earliest", FolderTopic), table)
+    source = transactions if isinstance(transactions, QueueTopic) else transactions.stream()
+    captured = Dataset(spark, data_dir).capture("transaction_messages")
+    with flow.running(source, every="100 milliseconds") as queries:
+        wait_for(queries)
+        Publisher(folder, transactions).run(captured)
+        wait_for(queries)
     return table.read().select(*STORED_ALERT)

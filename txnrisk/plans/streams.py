@@ -9,7 +9,7 @@ from txnrisk.plans import shared_sql as sql
 from txnrisk.sources.dataset import Dataset
 from txnrisk.storage.workspace import work_folder
 from txnrisk.streaming.context import Archiver, UserProfiles, WatchlistHits
-from txnrisk.streaming.novelty import Deduplicator, NewCountries
+from txnrisk.streaming.novelty import BoundedDeduplicator, Deduplicator, NewCountries
 from txnrisk.streaming.sequences import CardTesting, CountryChanges
 from txnrisk.streaming.windows import AlertUpdates, ExcludedTransactions, FinalAlerts, is_future
 
@@ -35,7 +35,7 @@ _ARRIVAL_ORDER = "ORDER BY batch_no, appended_at, msg_partition, msg_offset"
 def stream_final_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulate windows across batches and write each alert once, when its window closes."""
     job = FinalAlerts(work_folder(spark, "final-alerts"))
-    return job.run(Dataset(spark, data_dir).replay(_TOPIC)).result()
+    return job.run(Dataset(spark, data_dir).capture(_TOPIC)).result()
 
 
 STREAM_FINAL_ALERTS_SQL = f"""
@@ -48,7 +48,7 @@ STREAM_FINAL_ALERTS_SQL = f"""
 def stream_alert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a window reaches the cut-off, and revise the alert as it gains rows."""
     job = AlertUpdates(work_folder(spark, "alert-updates"))
-    return job.run(Dataset(spark, data_dir).replay(_TOPIC)).result()
+    return job.run(Dataset(spark, data_dir).capture(_TOPIC)).result()
 
 
 STREAM_ALERT_UPDATES_SQL = f"""
@@ -68,7 +68,7 @@ STREAM_ALERT_UPDATES_SQL = f"""
 def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the messages that the watermark excludes, so that they can be rescored."""
     job = ExcludedTransactions(work_folder(spark, "excluded"))
-    excluded = job.run(Dataset(spark, data_dir).replay(_TOPIC)).result()
+    excluded = job.run(Dataset(spark, data_dir).capture(_TOPIC)).result()
     return excluded.drop("topic", "appended_at", "msg_key", "msg_value")
 
 
@@ -81,7 +81,7 @@ STREAM_LATE_TRANSACTIONS_SQL = f"""
 def late_alert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the windows that lost late messages, for the alerts that the watermark cost."""
     data = Dataset(spark, data_dir)
-    job = ExcludedTransactions(work_folder(spark, "corrections")).run(data.replay(_TOPIC))
+    job = ExcludedTransactions(work_folder(spark, "corrections")).run(data.capture(_TOPIC))
     plausible = decode_transactions(data.spread(_TOPIC), SCORED_FIELDS).where(~is_future())
     return rescore_with_late_rows(plausible, job.result().where("reason = 'late'"))
 
@@ -100,7 +100,7 @@ LATE_ALERT_CORRECTIONS_SQL = f"""
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the first arrival of each event, so that resends do not inflate scores."""
     job = Deduplicator(work_folder(spark, "dedup"))
-    return job.run(Dataset(spark, data_dir).replay(_TOPIC)).result()
+    return job.run(Dataset(spark, data_dir).capture(_TOPIC)).result()
 
 
 STREAM_DEDUP_TRANSACTIONS_SQL = f"""
@@ -109,11 +109,19 @@ STREAM_DEDUP_TRANSACTIONS_SQL = f"""
     QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id {_ARRIVAL_ORDER}) = 1"""
 
 
+def stream_bounded_dedup(
+    spark: SparkSession, data_dir: str, horizon_seconds: int = 900
+) -> DataFrame:
+    """Drop only the resends within a horizon, so that an endless stream's memory stays bounded."""
+    job = BoundedDeduplicator(work_folder(spark, "bounded-dedup"), horizon_seconds)
+    return job.run(Dataset(spark, data_dir).capture(_TOPIC)).result()
+
+
 def stream_new_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report a known user's first payment from a country that their history lacks."""
     data = Dataset(spark, data_dir)
     job = NewCountries(work_folder(spark, "new-countries"), data.table("card_transactions"))
-    return job.run(data.replay(_TOPIC)).result()
+    return job.run(data.capture(_TOPIC)).result()
 
 
 STREAM_NEW_COUNTRIES_SQL = f"""
@@ -129,7 +137,7 @@ STREAM_NEW_COUNTRIES_SQL = f"""
 def stream_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report quick changes of country as payments arrive, remembering where each user last was."""
     job = CountryChanges(work_folder(spark, "country-changes"))
-    return job.run(Dataset(spark, data_dir).replay(_TOPIC)).result()
+    return job.run(Dataset(spark, data_dir).capture(_TOPIC)).result()
 
 
 STREAM_COUNTRY_CHANGES_SQL = f"""
@@ -149,7 +157,7 @@ STREAM_COUNTRY_CHANGES_SQL = f"""
 def stream_probe_then_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch card testing: tiny payments followed within ten minutes by a high-value one."""
     job = CardTesting(work_folder(spark, "card-testing"))
-    return job.run(Dataset(spark, data_dir).stream(_TOPIC)).result()
+    return job.run(Dataset(spark, data_dir).capture(_TOPIC)).result()
 
 
 STREAM_PROBE_THEN_SPEND_SQL = f"""
@@ -165,7 +173,7 @@ def stream_watchlist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag incoming payments of users who have already fired all three rules at once."""
     data = Dataset(spark, data_dir)
     job = WatchlistHits(work_folder(spark, "watchlist"), data.table("stored_alerts"))
-    return job.run(data.stream(_TOPIC)).result()
+    return job.run(data.capture(_TOPIC)).result()
 
 
 STREAM_WATCHLIST_HITS_SQL = f"""
@@ -184,7 +192,7 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's activity, from the archive onwards, as context for their alerts."""
     data = Dataset(spark, data_dir)
     job = UserProfiles(work_folder(spark, "profiles"), data.archive())
-    return job.run(data.stream(_TOPIC)).result()
+    return job.run(data.capture(_TOPIC)).result()
 
 
 STREAM_USER_PROFILES_SQL = f"""
@@ -201,7 +209,7 @@ def merge_topic_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in a copy of the archive that holds the latest version of each event."""
     data = Dataset(spark, data_dir)
     job = Archiver(work_folder(spark, "archive"), data.archive())
-    return job.run(data.stream(_TOPIC)).result()
+    return job.run(data.capture(_TOPIC)).result()
 
 
 MERGE_TOPIC_INTO_ARCHIVE_SQL = f"""

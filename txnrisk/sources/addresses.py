@@ -6,7 +6,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.sources.alert_tables import AlertStore, AlertTable
-from txnrisk.sources.captures import stream_capture
+from txnrisk.sources.captures import Capture
 from txnrisk.sources.database import DatabaseAlertTable
 from txnrisk.sources.topics import FolderTopic, KafkaTopic, Topic
 from txnrisk.storage.files import Location
@@ -29,13 +29,13 @@ def open_topic(spark: SparkSession, address: str, name: str, start_at: str = "la
     return KafkaTopic(spark, parts.netloc, parts.path.strip("/") or name, start_at, options)
 
 
-def open_stream(
-    spark: SparkSession, address: str, name: str, start_at: str = "latest"
-) -> DataFrame:
+def open_source(
+    spark: SparkSession, address: str, name: str, start_at: str = "latest", has_ended: bool = False
+) -> DataFrame | Capture:
     """The messages at an address as for ``open_topic``, or in a single Parquet file."""
     if address.startswith(_KAFKA):
         return open_topic(spark, address, name, start_at).stream()
-    return stream_capture(Location(spark, address))
+    return Capture(Location(spark, address), has_ended)
 
 
 def open_alert_table(spark: SparkSession, address: str) -> AlertStore:

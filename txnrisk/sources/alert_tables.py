@@ -14,7 +14,7 @@ from txnrisk.functions.times import time_literal
 from txnrisk.operators.maintenance import ID_STRIDE, missing_alerts, with_new_ids
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, STORED_ALERT, USER_WINDOW, pick
 from txnrisk.storage.files import Location
-from txnrisk.storage.tables import KeyedTable, Table
+from txnrisk.storage.tables import KeyedTable, Table, shelf_of
 from txnrisk.storage.workspace import fits_broadcast
 
 ALERT_TABLE = {
@@ -43,8 +43,12 @@ class AlertStore(ABC):
         return None
 
     @abstractmethod
-    def store(self, alerts: DataFrame, delivery: Delivery) -> None:
-        """Keep a batch's saved alerts. Storing the same batch again must change nothing."""
+    def store(self, alerts: DataFrame, delivery: Delivery) -> DataFrame | None:
+        """Keep a batch's saved alerts. Storing the same batch again must change nothing.
+
+        Returns the alerts that the table would not take, if any, each with its ``refusal``. Raises
+        ``ConnectionError`` if the table cannot be reached for now.
+        """
 
 
 class MessageTable(Table):
@@ -54,8 +58,8 @@ class MessageTable(Table):
     reach up to its own times, and with none when it is newer than the whole table.
     """
 
-    def __init__(self, folder: Location, layout: Mapping[str, str]):
-        super().__init__(folder, layout)
+    def __init__(self, folder: Location, layout: Mapping[str, str], shelf: Column | None = None):
+        super().__init__(folder, layout, shelf)
         newest = self._greatest("appended_at") or datetime.min
         self._reaches_up_to = dict.fromkeys(self.commits(), newest)
 
@@ -83,13 +87,30 @@ class MessageTable(Table):
 class AlertTable(MessageTable, AlertStore):
     """The alert table: one row per saved message, with a unique id and its load time."""
 
-    def __init__(self, folder: Location, existing: DataFrame | None = None):
-        """Open the table. A new one starts as a copy of the ``existing`` rows, if any are given."""
-        super().__init__(folder, ALERT_TABLE)
+    def __init__(
+        self,
+        folder: Location,
+        existing: DataFrame | None = None,
+        constraints: Mapping[str, Column] | None = None,
+    ):
+        """Open the table. A new one starts as a copy of the ``existing`` rows, if any are given.
+
+        An alert is refused under the name of the first of the ``constraints`` that is false for it.
+        """
+        super().__init__(folder, ALERT_TABLE, shelf_of(F.col("window_start").cast("date")))
+        self._constraints = constraints
         if existing is not None:
             absent = {name: F.lit(None) for name in ALERT_TABLE if name not in existing.columns}
             self.append(existing.withColumns(absent), _SEED_COMMIT)
 
+    def store(self, alerts: DataFrame, delivery: Delivery) -> DataFrame | None:
+        if not self._constraints:
+            return super().store(alerts, delivery)
+        broken = [F.when(~holds, name) for name, holds in self._constraints.items()]
+        checked = alerts.withColumn("refusal", F.coalesce(*broken))
+        super().store(checked.where(F.isnull("refusal")), delivery)
+        return checked.where(filled("refusal"))
+
     @cached_property
     def _last_id(self) -> int:
         return self._greatest("alert_id") or 0
@@ -103,11 +124,13 @@ class AlertTable(MessageTable, AlertStore):
 class DistinctAlertTable(AlertTable):
     """An alert table that takes only alerts whose stored fields it does not hold yet.
 
-    It is for catching up a table whose rows do not say which messages they came from.
+    It is for catching up a table whose rows do not say which messages they came from. A batch is
+    compared only with the stored alerts of the days that it has windows in.
     """
 
     def _unseen(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
-        return missing_alerts(rows, self.read(), fits_broadcast(rows.select(*STORED_ALERT)))
+        held = self.read(shelves=rows.agg(F.collect_set(self.shelf)).first()[0])
+        return missing_alerts(rows, held, fits_broadcast(rows.select(*STORED_ALERT)))
 
 
 class CurrentAlertTable(KeyedTable, AlertStore):

@@ -1,65 +1,132 @@
-"""Streams over a captured topic, that is, a Parquet table of its messages."""
+"""A captured topic, that is, a Parquet table of its messages, as a source for stream jobs."""
 
-import time
-from collections.abc import Iterator
+from collections import deque
+from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnrisk.schemas import MESSAGE, ddl
-from txnrisk.storage.files import Location
+from txnrisk.storage.files import Location, Owned
 from txnrisk.storage.tables import max_batch_bytes, spread_if_unsplittable
 
-# A capture in time order puts each batch into few files. Small row groups let tasks share them.
-_STAGING_OPTIONS = {"parquet.block.size": 2**20, "parquet.enable.dictionary": False}
+_AFTER_EVERY_BATCH_NO = 2**31
+_CLOSING_COMMIT = "end-of-input"
+_TAKEN = "_taken"
+# On a restart Spark may look again at the last batch and at the one before it.
+_KEPT_BATCHES = 3
 
 
-def stream_capture(capture: Location) -> DataFrame:
-    """Stream a capture from where it lies, cut by size. For jobs that batch cuts do not affect."""
-    path = str(capture)
-    if capture.is_file():
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        parent, _, name = path.rpartition("/")
-        path = f"{parent or '.'}/{{{name}}}"
-    reader = capture.spark.readStream.schema(ddl(MESSAGE))
-    paced = reader.option("maxBytesPerTrigger", max_batch_bytes(capture.spark))
-    return spread_if_unsplittable(paced.parquet(path, recursiveFileLookup=True), capture)
+@dataclass(frozen=True)
+class Capture:
+    """The messages in a file, or in a folder that may grow unless it ``has_ended``."""
 
+    location: Location
+    has_ended: bool = False
 
-def split_into_batches(messages: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the messages of each micro-batch of a capture, in order."""
-    for (number,) in sorted(messages.select("batch_no").distinct().collect()):
-        yield number, messages.where(F.col("batch_no") == number)
+    @property
+    def is_complete(self) -> bool:
+        return self.has_ended or self.location.is_file()
 
+    def read(self) -> DataFrame:
+        """The messages that are there now."""
+        return self._open(self.location.spark.read, str(self.location))
 
-def replay_batches(messages: DataFrame, staging: Location) -> DataFrame:
-    """Stream captured messages in their original micro-batches: one per ``batch_no``, ascending.
+    def stream(self, bounded: bool = True) -> DataFrame:
+        """Stream the files from where they lie: in batches of ``bounded`` size, or all new ones."""
+        path, spark = str(self.location), self.location.spark
+        if self.location.is_file():
+            # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+            parent, _, name = path.rpartition("/")
+            path = f"{parent or '.'}/{{{name}}}"
+        options = {"maxBytesPerTrigger": max_batch_bytes(spark)} if bounded else {}
+        return self._open(spark.readStream.options(**options), path)
 
-    A file stream takes a fixed number of files per trigger, oldest first. The messages are copied
-    to ``staging`` without a shuffle, in as many files as the scan has tasks, and each batch is
-    filled up with empty files to the same number and dated in order. An existing copy is reused,
-    so a stopped job can be given the same stream again.
+    def _open(self, reader, path: str) -> DataFrame:
+        messages = reader.schema(ddl(MESSAGE)).parquet(path, recursiveFileLookup=True)
+        return spread_if_unsplittable(messages, self.location)
+
+
+class BatchQueue:
+    """Batches of messages on disk, of any size, of which a job takes exactly one per trigger.
+
+    Messages wait in a folder per ``batch_no``. The job's stream sees only the folders that have
+    been released, and the next is released, by a rename, once the job has taken the last. So pacing
+    costs a few file operations per batch, however many files it has. Everything survives a restart.
     """
-    staging.create_atomically(lambda draft: _stage(messages, draft))
-    batches = staging.names()
-    files_per_batch = len((staging / batches[0]).names()) if batches else 1
-    reader = staging.spark.readStream.schema(ddl(MESSAGE))
-    # Spark's cache of unread files is bounded, and a batch would end wherever that cache does.
-    paced = reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=0)
-    return paced.parquet(str(staging), recursiveFileLookup=True)
-
-
-def _stage(messages: DataFrame, folder: Location) -> None:
-    labelled = messages.selectExpr(*MESSAGE, "batch_no AS batch")
-    labelled.write.options(**_STAGING_OPTIONS).parquet(str(folder), partitionBy="batch")
-    in_order = sorted(folder.names(), key=lambda name: int(name.removeprefix("batch=")))
-    files = {batch: (folder / batch).names() for batch in in_order}
-    files_per_batch = max(map(len, files.values()), default=0)
-    for second, (batch, names) in enumerate(files.items(), start=int(time.time()) - len(files)):
-        padding = [f"empty-{number}" for number in range(files_per_batch - len(names))]
-        for name in padding:
-            (folder / f"{batch}/{name}").write_text("")
-        for name in names + padding:
-            (folder / f"{batch}/{name}").set_modified_millis(second * 1000)
-        if (folder / f"{batch}/{names[0]}").modified_millis() != second * 1000:
-            raise OSError(f"cannot replay from {folder}: its file system ignores file dates")
+
+    def __init__(self, folder: Location):
+        self._held = (folder / "held").make_folder()
+        self._released = (folder / "released").make_folder()
+        self._lock = RLock()
+        deliveries = self._held.names()
+        self._commits = {name.partition("_")[2] for name in deliveries}
+        self._waiting: deque[Location] = deque()
+        for name in deliveries:
+            self._line_up(self._held / name)
+        self._next_id = max(map(int, self._released.names()), default=-1) + 1
+        self._recent: deque[Location] = deque()
+
+    def has(self, commit: str) -> bool:
+        return commit in self._commits
+
+    def put(self, messages: DataFrame, commit: str, even_if_empty: bool = False) -> None:
+        """Queue a batch per ``batch_no``, ascending, and a last one for messages without."""
+
+        def write(draft: Location) -> None:
+            number = f"coalesce(batch_no, {_AFTER_EVERY_BATCH_NO}) AS batch"
+            messages.selectExpr(*MESSAGE, number).write.parquet(str(draft), partitionBy="batch")
+            if even_if_empty and not draft.names():
+                _write_empty_batch(draft)
+
+        self._deliver(write, commit)
+
+    def close(self) -> None:
+        """Queue a last, empty batch, in which a job can emit what it has held back."""
+        self._deliver(_write_empty_batch, _CLOSING_COMMIT)
+
+    def stream(self) -> DataFrame:
+        """The released batches. The query that reads them must call ``taken`` for each."""
+        reader = self._released.spark.readStream.schema(ddl(MESSAGE))
+        return reader.parquet(str(self._released), recursiveFileLookup=True)
+
+    def taken(self, batch_id: int) -> None:
+        """Note that the job has handled a micro-batch, and release the next."""
+        with self._lock:
+            (self._folder_of(batch_id) / _TAKEN).make_folder()
+            self.release()
+
+    def release(self) -> None:
+        """Release the first waiting batch, unless one is out that the job has not taken yet."""
+        with self._lock:
+            is_idle = not self._next_id or (self._folder_of(self._next_id - 1) / _TAKEN).exists()
+            if not (is_idle and self._waiting):
+                return
+            self._recent.append(self._waiting.popleft().move_to(self._folder_of(self._next_id)))
+            self._next_id += 1
+            handled = self._recent.popleft() if len(self._recent) > _KEPT_BATCHES else None
+            if isinstance(handled, Owned):
+                handled.discard()
+
+    def _deliver(self, write, commit: str) -> None:
+        if self.has(commit):
+            return
+        if self.has(_CLOSING_COMMIT):
+            raise ValueError("messages have arrived after the end of the input")
+        delivery = self._held / f"{len(self._commits):010d}_{commit}"
+        delivery = delivery.create_atomically(write) or delivery
+        with self._lock:
+            self._commits.add(commit)
+            self._line_up(delivery)
+            self.release()
+
+    def _line_up(self, delivery: Location) -> None:
+        in_order = sorted(delivery.names(), key=lambda name: int(name.removeprefix("batch=")))
+        self._waiting.extend(delivery / name for name in in_order)
+
+    def _folder_of(self, batch_id: int) -> Location:
+        return self._released / f"{batch_id:010d}"
+
+
+def _write_empty_batch(delivery: Location) -> None:
+    (delivery / f"batch={_AFTER_EVERY_BATCH_NO}/empty").write_text("")

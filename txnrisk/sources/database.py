@@ -1,20 +1,19 @@
 """The alert table in a relational database, through JDBC."""
 
-import logging
-import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.operators.skew import scan, sum_of
 from txnrisk.schemas import MESSAGE_ID, STORED_ALERT
 from txnrisk.sources.alert_tables import AlertStore, Delivery
+from txnrisk.sources.retries import PAUSES, retrying
 from txnrisk.storage.files import Location
-
-_log = logging.getLogger(__name__)
+from txnrisk.storage.workspace import Snapshot
 
 _SQL_TYPES = {
     "string": "TEXT",
@@ -25,8 +24,15 @@ _SQL_TYPES = {
 # Derby has no TEXT, and its DOUBLE cannot hold NaN or infinity, so amounts are kept as text there.
 _DERBY_TYPES = {**_SQL_TYPES, "string": "CLOB", "double": "CLOB"}
 _ROWS_PER_INSERT = 10_000
-# Seconds to wait before each further attempt: long enough in all to sit out a database restart.
-_PAUSES = (2, 4, 8, 16, 32)
+# How the SQLSTATE of an error begins if the database is out of reach or of resources, is shutting
+# down, gave up a deadlock or, being embedded, could not be opened; and if it objects to a row.
+_OUTAGE_STATES = ("08", "53", "57P", "40", "XJ004", "XJ040")
+_REFUSAL_STATES = ("22", "23", "P0001")
+_REFUSAL_CHARACTERS = 2000
+
+
+class _RowRefusedError(Exception):
+    """The database objects to the values of a row."""
 
 
 class DatabaseAlertTable(AlertStore):
@@ -37,9 +43,12 @@ class DatabaseAlertTable(AlertStore):
     batch adds only what is still missing. An older table without the ``msg_partition`` and
     ``msg_offset`` columns is appended to as it is, at least once.
 
+    If the database refuses a row, the batch is copied to a temporary table beside this one, and the
+    database itself inserts ever smaller halves of it until only the refused rows are left.
+
     ``properties`` are JDBC connection properties such as ``user`` and ``password``. ``connections``
-    bounds the tasks that talk to the database at the same time. After a failure there is one more
-    attempt for each of the ``pauses``.
+    bounds the tasks that talk to the database at the same time. If the database cannot be reached
+    at the start, there is one more attempt for each of the ``pauses``.
     """
 
     def __init__(
@@ -49,7 +58,7 @@ class DatabaseAlertTable(AlertStore):
         name: str = "alerts",
         properties: Mapping[str, str] | None = None,
         connections: int = 16,
-        pauses: Sequence[float] = _PAUSES,
+        pauses: Sequence[float] = PAUSES,
     ):
         if not name.isidentifier():
             raise ValueError(f"not a plain table name: {name!r}")
@@ -59,8 +68,7 @@ class DatabaseAlertTable(AlertStore):
         self._quoted_name = f'"{name}"'
         self._properties = dict(properties or {})
         self._connections = connections
-        self._pauses = pauses
-        self._retrying(self._create_if_absent)
+        retrying(self._create_if_absent, pauses)
         self._column_types = dict(self._read().dtypes)
 
     @classmethod
@@ -75,8 +83,14 @@ class DatabaseAlertTable(AlertStore):
         # PostgreSQL cannot store this character, and one such row would fail its whole batch.
         return F.when(F.col("user_id").contains("\0"), "bad_value")
 
-    def store(self, alerts: DataFrame, delivery: Delivery) -> None:
-        self._retrying(lambda: self._insert_missing(alerts))
+    def store(self, alerts: DataFrame, delivery: Delivery) -> DataFrame | None:
+        try:
+            with _plain_errors():
+                self._write(self._missing(alerts).select(*self._values()), self._quoted_name)
+        except _RowRefusedError:
+            with _plain_errors():
+                return self._insert_around_refusals(self._missing(alerts))
+        return None
 
     def read(self) -> DataFrame:
         """The whole table, read in ranges of its id."""
@@ -87,29 +101,49 @@ class DatabaseAlertTable(AlertStore):
         )
         return rows.withColumn("max_amount", F.col("max_amount").cast("double"))
 
-    def _retrying(self, attempt: Callable[[], None]) -> None:
-        for failures, pause in enumerate([*self._pauses, None]):
-            try:
-                attempt()
-            except (Py4JJavaError, PySparkException) as error:
-                if pause is None:
-                    raise
-                details = {"error": str(error), "retry_in": pause}
-                _log.warning("db_not_available_retrying", extra=details)
-                time.sleep(pause)
-            else:
-                if failures:
-                    _log.info("db_connected")
-                return
-
-    def _insert_missing(self, alerts: DataFrame) -> None:
-        names = list(STORED_ALERT)
-        if self._column_types.keys() >= set(MESSAGE_ID):
-            alerts = alerts.join(self._stored_near(alerts), [*MESSAGE_ID], "anti")
-            names += MESSAGE_ID
-        rows = alerts.select(*[F.col(name).cast(self._column_types[name]) for name in names])
+    @property
+    def _filled_columns(self) -> list[str]:
+        has_message_ids = self._column_types.keys() >= set(MESSAGE_ID)
+        return [*STORED_ALERT, *(MESSAGE_ID if has_message_ids else ())]
+
+    def _values(self) -> list[Column]:
+        return [F.col(name).cast(self._column_types[name]) for name in self._filled_columns]
+
+    def _missing(self, alerts: DataFrame) -> DataFrame:
+        if "msg_offset" not in self._filled_columns:
+            return alerts
+        return alerts.join(self._stored_near(alerts), [*MESSAGE_ID], "anti")
+
+    def _write(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(numPartitions=self._connections, batchsize=_ROWS_PER_INSERT)
-        writer.jdbc(self._url, self._quoted_name, "append", self._properties)
+        writer.jdbc(self._url, table, "append", self._properties)
+
+    def _insert_around_refusals(self, alerts: DataFrame) -> DataFrame:
+        """Insert all that the table takes, in about k log n statements for k refusals in n rows."""
+        with Snapshot(alerts) as missing:
+            before = {"row_no": sum_of(F.lit(1))}
+            in_order = scan(missing.rows, [], MESSAGE_ID, before=before, at_most=missing.count)
+            numbered = Snapshot(in_order)
+        copy = f'"batch_{uuid4().hex}"'
+        columns = ", ".join(f'"{name}"' for name in self._filled_columns)
+        insert = f"INSERT INTO {self._quoted_name} ({columns}) SELECT {columns} FROM {copy}"
+        with self._connect() as connection:
+            execute = connection.createStatement().executeUpdate
+            self._write(numbered.rows.select("row_no", *self._values()), copy)
+            try:
+                execute(f'ALTER TABLE {copy} ADD COLUMN "refusal" VARCHAR({_REFUSAL_CHARACTERS})')
+                execute(f'CREATE INDEX "rows_{uuid4().hex}" ON {copy} ("row_no")')
+                update = f'UPDATE {copy} SET "refusal" = ? WHERE "row_no" = ?'
+                mark = connection.prepareStatement(update)
+                for row_no, refusal in _insert_by_halves(execute, insert, 0, numbered.count):
+                    mark.setString(1, refusal[:_REFUSAL_CHARACTERS])
+                    mark.setLong(2, row_no)
+                    mark.executeUpdate()
+                marked = self._spark.read.jdbc(self._url, copy, properties=self._properties)
+                refusals = Snapshot(marked.select("row_no", "refusal").dropna())
+            finally:
+                execute(f"DROP TABLE {copy}")
+        return numbered.rows.join(refusals.rows, "row_no")
 
     def _stored_near(self, alerts: DataFrame) -> DataFrame:
         """The stored messages within the batch's offsets: an indexed range per topic partition."""
@@ -136,7 +170,7 @@ class DatabaseAlertTable(AlertStore):
             '"msg_offset" BIGINT NOT NULL',
             'UNIQUE ("msg_partition", "msg_offset")',
         ]
-        with self._connect() as connection:
+        with _plain_errors(), self._connect() as connection:
             catalog = connection.getMetaData()
             if not catalog.getTables(None, connection.getSchema(), self._name, None).next():
                 statement = f"CREATE TABLE {self._quoted_name} ({', '.join(parts)})"
@@ -150,3 +184,35 @@ class DatabaseAlertTable(AlertStore):
             properties.setProperty(key, value)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             yield connection
+
+
+def _insert_by_halves(
+    execute: Callable[[str], object], insert: str, low: int, high: int
+) -> Iterator[tuple[int, str]]:
+    """Insert a range of rows, and yield the number and the error of each that is refused."""
+    try:
+        with _plain_errors():
+            execute(f'{insert} WHERE "row_no" >= {low:d} AND "row_no" < {high:d}')
+    except _RowRefusedError as refusal:
+        if high - low == 1:
+            yield low, str(refusal)
+        else:
+            yield from _insert_by_halves(execute, insert, low, (low + high) // 2)
+            yield from _insert_by_halves(execute, insert, (low + high) // 2, high)
+
+
+@contextmanager
+def _plain_errors() -> Iterator[None]:
+    """Tell an outage from a refused row by the SQLSTATE, however deep Spark has wrapped it."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause is not None:
+            if "getSQLState" in dir(cause) and (state := cause.getSQLState()):
+                if state.startswith(_OUTAGE_STATES):
+                    raise ConnectionError(cause.getMessage()) from error
+                if state.startswith(_REFUSAL_STATES):
+                    raise _RowRefusedError(f"{state}: {cause.getMessage()}") from error
+            cause = cause.getCause()
+        raise

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from txnrisk.operators.messages import with_event_time
 from txnrisk.operators.skew import ROW_TOKEN
 from txnrisk.schemas import MESSAGE, STORED_ALERT, TRANSACTION, ddl
-from txnrisk.sources.captures import replay_batches, stream_capture
+from txnrisk.sources.captures import Capture
 from txnrisk.storage.files import Location
 from txnrisk.storage.tables import spread_if_unsplittable
-from txnrisk.storage.workspace import work_folder
 
 LAYOUTS = {
     "card_transactions": {**TRANSACTION, "received_at": "timestamp_ntz"},
@@ -76,13 +75,9 @@ class Dataset:
         """The archived transactions with their parsed ``event_time``."""
         return with_event_time(self.table("card_transactions", tokens=tokens))
 
-    def stream(self, name: str) -> DataFrame:
-        """A message table as a stream, in batches of whatever size suits the reader."""
-        return stream_capture(Location(self.spark, self._path(name)))
-
-    def replay(self, name: str) -> DataFrame:
-        """A message table as a stream, in the micro-batches in which it was delivered."""
-        return replay_batches(self.table(name), work_folder(self.spark, "replay") / name)
+    def capture(self, name: str) -> Capture:
+        """A message table as the whole input of a stream job."""
+        return Capture(Location(self.spark, self._path(name)), has_ended=True)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

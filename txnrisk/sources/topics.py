@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import row_in_task
 from txnrisk.functions.times import in_utc
 from txnrisk.schemas import MESSAGE
+from txnrisk.sources.captures import BatchQueue
 from txnrisk.storage.files import Location, Scratch
 from txnrisk.storage.tables import Table, in_layout
 
+_OFFSETS_PER_COMMIT = 2**33
+
 
 class Topic(Protocol):
     """What the jobs need from a topic."""
@@ -32,6 +35,16 @@ def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
     return messages.observe(sent, F.count("*").alias("messages")), sent
 
 
+def _addressed(messages: DataFrame, topic: str, earlier_commits: int) -> DataFrame:
+    envelope = {
+        "topic": F.lit(topic),
+        "msg_partition": F.spark_partition_id(),
+        "msg_offset": row_in_task() + earlier_commits * _OFFSETS_PER_COMMIT,
+        "appended_at": in_utc(F.current_timestamp()),
+    }
+    return in_layout(messages.withColumns(envelope), MESSAGE)
+
+
 class FolderTopic(Table):
     """A topic kept as a table. A commit's messages are published exactly once, all together.
 
@@ -39,8 +52,6 @@ class FolderTopic(Table):
     messages leaves no trace.
     """
 
-    _OFFSETS_PER_COMMIT = 2**33
-
     def __init__(self, folder: Location, name: str):
         super().__init__(folder, MESSAGE)
         self.name = name
@@ -49,16 +60,10 @@ class FolderTopic(Table):
     def publish(self, messages: DataFrame, commit: str) -> int:
         if self.has(commit):
             return 0
-        envelope = {
-            "topic": F.lit(self.name),
-            "msg_partition": F.spark_partition_id(),
-            "msg_offset": row_in_task() + self._commits * self._OFFSETS_PER_COMMIT,
-            "appended_at": in_utc(F.current_timestamp()),
-        }
-        rows, sent = _counted(in_layout(messages.withColumns(envelope), MESSAGE))
+        rows, sent = _counted(_addressed(messages, self.name, self._commits))
 
         def write(draft: Scratch) -> None:
-            rows.write.parquet(str(draft))
+            self._write(rows, draft)
             if not sent.get["messages"]:
                 draft.discard()
 
@@ -67,6 +72,27 @@ class FolderTopic(Table):
             self._commits += 1
         return sent.get["messages"]
 
+    def _write(self, messages: DataFrame, draft: Location) -> None:
+        messages.write.parquet(str(draft))
+
+
+class QueueTopic(BatchQueue):
+    """A topic for a single job, which gets every published batch as it is, even an empty one.
+
+    The messages are written batch by batch from the start, so the job needs no copy of its own.
+    """
+
+    def __init__(self, folder: Location, name: str):
+        super().__init__(folder)
+        self.name = name
+
+    def publish(self, messages: DataFrame, commit: str) -> int:
+        if self.has(commit):
+            return 0
+        rows, sent = _counted(_addressed(messages, self.name, len(self._commits)))
+        self.put(rows, commit, even_if_empty=True)
+        return sent.get["messages"]
+
 
 @dataclass(frozen=True)
 class KafkaTopic:

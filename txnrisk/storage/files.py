@@ -82,31 +82,44 @@ class Location:
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(bytearray(text.encode()))
 
-    def create_atomically(self, write: Callable[["Scratch"], object]) -> None:
+    def move_to(self, target: "Location") -> "Location":
+        """Rename this to a path that is not taken, and return it there."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not rename {self} to {target}")
+        return target
+
+    def create_atomically(self, write: Callable[["Scratch"], object]) -> "Owned | None":
         """Let ``write`` fill a hidden sibling, then rename that into place.
 
         Readers see all of the result or none of it. Nothing is ever overwritten: the first attempt
         to finish stands, and once one has, ``write`` is not called. If ``write`` discards its
-        draft, nothing is created.
+        draft, nothing is created. Returns the result if this call made it.
         """
         if self.exists():
-            return
+            return None
         draft = Scratch(Location(self.spark, self._path.getParent().toString() or "."), "_draft")
         try:
             write(draft)
-            if draft.exists() and not self.exists():
-                self._fs.rename(draft._path, self._path)
-                if not self.exists():
-                    raise OSError(f"could not rename {draft} to {self}")
+            return draft.move_to(self) if draft.exists() and not self.exists() else None
         finally:
             draft.discard()
 
 
-class Scratch(Location):
-    """A location under a new, unique name. It is the only kind that can be removed."""
+class Owned(Location):
+    """What this process has made itself. It is the only kind of location that can be removed."""
 
-    def __init__(self, parent: Location, prefix: str):
-        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid4().hex}")
+    def __truediv__(self, name: str) -> "Owned":
+        return Owned(self.spark, f"{self._text}/{name}")
+
+    def move_to(self, target: Location) -> "Owned":
+        return Owned(self.spark, super().move_to(target))
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+
+
+class Scratch(Owned):
+    """A location under a new, unique name."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid4().hex}")

@@ -2,20 +2,25 @@
 
 Every write is a *commit* with a name, which appears whole or not at all; repeating a name does
 nothing. A table has one writer at a time and any number of readers.
+
+A table that a job consults for every batch can sort its files by a *shelf*, a number that follows
+from the key. A batch then skips the row groups that hold none of the shelves that it touches.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.schemas import ddl
-from txnrisk.storage.files import Location
+from txnrisk.storage.files import Location, Owned
 
 _BATCH_BYTES_PER_CORE = 2**29
 _LEAST_BATCH_BYTES = 64 * 2**30
 _LARGE_ROW_GROUP = 50_000
+_SHELVES = 2**14
 
 
 def write_once(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -50,16 +55,43 @@ def in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
-def _commit(rows: DataFrame, layout: Mapping[str, str], target: Location) -> None:
-    target.create_atomically(lambda draft: in_layout(rows, layout).write.parquet(str(draft)))
+def shelf_of(key: Column | str) -> Column:
+    """The shelf of a key. There is a fixed number of them, so those of a batch can be collected."""
+    return F.pmod(F.xxhash64(key), F.lit(_SHELVES)).cast("int")
+
+
+def _commit(
+    rows: DataFrame, layout: Mapping[str, str], target: Location, shelf: Column | None
+) -> Owned | None:
+    def write(draft: Location) -> None:
+        stored = in_layout(rows, layout)
+        if shelf is not None:
+            stored = stored.withColumn("shelf", shelf).sortWithinPartitions("shelf")
+        stored.write.parquet(str(draft))
+
+    return target.create_atomically(write)
+
+
+def _scan(
+    spark: SparkSession,
+    layout: Mapping[str, str],
+    folders: Sequence[Location],
+    shelves: Collection[int] | None,
+) -> DataFrame:
+    stored = layout if shelves is None else {**layout, "shelf": "int"}
+    rows = spark.read.schema(ddl(stored)).parquet(*map(str, folders), recursiveFileLookup=True)
+    if shelves is None:
+        return rows
+    return rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})").drop("shelf")
 
 
 class Table:
     """An append-only table with one folder per commit. It is created if absent."""
 
-    def __init__(self, folder: Location, layout: Mapping[str, str]):
+    def __init__(self, folder: Location, layout: Mapping[str, str], shelf: Column | None = None):
         self.folder = folder.make_folder()
         self.layout = layout
+        self.shelf = shelf
 
     def commit_folder(self, commit: str) -> Location:
         return self.folder / f"commit={commit}"
@@ -70,16 +102,16 @@ class Table:
     def commits(self) -> list[str]:
         return [name.removeprefix("commit=") for name in self.folder.names()]
 
-    def append(self, rows: DataFrame, commit: str) -> None:
+    def append(self, rows: DataFrame, commit: str) -> Owned | None:
         """Add the layout's columns of ``rows``, unless this commit is already there."""
-        _commit(rows, self.layout, self.commit_folder(commit))
+        return _commit(rows, self.layout, self.commit_folder(commit), self.shelf)
 
-    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or just the named commits."""
-        reader = self.folder.spark.read.schema(ddl(self.layout))
-        if commits is None:
-            return reader.parquet(str(self.folder), recursiveFileLookup=True)
-        return reader.parquet(*[str(self.commit_folder(commit)) for commit in commits])
+    def read(
+        self, commits: Sequence[str] | None = None, shelves: Collection[int] | None = None
+    ) -> DataFrame:
+        """The whole table, or just the named commits and shelves."""
+        folders = [self.folder] if commits is None else [*map(self.commit_folder, commits)]
+        return _scan(self.folder.spark, self.layout, folders, shelves)
 
     def stream(self) -> DataFrame:
         """All commits, past and future, in micro-batches of bounded size."""
@@ -116,9 +148,14 @@ class KeyedTable:
     reduced by key and written as a layer of its own, reading combines the layers, and a layer is
     rewritten together with the newer ones once these have grown to a quarter of its size. No
     rewriting is done while there are at most ``spare_layers`` above the first.
+
+    Replaced layers stay for readers until the next rewrite, and are then removed by the process
+    that wrote them. The few that a stopped process leaves behind are listed by ``superseded``.
     """
 
     _SIZE_RATIO = 4
+    # The layers that this process has written and not yet removed, by path.
+    _own_layers: dict[str, Owned] = {}
 
     def __init__(
         self,
@@ -127,9 +164,11 @@ class KeyedTable:
         keys: Sequence[str],
         combine: Sequence[Column],
         spare_layers: int = 0,
+        shelf: Column | None = None,
     ):
         self.folder = folder.make_folder()
         self.layout = layout
+        self.shelf = shelf
         self._keys = list(keys)
         self._combine = combine
         self._spare_layers = spare_layers
@@ -141,7 +180,7 @@ class KeyedTable:
                 self._layers.append(layer)
 
     def has(self, commit: str) -> bool:
-        return commit in self._commits
+        return commit in self._commits or self._receipt(commit).exists()
 
     def merge(self, changes: DataFrame, commit: str) -> None:
         """Insert new keys and update known ones, unless this commit is already there."""
@@ -153,9 +192,13 @@ class KeyedTable:
         if len(self._layers) > self._spare_layers + 1:
             self._compact()
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(
+        self,
+        only: Callable[[DataFrame], DataFrame] | None = None,
+        shelves: Collection[int] | None = None,
+    ) -> DataFrame:
         """The current rows, one per key. ``only`` filters by key before layers are combined."""
-        rows = self._scan(self._layers)
+        rows = self._scan(self._layers, shelves)
         if only:
             rows = only(rows)
         return self._reduce(rows) if len(self._layers) > 1 else rows
@@ -174,19 +217,36 @@ class KeyedTable:
             newest.insert(0, layer)
             total += size
         if len(newest) > 1:
+            self._remove_superseded()
             self._write(self._scan(newest), newest[-1]._replace(first=newest[0].first))
 
+    def _remove_superseded(self) -> None:
+        for path in self.superseded():
+            if own := self._own_layers.pop(path, None):
+                commit = _Layer.named(own.name).commit
+                self._receipt(commit).make_folder()
+                self._commits.discard(commit)
+                own.discard()
+
+    def _receipt(self, commit: str) -> Location:
+        """What says that a commit was merged, once no layer bears its name."""
+        return self.folder / f"_merged/{commit}"
+
     def _write(self, rows: DataFrame, layer: _Layer) -> None:
-        _commit(self._reduce(rows), self.layout, self.folder / layer.name)
+        reduced = self._reduce(rows)
+        if self.shelf is not None:
+            reduced = reduced.repartition(self.shelf)
+        if own := _commit(reduced, self.layout, self.folder / layer.name, self.shelf):
+            self._own_layers[str(own)] = own
         self._layers = [older for older in self._layers if older.last < layer.first] + [layer]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         reduced = rows.groupBy(*self._keys).agg(*self._combine)
         return reduced.select(*[n if n in reduced.columns else f"row.{n}" for n in self.layout])
 
-    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
-        paths = [f"{self.folder}/{layer.name}" for layer in layers]
-        return self.folder.spark.read.schema(ddl(self.layout)).parquet(*paths)
+    def _scan(self, layers: Sequence[_Layer], shelves: Collection[int] | None = None) -> DataFrame:
+        folders = [self.folder / layer.name for layer in layers]
+        return _scan(self.folder.spark, self.layout, folders, shelves)
 
 
 class Ledger:
@@ -196,7 +256,7 @@ class Ledger:
         self.folder = folder.make_folder()
         self.layout = layout
         names = folder.names()
-        self._count = len(names)
+        self.count = len(names)
         self.last: dict = json.loads((folder / names[-1]).read_text()) if names else {}
 
     def commits(self) -> set[str]:
@@ -214,9 +274,9 @@ class Ledger:
         if self.ends_with(commit):
             return
         entry = {**record, "commit": commit}
-        target = self.folder / f"{self._count:010d}_{commit}.json"
+        target = self.folder / f"{self.count:010d}_{commit}.json"
         target.create_atomically(lambda draft: draft.write_text(json.dumps(entry) + "\n"))
-        self._count += 1
+        self.count += 1
         self.last = entry
 
     def read(self) -> DataFrame:

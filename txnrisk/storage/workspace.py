@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from struct import Struct
 from typing import Self
 from uuid import uuid4
@@ -21,6 +22,10 @@ BROADCAST_BYTES_SETTING = "spark.txnrisk.broadcast.maxBytes"
 _BROADCAST_BYTES = 32 * 2**20
 _FIELD_BYTES = 8
 _KEY_COUNTERS = 256
+# A file of Parquet is hardly ever so many times as large as a selection from it that matters.
+_FILE_BYTES_PER_BROADCAST_BYTE = 16
+
+_enclosing_block: ContextVar[ExitStack | None] = ContextVar("enclosing_block", default=None)
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -54,6 +59,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return may_broadcast(rows.sparkSession, rows.agg(_total_bytes(rows)).first()[0])
 
 
+def table_fits_broadcast(rows: DataFrame) -> bool:
+    """``fits_broadcast`` for a selection from a table, which is not read if its files are large."""
+    stored = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_plausible = may_broadcast(rows.sparkSession, stored // _FILE_BYTES_PER_BROADCAST_BYTE)
+    return is_plausible and fits_broadcast(rows)
+
+
+@contextmanager
+def temporary_snapshots() -> Iterator[None]:
+    """Remove every snapshot that this thread makes during a block, at the end of it."""
+    with ExitStack() as block:
+        block.callback(_enclosing_block.reset, _enclosing_block.set(block))
+        yield
+
+
 class Snapshot:
     """An intermediate result, written to the work folder and measured on the way.
 
@@ -74,6 +94,8 @@ class Snapshot:
         observation = Observation()
         observed = rows.observe(observation, *[value.alias(key) for key, value in measures.items()])
         self._folder = Scratch(_shared_folder(spark), "txnrisk-snapshot")
+        if block := _enclosing_block.get():
+            block.callback(self.discard)
         observed.write.parquet(str(self._folder))
 
         self.rows = spark.read.schema(rows.schema).parquet(str(self._folder))

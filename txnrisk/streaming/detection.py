@@ -2,7 +2,6 @@
 
 import logging
 import time
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from txnrisk.functions.times import floor_time
 from txnrisk.operators.messages import decode_transactions, encode_alerts
 from txnrisk.operators.scoring import SCORED_FIELDS, as_scored_windows, features, is_alert
 from txnrisk.rules import CURRENT_RULES, RuleSet
-from txnrisk.schemas import MESSAGE, USER_WINDOW
+from txnrisk.schemas import MESSAGE, USER_WINDOW, pick
 from txnrisk.sources.topics import Topic
 from txnrisk.storage.files import Location
 from txnrisk.storage.tables import Ledger, Table
@@ -32,19 +31,24 @@ BATCH_AUDIT = {
     "batches_total": "bigint",
     "messages_total": "bigint",
     "alerts_total": "bigint",
+    "all_batches_total": "bigint",
 }
+EMPTY_BATCH = pick(BATCH_AUDIT, "all_batches_total")
 
 
 class Detector(StreamJob):
     """Turns transaction messages into alert messages, keeping nothing from batch to batch.
 
     No row is ever late, but a window that spans batches can alert several times or never; the jobs
-    in ``windows`` accumulate instead. Every non-empty batch leaves a row in ``audit``.
+    in ``windows`` accumulate instead. Every non-empty batch leaves a row in ``audit``, and any
+    other in ``empty_batches``. ``all_batches_total`` counts both kinds.
 
     A failing batch stops the job and is retried on restart. With ``isolate_failures`` its messages
     go to ``quarantine`` instead, for ``replay_quarantine``, and the job carries on.
     """
 
+    follows_batches = True
+
     def __init__(
         self,
         folder: Location,
@@ -56,6 +60,7 @@ class Detector(StreamJob):
     ):
         super().__init__(folder)
         self.audit = Ledger(folder / "audit", BATCH_AUDIT)
+        self.empty_batches = Ledger(folder / "empty_batches", EMPTY_BATCH)
         self.quarantine = Table(folder / "quarantine", MESSAGE)
         self._target = target
         self._rules = rules
@@ -64,7 +69,7 @@ class Detector(StreamJob):
 
     def has_finished(self, commit: str) -> bool:
         if not self.audit.ends_with(commit):
-            return False
+            return self.empty_batches.ends_with(commit)
         return self.audit.last["status"] == "ok" or self.quarantine.has(commit)
 
     def result(self) -> DataFrame:
@@ -87,6 +92,7 @@ class Detector(StreamJob):
             started = time.monotonic()
             outcome = self._screen(batch, commit)
             if not outcome["message_count"]:
+                self.empty_batches.append(self._place_of_next_batch(), commit)
                 return
             self._record(outcome, round(time.monotonic() - started, 3), commit)
         if self.audit.last["status"] == "failed":
@@ -139,14 +145,17 @@ class Detector(StreamJob):
 
     def _windows(self, batch: DataFrame) -> DataFrame:
         """The scored windows, plus one row without a window for all messages without a time."""
-        groups = batch.groupBy(*USER_WINDOW)
-        windows = groups.agg(*features(self._approximate), F.max("batch_no").alias("batch_no"))
+        windows = batch.groupBy("batch_no", *USER_WINDOW).agg(*features(self._approximate))
         alerting = F.isnotnull("window_start") & is_alert(self._rules)
         return as_scored_windows(windows, self._rules).withColumn("is_alert", alerting)
 
+    def _place_of_next_batch(self) -> dict:
+        return {"all_batches_total": self.audit.count + self.empty_batches.count + 1}
+
     def _record(self, outcome: dict, duration_sec: float, commit: str) -> None:
         record = {
             **outcome,
+            **self._place_of_next_batch(),
             "duration_sec": duration_sec,
             "batches_total": self.audit.total("batches_total", 1),
             "messages_total": self.audit.total("messages_total", outcome["message_count"]),
@@ -159,20 +168,6 @@ class Detector(StreamJob):
             _log.info("batch_completed", extra={**batch, "duration_sec": duration_sec})
 
 
-class OutageDrill(Detector):
-    """A detector whose target refuses certain batches, to rehearse isolation and recovery."""
-
-    def __init__(self, folder: Location, target: Topic, refused: Collection[int]):
-        super().__init__(folder, target, isolate_failures=True)
-        self._refused = refused
-
-    def _publish(self, batch: DataFrame, commit: str) -> dict:
-        message = batch.select("batch_no").first()
-        if message and message.batch_no in self._refused:
-            raise ConnectionRefusedError(f"the alert topic refuses batch {message.batch_no}")
-        return super()._publish(batch, commit)
-
-
 def _audited_counts() -> list[Column]:
     timed = F.isnotnull("window_start")
     return [

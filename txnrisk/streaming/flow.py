@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from txnrisk.sources.alert_tables import AlertStore
 from txnrisk.sources.topics import Topic
 from txnrisk.storage.files import Location
 from txnrisk.storage.tables import Ledger
-from txnrisk.streaming.detection import BATCH_AUDIT, Detector
+from txnrisk.streaming.detection import BATCH_AUDIT, EMPTY_BATCH, Detector
+from txnrisk.streaming.job import Source, StreamJob, wait_for
 from txnrisk.streaming.loader import LOAD_COUNTS, Loader
 
 _log = logging.getLogger(__name__)
@@ -34,6 +35,40 @@ def send_alerts(alerts: DataFrame, topic: Topic, commit: str) -> int:
     return sent
 
 
+class SendLog(Ledger):
+    """A publisher's own record of how many messages it has sent, whether or not they arrived."""
+
+    def __init__(self, folder: Location):
+        layout = {"batch_no": "int", "messages_sent": "bigint", "batches_sent": "bigint"}
+        super().__init__(folder / "publisher/sends", layout)
+
+    def record(self, count: int, commit: str, batch_no: int | None = None) -> None:
+        self.append(dict(zip(self.layout, (batch_no, count, self.count + 1), strict=True)), commit)
+
+
+class Publisher(StreamJob):
+    """Sends captured messages on to a topic, batch by batch, for the flow in a folder."""
+
+    follows_batches = True
+
+    def __init__(self, folder: Location, target: Topic):
+        super().__init__(folder / "publisher")
+        self.sends = SendLog(folder)
+        self._target = target
+
+    def has_finished(self, commit: str) -> bool:
+        return self.sends.ends_with(commit)
+
+    def result(self) -> DataFrame:
+        return self.sends.read()
+
+    def process(self, batch: DataFrame, commit: str) -> None:
+        count, batch_no = batch.agg(F.count("*"), F.max("batch_no")).first()
+        self._target.publish(batch, commit)
+        self.sends.record(count, commit, batch_no)
+        _log.info("transactions_sent", extra={"count": count})
+
+
 class Screening:
     """A detector and a loader that share nothing but the alert topic, so each resumes on its own.
 
@@ -52,38 +87,74 @@ class Screening:
         self.detector = Detector(folder / "detector", alerts, rules, **detector_options)
         self.loader = Loader(folder / "loader", table)
 
-    def run(self, transactions: DataFrame) -> None:
-        """Take the messages that are there now all the way to the alert table."""
-        self.detector.run(transactions)
-        self.loader.run(self._alerts.stream())
+    def run(self, transactions: Source, every: str | None = None) -> None:
+        """Take messages all the way to the alert table: those there now, or on for ever."""
+        if every:
+            with self.running(transactions, every) as queries:
+                wait_for(queries, for_ever=True)
+        else:
+            self.detector.run(transactions)
+            self.loader.run(self._alerts.stream())
 
     @contextmanager
-    def running(self, transactions: DataFrame, every: str) -> Iterator[list[StreamingQuery]]:
+    def running(self, transactions: Source, every: str) -> Iterator[list[StreamingQuery]]:
         """Keep both jobs going during a block, which gets their queries in flow order."""
-        with ExitStack() as stack:
-            detecting = self.detector.start(transactions, every)
-            stack.callback(detecting.stop)
-            loading = self.loader.start(self._alerts.stream(), every)
-            stack.callback(loading.stop)
-            yield [detecting, loading]
+        with (
+            self.detector.running(transactions, every) as detecting,
+            self.loader.running(self._alerts.stream(), every) as loading,
+        ):
+            yield detecting + loading
+
+
+def _own_counts(folder: Location) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the publisher, the detector and the loader have each recorded per batch."""
+    audit = Ledger(folder / "detector/audit", BATCH_AUDIT).read()
+    empty = Ledger(folder / "detector/empty_batches", EMPTY_BATCH).read()
+    loaded = Ledger(folder / "loader/counts", LOAD_COUNTS).read()
+    return SendLog(folder).read(), audit.unionByName(empty, allowMissingColumns=True), loaded
 
 
 def read_counters(folder: Location) -> DataFrame:
-    """The ``total`` of each ``metric`` of the ``Screening`` that keeps its state in a folder.
+    """The ``total`` of each ``metric`` of the flow that keeps its state in a folder.
 
-    They come from the jobs' audit tables, so a restart neither resets them nor counts twice. Sent
-    messages are those that reached the detector, and errors are the alerts the loader rejected.
+    They come from the jobs' own tables, so a restart neither resets them nor counts twice. Messages
+    are counted where they are sent, batches include empty and failed ones, and errors are the
+    alerts that the table refused.
     """
-    audit = Ledger(folder / "detector/audit", BATCH_AUDIT).read()
-    counts = Ledger(folder / "loader/counts", LOAD_COUNTS).read()
-    detected = _totals(
-        audit,
-        messages_sent_total=F.sum("message_count"),
-        spark_batches_total=F.count("*"),
-        fraud_detected_total=F.sum("alert_count"),
+    sent, detected, loaded = _own_counts(folder)
+    errors = F.sum("db_errors")
+    batches = {"spark_batches_total": F.count("*"), "fraud_detected_total": F.sum("alert_count")}
+    return (
+        _totals(sent, messages_sent_total=F.sum("messages_sent"))
+        .union(_totals(detected, **batches))
+        .union(_totals(loaded, fraud_saved_total=F.sum("saved") - errors, db_errors_total=errors))
+    )
+
+
+def reconcile_counts(folder: Location) -> DataFrame:
+    """Per batch sent, where its messages and alerts went, for a flow whose jobs follow batches.
+
+    A batch of which nothing arrived has no number at the detector, so it is matched by its place.
+    """
+    sent, detected, loaded = _own_counts(folder)
+    in_same_place = F.col("batches_sent") == F.col("all_batches_total")
+    return (
+        sent.join(detected.drop("batch_no"), in_same_place, "left")
+        .join(loaded, "batch_no", "left")
+        .fillna(0)
+        .selectExpr(
+            "batch_no",
+            "messages_sent",
+            "message_count AS messages_received",
+            "messages_sent - message_count AS messages_lost",
+            "alert_count AS alerts_found",
+            "deliveries AS alerts_received",
+            "rejected AS alerts_rejected",
+            "db_errors",
+            "saved - db_errors AS alerts_saved",
+            "all_batches_total AS batches_total",
+        )
     )
-    loaded = _totals(counts, fraud_saved_total=F.sum("saved"), db_errors_total=F.sum("rejected"))
-    return detected.union(loaded)
 
 
 def _totals(batches: DataFrame, **metrics: Column) -> DataFrame:

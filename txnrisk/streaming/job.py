@@ -1,9 +1,9 @@
 """What all streaming jobs share: a checkpoint, named commits and safe repetition of a batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 from typing import Self
 
@@ -13,8 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.columns import with_constant
 from txnrisk.operators.skew import HOT_KEY_ROWS_SETTING
+from txnrisk.sources.captures import BatchQueue, Capture
 from txnrisk.storage.files import Location
-from txnrisk.storage.workspace import runs_on_one_machine
+from txnrisk.storage.workspace import runs_on_one_machine, temporary_snapshots
+
+# What a job reads: a stream of messages, such as a broker's, a captured topic, or a queue.
+Source = DataFrame | Capture | BatchQueue
 
 # Used unless the session says otherwise.
 _DEFAULT_SETTINGS = {
@@ -28,6 +32,9 @@ _DEFAULT_SETTINGS = {
     HOT_KEY_ROWS_SETTING: "100000",
 }
 
+# A batch without data would move the watermark on, so that a pause could make rows late.
+_FIXED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # For checkpoints on a local disk, where Hadoop already keeps checksums and where Spark's usual way
 # of renaming starts several shell processes per file.
 _LOCAL_DISK_SETTINGS = {
@@ -50,6 +57,10 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # True if the result depends on where batches end. Those of a capture then follow ``batch_no``.
+    follows_batches = False
+    # True if the job holds back results that only a further batch brings out.
+    needs_closing_batch = False
 
     def __init__(self, folder: Location):
         self.folder = folder
@@ -79,9 +90,39 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         return settings
 
-    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job: at the interval ``every`` for ever, or else until it has caught up."""
+    def run(self, source: Source, every: str | None = None) -> Self:
+        """Handle all messages that are there now, or go on for ever at the interval ``every``.
+
+        Returns the job for its tables.
+        """
+        with self.running(source, every) as queries:
+            wait_for(queries, for_ever=bool(every))
+        return self
+
+    @contextmanager
+    def running(self, source: Source, every: str | None = None) -> Iterator[list[StreamingQuery]]:
+        """Keep the job going during a block, which gets its queries in flow order."""
+        with ExitStack() as stack:
+            feeding = []
+            if isinstance(source, Capture) and self.follows_batches:
+                capture, source = source, BatchQueue(self.folder / "queue")
+                sorter = _BatchSorter(self.folder / "arrivals", source)
+                if capture.location.is_file():
+                    source.put(capture.read(), "capture")
+                elif every and not capture.is_complete:
+                    arrivals = capture.stream(bounded=False)
+                    feeding = stack.enter_context(sorter.running(arrivals, every))
+                else:
+                    sorter.run(capture.stream(bounded=False))
+                if capture.is_complete and self.needs_closing_batch:
+                    source.close()
+            query = self._start(source, every)
+            stack.callback(query.stop)
+            yield [*feeding, query]
+
+    def _start(self, source: Source, every: str | None) -> StreamingQuery:
         query_id: Future[str] = Future()
+        is_queue = isinstance(source, BatchQueue)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Batch ids begin again with a new checkpoint, and so does the query id.
@@ -89,21 +130,55 @@ class StreamJob(ABC):
             if self.has_finished(commit):
                 # Stateful operators commit their state only when their output is read.
                 batch.write.format("noop").mode("append").save()
-                return
-            self.process(_numbered(batch, batch_id), commit)
-
-        prepared = self.prepare(messages)
+            else:
+                with temporary_snapshots():
+                    self.process(_numbered(batch, batch_id), commit)
+            if is_queue:
+                source.taken(batch_id)
+
+        if is_queue:
+            source.release()
+            every = every or "0 seconds"
+        prepared = self.prepare(source if isinstance(source, DataFrame) else source.stream())
         writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(handle)
         paced = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(messages.sparkSession, self.settings()):
+        with _settings(prepared.sparkSession, self.settings()):
             query = paced.start(checkpointLocation=str(self.folder / "checkpoint"))
         query_id.set_result(str(query.id))
         return query
 
-    def run(self, messages: DataFrame) -> Self:
-        """Handle all messages that are there now, and return the job for its tables."""
-        self.start(messages).awaitTermination()
-        return self
+
+class _BatchSorter(StreamJob):
+    """Puts the files that have appeared in a captured topic into a queue, sorted into batches."""
+
+    def __init__(self, folder: Location, queue: BatchQueue):
+        super().__init__(folder)
+        self._queue = queue
+
+    def has_finished(self, commit: str) -> bool:
+        return self._queue.has(commit)
+
+    def result(self) -> DataFrame:
+        return self._queue.stream()
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        # Wrapped up, so that messages without a batch_no are not given one of this job's.
+        return messages.select(F.struct("*").alias("message"))
+
+    def process(self, batch: DataFrame, commit: str) -> None:
+        self._queue.put(batch.select("message.*"), commit)
+
+
+def wait_for(queries: Sequence[StreamingQuery], for_ever: bool = False) -> None:
+    """Wait until each query in turn has caught up, or else until one stops. Raises their errors."""
+    while for_ever and all(query.isActive for query in queries):
+        queries[-1].awaitTermination(1)
+    for query in queries:
+        # The first wait can be ended by a trigger that had looked for data before it began.
+        for _ in range(0 if for_ever else 2):
+            query.processAllAvailable()
+        if not query.isActive:
+            query.awaitTermination()
 
 
 def batch_id_of(commit: str) -> int:
@@ -120,14 +195,18 @@ def _numbered(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set what the session leaves unset, just long enough for a starting query to copy it."""
+def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply the fixed settings and the defaults, just while a starting query copies them."""
     with _STARTING:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in (*defaults, *_FIXED_SETTINGS)}
+        unset = {key: value for key, value in defaults.items() if before[key] is None}
+        for key, value in (unset | _FIXED_SETTINGS).items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -1,13 +1,15 @@
 """The jobs that read the alert topic: the loader and its receipt log."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnrisk.operators.loading import OUTCOMES, distinct_messages, judge_alerts, receipts
-from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
+from txnrisk.schemas import MESSAGE, MESSAGE_ID, STORED_ALERT, pick
 from txnrisk.sources.alert_tables import AlertStore, Delivery, MessageTable
+from txnrisk.sources.retries import PAUSES, retrying
 from txnrisk.storage.files import Location
 from txnrisk.storage.tables import KeyedTable, Ledger
 from txnrisk.storage.workspace import cached
@@ -19,20 +21,35 @@ LOAD_COUNTS = {
     "batch_no": "int",
     **dict.fromkeys(["deliveries", *OUTCOMES, "redelivered"], "bigint"),
     **{f"{outcome}_total": "bigint" for outcome in OUTCOMES},
+    "db_errors": "bigint",
 }
 
 
 class Loader(StreamJob):
     """Stores flagged alerts in a table. A bad message never stops the others.
 
-    Rejected messages go to ``quarantine`` with their payload and the reason. ``counts`` gets one
-    row per non-empty batch, with running totals.
+    Rejected messages go to ``quarantine`` with their payload and the reason. Saved ones that the
+    table would not take go to ``refused`` with its error. A lost connection is tried again after
+    each of the ``pauses``. ``counts`` gets one row per non-empty batch, with running totals;
+    ``db_errors`` is the refused part of ``saved``. The table is the same whether or not the loader
+    ``follows_batches``.
     """
 
-    def __init__(self, folder: Location, table: AlertStore):
+    def __init__(
+        self,
+        folder: Location,
+        table: AlertStore,
+        *,
+        follows_batches: bool = False,
+        pauses: Sequence[float] = PAUSES,
+    ):
         super().__init__(folder)
         self.table = table
+        self.follows_batches |= follows_batches
+        self._pauses = pauses
         self.quarantine = MessageTable(folder / "quarantine", {**MESSAGE, "reason": "string"})
+        refusal = {**pick(MESSAGE, *MESSAGE_ID, "appended_at"), **STORED_ALERT, "refusal": "string"}
+        self.refused = MessageTable(folder / "refused", refusal)
         self.counts = Ledger(folder / "counts", LOAD_COUNTS)
 
     def has_finished(self, commit: str) -> bool:
@@ -58,15 +75,23 @@ class Loader(StreamJob):
             if not found.messages:
                 return
             delivery = Delivery(commit, found.messages, found.first, found.last)
-            if found.saved:
-                self.table.store(judged.where(outcome == "saved"), delivery)
+            errors = self._store(judged.where(outcome == "saved"), delivery) if found.saved else 0
             if found.rejected:
                 self.quarantine.store(judged.where(outcome == "rejected"), delivery)
-        self._record(found, commit)
-
-    def _record(self, found: Row, commit: str) -> None:
+        self._record(found, errors, commit)
+
+    def _store(self, alerts: DataFrame, delivery: Delivery) -> int:
+        """Hand alerts to the table, set aside those that it refuses and return their number."""
+        refused = retrying(lambda: self.table.store(alerts, delivery), self._pauses)
+        count = 0 if refused is None else refused.count()
+        if count:
+            self.refused.store(refused, delivery)
+            _log.error("db_insert_failed", extra={"count": count})
+        return count
+
+    def _record(self, found: Row, db_errors: int, commit: str) -> None:
         record = {name: found[name] for name in ("batch_no", "deliveries", *OUTCOMES)}
-        record["redelivered"] = found.deliveries - found.messages
+        record |= {"redelivered": found.deliveries - found.messages, "db_errors": db_errors}
         for name in OUTCOMES:
             record[f"{name}_total"] = self.counts.total(f"{name}_total", found[name])
         self.counts.append(record, commit)

@@ -39,7 +39,7 @@ class ModelScorer(StreamJob):
         fields = ["transaction_id", *PAYMENT_FIELDS]
         timed = decode_transactions(messages, fields).where(filled("event_time"))
         flagged = timed.withColumn("high_value_flag", flag(F.col("amount") > self._amount_limit))
-        return self._model.score(flagged).select(*self.scores.layout)
+        return flagged.select(*MESSAGE_ID, *fields, "high_value_flag")
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        self.scores.append(batch, commit)
+        self.scores.append(self._model.score(batch), commit)

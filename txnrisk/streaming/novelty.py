@@ -1,33 +1,50 @@
 """Jobs that let only the first message of its kind through."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled
+from txnrisk.functions.times import MINUTE, seconds, time_literal
+from txnrisk.operators.cooldown import spaced_moments
 from txnrisk.operators.messages import decode_transactions
+from txnrisk.operators.skew import lookup
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, TRANSACTION, pick
-from txnrisk.storage.files import Location
-from txnrisk.storage.tables import Table, write_once
+from txnrisk.storage.files import Location, Owned
+from txnrisk.storage.tables import Ledger, Table, shelf_of
 from txnrisk.storage.workspace import Snapshot
 from txnrisk.streaming.job import StreamJob
 
 _ARRIVAL = ("batch_no", "appended_at", *MESSAGE_ID)
+_DECODED = {**TRANSACTION, "event_time": "timestamp_ntz"}
+
+
+def _timed_messages(messages: DataFrame) -> DataFrame:
+    """``event_id`` and the whole decoded ``message``, which sorts by arrival."""
+    timed = decode_transactions(messages).where(filled("event_time"))
+    return timed.select("event_id", F.struct(*_ARRIVAL, *_DECODED).alias("message"))
+
+
+def _first_message() -> Column:
+    return F.min("message").alias("message")
 
 
 class Deduplicator(StreamJob):
     """Appends to ``passed`` the first timed message of each event id, and all without one.
 
-    ``dropDuplicates`` would keep an arbitrary one of a batch's messages and send all resends of an
-    event to one task. A running minimum is exact, and collapses resends before the shuffle. They
-    are recognised however late they come, so the state grows with the number of events.
+    Resends are recognised however late they come, so the state grows with the events. It holds only
+    each id and a count, while the messages flow past it. An event is new if all of its count comes
+    from the batch at hand. ``dropDuplicates`` would keep an arbitrary one of that batch's messages,
+    and would send all resends of an event to one task.
     """
 
     output_mode = "update"
+    follows_batches = True
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        place = pick(MESSAGE, *MESSAGE_ID, "batch_no")
-        layout = {**place, **TRANSACTION, "event_time": "timestamp_ntz"}
+        layout = {**pick(MESSAGE, *MESSAGE_ID, "batch_no"), **_DECODED}
         self.passed = Table(folder / "passed", layout)
 
     def has_finished(self, commit: str) -> bool:
@@ -37,38 +54,110 @@ class Deduplicator(StreamJob):
         return self.passed.read()
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        values = [name for name in TRANSACTION if name != "event_id"]
-        # In a stream, current_timestamp is the batch's start, also when the batch is repeated.
-        events = (
-            decode_transactions(messages)
-            .where(filled("event_time"))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("event_id", F.when(F.isnull("event_id"), F.struct(*MESSAGE_ID)).alias("place"))
-            .agg(
-                F.min(F.struct("batch_time", *_ARRIVAL, *values, "event_time")).alias("first"),
-                F.max("batch_time").alias("last_batch_time"),
-            )
+        named = decode_transactions(messages, ["event_id"]).where(filled("event_id", "event_time"))
+        counted = named.groupBy("event_id").agg(F.count("*").alias("sent"))
+        return _timed_messages(messages).unionByName(counted, allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, commit: str) -> None:
+        place = F.struct(*[f"message.{name}" for name in MESSAGE_ID])
+        events = batch.groupBy("event_id", F.when(F.isnull("event_id"), place)).agg(
+            _first_message(), (F.count("message") < F.max("sent")).alias("is_known")
         )
-        new = events.where(F.col("first.batch_time") == F.col("last_batch_time"))
-        return new.select("event_id", "first.*")
+        self.passed.append(events.where("is_known IS NOT true").select("message.*"), commit)
+
+
+class BoundedDeduplicator(StreamJob):
+    """Appends to ``passed`` each timed message, unless its event id passed within the horizon.
+
+    The horizon is measured between arrival times, and a dropped message does not renew it. Messages
+    without an event id all pass. After each batch ``remembered`` gets a new version without the ids
+    whose horizon lies behind the newest arrival, so the memory does not grow with the stream's age.
+    """
+
+    follows_batches = True
+
+    def __init__(self, folder: Location, horizon_seconds: int = 15 * MINUTE):
+        super().__init__(folder)
+        self._horizon = seconds(horizon_seconds)
+        layout = {**pick(MESSAGE, *MESSAGE_ID, "batch_no", "appended_at"), **_DECODED}
+        self.passed = Table(folder / "passed", layout)
+        self._versions = Table(folder / "memory", {"event_id": "string", "until": "timestamp_ntz"})
+        self._progress = Ledger(folder / "progress", {"newest": "string"})
+        self._own_version: Owned | None = None
+
+    def has_finished(self, commit: str) -> bool:
+        return self._progress.ends_with(commit)
+
+    def result(self) -> DataFrame:
+        return self.passed.read()
+
+    def remembered(self) -> DataFrame:
+        """Each remembered ``event_id``, and the time ``until`` which its messages are dropped."""
+        return self._versions.read([self._progress.last["commit"]] if self._progress.last else [])
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return _timed_messages(messages).select("*", "message.appended_at")
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        self.passed.append(batch, commit)
+        with Snapshot(batch, newest=F.max("appended_at")) as arrived:
+            if not arrived.count:
+                return
+            self._pass_on(arrived, commit)
+        newest = max(arrived.measured["newest"].isoformat(), self._progress.last.get("newest", ""))
+        passed = self.passed.read([commit]).where(filled("event_id"))
+        remembered = (
+            self.remembered()
+            .union(passed.select("event_id", F.col("appended_at") + self._horizon))
+            .where(F.col("until") >= time_literal(datetime.fromisoformat(newest)))
+            .groupBy("event_id")
+            .agg(F.max("until").alias("until"))
+        )
+        outdated, self._own_version = self._own_version, self._versions.append(remembered, commit)
+        self._progress.append({"newest": newest}, commit)
+        if outdated:
+            outdated.discard()
+
+    def _pass_on(self, arrived: Snapshot, commit: str) -> None:
+        known = arrived.narrow(self.remembered(), "event_id")
+        named = arrived.rows.where(filled("event_id"))
+        free = lookup(named, known, ["event_id"], "left", arrived.is_small).where(
+            "until IS NULL OR appended_at > until"
+        )
+        recurs = (F.max("appended_at") > F.min("appended_at") + self._horizon).alias("recurs")
+        events = free.groupBy("event_id").agg(_first_message(), recurs)
+        with Snapshot(events, recurring=F.count_if("recurs")) as first:
+            passing = arrived.rows.where(F.isnull("event_id")).select("message")
+            passing = passing.union(first.rows.where("NOT recurs").select("message"))
+            if first.measured["recurring"]:
+                recurring = first.rows.where("recurs").select("event_id")
+                resent = lookup(free, recurring, ["event_id"], "semi", first.is_small)
+                passing = passing.union(self._one_per_horizon(resent))
+            self.passed.append(passing.select("message.*"), commit)
+
+    def _one_per_horizon(self, resent: DataFrame) -> DataFrame:
+        """The messages that pass, of events that one batch holds for longer than the horizon."""
+        moments = resent.groupBy("event_id", "appended_at").agg(_first_message())
+        gap = self._horizon + F.expr("INTERVAL 1 MICROSECOND")
+        chosen = spaced_moments(moments, "event_id", "appended_at", gap)
+        return moments.join(chosen, chosen.columns, "semi").select("message")
 
 
 class NewCountries(StreamJob):
     """Appends to ``reports`` a known user's first payment from a country new to their history.
 
     The history is taken from ``archive`` once, when the job's folder is first used. The reports
-    themselves are the job's memory of what it has reported.
+    themselves are the job's memory of what it has reported. A batch reads only its users' shelves.
     """
 
+    follows_batches = True
     _PAIR = ("user_id", "country")
 
     def __init__(self, folder: Location, archive: DataFrame):
         super().__init__(folder)
         pairs = archive.select(*self._PAIR).where(filled(*self._PAIR)).distinct()
-        self._history = write_once(pairs, folder / "history")
+        shelf = shelf_of("user_id")
+        self._history = Table(folder / "history", pick(TRANSACTION, *self._PAIR), shelf)
+        self._history.append(pairs.repartition(shelf), "archive")
         layout = {
             **pick(TRANSACTION, *self._PAIR),
             **pick(MESSAGE, *MESSAGE_ID),
@@ -76,7 +165,7 @@ class NewCountries(StreamJob):
             "event_time": "timestamp_ntz",
             "known_countries": "bigint",
         }
-        self.reports = Table(folder / "reports", layout)
+        self.reports = Table(folder / "reports", layout, shelf)
 
     def has_finished(self, commit: str) -> bool:
         return self.reports.has(commit)
@@ -90,18 +179,19 @@ class NewCountries(StreamJob):
         return placed.select(*self._PAIR, message.alias("message"))
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        history = self._history.withColumn("in_history", F.lit(True))
-        reported = self.reports.read().select(*self._PAIR, F.lit(False).alias("in_history"))
-        first_message = F.min("message").alias("message")
         # A user has at most two rows per country here, however often they pay.
         known_countries = F.count_if("in_history").over(Window.partitionBy("user_id"))
-        with Snapshot(batch.groupBy(*self._PAIR).agg(first_message)) as pairs:
+        touched = F.collect_set(self.reports.shelf)
+        with Snapshot(batch.groupBy(*self._PAIR).agg(_first_message()), shelves=touched) as pairs:
+            shelves = pairs.measured["shelves"]
+            history = self._history.read(shelves=shelves).withColumn("in_history", F.lit(True))
+            reported = self.reports.read(shelves=shelves).select(*self._PAIR, F.lit(False))
             seen = pairs.narrow(history.union(reported), "user_id")
             news = (
                 pairs.rows.unionByName(seen, allowMissingColumns=True)
                 .repartition("user_id")
                 .groupBy(*self._PAIR)
-                .agg(first_message, F.bool_or("in_history").alias("in_history"))
+                .agg(_first_message(), F.bool_or("in_history").alias("in_history"))
                 .withColumn("known_countries", known_countries)
                 .where(F.isnull("in_history") & (F.col("known_countries") > 0))
             )

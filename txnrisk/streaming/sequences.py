@@ -2,6 +2,7 @@
 
 A per-key state function would pass all of a busy user's rows through one task. These jobs keep
 their memory in tables instead, so each batch can use the skew-proof operators of the batch jobs.
+The tables are shelved by user or by period, and a batch reads only the shelves that it touches.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from txnrisk.operators.skew import lookup, with_previous
 from txnrisk.rules import COUNTRY_CHANGE_SECONDS, CURRENT_RULES, RuleSet
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, pick
 from txnrisk.storage.files import Location
-from txnrisk.storage.tables import KeyedTable, Table
+from txnrisk.storage.tables import KeyedTable, Table, shelf_of
 from txnrisk.storage.workspace import Snapshot
 from txnrisk.streaming.job import StreamJob
 from txnrisk.streaming.windows import is_future
@@ -35,6 +36,7 @@ class CountryChanges(StreamJob):
     reports are never revised.
     """
 
+    follows_batches = True
     _ORDER = ("event_time", *MESSAGE_ID, "country")
 
     def __init__(self, folder: Location, within_seconds: int = COUNTRY_CHANGE_SECONDS):
@@ -55,6 +57,7 @@ class CountryChanges(StreamJob):
             keys=["user_id"],
             combine=[latest],
             spare_layers=_SPARE_LAYERS,
+            shelf=shelf_of("user_id"),
         )
 
     def has_finished(self, commit: str) -> bool:
@@ -69,12 +72,14 @@ class CountryChanges(StreamJob):
         return usable.select(*self.positions.layout)
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        with Snapshot(batch, "user_id") as payments:
+        with Snapshot(batch, "user_id", shelves=F.collect_set(self.positions.shelf)) as payments:
             self.reports.append(self._changes(payments), commit)
             self.positions.merge(payments.rows, commit)
 
     def _changes(self, payments: Snapshot) -> DataFrame:
-        positions = self.positions.read(only=lambda rows: payments.narrow(rows, "user_id"))
+        positions = self.positions.read(
+            lambda rows: payments.narrow(rows, "user_id"), payments.measured["shelves"]
+        )
         # At most one row like it per payment, so this is small if the batch is.
         remembered = positions.select("user_id", F.struct(*self._ORDER).alias("remembered"))
         placed = lookup(payments.rows, remembered, ["user_id"], "left", payments.is_small)
@@ -111,7 +116,7 @@ class CardTesting(StreamJob):
             "event_time": "timestamp_ntz",
         }
         sorted_out = {**payment, "is_probe": "boolean", "period": "bigint"}
-        self.payments = Table(folder / "payments", sorted_out)
+        self.payments = Table(folder / "payments", sorted_out, shelf_of("period"))
         layout = {**payment, "probe_count": "bigint", "first_probe_time": "timestamp_ntz"}
         combine = [
             F.max("probe_count").alias("probe_count"),
@@ -132,7 +137,7 @@ class CardTesting(StreamJob):
         return payments.withColumn("period", period).select(*self.payments.layout)
 
     def process(self, batch: DataFrame, commit: str) -> None:
-        with Snapshot(batch, first=F.min("period"), last=F.max("period")) as arrived:
+        with Snapshot(batch) as arrived:
             if not arrived.count:
                 return
             related = arrived.rows.unionByName(self._stored_near(arrived))
@@ -141,8 +146,9 @@ class CardTesting(StreamJob):
             self.payments.append(arrived.rows, commit)
 
     def _stored_near(self, arrived: Snapshot) -> DataFrame:
-        period, span = F.col("period"), arrived.measured
+        period = F.col("period")
         around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
         wanted = arrived.rows.select("user_id", around).distinct()
-        recent = self.payments.read().where(period.between(span["first"] - 1, span["last"] + 1))
+        shelves = arrived.rows.select(around).agg(F.collect_set(self.payments.shelf)).first()[0]
+        recent = self.payments.read(shelves=shelves)
         return lookup(recent, wanted, wanted.columns, "semi", arrived.is_small)

@@ -1,7 +1,8 @@
 """User windows that accumulate across micro-batches under a watermark, and the rows it excludes.
 
 Spark judges a batch's rows by the watermark that was in force during the batch before, which in
-turn comes from the batches before that one. A row is late if its window ended by then.
+turn comes from the batches before that one. A row is late if its window ended by then. The jobs run
+no batch without input, so neither a pause nor a restart moves that line.
 """
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,17 +27,12 @@ def is_future(tolerance: int = WATERMARK_DELAY_SECONDS) -> Column:
 class _WindowJob(StreamJob):
     """Scores windows in Spark's state store, which drops each one when the watermark passes it."""
 
-    def __init__(self, folder: Location, rules: RuleSet, delay_seconds: int, flush: bool):
+    follows_batches = True
+
+    def __init__(self, folder: Location, rules: RuleSet, delay_seconds: int):
         super().__init__(folder)
         self._rules = rules
         self._delay = delay_seconds
-        self._flush = flush
-
-    def settings(self) -> dict[str, str]:
-        return {
-            **super().settings(),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(self._flush).lower(),
-        }
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         event_time, length = F.col("event_time"), self._rules.window_seconds
@@ -62,19 +58,19 @@ class _WindowJob(StreamJob):
 class FinalAlerts(_WindowJob):
     """Writes each alert to ``alerts`` once, when its window closes.
 
-    With ``flush``, closed windows are written as soon as the stream falls idle, which also moves
-    the line for late rows up by one batch. Without it they wait for the next batch of messages, and
-    the result does not depend on pauses or restarts.
+    The windows that a batch closes are written with the next one. At the end of a complete capture,
+    one empty batch brings out the last of them.
     """
 
+    needs_closing_batch = True
+
     def __init__(
         self,
         folder: Location,
         rules: RuleSet = CURRENT_RULES,
         delay_seconds: int = WATERMARK_DELAY_SECONDS,
-        flush: bool = True,
     ):
-        super().__init__(folder, rules, delay_seconds, flush)
+        super().__init__(folder, rules, delay_seconds)
         self.alerts = Table(folder / "alerts", ALERT)
 
     def has_finished(self, commit: str) -> bool:
@@ -101,7 +97,7 @@ class AlertUpdates(_WindowJob):
         rules: RuleSet = CURRENT_RULES,
         delay_seconds: int = WATERMARK_DELAY_SECONDS,
     ):
-        super().__init__(folder, rules, delay_seconds, flush=False)
+        super().__init__(folder, rules, delay_seconds)
         layout = {**ALERT, "first_batch_no": "int", "last_batch_no": "int", "emissions": "bigint"}
         revised = [name for name in ALERT if name not in USER_WINDOW]
         combine = [
@@ -131,6 +127,7 @@ class ExcludedTransactions(StreamJob):
     The table holds whole messages and can be streamed into a ``Detector`` for rescoring.
     """
 
+    follows_batches = True
     _FIELDS = ("event_id", "user_id", "amount")
 
     def __init__(
