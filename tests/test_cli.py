@@ -4,11 +4,15 @@ import json
 
 import pytest
 
-from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, run_sql
+from tests.compare import STATEMENTS, assert_matches_sql, assert_same_rows, rows_of, run_sql
 from txnrisk.cli import main
 from txnrisk.models.scorecard import Scorecard
+from txnrisk.operators.messages import decode_alerts
 from txnrisk.plans.catalog import PLANS
+from txnrisk.schemas import ALERT, STORED_ALERT
+from txnrisk.sources import captures
 from txnrisk.sources.alert_tables import AlertTable, CurrentAlertTable
+from txnrisk.storage import tables
 
 
 def txnrisk(*words: str, **options: object) -> None:
@@ -21,7 +25,7 @@ def test_from_invented_transactions_to_the_alert_table(spark, folder, capsys):
     flow = {"source": transactions, "alerts": folder / "alerts", "state": folder / "state"}
     txnrisk("synthesize", rows=300, seed=5, target=invented)
     for commit in ("monday", "monday", "tuesday"):
-        txnrisk("publish", source=invented, target=transactions, commit=commit)
+        txnrisk("publish", source=invented, target=transactions, commit=commit, state=flow["state"])
         txnrisk("screen", **flow, target=table, amount_limit=6000)
 
     assert capsys.readouterr().out.splitlines() == [f"sent {n} messages" for n in (300, 0, 300)]
@@ -40,6 +44,33 @@ def test_from_invented_transactions_to_the_alert_table(spark, folder, capsys):
     }
 
 
+@pytest.mark.parametrize("name", ["detect", "screen", "final-alerts", "late-transactions"])
+def test_commands_follow_batch_numbers_under_any_byte_limit(
+    side_by_side, spark, folder, sample_dir, monkeypatch, name
+):
+    for module in (captures, tables):
+        monkeypatch.setattr(module, "max_batch_bytes", lambda spark: 1)
+
+    def run(command: str) -> int:
+        source, state, target = (folder / f"{command}-{part}" for part in ("in", "state", "out"))
+        topic = spark.read.parquet(f"{sample_dir}/transaction_messages.parquet")
+        topic.repartition(3).write.parquet(str(source))
+        if command == "detect":
+            txnrisk(command, source=source, state=state, target=target)
+            plan, result = "replay_failed_batches", decode_alerts(spark.read.parquet(str(target)))
+            result = result.select("batch_no", *ALERT)
+        elif command == "screen":
+            txnrisk(command, source=source, state=state, alerts=folder / "alerts", target=target)
+            plan, result = "screen_end_to_end", AlertTable(target).read().select(*STORED_ALERT)
+        else:
+            txnrisk("watch", command, "--end-of-input", source=source, state=state, export=target)
+            plan, result = f"stream_{command.replace('-', '_')}", spark.read.parquet(str(target))
+            result = result.drop("topic", "appended_at", "msg_key", "msg_value")
+        return assert_matches_sql(result, STATEMENTS[plan], sample_dir)
+
+    assert side_by_side(run) > 0
+
+
 def test_loading_with_one_row_per_window(folder, awkward_dir):
     txnrisk(
         "load",
@@ -77,7 +108,8 @@ def test_training_leaves_a_model_and_reports_its_quality(folder, sample_dir, cap
         target=folder,
     )
     assert json.loads(capsys.readouterr().out)["roc_area"] >= 0.9
-    countries = Scorecard.load(folder / "model").points["country"]
+    points = Scorecard.load(folder / "model").points
+    countries = dict(rows_of(points.where("feature = 'country'").select("value", "points")))
     assert countries["NG"] > countries["US"]
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of, run_sql
+from txnrisk.models.anomalies import with_rarity
 from txnrisk.models.calibration import calibrate_scores, fit_rule_weights
 from txnrisk.models.payments import received_before, train_and_test, train_on_own_fields
 from txnrisk.models.scorecard import Scorecard
@@ -100,7 +101,8 @@ def test_a_scorecard_is_fitted_once_and_gives_unknown_values_no_points(spark, fo
     features = {"country": "country"}
     training = examples(*[("", 1), ('"é"', 0)] * 20)
     model = Scorecard.train(training, features, folder / "model")
-    assert model.points["country"][""] > 0 > model.points["country"]['"é"']
+    points = dict(rows_of(model.points.select("value", "points")))
+    assert points[""] > 0 > points['"é"']
     assert Scorecard.train(examples(), features, folder / "model") == model
 
     unknown = model.score(examples(("ZZ", None), (None, None))).select("fraud_probability")
@@ -109,6 +111,61 @@ def test_a_scorecard_is_fitted_once_and_gives_unknown_values_no_points(spark, fo
     assert set(rows_of(untrained.score(training).select("fraud_probability"))) == {(0.5,)}
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_rare_fraudulent_value_scores_high_among_many_commoner_ones(
+    spark, folder, request, is_large
+):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    common = spark.range(300_000).selectExpr("string(id % 1500)", "int(id < 6000)")
+    examples = common.union(spark.range(90).selectExpr("'rare'", "1")).toDF("country", "is_fraud")
+    model = Scorecard.train(examples, {"country": "country"}, folder / "model")
+    scores = dict(rows_of(model.score(examples.select("country").distinct())))
+    assert model.points.count() == 1501
+    assert scores.pop("rare") > 0.9
+    assert max(scores.values()) < 0.03
+
+
+def test_no_two_values_share_a_count_of_rarity(spark):
+    rows = spark.range(10_000).selectExpr(
+        "if(id < 3000, string(id), 'US') AS country", "string(NULL) AS merchant_category"
+    )
+    expected = [(math.log(10_001 / 2), 3000), (math.log(10_001 / 7001), 7000)]
+    assert_same_rows(with_rarity(rows).groupBy("rarity").count(), expected)
+
+
+def test_discovered_rules_count_the_examples_that_they_match_first(spark, data_dir):
+    rules = learning.discover_fraud_rules(spark, data_dir).sort("rule_no").collect()
+    statement = f"""
+        SELECT country, currency, merchant_category, if(isfinite(amount), amount, NULL) AS amount,
+            if(received_at < DATE '2025-03-11', 'train_', 'test_')
+                || if(is_fraud = 1, 'frauds', 'genuine') AS kind
+        FROM {sql.LABELLED_ROWS} t JOIN {sql.ARCHIVE_WINDOWS} w
+            ON w.user_id IS NOT DISTINCT FROM t.user_id AND w.window_start = t.window_start
+        WHERE fraud_score < 2 AND is_fraud IS NOT NULL"""
+    left = examples = run_sql(statement, data_dir).to_pandas()
+    for number, rule in enumerate(rules, start=1):
+        tests = {name: left[name].eq for name in ("country", "currency", "merchant_category")}
+        tests |= {"amount_above": left.amount.gt, "amount_up_to": left.amount.le}
+        met = [test(rule[name]) for name, test in tests.items() if rule[name] is not None]
+        matched, left = left[np.all(met, axis=0)], left[~np.all(met, axis=0)]
+        assert rule.rule_no == number
+        for kind in ("train_frauds", "train_genuine", "test_frauds", "test_genuine"):
+            assert rule[kind] == (matched.kind == kind).sum()
+        assert rule.train_frauds > rule.train_genuine
+        assert 100 * rule.train_frauds >= (examples.kind == "train_frauds").sum()
+    if data_dir.endswith("sf0.01"):
+        assert (left.kind == "train_frauds").sum() <= 0.6 * (examples.kind == "train_frauds").sum()
+
+
+def test_later_labels_affect_no_discovered_rule(spark, sample_dir, relabelled_dir):
+    honest, misled = (
+        learning.discover_fraud_rules(spark, folder).drop("test_frauds", "test_genuine")
+        for folder in (sample_dir, relabelled_dir)
+    )
+    assert_same_rows(misled, honest)
+
+
 def test_calibration_pools_the_scores_that_are_out_of_order(spark):
     outcomes = {0: [0, 0, 0, 0], 1: [1, 1], 2: [1, 0], 3: [0], 5: [1, None]}
     windows = [

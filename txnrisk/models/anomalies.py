@@ -3,7 +3,8 @@
 A window scores its summed surprise. For its amount and counts, that is the surprise of lying as far
 out in their distributions as it does (Li et al., "ECOD: Unsupervised Outlier Detection Using
 Empirical Cumulative Distribution Functions", 2022). For country and merchant category, it is the
-surprise of its rarest value. Every distribution is a histogram with a fixed number of bins.
+surprise of its rarest value, by the exact count of each. Amounts and counts are placed on a
+logarithmic scale with a fixed number of bins.
 """
 
 from collections.abc import Mapping
@@ -12,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import collection_literal
+from txnrisk.functions.columns import collection_literal, sum_if
+from txnrisk.operators.skew import lookup
 from txnrisk.storage.workspace import Snapshot
 
 # Per feature, whether unusually low values are suspicious too, as tiny amounts are.
@@ -24,12 +26,16 @@ _BINS_PER_DOUBLING = 8
 
 def with_rarity(transactions: DataFrame) -> DataFrame:
     """Add ``rarity``: the surprise of a payment's country and category among all payments."""
-    bins = {name: _hashed_bin(name) for name in _CATEGORIES}
-    surprises = (
-        _surprise(bins[name], counts, counts.sum())
-        for name, counts in _histograms(transactions, bins).items()
-    )
-    return transactions.withColumn("rarity", sum(surprises))
+    values = transactions.unpivot([], _CATEGORIES, "feature", "value").dropna()
+    totals = {name: sum_if(F.col("feature") == name, "count") for name in _CATEGORIES}
+    counts = Snapshot(values.groupBy("feature", "value").count(), **totals)
+    rated = transactions.withColumn("rarity", F.lit(0.0))
+    for name in _CATEGORIES:
+        surprise = F.ln((counts.measured[name] + 1) / (F.col("count") + 1))
+        own = counts.rows.where(F.col("feature") == name).select("value", surprise)
+        rated = lookup(rated, own.toDF(name, "surprise"), [name], "left", counts.is_small)
+        rated = rated.withColumn("rarity", F.expr("rarity + zeroifnull(surprise)")).drop("surprise")
+    return rated
 
 
 def score_anomalies(windows: DataFrame) -> DataFrame:
@@ -45,10 +51,6 @@ def score_anomalies(windows: DataFrame) -> DataFrame:
     return windows.withColumn("anomaly_score", score).drop("rarity")
 
 
-def _hashed_bin(name: str) -> Column:
-    return F.when(F.isnotnull(name), F.pmod(F.hash(name), F.lit(_BINS)))
-
-
 def _logarithmic_bin(name: str) -> Column:
     """NaN goes to the top bin, and anything below zero to the bottom one."""
     value = F.col(name)

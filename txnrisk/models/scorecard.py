@@ -2,46 +2,55 @@
 
 The points are the weights of a logistic regression. Since every feature is a category, equal
 examples are counted before the fit, whose iterations then cost the same for a terabyte as for a
-gigabyte. The result is a short JSON file that an analyst can read, and scoring with it is a plain
-column expression, on a table or on a stream.
+gigabyte. Every value that occurs earns points, however rare it is. They are saved as a table that
+an analyst can read, and scoring joins that table to the rows.
 """
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnrisk.functions.columns import collection_literal
+from txnrisk.operators.skew import lookup, scan, sum_of
 from txnrisk.storage.files import Location
-from txnrisk.storage.workspace import Snapshot
+from txnrisk.storage.workspace import Snapshot, fits_broadcast, temporary_snapshots
 
-_FILE = "scorecard.json"
-# Only a feature's most frequent values earn points. Rarer, unseen and null ones earn none.
-_VALUES_PER_FEATURE = 256
-_PENALTY = 0.001
-# Quality on held-out payments stops improving well before the loss has converged.
-_ITERATIONS = 25
+_SETTINGS = "scorecard.json"
+_POINTS = "points"
+# Points are held back as by a standard normal prior, which weighs the same against a value's own
+# examples however many others there are.
+_PRIOR_PRECISION = 1.0
+# The fit ends when the loss improves by less than this share, and not after a number of steps.
+_TOLERANCE = 1e-7
+_ANY_NUMBER_OF_STEPS = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Each feature's SQL, the ``points`` by feature and value, and the ``base`` they add to."""
+    """Each feature's SQL, the ``points`` by ``feature`` and ``value``, and their ``base``."""
 
     features: dict[str, str]
-    points: dict[str, dict[str, float]]
     base: float
+    points: DataFrame = field(compare=False)
+    is_small: bool = field(compare=False)
 
     @classmethod
     def train(cls, examples: DataFrame, features: Mapping[str, str], folder: Location) -> Self:
         """Fit and save rows labelled by ``is_fraud``, unless ``folder`` exists. Then load it."""
 
         def save(draft: Location) -> None:
-            (draft / _FILE).write_text(json.dumps(asdict(_fit(examples, features)), indent=2))
+            with temporary_snapshots():
+                base, points = _fit(examples, features)
+                points.write.parquet(str(draft / _POINTS))
+            settings = {"features": dict(features), "base": base}
+            (draft / _SETTINGS).write_text(json.dumps(settings, indent=2))
 
         folder.create_atomically(save)
         return cls.load(folder)
@@ -49,66 +58,72 @@ class Scorecard:
     @classmethod
     def load(cls, folder: Location) -> Self:
         """The scorecard that ``train`` saved in a folder."""
-        return cls(**json.loads((folder / _FILE).read_text()))
+        points = folder.spark.read.parquet(str(folder / _POINTS))
+        settings = json.loads((folder / _SETTINGS).read_text())
+        return cls(**settings, points=points, is_small=fits_broadcast(points))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``fraud_probability`` to rows that have the fields the features read."""
-        log_odds = F.lit(self.base)
-        for name, points in self.points.items():
-            by_value = collection_literal(points, "map<string, double>")
-            log_odds += F.zeroifnull(F.try_element_at(by_value, _value(self.features[name])))
-        return rows.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
+        """Add ``fraud_probability``. Null and unseen values earn no points."""
+        described = rows.withColumn("_values", _values(self.features))
+        scored = _look_up(described, list(self.features), self.points, "points", self.is_small)
+        log_odds = F.aggregate("_found", F.lit(self.base), lambda total, points: total + points)
+        return scored.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias("fraud_probability"))
 
 
-def _value(feature: str) -> Column:
-    return F.expr(feature).cast("string")
+def _values(features: Mapping[str, str]) -> Column:
+    return F.struct(*[F.expr(sql).cast("string").alias(name) for name, sql in features.items()])
 
 
-def _fit(examples: DataFrame, features: Mapping[str, str]) -> Scorecard:
-    described = [_value(sql).alias(name) for name, sql in features.items()]
-    counted = examples.groupBy(*described, "is_fraud").count()
+def _look_up(
+    rows: DataFrame, names: list[str], table: DataFrame, column: str, small: bool
+) -> DataFrame:
+    """Add ``_found``: the table's ``column`` for each of a row's ``_values`` that it lists."""
+    for name in names:
+        entries = table.where(F.col("feature") == name).select("value", column)
+        keyed = rows.withColumn("_value", F.col("_values")[name])
+        rows = lookup(keyed, entries.toDF("_value", f"_{name}"), ["_value"], "left", small)
+    return rows.withColumn("_found", F.array_compact(F.array(*[f"_{name}" for name in names])))
+
+
+def _fit(examples: DataFrame, features: Mapping[str, str]) -> tuple[float, DataFrame]:
+    names = list(features)
+    counted = examples.groupBy(_values(features).alias("_values"), "is_fraud").count()
     # One featureless example of each label keeps the fit defined when a label never occurs.
     both_labels = examples.sparkSession.range(0, 2, numPartitions=1)
     prior = both_labels.selectExpr("id AS is_fraud", "1 AS count")
+    training = Snapshot(counted.unionByName(prior, allowMissingColumns=True), total=F.sum("count"))
+    seen = Snapshot(
+        training.rows.select("_values.*").unpivot([], names, "feature", "value").dropna().distinct()
+    )
+    if not seen.count:
+        return 0.0, seen.rows.withColumn("points", F.lit(0.0))
+
+    before = {"place": sum_of(F.lit(1))}
+    places = Snapshot(scan(seen.rows, [], seen.rows.columns, before=before, at_most=seen.count))
+    placed = _look_up(training.rows, names, places.rows, "place", places.is_small)
     regression = LogisticRegression(
         labelCol="is_fraud",
         weightCol="count",
-        regParam=_PENALTY,
+        regParam=_PRIOR_PRECISION / training.measured["total"],
         standardization=False,
-        maxIter=_ITERATIONS,
-    )
-    with Snapshot(counted.unionByName(prior, allowMissingColumns=True)) as training:
-        values = _frequent_values(training.rows, list(features))
-        if not values:
-            return Scorecard(dict(features), points={}, base=0.0)
-        fitted = regression.fit(training.rows.select(_indicators(values), "is_fraud", "count"))
-    weights = iter(fitted.coefficients.toArray().tolist())
-    points = {name: {value: next(weights) for value in known} for name, known in values.items()}
-    return Scorecard(dict(features), points, fitted.intercept)
-
-
-def _frequent_values(counted: DataFrame, names: list[str]) -> dict[str, list[str]]:
-    """Each feature's values that will earn points, the most frequent first."""
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
-    leading = (
-        counted.unpivot("count", names, "feature", "value")
-        .dropna()
-        .groupBy("feature", "value")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= _VALUES_PER_FEATURE)
+        tol=_TOLERANCE,
+        maxIter=_ANY_NUMBER_OF_STEPS,
     )
-    values: dict[str, list[str]] = {}
-    for name, _, value in sorted(leading.select("feature", "place", "value").collect()):
-        values.setdefault(name, []).append(value)
-    return values
-
-
-def _indicators(values: Mapping[str, list[str]]) -> Column:
-    """A vector with one place for each of the values, holding 1 where the row has that value."""
-
-    def of_feature(name: str) -> Column:
-        known = collection_literal(values[name], "array<string>")
-        return F.transform(known, lambda value: value.eqNullSafe(F.col(name)).cast("double"))
-
-    return array_to_vector(F.concat(*map(of_feature, values))).alias("features")
+    vectors = Snapshot(placed.select("_found", "is_fraud", "count")).rows
+    fitted = regression.fit(vectors.withColumn("features", _indicators("_found", seen.count)))
+    weights = collection_literal(fitted.coefficients.toArray().tolist(), "array<double>")
+    by_place = both_labels.where("id = 0").select(F.posexplode(weights).alias("place", "points"))
+    return fitted.intercept, places.rows.join(by_place, "place").drop("place")
+
+
+def _indicators(places: str, size: int) -> Column:
+    """A sparse vector with ones at the places. Reading JSON is Spark SQL's one way to build it."""
+    fields = {
+        "type": F.lit(0),
+        "size": F.lit(size),
+        "indices": F.sort_array(places),
+        "values": F.array_repeat(F.lit(1.0), F.size(places)),
+    }
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    layout = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(vector)), layout)["vector"]

@@ -11,9 +11,9 @@ from txnrisk.storage.workspace import Snapshot
 
 # A spread below this is rounding noise in a constant.
 _LEAST_SPREAD = 1e-12
-# In standard deviations: the width of a grid cell, and the move below which a centre has settled.
-_CELL_WIDTH = 0.05
+# In standard deviations: the move below which a centre has settled, which alone ends the fit.
 _SETTLED = 0.001
+_ANY_NUMBER_OF_STEPS = 2**31 - 1
 
 
 def spending_habits(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
@@ -33,8 +33,7 @@ def spending_habits(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) ->
 def assign_segments(habits: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Add ``segment`` by k-means on standardised habits, keeping the tightest of several starts.
 
-    The centres are fitted to the number of users in each cell of a fine grid, so the iterations do
-    not grow with the users. Every user then goes to the centre nearest to their own point.
+    The centres are fitted to the exact distinct points, each weighted by its number of users.
     """
     axes = [
         F.ln("txn_count"),
@@ -53,11 +52,11 @@ def assign_segments(habits: DataFrame, segments: int = 5, starts: int = 3) -> Da
         (axis - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
         for axis, mean, spread in scales
     ]
-    cell = F.array(*[F.rint(coordinate / _CELL_WIDTH) * _CELL_WIDTH for coordinate in point])
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=_SETTLED)
-    with Snapshot(users.rows.groupBy(cell.alias("cell")).count()) as cells:
-        training = cells.rows.withColumn("features", array_to_vector(F.col("cell")))
+    placed = users.rows.withColumn("point", F.array(*point))
+    vector = array_to_vector(F.col("point"))
+    kmeans = KMeans(k=segments, weightCol="count", tol=_SETTLED, maxIter=_ANY_NUMBER_OF_STEPS)
+    with Snapshot(placed.groupBy("point").count()) as points:
+        training = points.rows.withColumn("features", vector)
         fits = kmeans.fit(training, [{kmeans.seed: seed} for seed in range(starts)])
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    placed = users.rows.withColumn("features", array_to_vector(F.array(*point)))
-    return best.transform(placed).drop("features")
+    best = min(fits, key=lambda fit: fit.summary.trainingCost).setPredictionCol("segment")
+    return best.transform(placed.withColumn("features", vector)).drop("point", "features")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnrisk.models import payments
 from txnrisk.models.anomalies import score_anomalies, with_rarity
 from txnrisk.models.calibration import calibrate_scores, fit_rule_weights
+from txnrisk.models.rule_lists import discover_rules
 from txnrisk.models.segments import assign_segments, spending_habits
 from txnrisk.operators.labels import labelled_windows
 from txnrisk.plans import shared_sql as sql
@@ -35,7 +36,16 @@ def stream_model_scoring(
     data, folder = Dataset(spark, data_dir), work_folder(spark, "model-scoring")
     early = data.table("card_transactions", tokens=True).where(payments.received_before(cutoff))
     model = payments.train_on_own_fields(early, data.table("fraud_labels"), folder / "model")
-    return ModelScorer(folder, model).run(data.stream("transaction_messages")).result()
+    return ModelScorer(folder, model).run(data.capture("transaction_messages")).result()
+
+
+def discover_fraud_rules(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """Learn readable rules for fraud that the current ones miss, and test them on later rows."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "rule-list")
+    trial = discover_rules(data.archive(tokens=True), data.table("fraud_labels"), cutoff, folder)
+    return trial.rules
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
