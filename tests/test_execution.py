@@ -1,19 +1,16 @@
 """The physical plans have the shape that lets them scale."""
 
-import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
-from tests.builders import arrow_table, topic
-from tests.compare import rows_of
+from tests.builders import arrow_table
 from txnrisk.plans.catalog import PLANS
 from txnrisk.schemas import MESSAGE
-from txnrisk.sources.captures import replay_batches
-from txnrisk.storage.files import Location
+from txnrisk.sources.captures import BatchQueue, Capture
+from txnrisk.storage import workspace
 
 
 @pytest.fixture
@@ -31,18 +28,6 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def values_per_batch(messages: DataFrame, folder: Location, value: Column) -> list[list[tuple]]:
-    """Replay the messages, and give each micro-batch's distinct values of an expression."""
-    seen = []
-    writer = replay_batches(messages, folder / "source").writeStream.foreachBatch(
-        lambda batch, batch_id: seen.append(rows_of(batch.select(value).distinct()))
-    )
-    query = writer.start(checkpointLocation=str(folder / "state"))
-    query.processAllAvailable()
-    query.stop()
-    return seen
-
-
 def test_scoring_reads_four_columns_and_aggregates_before_it_shuffles(explain):
     plan = explain("window_scores")
     columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
@@ -98,24 +83,32 @@ def test_only_a_file_that_cannot_be_split_is_shuffled_for_parsing(
     assert shuffles(capsys.readouterr().out) == expected
 
 
-def test_a_replayed_batch_from_a_single_file_is_shared_by_several_tasks(spark, folder):
-    payload = "CAST(sha2(CAST(id AS STRING), 512) AS BINARY) AS msg_value"
-    in_one_task = spark.range(0, 50_000, numPartitions=1).selectExpr("0 AS batch_no", payload)
-    messages = topic(spark).unionByName(in_one_task, allowMissingColumns=True)
-    (tasks,) = values_per_batch(messages, folder, F.spark_partition_id())
-    assert len(tasks) > 1
-
-
-def test_batches_of_more_files_than_spark_caches_stay_whole(spark, folder, tmp_path, configure):
-    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 100_000)
-    messages = topic(spark, ["{}"], ["{}"])
-    replay_batches(messages, folder / "source")
-    for batch in (tmp_path / "source").glob("batch=*"):
-        date = next(batch.glob("*.parquet")).stat().st_mtime
-        for number in range(10_000):
-            (batch / f"more-{number}").touch()
-            os.utime(batch / f"more-{number}", (date, date))
-    assert values_per_batch(messages, folder, F.col("batch_no")) == [[(0,)], [(1,)]]
+def test_a_large_batch_from_a_single_file_is_shared_by_several_tasks(folder, tmp_path):
+    pq.write_table(arrow_table([{"batch_no": 0}] * 100_000, MESSAGE), tmp_path / "capture")
+    BatchQueue(folder / "queue").put(Capture(folder / "capture").read(), "all")
+    assert len(list((tmp_path / "queue").rglob("*.parquet"))) > 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("name", "most"),
+    [("alert_evidence", 3), ("hops_from_known_fraud", 5), ("rule_set_backtest", 2)],
+)
+def test_passes_over_the_archive_without_broadcasts(
+    spark, sample_dir, folder, configure, monkeypatch, name, most
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(workspace, "fits_broadcast", lambda rows: pytest.fail("labels were read"))
+    PLANS[name](spark, sample_dir).write.parquet(str(folder / "result"))
+    assert 0 < "".join(plans).count("card_transactions.parquet") <= most
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -15,6 +15,8 @@ from txnrisk.operators.messages import (
 from txnrisk.operators.scoring import find_alerts
 from txnrisk.schemas import TRANSACTION
 
+BARE_WORDS = ("NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF")
+
 
 def assert_each_gives(spark, operator, columns, cases):
     """Each case is a payload followed by the values that ``columns`` must have for it."""
@@ -31,6 +33,9 @@ def test_fields_are_decoded_leniently_and_objects_strictly(spark):
         ({"User_Id": "ann", "amount": "NaN"}, None, NAN),
         ({"device": {"user_id": "ann"}, "amount": "-Infinity"}, None, -INF),
         ({"user_id": "a}b", "amount": "+INF"}, "a}b", None),
+        ({"user_id": "NaN INF Infinity", "amount": "Infinity"}, "NaN INF Infinity", INF),
+        *[(f'{{"user_id": "ann", "amount": {word}}}', None, None) for word in BARE_WORDS],
+        *[(f'{{"user_id": "ann", "other": [{word}]}}', None, None) for word in BARE_WORDS],
         (' {"user_id": "ann"}\n', "ann", None),
         ('{"user_id": "ann", "amount": 1', None, None),
         ('{"user_id": "ann", "device": {}', None, None),
@@ -92,6 +97,8 @@ def test_what_the_loader_does_with_an_alert(spark):
         (alert(high_value_flag=1.0), "rejected", "malformed"),
         (alert(txn_count="1"), "rejected", "malformed"),
         (alert(txn_count="NaN"), "rejected", "malformed"),
+        (alert(max_amount=NAN), "rejected", "malformed"),
+        (alert(note=-INF), "rejected", "malformed"),
         (alert(high_value_flag=0, fraud_probability="0.4"), "rejected", "malformed"),
         (json.dumps(alert())[:-1], "rejected", "malformed"),
         (None, "rejected", "malformed"),

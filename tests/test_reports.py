@@ -1,9 +1,16 @@
 """Reports on cases worked out by hand."""
 
+import math
+import random
 from datetime import date
+from fractions import Fraction
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import NAN, archive, at, frame, payment
 from tests.compare import assert_same_rows
+from txnrisk.functions.statistics import binomial_tail
 from txnrisk.operators.losses import find_compromised_merchants, sum_daily_losses
 from txnrisk.operators.patterns import find_double_charges
 from txnrisk.operators.traffic import audit_offsets
@@ -85,7 +92,31 @@ def test_the_merchant_before_the_fraud_stands_out_and_not_the_one_that_took_it(s
     assert_same_rows(
         merchants,
         [
-            ("skimmer", 2, 2, at(10), at(10), 1.0, 2**0.5),
-            ("bakery", 2, 0, None, None, 1.0, -(2**0.5)),
+            ("skimmer", 2, 2, at(10), at(10), 1.0, 0.25, False),
+            ("bakery", 2, 0, None, None, 1.0, 1.0, False),
         ],
     )
+
+
+@pytest.mark.parametrize("skimmers", [[], ["shop 7"]])
+def test_only_a_planted_skimmer_is_flagged_among_many_merchants(spark, skimmers):
+    draw, payments, victims = random.Random(0), [], []
+    for user in map(str, range(4000)):
+        shops = [f"shop {draw.randrange(300)}" for _ in range(3)]
+        payments += [payment(user, 10, merchant=shop) for shop in shops]
+        if draw.random() < (0.6 if set(shops) & set(skimmers) else 0.1):
+            victims.append(user)
+            payments.append(payment(user, 20, transaction_id=user))
+    merchants = find_compromised_merchants(archive(spark, payments), frauds(spark, *victims))
+    assert [row.merchant for row in merchants.where("is_compromised").collect()] == skimmers
+
+
+def test_binomial_tails_on_both_sides_of_the_mean(spark):
+    def exactly(least: int, trials: int) -> float:
+        ways = sum(math.comb(trials, k) * 7 ** (trials - k) for k in range(least, trials + 1))
+        return float(Fraction(ways, 8**trials))
+
+    cases = [(0, 1), (1, 1), (3, 20), (21, 21), *[(k, 2000) for k in (1, 240, 250, 251, 500)]]
+    rows = frame(spark, [{"k": k, "n": n} for k, n in cases], {"k": "bigint", "n": "bigint"})
+    tails = rows.withColumn("tail", binomial_tail(F.col("k"), F.col("n"), 1 / 8))
+    assert_same_rows(tails, [(*case, exactly(*case)) for case in cases])

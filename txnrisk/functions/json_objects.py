@@ -1,8 +1,8 @@
 """Strict reading of JSON objects out of text that may be anything.
 
 ``from_json`` alone is too forgiving: it stops reading at the first closing brace, and it reports a
-broken document and one mistyped field in the same way. The bare words NaN and Infinity do count as
-numbers, because Python's JSON writer produces them.
+broken document and one mistyped field in the same way. It also takes bare words such as NaN for
+numbers, unless it is told to refuse the quoted "NaN" as well.
 """
 
 from collections.abc import Mapping
@@ -10,10 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import any_of
 from txnrisk.schemas import ddl
 
 _UNFIT = "_unfit_text"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNFIT}
+_STRICT_OPTIONS = {**_OPTIONS, "allowNonNumericNumbers": "false"}
+_NUMBER_WORDS = ("NaN", "INF", "Infinity")
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # Spellings that Spark reads as infinite although no writer of our messages uses them.
 _FOREIGN_INFINITIES = ("+INF", "-INF", "+Infinity")
 
@@ -31,15 +35,17 @@ def fits_layout(parsed: Column) -> Column:
 def is_object(text: Column, parsed_cleanly: Column) -> Column:
     """True if the text is exactly one JSON object in valid UTF-8; never null.
 
-    Text that ``parsed_cleanly`` and whose only closing brace is its last byte needs no second look.
-    The rest is parsed again inside a list, followed by its own hash: the list comes out as those
-    two items only if nothing is missing from the object and nothing trails it.
+    Text that ``parsed_cleanly`` needs no second look if its only closing brace is its last byte and
+    it has no word for a number. The rest is parsed again, strictly, inside a list and followed by
+    its own hash: the list comes out as those two items only if the object is whole and nothing
+    trails it.
     """
     flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    plain = flat & ~any_of(text.contains(word) for word in _NUMBER_WORDS)
     seal = F.xxhash64(text).cast("string")
-    items = F.from_json(F.format_string("[%s,%s]", text, seal), "array<string>", _OPTIONS)
+    items = F.from_json(F.format_string("[%s,%s]", text, seal), "array<string>", _STRICT_OPTIONS)
     sealed = text.rlike(r"^\s*\{") & (F.get(items, 1) == seal)
-    return F.coalesce(F.is_valid_utf8(text) & ((parsed_cleanly & flat) | sealed), F.lit(False))
+    return F.coalesce(F.is_valid_utf8(text) & ((parsed_cleanly & plain) | sealed), F.lit(False))
 
 
 def wire_double(parsed: Column, text: Column, key: str) -> Column:
@@ -51,8 +57,22 @@ def wire_double(parsed: Column, text: Column, key: str) -> Column:
 
 
 def parse_entries(text: Column) -> Column:
-    """A map from every top-level key to its value as a VARIANT; null for broken text."""
-    return F.from_json(text, "map<string, variant>", _OPTIONS)
+    """A map from every top-level key to its value as a VARIANT; null for broken text.
+
+    It is null as well if a nested key is doubled, which a VARIANT cannot hold.
+    """
+    return F.from_json(text, "map<string, variant>", _STRICT_OPTIONS)
+
+
+def outline_entries(text: Column) -> Column:
+    """``parse_entries`` for any sound object, with its strings, objects and arrays left empty."""
+    emptied = F.regexp_replace(text, rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")', "$1$2$3")
+
+    def outline(key: Column, value: Column) -> Column:
+        hollow = F.when(value == "", '""').when(value.startswith("{"), "{}")
+        return F.try_parse_json(hollow.when(value.startswith("["), "[]").otherwise(value))
+
+    return F.transform_values(F.from_json(emptied, "map<string, string>", _OPTIONS), outline)
 
 
 def json_type(variant_schema: Column) -> Column:

@@ -10,7 +10,7 @@ from txnrisk.operators.scoring import SCORED_FIELDS, as_scored_windows, features
 from txnrisk.operators.skew import lookup, row_token
 from txnrisk.rules import CURRENT_RULES, RuleSet
 from txnrisk.schemas import USER_WINDOW
-from txnrisk.storage.workspace import fits_broadcast
+from txnrisk.storage.workspace import table_fits_broadcast
 
 
 def decided(labels: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def with_labels(
     """The ``keep`` columns of the transactions, with ``is_fraud`` where it is decided."""
     narrow = transactions.select(*dict.fromkeys(["transaction_id", *keep]), row_token(transactions))
     known = decided(labels)
-    labelled = lookup(narrow, known, ["transaction_id"], how, fits_broadcast(known))
+    labelled = lookup(narrow, known, ["transaction_id"], how, table_fits_broadcast(known))
     return labelled.select(*keep, "is_fraud")
 
 

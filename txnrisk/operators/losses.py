@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled, is_positive, sum_if
+from txnrisk.functions.statistics import binomial_tail
 from txnrisk.operators.currency import with_usd_rate
 from txnrisk.operators.labels import confirmed_fraud
 from txnrisk.operators.scoring import find_alerts, in_windows
@@ -45,12 +46,16 @@ def sum_daily_losses(
     )
 
 
-def find_compromised_merchants(transactions: DataFrame, labels: DataFrame) -> DataFrame:
+def find_compromised_merchants(
+    transactions: DataFrame, labels: DataFrame, false_alarm_risk: float = 0.01
+) -> DataFrame:
     """Per merchant, how many of its customers went on to suffer their first confirmed fraud.
 
     Cards are misused in one place but stolen in another, which shows as an earlier purchase that
-    many victims share. Only customers who came before any fraud of their own count. ``surprise`` is
-    the excess of victims over the share among all merchants' customers, in standard deviations.
+    many victims share. Only customers who came before any fraud of their own count. ``chance`` is
+    the probability of at least so many victims at the share among all merchants' customers. A
+    merchant ``is_compromised`` if that is small even for the most extreme of so many merchants
+    (Bonferroni), so that random traffic flags any at all with at most the ``false_alarm_risk``.
     """
     known = transactions.where(filled("user_id"))
     victims = Snapshot(
@@ -76,7 +81,8 @@ def find_compromised_merchants(transactions: DataFrame, labels: DataFrame) -> Da
         ),
         share=F.try_divide(F.sum("victim_count"), F.sum("customer_count")),
     )
-    share = F.lit(merchants.measured["share"]).cast("double")
-    expected = F.col("customer_count") * share
-    surprise = F.try_divide(F.col("victim_count") - expected, F.sqrt(expected * (1 - share)))
-    return merchants.rows.withColumns({"expected_victims": expected, "surprise": surprise})
+    share, customers = merchants.measured["share"] or 0.0, F.col("customer_count")
+    chance = binomial_tail(F.col("victim_count"), customers, share)
+    tested = merchants.rows.withColumns({"expected_victims": customers * share, "chance": chance})
+    is_compromised = F.col("chance") * merchants.count <= false_alarm_risk
+    return tested.withColumn("is_compromised", is_compromised)

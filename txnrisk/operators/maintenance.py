@@ -32,8 +32,7 @@ def missing_alerts(alerts: DataFrame, table: DataFrame, small: bool = False) ->
     """
     first_message = F.min(F.struct("appended_at", *MESSAGE_ID)).alias("message")
     alert = F.struct(*STORED_ALERT).alias("alert")
-    start, earliest = F.col("window_start"), alerts.agg(F.min("window_start")).scalar()
-    held = table.where(start.isNull() | (start >= earliest)).select(alert)
+    held = table.select(alert)
     if small:
         held = held.join(F.broadcast(alerts.select(alert)), "alert", "semi")
     offered = alerts.groupBy(alert).agg(first_message)

@@ -43,9 +43,10 @@ def list_evidence(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> Da
     """The rows behind every alert, numbered in order of time, with the largest amount marked."""
     shown = ["event_time", "event_id", "transaction_id", "amount", "country", "merchant"]
     is_largest = filled("amount") & F.col("amount").eqNullSafe(F.col("max_amount"))
-    alerts = _alerts_of(transactions, rules)
+    with _alerts_of(transactions, rules) as alerts:
+        evidence = Snapshot(_join_alerts(transactions, alerts, rules, shown, "inner"))
     numbered = scan(
-        _join_alerts(transactions, alerts, rules, shown, "inner"),
+        evidence.rows,
         USER_WINDOW,
         [*shown, ROW_TOKEN],
         before={"earlier": sum_of(F.lit(1))},

@@ -4,18 +4,19 @@ A strike of n users is kept as n memberships, never as its n^2 pairs. Every pass
 written to the work folder and reads only such tables.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import filled, is_finite
+from txnrisk.functions.columns import filled, is_finite, with_constant
 from txnrisk.operators.components import connected_components
 from txnrisk.operators.scoring import in_windows
 from txnrisk.operators.skew import lookup
 from txnrisk.rules import CURRENT_RULES, RuleSet
-from txnrisk.storage.workspace import Snapshot
+from txnrisk.storage.files import Scratch
+from txnrisk.storage.tables import Table
+from txnrisk.storage.workspace import Snapshot, fits_broadcast, work_folder
 
 
 def shared_strikes(transactions: DataFrame, rules: RuleSet = CURRENT_RULES) -> DataFrame:
@@ -48,31 +49,32 @@ def trace_from(sources: DataFrame, strikes: DataFrame) -> DataFrame:
     """Every user that the ``sources`` reach, with the ``hops`` to the nearest and its id.
 
     This is a breadth-first search from all sources at once, with one pass per hop. Ties go to the
-    smallest id.
+    smallest id. A strike is dropped once it has been crossed, so a pass reads only the memberships
+    that are left, and no user can be reached twice.
     """
-    start = sources.selectExpr("user_id", "0 AS hops", "user_id AS nearest_source")
-    frontiers = [Snapshot(start)]
-    with Snapshot(strikes.select("user_id", "strike")) as members:
-        while frontiers[-1].count:
-            frontiers.append(_next_frontier(members.rows, frontiers))
-    return _all_rows(frontiers)
+    layout = {"user_id": "string", "hops": "int", "nearest_source": "string"}
+    reached = Table(Scratch(work_folder(sources.sparkSession, "trace"), "users"), layout)
+    frontier = sources.selectExpr("user_id", "user_id AS nearest_source")
+    members = Snapshot(strikes.selectExpr("user_id", "strike", "string(NULL) AS offer"))
+    for hops in count():
+        reached.append(with_constant(frontier, "hops", hops), str(hops))
+        found = reached.read([str(hops)]).drop("hops")
+        # After the first, a frontier has fewer rows than the memberships that it came from.
+        is_small = members.is_small and (hops > 0 or fits_broadcast(found))
+        with members as used:
+            uncrossed = used.rows.where(F.isnull("offer")).drop("offer")
+            members = _cross_strikes(uncrossed, found, is_small)
+        if not members.measured["offers"]:
+            members.discard()
+            return reached.read()
+        offers = members.rows.where(filled("offer")).groupBy("user_id")
+        frontier = offers.agg(F.min("offer").alias("nearest_source"))
 
 
-def _next_frontier(members: DataFrame, frontiers: Sequence[Snapshot]) -> Snapshot:
-    last, hops = frontiers[-1], len(frontiers)
-    offers = lookup(members, last.rows, ["user_id"], small=last.is_small)
-    nearest = F.min("nearest_source").alias("nearest_source")
-    with Snapshot(offers.groupBy("strike").agg(nearest)) as touched:
-        reached = lookup(members, touched.rows, ["strike"], small=touched.is_small)
-        # Links run both ways, so a neighbour that is not new lies in one of the last two frontiers.
-        return Snapshot(
-            reached.select("user_id", F.lit(hops).alias("hops"), "nearest_source")
-            .union(_all_rows(frontiers[-2:]))
-            .groupBy("user_id")
-            .agg(F.min("hops").alias("hops"), nearest)
-            .where(F.col("hops") == hops)
-        )
-
-
-def _all_rows(snapshots: Sequence[Snapshot]) -> DataFrame:
-    return reduce(DataFrame.union, [snapshot.rows for snapshot in snapshots])
+def _cross_strikes(members: DataFrame, frontier: DataFrame, small: bool) -> Snapshot:
+    """The memberships of unreached users, with the source that their strike can ``offer``."""
+    marked = lookup(members, frontier, ["user_id"], "left", small)
+    on_frontier = filled("nearest_source")
+    offers = marked.where(on_frontier).groupBy("strike").agg(F.min("nearest_source").alias("offer"))
+    others = marked.where(~on_frontier).drop("nearest_source")
+    return Snapshot(lookup(others, offers, ["strike"], "left", small), offers=F.count("offer"))

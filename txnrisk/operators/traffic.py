@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import compute_once, filled
-from txnrisk.functions.json_objects import is_object, json_type, parse_entries
+from txnrisk.functions.json_objects import is_object, json_type, outline_entries, parse_entries
 from txnrisk.operators.messages import payload_text
 from txnrisk.operators.skew import with_previous
 from txnrisk.rules import CURRENT_RULES, RuleSet
@@ -86,6 +86,7 @@ def _count_keys(messages: DataFrame) -> DataFrame:
     return (
         compute_once(messages, "entries", parse_entries(text))
         .where(is_object(text, entries.isNotNull()))
+        .withColumn("entries", F.coalesce(entries, outline_entries(text)))
         .select("appended_at", F.posexplode_outer(entries).alias("place", "field_name", "value"))
         .groupBy("field_name", F.schema_of_variant("value").alias("schema"))
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.plans import (
     alert_table,
+    archive,
     estimates,
     flow,
     learning,
@@ -25,6 +26,7 @@ _MODULES = (
     screening,
     flow,
     alert_table,
+    archive,
     streams,
     patterns,
     review,

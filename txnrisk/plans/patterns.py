@@ -151,6 +151,9 @@ POINTS_OF_COMPROMISE_SQL = f"""
             (SELECT count(exposure) / count(*) FROM customers) AS share
         FROM customers GROUP BY merchant)
     SELECT * EXCLUDE (share), customer_count * share AS expected_victims,
-        (victim_count - expected_victims) / nullif(sqrt(expected_victims * (1 - share)), 0)
-            AS surprise
+        CASE WHEN victim_count = 0 OR share = 1 THEN 1 ELSE list_sum([
+            exp(lgamma(customer_count + 1) - lgamma(k + 1) - lgamma(customer_count - k + 1)
+                + k * ln(share) + (customer_count - k) * ln(1 - share))
+            FOR k IN range(victim_count, customer_count + 1)]) END AS chance,
+        chance * count(*) OVER () <= 0.01 AS is_compromised
     FROM merchants"""

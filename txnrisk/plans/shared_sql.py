@@ -29,7 +29,9 @@ def window_of(time: str, length: str = "600") -> str:
 def json_object(text: str) -> str:
     """The text as JSON if it is an object, else null."""
     parsed = f"try_cast({text} AS JSON)"
-    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
+    unquoted = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '', 'g')"""
+    is_strict = f"NOT regexp_matches({unquoted}, '(?i)nan|inf')"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' AND {is_strict} THEN {parsed} END"
 
 
 def json_integer(key: str) -> str:
