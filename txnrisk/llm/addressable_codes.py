@@ -2,9 +2,10 @@
 
 An id is split into chunks, lowest bits first. Level 0 holds the first chunk of every id, and a
 bitmap marks the ids that go on. Level 1 holds the second chunks of just those, and so forth. The
-number of set bits before an id's own, its *rank*, is its position on the next level, and a directory
-of running counts gives that in constant time. So any id can be read without decoding its neighbours
-(Brisaboa, Ladra and Navarro, "DACs: Bringing direct access to variable-length codes", 2013).
+number of set bits before an id's own, its *rank*, is its position on the next level, and a
+directory of running counts gives that in constant time. So any id can be read without decoding its
+neighbours (Brisaboa, Ladra and Navarro, "DACs: Bringing direct access to variable-length codes",
+2013).
 
 All numbers but the chunks are little-endian 64-bit integers. A file holds, in this order:
 

@@ -32,10 +32,11 @@ _TURN_ORDER = {
 class ChatTemplate:
     """How turns are marked, in which order they may come, and what is trained on.
 
-    A turn reads ``turn_start``, role, a line feed, text, ``turn_end`` and a line feed. ``turn_order``
-    gives the next state for each state and role; its first state is the initial one. Inside a text,
-    a backslash is doubled and one is put after the first character of a marker or a ``reserved``
-    string. Roles are URL-encoded. So no content can pass for a marker, and all of it can be restored.
+    A turn reads ``turn_start``, role, a line feed, text, ``turn_end`` and a line feed.
+    ``turn_order`` gives the next state for each state and role; its first state is the initial one.
+    Inside a text, a backslash is doubled and one is put after the first character of a marker or a
+    ``reserved`` string. Roles are URL-encoded. So no content can pass for a marker, and all of it
+    can be restored.
     """
 
     turn_start: str = "<|im_start|>"
@@ -77,17 +78,18 @@ class ChatTemplate:
             role, text = F.url_decode(fields[0]), self.unescape(fields[1])
             return F.struct(role.alias("role"), text.alias("text"))
 
-        return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_start)), ""), restore)
+        turns = F.array_remove(F.split(formatted, re.escape(self.turn_start)), "")
+        return F.transform(turns, restore)
 
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
 ) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, a row per conversation and ``part``.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one per ``conv_id`` and ``part``.
 
     ``segments`` holds the formatted text in pieces, each with its ``text`` and ``loss`` flag. The
-    ``status`` is that of the whole conversation: ``complete``, ``unfinished`` if it stops in a state
-    that is not final, or ``out_of_order``. No conversation is dropped for it.
+    ``status`` is that of the whole conversation: ``complete``, ``unfinished`` if it stops in a
+    state that is not final, or ``out_of_order``. No conversation is dropped for it.
 
     Turns are ordered by number, then role and text. Those without a number come last, in a part of
     their own. Repeated rows are repeated turns, a null role is the empty one, and the rows without
@@ -123,7 +125,8 @@ def format_conversations(
 def _run_machine(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each part's ``key``, the ``end`` of its conversation's run.
 
-    That is the last ``state``, the ``part`` in which it was reached and the turns ``accepted`` there.
+    That is the last ``state``, the ``part`` in which it was reached and the turns ``accepted``
+    there.
     """
     numbers = {state: number for number, state in enumerate(template.turn_order)}
 
@@ -144,7 +147,8 @@ def _run_machine(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         return F.when(so_far["state"] == _REJECTED, so_far).otherwise(onward)
 
     state_map = F.transform(
-        F.lit(list(numbers.values())), lambda state: F.aggregate("turns", run(state, F.lit(0)), step)
+        F.lit(list(numbers.values())),
+        lambda state: F.aggregate("turns", run(state, F.lit(0)), step),
     )
     mapped = F.sort_array(F.collect_list(F.struct("key", "state_map"))).alias("parts")
     start = run(F.lit(0), F.lit(0)).withField("part", F.lit(_LAST))

@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical text, in built-in Spark SQL.
 
-Copies of a licence differ in case, punctuation, line breaks, list numbers, copyright lines and a few
-spellings (see the SPDX License List Matching Guidelines). With those normalised they are equal, so a
-hash join to the digests of known texts finds them, however many licences are known. A text that
-differs in a single word does not match, as that word may change its terms.
+Copies of a licence differ in case, punctuation, line breaks, list numbers, copyright lines and a
+few spellings (see the SPDX License List Matching Guidelines). With those normalised they are equal,
+so a hash join to the digests of known texts finds them, however many licences are known. A text
+that differs in a single word does not match, as that word may change its terms.
 """
 
 from functools import reduce
@@ -56,9 +56,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     """Per document: its canonical ``digest``, the ``license`` that it is, and all its ``licenses``.
 
     ``license`` is null unless the entire text is a known one. ``licenses`` also has those of every
-    entire paragraph and line, such as a notice below an article; it is sorted and may be empty. Rows
-    with the same ``doc_id``, null included, and the same digest give one row. If a ``catalogue`` has
-    one wording under several names, the smallest counts. Only digests are shuffled.
+    entire paragraph and line, such as a notice below an article; it is sorted and may be empty.
+    Rows with the same ``doc_id``, null included, and the same digest give one row. If a
+    ``catalogue`` has one wording under several names, the smallest counts. Only digests are
+    shuffled.
     """
     if catalogue is None:
         catalogue = known_licenses(docs.sparkSession)
@@ -70,9 +71,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
     passages = F.concat(F.split("lines", "\n"), F.split("lines", "\n\n"))
     digests = F.transform(passages, lambda passage: F.sha2(_joined(passage), 256))
-    listed = _canonical(docs, "doc_id").select(
-        "doc_id", "digest", F.explode(F.array_append(digests, F.col("digest"))).alias("passage_digest")
-    )
+    each = F.explode(F.array_append(digests, F.col("digest"))).alias("passage_digest")
+    listed = _canonical(docs, "doc_id").select("doc_id", "digest", each)
     is_entire_text = F.col("passage_digest") == F.col("digest")
     return (
         lookup(listed, known.rows, ["passage_digest"], "left", known.is_small)
@@ -92,7 +92,7 @@ def _canonical(rows: DataFrame, key: str) -> DataFrame:
         F.regexp_replace(spelled_out, _NOT_WORDING, ""), _NOT_LETTER_DIGIT_OR_LINE_FEED, ""
     )
     lines = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), _SPELLINGS.items(), bare)
-    # Beside a grant, "all rights reserved" belongs to the copyright statement. Alone it is a notice.
+    # Beside a grant, "all rights reserved" is part of the copyright line. Alone it is a notice.
     grant = F.when(F.col("wording") == _RESERVATION, _RESERVATION).otherwise(
         F.replace("wording", F.lit(_RESERVATION))
     )

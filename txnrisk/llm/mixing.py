@@ -18,7 +18,7 @@ from txnrisk.llm.texts import whole_text
 from txnrisk.operators.skew import lookup, scan, sum_of
 from txnrisk.storage.workspace import Snapshot
 
-# Adds a ``weight`` to the rows of a snapshot, which has one per ``source`` with its ``source_size``.
+# Adds a ``weight`` to a snapshot that has a row per ``source`` with its ``source_size``.
 Weights = Callable[[Snapshot], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]+"

@@ -43,9 +43,9 @@ _SHINGLE = pa.schema(
 class Resemblance:
     """When texts are near copies, and how candidates are found.
 
-    A pair of similarity s shares no band with probability (1 - s^band_rows)^bands. With the defaults
-    that is 1 in 5,000 at 0.8 and 1 in a million at 0.85. A tile holds up to two blocks of about
-    ``block_bytes`` of text, which affects only the spread of the work.
+    A pair of similarity s shares no band with probability (1 - s^band_rows)^bands. With the
+    defaults that is 1 in 5,000 at 0.8 and 1 in a million at 0.85. A tile holds up to two blocks of
+    about ``block_bytes`` of text, which affects only the spread of the work.
     """
 
     shingle_words: int = 5
@@ -119,9 +119,11 @@ def _groups(texts: DataFrame, rules: Resemblance) -> Snapshot:
     """Per ``leader``, each member's ``doc_id``, ``size`` and the number of ``bands`` in common."""
     keys = map_texts(F.col("text"), partial(_band_keys, rules=rules), "array<long>")
     size = F.greatest(F.octet_length("text"), F.lit(rules.block_bytes // _MAX_BLOCK_TEXTS + 1))
-    with Snapshot(texts.select("doc_id", size.alias("size"), F.explode(keys).alias("key"))) as bands:
-        buckets = bands.rows.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id"))
-        with Snapshot(buckets.where("leader < `max(doc_id)`").select("key", "leader")) as shared:
+    keyed = texts.select("doc_id", size.alias("size"), F.explode(keys).alias("key"))
+    ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    with Snapshot(keyed) as bands:
+        buckets = bands.rows.groupBy("key").agg(*ends)
+        with Snapshot(buckets.where("leader < last").drop("last")) as shared:
             return Snapshot(
                 lookup(bands.rows, shared.rows, ["key"], small=shared.is_small)
                 .groupBy("leader", "doc_id")
@@ -182,14 +184,16 @@ def _mixed_groups(members: DataFrame, rules: Resemblance) -> Snapshot:
 def _without_loners(undecided: Snapshot, candidates: Snapshot, rules: Resemblance) -> Snapshot:
     """Clear crowded groups of the documents that cannot reach the threshold with another class.
 
-    The similarity of two texts is at most the weight of the shingles that one shares with the other.
+    The similarity of two texts is at most the weight of the shingles that one shares with the
+    other.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             shingles = probminhash.weighted_shingles(part["text"], rules.shingle_words)
             owners = part.select(["doc_id", "label"]).take(shingles.owners).columns
-            yield pa.record_batch([*owners, shingles.hashes.view(np.int64), shingles.weights], _SHINGLE)
+            hashes = shingles.hashes.view(np.int64)
+            yield pa.record_batch([*owners, hashes, shingles.weights], _SHINGLE)
 
     crowd = undecided.rows.where("asking_blocks > 1")
     texts = crowd.select("doc_id", "label").distinct().join(candidates.rows, "doc_id")
@@ -208,9 +212,9 @@ def _without_loners(undecided: Snapshot, candidates: Snapshot, rules: Resemblanc
 
 def _tiles_across_classes(undecided: Snapshot) -> Snapshot:
     """A tile for each asking block with itself and with every later block of its group."""
-    partners = "explode(sequence(0, if(block < asking_blocks, blocks, asking_blocks) - 1)) AS partner"
+    partners = "sequence(0, if(block < asking_blocks, blocks, asking_blocks) - 1)"
     return Snapshot(
-        undecided.rows.selectExpr("*", partners).selectExpr(
+        undecided.rows.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
             "leader",
             "least(block, partner) AS block",
             "greatest(block, partner) AS other_block",
@@ -251,7 +255,8 @@ def _verify(tile: pa.Table, rules: Resemblance) -> pa.Table:
             if probminhash.similarity(ours[in_both], weights[in_both]) >= least:
                 kept, merged = sorted((labels[one], labels[other]))
                 labels[labels == merged] = kept
-    return pa.table({"one": labels, "other": tile["label"]}).filter(labels != tile["label"].to_numpy())
+    links = pa.table({"one": labels, "other": tile["label"]})
+    return links.filter(labels != tile["label"].to_numpy())
 
 
 def _relabel(rows: DataFrame, components: Snapshot) -> DataFrame:

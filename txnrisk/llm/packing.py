@@ -74,7 +74,8 @@ def pack(docs: DataFrame, encoder: DocumentEncoder, packing: Packing = Packing()
             for doc_ids, ids, offsets in encoder.encode(batches)
             for doc_id, (start, stop) in zip(doc_ids.to_pylist(), pairwise(offsets.tolist()))
         )
-        return _as_batches(_pack_online(documents, packing), TaskContext.get().partitionId(), packing)
+        windows = _pack_online(documents, packing)
+        return _as_batches(windows, TaskContext.get().partitionId(), packing)
 
     def merge_group(key: tuple[pa.Scalar], leftovers: pa.Table) -> pa.Table:
         windows = [_Window.of(row, packing) for row in leftovers.sort_by("sequence_id").to_pylist()]
@@ -153,7 +154,9 @@ def _pack_online(documents: Iterable[_Piece], packing: Packing) -> Iterator[_Win
         yield window
 
 
-def _place(piece: _Piece, windows: list[_Window], limit: int, packing: Packing) -> Iterator[_Window]:
+def _place(
+    piece: _Piece, windows: list[_Window], limit: int, packing: Packing
+) -> Iterator[_Window]:
     """Put a piece into the open ``windows``, which are kept fullest first, and emit what closes."""
     while piece.ids:
         best_fit = bisect_left(windows, len(piece.ids), key=_ROOM)
@@ -187,7 +190,9 @@ def _merge(leftovers: list[_Window], packing: Packing) -> Iterator[_Window]:
     yield from windows
 
 
-def _as_batches(windows: Iterator[_Window], task: int, packing: Packing) -> Iterator[pa.RecordBatch]:
+def _as_batches(
+    windows: Iterator[_Window], task: int, packing: Packing
+) -> Iterator[pa.RecordBatch]:
     rows = (window.as_row(number) for number, window in enumerate(windows, task << _COUNT_BITS))
     while batch := list(islice(rows, _BATCH_TOKENS // packing.length + 1)):
         yield pa.RecordBatch.from_struct_array(pa.array(batch, pa.struct(_SEQUENCE)))

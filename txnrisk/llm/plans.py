@@ -1,8 +1,8 @@
 """Each corpus operator on the whole tables of a data folder, with its production settings.
 
 The folder holds ``documents``, ``pages`` and ``conversations``, each as ``NAME.parquet``. Tokenizer
-files lie in the folder that the environment variable ``TOKENIZER_DIR`` names. What a plan writes goes
-to a new folder below ``spark.checkpoint.dir``.
+files lie in the folder that the environment variable ``TOKENIZER_DIR`` names. What a plan writes
+goes to a new folder below ``spark.checkpoint.dir``.
 """
 
 import os

@@ -21,7 +21,7 @@ _NO_ARRIVAL = np.uint64(np.float32(np.inf).view(np.uint32)) << 32
 
 
 class Shingles(NamedTuple):
-    """The distinct shingles of some texts: those of text ``i`` lie from ``offsets[i]`` to the next."""
+    """The distinct shingles of some texts. Those of text ``i`` begin at ``offsets[i]``."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -51,7 +51,8 @@ def weighted_shingles(texts: pa.Array, size: int) -> Shingles:
     keys = np.repeat(text_bits, n_runs) | runs[ranges(starts[:-1], n_runs)] >> (64 - _HASH_BITS)
     keys, counts = np.unique(keys, return_counts=True)
     offsets = np.append(np.searchsorted(keys, text_bits), len(keys))
-    return Shingles(keys & (2**_HASH_BITS - 1), counts / np.repeat(n_runs, np.diff(offsets)), offsets)
+    weights = counts / np.repeat(n_runs, np.diff(offsets))
+    return Shingles(keys & (2**_HASH_BITS - 1), weights, offsets)
 
 
 def signatures(shingles: Shingles, registers: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Binary files that tasks write to and read from shared storage.
 
-A path is a mounted folder or a URI that Arrow can open, such as ``hdfs://``, ``s3://`` or ``gs://``.
+A path is a mounted folder or a URI that Arrow can open, such as ``hdfs://``, ``s3://`` or
+``gs://``.
 """
 
 from collections.abc import Iterable
@@ -46,6 +47,6 @@ def open_file(folder: str, name: str) -> pa.NativeFile:
 
 
 def deal_out(listing: DataFrame) -> DataFrame:
-    """Spread rows that each name a file over the cluster. Their own size is no guide to the work."""
+    """Spread rows that each name a file over the cluster, however small they are themselves."""
     cores = listing.sparkSession.sparkContext.defaultParallelism
     return listing.repartition(max(cores, shuffle_partitions(listing)))

@@ -32,7 +32,7 @@ _PROBE = " A  ﬁ\té "
 
 
 def count_tokens(docs: DataFrame, model_file: str | Path, limit: int = 4096) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_bytes``, ``n_tokens`` and whether it is ``over_limit``.
+    """One row per input row: ``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit``.
 
     The count is that of SentencePiece without begin and end tokens, and 0 for an empty text. Rows
     that repeat or have no ``doc_id`` are counted like any other. The model must be a byte-pair

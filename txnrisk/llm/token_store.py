@@ -1,8 +1,8 @@
 """A corpus as one long run of token ids, in compact files that allow random access.
 
-A store is a folder. ``shards`` has the files, in the format of ``addressable_codes``, and the Parquet
-table ``manifest`` says at which position of the run each of them starts. The manifest is written
-last and at once, and only the files that it lists belong to the store.
+A store is a folder. ``shards`` has the files, in the format of ``addressable_codes``, and the
+Parquet table ``manifest`` says at which position of the run each of them starts. The manifest is
+written last and at once, and only the files that it lists belong to the store.
 """
 
 from collections.abc import Iterator

@@ -12,6 +12,7 @@ regular-expression engines do, and after that is one look-up in a table.
 from codecs import utf_8_decode
 from collections.abc import Mapping
 from functools import cache
+from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
@@ -91,7 +92,7 @@ class Vocabulary:
     def _history(self, token: str) -> list[_Moment]:
         symbols, worst, moments = list(token), -inf, []
         while worst < inf:
-            pairs = [self._ranks.get(left + right, inf) for left, right in zip(symbols, symbols[1:])]
+            pairs = [self._ranks.get(left + right, inf) for left, right in pairwise(symbols)]
             rank = min(pairs, default=inf)
             moments.append(_Moment(symbols[0], symbols[-1], worst, rank))
             if rank < inf:

@@ -5,8 +5,8 @@ that was trained on records like it makes up for that. As the IIPC's "Zstandard
 Files 1.0" lays down, every file begins with its dictionary, in a skippable frame.
 
 An archive is a folder. ``files`` has the ``.warc.zst`` files, and the Parquet table ``index`` the
-place of every record. The index is written last and at once, and only the files that it lists belong
-to the archive.
+place of every record. The index is written last and at once, and only the files that it lists
+belong to the archive.
 """
 
 import io
@@ -59,8 +59,8 @@ class Archiving:
     """How pages become records and files.
 
     A payload of at least ``min_revisit_bytes`` is stored once. The dictionary is trained on whole
-    records, drawn by hash, of about ``sample_bytes`` in all and at most twice that. A file is closed
-    once it has ``file_bytes``.
+    records, drawn by hash, of about ``sample_bytes`` in all and at most twice that. A file is
+    closed once it has ``file_bytes``.
     """
 
     captured_at: datetime = field(default_factory=lambda: datetime.now(UTC))
@@ -101,7 +101,8 @@ class WebArchive:
             Snapshot(captures.select("page_id", "url", "digest", size), total=total) as listed,
             Snapshot(_originals(listed.rows, settings)) as originals,
         ):
-            dictionary = _train(captures, settings.sample_bytes / listed.measured["total"], settings)
+            share = settings.sample_bytes / listed.measured["total"]
+            dictionary = _train(captures, share, settings)
             marked = lookup(captures, originals.rows, ["digest"], "left", originals.is_small)
             places = map_partitions(
                 marked, lambda batches: _write_files(batches, folder, dictionary, settings), _INDEX
@@ -109,7 +110,7 @@ class WebArchive:
             write_once(places, self._index)
 
     def index(self) -> DataFrame:
-        """The ``page_id`` of each record, and the ``offset`` and ``length`` of its frame in a ``file``."""
+        """Per record: ``page_id``, and the ``offset`` and ``length`` of its frame in a ``file``."""
         return self._index.spark.read.parquet(str(self._index))
 
     def records(self) -> DataFrame:
@@ -147,14 +148,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     For a revisit they are measured on the response that it names, whose page it ``refers_to``.
     """
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
     measured = Snapshot(records.withColumns(measures).drop("payload", "url"))
     responses = measured.rows.where("record_type != 'revisit'")
-    revisits = measured.rows.where("record_type = 'revisit'")
-    revisited = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *measures)
-    resolved = lookup(
-        revisits.drop(*measures), revisited.distinct(), ["refers_to_record"], "left", measured.is_small
-    )
+    revisits = measured.rows.where("record_type = 'revisit'").drop(*measures)
+    revisited = responses.selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", *measures
+    ).distinct()
+    resolved = lookup(revisits, revisited, ["refers_to_record"], "left", measured.is_small)
     every_record = responses.unionByName(resolved, allowMissingColumns=True)
     return every_record.select("page_id", *measures, "record_type", "refers_to")
 
@@ -246,9 +250,8 @@ def _write_files(
             if offset >= settings.file_bytes:
                 break
 
-    remaining = (
-        row for batch in batches for rows in slices(batch["payload"]) for row in batch[rows].to_pylist()
-    )
+    parts = (batch[rows] for batch in batches for rows in slices(batch["payload"]))
+    remaining = (row for part in parts for row in part.to_pylist())
     for number, first in enumerate(remaining):
         stem, written = f"{TaskContext.get().partitionId():08d}-{number:06d}", []
         name = publish(folder, stem, ".warc.zst", frames(chain([first], remaining), written))
