@@ -102,6 +102,8 @@ class _MemoisedTokenizer:
         self._words = pa.concat_arrays([self._words, new_words])
         self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
         self._ids = np.append(self._ids, ids)
+        # Each outgrown copy of the memo is too small to be used again, but Arrow would keep it.
+        pa.default_memory_pool().release_unused()
         return entries
 
     def _forget(self) -> None:
