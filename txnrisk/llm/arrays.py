@@ -15,10 +15,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 SLICE_BYTES = 2**20
 # What a row costs besides its text. It bounds the rows of a slice, even if all texts are empty.
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
 
 
-def make_importable(spark: SparkSession) -> None:
-    """Let Python workers look for this package where the session found it, installed or not."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package, installed or not, and have texts sent in small batches.
+
+    A batch is held twice outside the heap, by the executor and by its worker. A size that the
+    session has set itself stands.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
@@ -30,7 +38,7 @@ def map_texts(text: Column, measure: Callable[[pa.Array], pa.Array], returns: st
     def measure_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure(texts[rows]) for rows in slices(texts)])
 
-    make_importable(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(measure_slices, returns)(text)
 
 
@@ -40,7 +48,7 @@ def map_partitions(
     schema: pa.Schema,
 ) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    make_importable(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(convert, from_arrow_schema(schema))
 
 
