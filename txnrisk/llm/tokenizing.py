@@ -77,20 +77,22 @@ class _MemoisedTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets around each."""
         if not self._by_word:
-            return self._ask_library(texts)
+            self._forget()
+            self._ask_library(texts)
+            return np.array(self._ids, TOKEN_ID), np.array(self._offsets)
         data, text_offsets = utf8_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
         words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
         entries = self._look_up(words.dictionary)
-        starts = self._offsets[entries]
-        codes = words.indices.to_numpy()
-        counts = (self._offsets[entries + 1] - starts)[codes]
-        ids = self._ids[ranges(starts[codes], counts)]
+        known_ids, offsets = np.asarray(self._ids), np.asarray(self._offsets)
+        starts, codes = offsets[entries], words.indices.to_numpy()
+        counts = (offsets[entries + 1] - starts)[codes]
+        ids = known_ids[ranges(starts[codes], counts)]
         return ids, offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The memo's entry for each of some distinct words, after adding those that it lacks."""
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+        if self._words.nbytes + len(self._ids) * TOKEN_ID.itemsize > _MEMO_BYTES:
             self._forget()
         found = pc.index_in(self._words, words)
         entries = np.full(len(words), -1)
@@ -98,21 +100,20 @@ class _MemoisedTokenizer:
         missing = np.flatnonzero(entries < 0)
         entries[missing] = len(self._words) + np.arange(len(missing))
         new_words = words.take(missing)
-        ids, offsets = self._ask_library(new_words)
+        self._ask_library(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
-        self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
-        self._ids = np.append(self._ids, ids)
-        # Each outgrown copy of the memo is too small to be used again, but Arrow would keep it.
+        # Each outgrown copy of the words is too small to be used again, but Arrow would keep it.
         pa.default_memory_pool().release_unused()
         return entries
 
     def _forget(self) -> None:
+        # These two arrays grow in place, where NumPy's would be copied for every slice.
+        self._ids, self._offsets = array(TOKEN_ID.char), array("q", [0])
         self._words = pa.array([], pa.string())
-        self._ids, self._offsets = np.zeros(0, TOKEN_ID), np.zeros(1, np.int64)
 
-    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A plain word needs no splitting, so it goes straight to the library's model."""
-        ids, offsets = array(TOKEN_ID.char), array("q", [0])
+    def _ask_library(self, texts: pa.Array) -> None:
+        """Append the ids of texts. A plain word goes straight to the library's model."""
+        ids, offsets = self._ids, self._offsets
         tokenize, encode = self._library.model.tokenize, self._library.encode_batch_fast
         is_plain = pc.and_(pc.match_substring_regex(texts, _PLAIN_WORD), self._by_word)
         for text, plain in zip(texts.to_pylist(), is_plain.to_pylist()):
@@ -122,11 +123,10 @@ class _MemoisedTokenizer:
             else:
                 ids.extend(encode([text], add_special_tokens=False)[0].ids)
             offsets.append(len(ids))
-        return np.array(ids, TOKEN_ID), np.array(offsets)
 
 
 def _safe_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and places where the byte-level pattern splits whatever surrounds them.
+    """The edges of the texts, and places where the byte-level pattern always splits.
 
     Those are before white space that follows something else, between a letter and punctuation, and
     between a single line feed and a letter.
