@@ -95,7 +95,7 @@ def _classes_of_several(docs: DataFrame, rules: Resemblance) -> Snapshot:
     with ExitStack() as scratch:
         keep = scratch.enter_context
         members = keep(_groups(texts, rules))
-        candidates = keep(Snapshot(members.narrow(texts, "doc_id").distinct()))
+        candidates = keep(_candidates(texts, members, rules))
         first = keep(_link_up(keep(_tiles_around_leaders(members, rules)), candidates, rules))
         digests = candidates.rows.selectExpr("doc_id", "doc_id AS label", "md5(text) AS digest")
         labelled = keep(Snapshot(_relabel(digests, first)))
@@ -127,10 +127,18 @@ def _groups(texts: DataFrame, rules: Resemblance) -> Snapshot:
             return Snapshot(
                 lookup(bands.rows, shared.rows, ["key"], small=shared.is_small)
                 .groupBy("leader", "doc_id")
-                .agg(F.max("size").alias("size"), F.count("*").alias("bands"))
+                .agg(F.max("size").alias("size"), F.count("*").alias("bands")),
+                most_bands=F.zeroifnull(F.max("bands")),
             )
 
 
+def _candidates(texts: DataFrame, members: Snapshot, rules: Resemblance) -> Snapshot:
+    """The texts of the members of all groups."""
+    found = members.narrow(texts, "doc_id")
+    # Only an id with several rows can meet its leader in more bands than there are.
+    return Snapshot(found.distinct() if members.measured["most_bands"] > rules.bands else found)
+
+
 def _band_keys(texts: pa.Array, rules: Resemblance) -> pa.Array:
     shingles = probminhash.weighted_shingles(texts, rules.shingle_words)
     signed = probminhash.signatures(shingles, rules.bands * rules.band_rows)
@@ -227,7 +235,10 @@ def _tiles_across_classes(undecided: Snapshot) -> Snapshot:
 
 def _link_up(seats: Snapshot, candidates: Snapshot, rules: Resemblance) -> Snapshot:
     """Verify every tile, and return the components that the links form among the labels."""
-    seated = lookup(seats.rows, candidates.rows, ["doc_id"])
+    if seats.is_small:
+        seated = candidates.rows.join(F.broadcast(seats.rows), "doc_id")
+    else:
+        seated = lookup(seats.rows, candidates.rows, ["doc_id"])
     tiles = seated.groupBy("leader", "block", "other_block")
     links = tiles.applyInArrow(lambda tile: _verify(tile, rules), "one long, other long")
     return connected_components(links)
