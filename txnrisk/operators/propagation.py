@@ -34,11 +34,15 @@ def propagate_risk(
     to_users = _Direction(edges, "merchant", "user")
     blended = F.max("prior") * prior_weight + F.avg("risk") * (1 - prior_weight)
     user_risks = users.rows.withColumn("risk", F.zeroifnull("prior"))
+    written = None
     with cached(to_merchants.edges), cached(to_users.edges):
         for remaining in reversed(range(passes)):
             merchant_risks = to_merchants.spread(user_risks, F.avg("risk"))
             if remaining % _PASSES_PER_SNAPSHOT == 0:
-                merchant_risks = Snapshot(merchant_risks).rows
+                earlier, written = written, Snapshot(merchant_risks)
+                merchant_risks = written.rows
+                if earlier:
+                    earlier.discard()
             user_risks = to_users.spread(merchant_risks, blended)
         user_risks = Snapshot(user_risks).rows
     edges.discard()
