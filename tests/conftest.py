@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import SparkSession
@@ -107,6 +108,26 @@ def as_if_large(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Keep discarding all that executors hold: shuffle output and cached rows."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def discard_until_done() -> None:
+        pause = 0.5
+        while not done.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+            pause *= 1.1
+
+    with ThreadPoolExecutor(1) as pool:
+        discarding = pool.submit(discard_until_done)
+        yield
+        done.set()
+        discarding.result()
+
+
 @pytest.fixture
 def side_by_side(request):
     """A function that gives ``run(name)`` for a test that is parametrised by ``name``.

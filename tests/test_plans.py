@@ -1,8 +1,6 @@
 """Every plan that has a statement in SQL gives exactly that statement's result."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from threading import Event
 from uuid import uuid4
 
 import pytest
@@ -77,26 +75,6 @@ def run_with_crashes(run, configure, monkeypatch):
     return run_until_done
 
 
-@pytest.fixture
-def losing_executors(spark):
-    """Keep discarding all that executors hold: shuffle output and cached rows."""
-    environment, done = spark.sparkContext._jsc.sc().env(), Event()
-
-    def discard_until_done() -> None:
-        pause = 0.5
-        while not done.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(cached, False)
-            pause *= 1.1
-
-    with ThreadPoolExecutor(1) as pool:
-        discarding = pool.submit(discard_until_done)
-        yield
-        done.set()
-        discarding.result()
-
-
 def matching_rows(run, data_dir: str):
     """A function that holds a plan to its statement and gives the number of rows."""
     return lambda name: assert_matches_sql(run(name, data_dir), STATEMENTS[name], data_dir)
