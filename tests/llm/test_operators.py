@@ -96,6 +96,13 @@ def test_further_columns_change_nothing(side_by_side, table, name):
     assert side_by_side(compare)
 
 
+def test_lost_executors_change_nothing(table, request):
+    operators = (near_duplicate_classes, pack_and_list, stored, archived)
+    undisturbed = [rows_of(operator(table)) for operator in operators]
+    request.getfixturevalue("losing_executors")
+    assert [rows_of(operator(table)) for operator in operators] == undisturbed
+
+
 @pytest.mark.parametrize("name", ["scan_licenses", "format_conversations", "mix_sources"])
 def test_built_in_operators_run_no_python(table, name):
     plan = plan_of(OPERATORS[name](table))

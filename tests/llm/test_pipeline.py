@@ -48,5 +48,7 @@ def test_from_raw_documents_to_sequences(spark, folder_with, configure, tmp_path
     assert records(corpus_pipeline.run(spark, data_dir)) == pieces
 
 
-def test_a_corpus_of_which_nothing_is_kept(spark, folder_with):
-    assert rows_of(corpus_pipeline.run(spark, folder_with([(1, "too short", "web")]))) == []
+def test_the_command_on_a_corpus_of_which_nothing_is_kept(spark, folder_with):
+    data_dir = folder_with([(1, "too short", "web")])
+    corpus_pipeline.main(["--data", data_dir, "--target", f"{data_dir}/pieces"])
+    assert rows_of(spark.read.parquet(f"{data_dir}/pieces")) == []

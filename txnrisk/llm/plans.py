@@ -68,15 +68,15 @@ FROM linked
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece lies."""
-    return pack_and_list(read_corpus_table(spark, data_dir))
+    return pack_and_list(read_corpus_table(spark, data_dir)).drop("ids")
 
 
 def pack_and_list(docs: DataFrame) -> DataFrame:
-    """The pieces of the packed documents, each with a checksum in place of its ids."""
+    """The pieces of the packed documents, each with its ``ids`` and their checksum."""
     sequences = pack(docs, DocumentEncoder(tokenizer_file(_BYTE_LEVEL_TOKENIZER), end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
     return unpack(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
