@@ -5,14 +5,18 @@ but the last return their input's columns. What nulls, repeated rows and empty t
 by the operator that a stage calls.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.llm.mixing import mix_sources
 from txnrisk.llm.near_duplicates import drop_near_duplicates
 from txnrisk.llm.plans import MIXTURE, pack_and_list, read_corpus_table
 from txnrisk.llm.repetition import drop_repetitive
+from txnrisk.session import get_session
 from txnrisk.storage.tables import write_once
-from txnrisk.storage.workspace import work_folder
+from txnrisk.storage.workspace import temporary_snapshots, work_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies included, and list the pieces of the sequences."""
+    """Pack every row, copies included, and list the pieces of the sequences with their ids."""
     return pack_and_list(docs)
 
 
@@ -52,6 +56,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         if not (folder / name).exists():
-            write_once(stage(spark, docs, sf_dir), folder / name)
+            with temporary_snapshots():
+                write_once(stage(spark, docs, sf_dir), folder / name)
         docs = spark.read.parquet(str(folder / name))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet")
+    parser.add_argument("--target", required=True, metavar="FOLDER")
+    args = parser.parse_args(argv)
+    run(get_session("corpus pipeline"), args.data).write.parquet(args.target)
+
+
+if __name__ == "__main__":
+    main()
