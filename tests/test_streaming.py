@@ -105,6 +105,14 @@ def test_added_alerts_get_ids_above_the_existing_ones(spark, folder, stream):
     assert 2**40 == ids[0] < ids[1] < ids[2]
 
 
+def test_catching_up_sees_the_rows_that_a_plain_load_stored(folder, stream):
+    messages = stream([alert()])
+    Loader(folder / "first", AlertTable(folder / "alerts")).run(messages)
+    table = DistinctAlertTable(folder / "alerts")
+    Loader(folder / "second", table).run(messages)
+    assert table.read().count() == 1
+
+
 def test_an_alert_without_a_key_cannot_be_merged(folder, stream):
     loader = Loader(folder, CurrentAlertTable(folder / "alerts"))
     loader.run(stream([alert(), alert(user_id=None)]))

@@ -1,6 +1,7 @@
 """The Parquet tables that the loader can fill. They differ in what counts as the same alert."""
 
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Mapping
 from datetime import datetime
 from functools import cached_property
@@ -24,6 +25,7 @@ ALERT_TABLE = {
     **pick(MESSAGE, *MESSAGE_ID, "appended_at"),
 }
 _SEED_COMMIT = "existing"
+_RECENT_DELIVERIES = 1000
 
 
 class Delivery(NamedTuple):
@@ -54,27 +56,34 @@ class AlertStore(ABC):
 class MessageTable(Table):
     """A table with at most one row per message, however often a topic is read.
 
-    A redelivered message keeps its broker time. So a batch is compared only with the commits that
-    reach up to its own times, and with none when it is newer than the whole table.
+    A redelivered message keeps its broker time. So a batch is compared only with the recent commits
+    that reach up to its own times, and with none when it is newer than the whole table. One that
+    reaches further back is compared with its span of time in all of them.
     """
 
     def __init__(self, folder: Location, layout: Mapping[str, str], shelf: Column | None = None):
         super().__init__(folder, layout, shelf)
-        newest = self._greatest("appended_at") or datetime.min
-        self._reaches_up_to = dict.fromkeys(self.commits(), newest)
+        self._recent: deque[Delivery] = deque()
+        self._older_until = self._greatest("appended_at") or datetime.min
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
         """Append those of a batch's rows that the table does not hold yet."""
         self.append(self._complete(self._unseen(rows, delivery), delivery), delivery.commit)
-        self._reaches_up_to[delivery.commit] = delivery.last_appended
+        self._recent.append(delivery)
+        if len(self._recent) > _RECENT_DELIVERIES:
+            self._older_until = max(self._older_until, self._recent.popleft().last_appended)
 
     def _unseen(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
         first, last = delivery.first_appended, delivery.last_appended
-        overlapping = [commit for commit, time in self._reaches_up_to.items() if time >= first]
-        if not overlapping:
+        overlapping = [earlier.commit for earlier in self._recent if earlier.last_appended >= first]
+        if first <= self._older_until:
+            held = self.read()
+        elif overlapping:
+            held = self.read(overlapping)
+        else:
             return rows
         in_span = F.col("appended_at").between(time_literal(first), time_literal(last))
-        return rows.join(self.read(overlapping).where(in_span), [*MESSAGE_ID], "anti")
+        return rows.join(held.where(in_span), [*MESSAGE_ID], "anti")
 
     def _complete(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
         """Add the columns that the table itself fills in."""
@@ -97,7 +106,7 @@ class AlertTable(MessageTable, AlertStore):
 
         An alert is refused under the name of the first of the ``constraints`` that is false for it.
         """
-        super().__init__(folder, ALERT_TABLE, shelf_of(F.col("window_start").cast("date")))
+        super().__init__(folder, ALERT_TABLE, self._shelving())
         self._constraints = constraints
         if existing is not None:
             absent = {name: F.lit(None) for name in ALERT_TABLE if name not in existing.columns}
@@ -111,6 +120,9 @@ class AlertTable(MessageTable, AlertStore):
         super().store(checked.where(F.isnull("refusal")), delivery)
         return checked.where(filled("refusal"))
 
+    def _shelving(self) -> Column | None:
+        return None
+
     @cached_property
     def _last_id(self) -> int:
         return self._greatest("alert_id") or 0
@@ -128,6 +140,9 @@ class DistinctAlertTable(AlertTable):
     compared only with the stored alerts of the days that it has windows in.
     """
 
+    def _shelving(self) -> Column:
+        return shelf_of(F.col("window_start").cast("date"))
+
     def _unseen(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
         held = self.read(shelves=rows.agg(F.collect_set(self.shelf)).first()[0])
         return missing_alerts(rows, held, fits_broadcast(rows.select(*STORED_ALERT)))

@@ -95,6 +95,10 @@ class BatchQueue:
         with self._lock:
             (self._folder_of(batch_id) / _TAKEN).make_folder()
             self.release()
+            # Only now is the stream sure not to be listing the folders.
+            while len(self._recent) > _KEPT_BATCHES:
+                if isinstance(handled := self._recent.popleft(), Owned):
+                    handled.discard()
 
     def release(self) -> None:
         """Release the first waiting batch, unless one is out that the job has not taken yet."""
@@ -104,9 +108,6 @@ class BatchQueue:
                 return
             self._recent.append(self._waiting.popleft().move_to(self._folder_of(self._next_id)))
             self._next_id += 1
-            handled = self._recent.popleft() if len(self._recent) > _KEPT_BATCHES else None
-            if isinstance(handled, Owned):
-                handled.discard()
 
     def _deliver(self, write, commit: str) -> None:
         if self.has(commit):

@@ -82,7 +82,9 @@ def _scan(
     rows = spark.read.schema(ddl(stored)).parquet(*map(str, folders), recursiveFileLookup=True)
     if shelves is None:
         return rows
-    return rows.where(f"shelf IN ({', '.join(map(str, shelves)) or 'NULL'})").drop("shelf")
+    wanted = ", ".join(map(str, shelves)) or "NULL"
+    # Files that were written without shelves may hold any key. Under an OR, Parquet skips nothing.
+    return rows.where(f"shelf IN ({wanted})").union(rows.where("shelf IS NULL")).drop("shelf")
 
 
 class Table:
