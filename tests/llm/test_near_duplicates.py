@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, words_of
+from txnrisk.llm import near_duplicates as dedup
 from txnrisk.llm import probminhash
 from txnrisk.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_classes
 from txnrisk.llm.plans import near_duplicates, read_corpus_table
@@ -116,6 +117,25 @@ def test_no_link_is_lost_when_groups_span_many_tiles(spark):
     assert_same_rows(found, classes_by_all_pairs(rows))
 
 
+def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    link_up, seats = dedup._link_up, []
+
+    def count_and_link_up(tiles, *others):
+        seats.append(tiles.count)
+        return link_up(tiles, *others)
+
+    monkeypatch.setattr(dedup, "_link_up", count_and_link_up)
+    # With 160 shingles in common, two pages are near copies if they add at most 40 words together.
+    template, added = prose("template", 164), {page: 12 + (page + 16) % 31 for page in range(6200)}
+    rows = [
+        (page, " ".join([template, *(f"{page}-{word}" for word in range(count))]))
+        for page, count in added.items()
+    ]
+    expected = [(page, 0 if count <= 28 else page) for page, count in added.items()]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
+    assert sum(seats) < 15 * len(rows)
+
+
 def test_the_samples(spark, sample_dir):
     rows = rows_of(read_corpus_table(spark, sample_dir).select("doc_id", "text"))
     assert_same_rows(near_duplicates(spark, sample_dir), classes_by_all_pairs(rows))

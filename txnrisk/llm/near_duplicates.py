@@ -10,20 +10,24 @@ verified links to connect what is similar in its tile.
 2. A group whose members now lie in one class is done. In the others, every member outside the
    largest class meets all the rest, so that no link between candidates is lost.
 
-A passage that many documents quote gives large groups of dissimilar texts. Before the second pass
-those are rid of every text that has too much of its own to resemble any other class.
+A passage or a template that many documents share gives *crowded* groups, with many classes. Before
+the second pass those are thinned out. A text's *share* is the weight of its shingles that occur in
+another class, and two shares bound a similarity. Texts whose share is too small go, and the rest
+meet their group's most typical text, for as long as that halves the crowd.
 """
 
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.columns import sum_if
 from txnrisk.llm import probminhash
 from txnrisk.llm.arrays import map_partitions, map_texts, slices
 from txnrisk.llm.texts import ids_and_texts
@@ -34,6 +38,7 @@ from txnrisk.storage.workspace import Snapshot
 _ROUNDING = 1e-9
 # A text counts as at least this share of a tile, which bounds the comparisons in one.
 _MAX_BLOCK_TEXTS = 128
+_MEMBER = ("leader", "doc_id", "size", "label", "share", "typicality")
 _SHINGLE = pa.schema(
     {"doc_id": pa.int64(), "label": pa.int64(), "shingle": pa.int64(), "weight": pa.float64()}
 )
@@ -102,9 +107,16 @@ def _classes_of_several(docs: DataFrame, rules: Resemblance) -> Snapshot:
 
         # Equal texts of one class have the same partners, so one stands for all.
         distinct = labelled.rows.groupBy("label", "digest").agg(F.min("doc_id").alias("doc_id"))
-        undecided = keep(_mixed_groups(members.rows.join(distinct, "doc_id"), rules))
-        if undecided.measured["crowded"]:
+        unmeasured = distinct.withColumns({"share": F.lit(1.0), "typicality": F.lit(0.0)})
+        undecided = keep(_mixed_groups(members.rows.join(unmeasured, "doc_id"), rules))
+        crowd = inf
+        while 0 < undecided.measured["crowd"] <= crowd / 2:
+            crowd = undecided.measured["crowd"]
             undecided = keep(_without_loners(undecided, candidates, rules))
+            if undecided.measured["crowd"]:
+                merged = keep(_link_up(keep(_tiles_around_typical(undecided)), candidates, rules))
+                labelled = keep(Snapshot(_relabel(labelled.rows, merged)))
+                undecided = keep(_mixed_groups(_relabel(undecided.rows, merged), rules))
         if undecided.count:
             second = keep(_link_up(keep(_tiles_across_classes(undecided)), candidates, rules))
             labelled = keep(Snapshot(_relabel(labelled.rows, second)))
@@ -165,36 +177,43 @@ def _tiles_around_leaders(members: Snapshot, rules: Resemblance) -> Snapshot:
 def _mixed_groups(members: DataFrame, rules: Resemblance) -> Snapshot:
     """The members of groups with several labels, each in a ``block`` of its group's ``blocks``.
 
-    The first ``asking_blocks`` hold the members outside the group's largest class.
+    The first ``asking_blocks`` hold all but the largest set of members that need not meet each
+    other. That is either one class, or those whose share is too small for any partner as poor as
+    they are.
     """
-    with Snapshot(members.select("leader", "doc_id", "size", "label")) as written:
+    is_poor = ~_can_reach(F.col("share"), F.col("share"), rules)
+    silent = F.greatest(F.max("size"), F.sum("poor"))
+    with Snapshot(members.select(*_MEMBER)) as written:
         groups = (
             written.rows.groupBy("leader", "label")
-            .agg(F.sum("size").alias("size"))
+            .agg(F.sum("size").alias("size"), sum_if(is_poor, "size").alias("poor"))
             .groupBy("leader")
             .agg(
                 F.max_by("label", F.struct("size", "label")).alias("largest"),
-                _blocks(F.sum("size") - F.max("size"), rules).alias("asking_blocks"),
-                _blocks(F.max("size"), rules).alias("other_blocks"),
+                (F.sum("poor") > F.max("size")).alias("mostly_poor"),
+                _blocks(F.sum("size") - silent, rules).alias("asking_blocks"),
+                _blocks(silent, rules).alias("silent_blocks"),
             )
             .where("asking_blocks > 0")
         )
-        placed = lookup(written.rows, groups, ["leader"], small=written.is_small).selectExpr(
-            *written.rows.columns,
+        is_silent = F.when(F.col("mostly_poor"), is_poor).otherwise(F.expr("label = largest"))
+        block = F.when(is_silent, F.expr("asking_blocks + pmod(xxhash64(doc_id), silent_blocks)"))
+        placed = lookup(written.rows, groups, ["leader"], small=written.is_small).select(
+            *_MEMBER,
             "asking_blocks",
-            "asking_blocks + other_blocks AS blocks",
-            """if(label = largest, asking_blocks + pmod(xxhash64(doc_id), other_blocks),
-                  pmod(xxhash64(doc_id), asking_blocks)) AS block""",
+            F.expr("asking_blocks + silent_blocks AS blocks"),
+            block.otherwise(F.expr("pmod(xxhash64(doc_id), asking_blocks)")).alias("block"),
         )
-        return Snapshot(placed, crowded=F.count_if(F.col("asking_blocks") > 1))
+        return Snapshot(placed, crowd=F.expr("count_if(asking_blocks > greatest(block, 1))"))
 
 
-def _without_loners(undecided: Snapshot, candidates: Snapshot, rules: Resemblance) -> Snapshot:
-    """Clear crowded groups of the documents that cannot reach the threshold with another class.
+def _can_reach(share: Column, other_share: Column, rules: Resemblance) -> Column:
+    """True if ``probminhash.similarity_bound`` allows two texts to be near copies."""
+    return 1 / (1 / share + 1 / other_share - 1) >= rules.threshold - _ROUNDING
 
-    The similarity of two texts is at most the weight of the shingles that one shares with the
-    other.
-    """
+
+def _without_loners(undecided: Snapshot, candidates: Snapshot, rules: Resemblance) -> Snapshot:
+    """Measure the members of crowded groups, and drop those that can have no partner in theirs."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -203,19 +222,36 @@ def _without_loners(undecided: Snapshot, candidates: Snapshot, rules: Resemblanc
             hashes = shingles.hashes.view(np.int64)
             yield pa.record_batch([*owners, hashes, shingles.weights], _SHINGLE)
 
-    crowd = undecided.rows.where("asking_blocks > 1")
+    crowd = undecided.rows.where("asking_blocks > 1").drop("share", "typicality")
     texts = crowd.select("doc_id", "label").distinct().join(candidates.rows, "doc_id")
     with Snapshot(map_partitions(texts, list_shingles, _SHINGLE)) as shingles:
         in_several = (F.min("label") < F.max("label")).alias("is_shared")
-        shared = shingles.rows.groupBy("shingle").agg(in_several).where("is_shared")
-        hopeful = (
-            lookup(shingles.rows, shared, ["shingle"], small=shingles.is_small)
-            .groupBy("doc_id")
-            .agg(F.sum("weight").alias("shared_weight"))
-            .where(F.col("shared_weight") >= rules.threshold - _ROUNDING)
+        counted = shingles.rows.groupBy("shingle").agg(in_several, F.count("*").alias("texts"))
+        common = counted.where("is_shared")
+        shared = lookup(shingles.rows, common, ["shingle"], small=shingles.is_small)
+        measures = shared.groupBy("doc_id").agg(
+            F.least(F.sum("weight"), F.lit(1.0)).alias("share"),
+            F.sum(F.col("weight") * F.col("texts")).alias("typicality"),
         )
-        others = undecided.rows.where("asking_blocks = 1")
-        return _mixed_groups(others.unionByName(crowd.join(hopeful, "doc_id", "semi")), rules)
+        measured = Snapshot(crowd.join(measures, "doc_id").select(*_MEMBER))
+    with measured:
+        best = measured.rows.groupBy("leader").agg(F.max("share").alias("best_share"))
+        compared = lookup(measured.rows, best, ["leader"], small=measured.is_small)
+        hopeful = compared.where(_can_reach(F.col("share"), F.col("best_share"), rules))
+        others = undecided.rows.where("asking_blocks = 1").select(*_MEMBER)
+        return _mixed_groups(others.union(hopeful.select(*_MEMBER)), rules)
+
+
+def _tiles_around_typical(undecided: Snapshot) -> Snapshot:
+    """A tile for each block of a crowded group, with the group's most typical text added to it."""
+    crowd = undecided.rows.where("asking_blocks > 1")
+    typical = F.max(F.struct("typicality", "doc_id", "label")).alias("typical")
+    guests = crowd.groupBy("leader", "blocks").agg(typical)
+    everywhere = guests.selectExpr(
+        "leader", "explode(sequence(0, blocks - 1))", "typical.doc_id", "typical.label"
+    )
+    seats = crowd.select("leader", "block", "doc_id", "label").union(everywhere)
+    return Snapshot(seats.selectExpr("*", "block AS other_block", "true AS asks"))
 
 
 def _tiles_across_classes(undecided: Snapshot) -> Snapshot:
