@@ -88,8 +88,9 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one per ``conv_id`` and ``part``.
 
     ``segments`` holds the formatted text in pieces, each with its ``text`` and ``loss`` flag. The
-    ``status`` is that of the whole conversation: ``complete``, ``unfinished`` if it stops in a
-    state that is not final, or ``out_of_order``. No conversation is dropped for it.
+    ``status`` is that of the whole conversation, which has ``n_parts``: ``complete``,
+    ``unfinished`` if it stops in a state that is not final, or ``out_of_order``. No conversation is
+    dropped for it.
 
     Turns are ordered by number, then role and text. Those without a number come last, in a part of
     their own. Repeated rows are repeated turns, a null role is the empty one, and the rows without
@@ -118,7 +119,7 @@ def format_conversations(
     return (
         parts.agg(in_order("number", "role", "text"))
         .join(verdicts, "key")
-        .select("key.*", status.alias("status"), F.flatten(segments).alias("segments"))
+        .select("key.*", "n_parts", status.alias("status"), F.flatten(segments).alias("segments"))
     )
 
 
@@ -157,6 +158,7 @@ def _run_machine(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         .groupBy("key.conv_id")
         .agg(mapped)
         .select("parts.key", F.aggregate("parts", start, enter).alias("end"))
+        .withColumn("n_parts", F.size("key"))
         .withColumn("key", F.explode("key"))
     )
 
