@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import product
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.llm.corpora import ODD_TEXTS, prose, records
 from txnrisk.llm.chat import ChatTemplate, format_conversations
+from txnrisk.llm.plans import read_corpus_table
 
 TURN = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
@@ -84,6 +86,41 @@ def test_nulls_ties_and_repeated_rows(formatted):
     }
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_parts_are_full_and_no_fuller_however_turns_are_numbered(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    conversations = {
+        None: [(0, "user", f"tied {at:03d}") for at in range(150)],
+        1: [(None, "user", f"unnumbered {at:03d}") for at in range(21)],
+        2: [(0, "system", "first"), *[(1, "user", "copy")] * 70, (2, "assistant", "last")],
+        3: [(10**9 * at, ROLES["ua"[at % 2]], "sparse") for at in range(68)],
+        4: [(10**9 * at, ROLES["ua"[at % 2]], "just fits") for at in range(4)],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
+    table = frame(spark, [dict(zip(TURN, row)) for row in rows], TURN).repartition(3)
+    parsed = ChatTemplate().parse(F.array_join("segments.text", "")).alias("turns")
+    parts = format_conversations(table, part_turns=4).select("*", parsed).drop("segments")
+    expected = [
+        {
+            "conv_id": conv_id,
+            "part": start // 4,
+            "n_parts": ceil(len(turns) / 4),
+            "status": "complete" if conv_id in (3, 4) else "out_of_order",
+            "turns": [{"role": role, "text": text} for _, role, text in turns[start : start + 4]],
+        }
+        for conv_id, turns in conversations.items()
+        for start in range(0, len(turns), 4)
+    ]
+    assert records(parts.sort("conv_id", "part")) == expected
+
+
+def test_ordinary_conversations_take_one_shuffle_and_no_join(spark, sample_dir):
+    parts = format_conversations(read_corpus_table(spark, sample_dir, "conversations"))
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("Join")) == (1, 0)
+
+
 def test_a_template_of_ones_own(formatted):
     template = ChatTemplate(
         turn_start="[turn]",

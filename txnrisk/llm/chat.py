@@ -3,23 +3,27 @@
 A finite-state machine over roles checks the order of the turns, and each turn becomes text segments
 that say whether they count towards the loss.
 
-Conversations are handled in *parts* of a fixed range of turn numbers, so a very long one is spread
-over many tasks. Each part is run through the machine from every state. Only those small state maps
-meet per conversation, and the texts are shuffled once.
+An ordinary conversation is gathered in one shuffle and run through the machine. A very long one is
+cut into *parts* of a fixed number of turns, however its turns are numbered. Each part is run from
+every state, and those small state maps are composed in a tree. So no group outgrows a part.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.texts import whole_text
+from txnrisk.operators.skew import lookup, scan, sum_of
+from txnrisk.storage.workspace import Snapshot
 
 _ESCAPE = "\\"
+_INITIAL = 0
 _REJECTED = -1
 _LAST = 2**63 - 1
+_TURN = ("number", "role", "text")
 _TURN_ORDER = {
     "opening": {"system": "instructed", "user": "asked"},
     "instructed": {"user": "asked"},
@@ -87,86 +91,137 @@ def format_conversations(
 ) -> DataFrame:
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, one per ``conv_id`` and ``part``.
 
-    ``segments`` holds the formatted text in pieces, each with its ``text`` and ``loss`` flag. The
-    ``status`` is that of the whole conversation, which has ``n_parts``: ``complete``,
-    ``unfinished`` if it stops in a state that is not final, or ``out_of_order``. No conversation is
-    dropped for it.
+    Parts count from 0, and all but the last of a conversation's ``n_parts`` have ``part_turns``
+    turns. ``segments`` holds the formatted text in pieces, each with its ``text`` and ``loss``
+    flag. The ``status`` is that of the whole conversation: ``complete``, ``unfinished`` if it stops
+    in a state that is not final, or ``out_of_order``. No conversation is dropped for it.
 
-    Turns are ordered by number, then role and text. Those without a number come last, in a part of
-    their own. Repeated rows are repeated turns, a null role is the empty one, and the rows without
-    ``conv_id`` are one conversation.
+    Turns are ordered by number, then role and text. Those without a number come last. Repeated rows
+    are repeated turns, a null role or text is the empty one, and the rows without ``conv_id`` are
+    one conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    part = F.coalesce(F.expr(f"turn div {part_turns:d}"), F.lit(_LAST))
-    parts = turns.select(
-        F.struct("conv_id", part.alias("part")).alias("key"),
-        number.alias("number"),
+    if part_turns < 2:
+        raise ValueError("a part must hold at least two turns")
+    rows = turns.select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST)).alias("number"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
-    ).groupBy("key")
-
-    def in_order(*fields: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(*fields))).alias("turns")
+    )
+    lengths = rows.groupBy("conv_id").count()
+    long_ones = Snapshot(lengths.where(F.col("count") > part_turns), longest=F.max("count"))
+    if long_ones.count:
+        short, long = (
+            lookup(rows, long_ones.rows, ["conv_id"], how, long_ones.is_small)
+            for how in ("anti", "semi")
+        )
+        in_parts = _run_in_parts(long, template, part_turns, long_ones.measured["longest"])
+        parts = _run_whole(short, template).unionByName(in_parts)
+    else:
+        long_ones.discard()
+        parts = _run_whole(rows, template)
 
-    verdicts = _run_machine(parts.agg(in_order("number", "role")), template)
     final = [list(template.turn_order).index(state) for state in template.final_states]
     status = (
         F.when(F.col("end.state") == _REJECTED, "out_of_order")
         .when(F.col("end.state").isin(final), "complete")
         .otherwise("unfinished")
     )
-    segments = F.transform("turns", lambda turn, index: _segments(turn, index, template))
-    return (
-        parts.agg(in_order("number", "role", "text"))
-        .join(verdicts, "key")
-        .select("key.*", "n_parts", status.alias("status"), F.flatten(segments).alias("segments"))
+    accepted = F.col("end.accepted") - F.col("part") * part_turns
+    segments = F.transform("turns", lambda turn, index: _segments(turn, index < accepted, template))
+    return parts.select(
+        "conv_id", "part", "n_parts", status.alias("status"), F.flatten(segments).alias("segments")
     )
 
 
-def _run_machine(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part's ``key``, the ``end`` of its conversation's run.
+def _run_whole(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each conversation as a single part, with its ``turns`` and the ``end`` of its run."""
+    conversations = rows.groupBy("conv_id").agg(_in_order(*_TURN).alias("turns"))
+    end = _run(F.col("turns.role"), F.lit(_INITIAL), template)
+    numbers = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    return conversations.withColumns({**numbers, "end": end})
 
-    That is the last ``state``, the ``part`` in which it was reached and the turns ``accepted``
-    there.
-    """
-    numbers = {state: number for number, state in enumerate(template.turn_order)}
 
-    def run(state: Column, accepted: Column) -> Column:
-        return F.struct(state.alias("state"), accepted.alias("accepted"))
+def _run_in_parts(rows: DataFrame, template: ChatTemplate, size: int, longest: int) -> DataFrame:
+    """Parts of ``size`` turns, each with the ``end`` of its whole conversation's run."""
 
-    def step(so_far: Column, turn: Column) -> Column:
+    def gathered(*fields: str) -> DataFrame:
+        counted = _in_order(F.struct(*fields).alias("turn"), "copies")
+        repeated = F.transform(counted, lambda each: F.array_repeat(each["turn"], each["copies"]))
+        return cut.groupBy("conv_id", "part").agg(F.flatten(repeated).alias("turns"))
+
+    def state_map(run_from: Callable[[Column], Column]) -> Column:
+        return F.transform(F.lit([*range(len(template.turn_order))]), run_from).alias("state_map")
+
+    cut = _cut(rows, size).rows
+    maps = gathered("number", "role").select(
+        "conv_id",
+        "part",
+        F.lit(1).alias("n_parts"),
+        state_map(lambda state: _run(F.col("turns.role"), state, template)),
+    )
+    spanned = size
+    while spanned < longest:
+        neighbours = maps.groupBy("conv_id", F.expr(f"part div {size:d} AS part")).agg(
+            F.sum("n_parts").alias("n_parts"), _in_order("part", "state_map").alias("maps")
+        )
+        composed = state_map(lambda state: _follow(F.col("maps.state_map"), state))
+        maps, spanned = neighbours.select("conv_id", "part", "n_parts", composed), spanned * size
+    ends = Snapshot(maps.select("conv_id", "n_parts", F.col("state_map")[_INITIAL].alias("end")))
+    return lookup(gathered(*_TURN), ends.rows, ["conv_id"], small=ends.is_small)
+
+
+def _cut(rows: DataFrame, size: int) -> Snapshot:
+    """Each distinct turn with a ``part`` that it falls into, and its number of ``copies`` there."""
+    distinct = rows.groupBy("conv_id", *_TURN).count().sort("conv_id", *_TURN)
+    # A number stands for the sorted order, so that the scan's landmarks hold no texts.
+    numbered = distinct.withColumn("place", F.monotonically_increasing_id())
+    with Snapshot(numbered, "conv_id") as placed:
+        before, most = {"first": sum_of(F.col("count"))}, placed.most_per_key
+        ranked = scan(placed.rows, ["conv_id"], ["place"], before=before, at_most=most)
+        part = f"explode(sequence(first div {size:d}, (first + count - 1) div {size:d})) AS part"
+        copies = f"least(first + count, (part + 1) * {size:d}) - greatest(first, part * {size:d})"
+        spread = ranked.selectExpr("*", part)
+        return Snapshot(spread.selectExpr("conv_id", "part", *_TURN, f"int({copies}) AS copies"))
+
+
+def _in_order(*fields: str | Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
+def _progress(state: Column, accepted: Column) -> Column:
+    """Where a run stands: its ``state``, and how many turns were ``accepted`` on the way."""
+    return F.struct(state.alias("state"), accepted.cast("long").alias("accepted"))
+
+
+def _run(roles: Column, start: Column, template: ChatTemplate) -> Column:
+    """The progress of the machine over an array of roles."""
+    numbers = {state: number for number, state in enumerate(template.turn_order)}
+
+    def step(so_far: Column, next_role: Column) -> Column:
         moves = [
-            F.when((so_far["state"] == numbers[state]) & (turn["role"] == role), numbers[target])
+            F.when((so_far["state"] == numbers[state]) & (next_role == role), numbers[target])
             for state, targets in template.turn_order.items()
             for role, target in targets.items()
         ]
         state = F.coalesce(*moves, F.lit(_REJECTED))
-        return run(state, so_far["accepted"] + (state != _REJECTED).cast("int"))
+        return _progress(state, so_far["accepted"] + (state != _REJECTED).cast("int"))
 
-    def enter(so_far: Column, part: Column) -> Column:
-        onward = F.get(part["state_map"], so_far["state"]).withField("part", part["key"]["part"])
-        return F.when(so_far["state"] == _REJECTED, so_far).otherwise(onward)
+    return F.aggregate(roles, _progress(start, F.lit(0)), step)
 
-    state_map = F.transform(
-        F.lit(list(numbers.values())),
-        lambda state: F.aggregate("turns", run(state, F.lit(0)), step),
-    )
-    mapped = F.sort_array(F.collect_list(F.struct("key", "state_map"))).alias("parts")
-    start = run(F.lit(0), F.lit(0)).withField("part", F.lit(_LAST))
-    return (
-        parts.select("key", state_map.alias("state_map"))
-        .groupBy("key.conv_id")
-        .agg(mapped)
-        .select("parts.key", F.aggregate("parts", start, enter).alias("end"))
-        .withColumn("n_parts", F.size("key"))
-        .withColumn("key", F.explode("key"))
-    )
 
+def _follow(state_maps: Column, start: Column) -> Column:
+    """The progress through an array of state maps, each of which gives that from every state."""
 
-def _segments(turn: Column, index: Column, template: ChatTemplate) -> Column:
-    is_accepted = (F.col("key.part") < F.col("end.part")) | (
-        (F.col("key.part") == F.col("end.part")) & (index < F.col("end.accepted"))
-    )
+    def enter(so_far: Column, state_map: Column) -> Column:
+        onward = F.get(state_map, so_far["state"])
+        further = _progress(onward["state"], so_far["accepted"] + onward["accepted"])
+        return F.when(so_far["state"] == _REJECTED, so_far).otherwise(further)
+
+    return F.aggregate(state_maps, _progress(start, F.lit(0)), enter)
+
+
+def _segments(turn: Column, is_accepted: Column, template: ChatTemplate) -> Column:
     is_trained = turn["role"].isin(*template.trained_roles) & (
         is_accepted | template.train_out_of_order
     )
