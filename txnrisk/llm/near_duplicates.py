@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import sum_if
 from txnrisk.llm import probminhash
 from txnrisk.llm.arrays import map_partitions, map_texts, slices
+from txnrisk.llm.id_sets import IdSet
 from txnrisk.llm.texts import ids_and_texts
 from txnrisk.operators.components import connected_components
-from txnrisk.operators.skew import lookup
+from txnrisk.operators.skew import ROW_TOKEN, lookup
 from txnrisk.storage.workspace import Snapshot
 
 _ROUNDING = 1e-9
@@ -81,16 +82,15 @@ def drop_near_duplicates(docs: DataFrame, rules: Resemblance = Resemblance()) ->
     """
     is_first = F.col("doc_id") == F.col("class_id")
     counted = near_duplicate_classes(docs, rules).groupBy("doc_id", "class_id").count()
-    affected = Snapshot(
-        counted.where(~is_first | (is_first & (F.col("count") > 1))), repeated=F.count_if(is_first)
-    )
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    kept = affected.without(rows, "doc_id")
-    if affected.measured["repeated"]:
-        ids = affected.rows.where(is_first).select("doc_id")
-        repeats = rows.join(F.broadcast(ids) if affected.is_small else ids, "doc_id", "semi")
-        order = F.struct("row.text", F.to_json("row"))
-        kept = kept.union(repeats.groupBy("doc_id").agg(F.min_by("row", order)))
+    changing = counted.where(~is_first | (is_first & (F.col("count") > 1)))
+    token = F.xxhash64("doc_id", "text").alias(ROW_TOKEN)
+    rows = docs.select(F.col("doc_id").cast("long"), token, F.struct("*").alias("row"))
+    with Snapshot(changing, repeated=F.count_if(is_first)) as affected:
+        kept = IdSet(affected.rows, "doc_id").without(rows).select("doc_id", "row")
+        if affected.measured["repeated"]:
+            repeats = IdSet(affected.rows.where(is_first), "doc_id").narrow(rows)
+            order = F.struct("row.text", F.to_json("row"))
+            kept = kept.union(repeats.groupBy("doc_id").agg(F.min_by("row", order)))
     return kept.select("row.*")
 
 
@@ -146,9 +146,11 @@ def _groups(texts: DataFrame, rules: Resemblance) -> Snapshot:
 
 def _candidates(texts: DataFrame, members: Snapshot, rules: Resemblance) -> Snapshot:
     """The texts of the members of all groups."""
-    found = members.narrow(texts, "doc_id")
     # Only an id with several rows can meet its leader in more bands than there are.
-    return Snapshot(found.distinct() if members.measured["most_bands"] > rules.bands else found)
+    has_repeats = members.measured["most_bands"] > rules.bands
+    with IdSet(members.rows, "doc_id") as ids:
+        found = ids.narrow(texts)
+        return Snapshot(found.distinct() if has_repeats else found)
 
 
 def _band_keys(texts: pa.Array, rules: Resemblance) -> pa.Array:
