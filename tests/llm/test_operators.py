@@ -96,6 +96,14 @@ def test_further_columns_change_nothing(side_by_side, table, name):
     assert side_by_side(compare)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", FILTERS)
+def test_a_column_that_cannot_be_hashed_passes_through_shuffles(side_by_side, table, name):
+    tagged = table.withColumn("tags", F.create_map(F.lit("kind"), F.lit("prose")))
+    kinds = side_by_side(lambda each: rows_of(FILTERS[each](tagged).select("tags.kind")))
+    assert set(kinds) == {("prose",)}
+
+
 def test_lost_executors_change_nothing(table, request):
     operators = (near_duplicate_classes, pack_and_list, stored, archived)
     undisturbed = [rows_of(operator(table)) for operator in operators]

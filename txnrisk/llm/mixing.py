@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.columns import collection_literal, sum_if
 from txnrisk.functions.draws import Draws
 from txnrisk.llm.texts import whole_text
-from txnrisk.operators.skew import lookup, scan, sum_of
+from txnrisk.operators.skew import ROW_TOKEN, lookup, scan, sum_of
 from txnrisk.storage.workspace import Snapshot
 
 # Adds a ``weight`` to a snapshot that has a row per ``source`` with its ``source_size``.
@@ -64,7 +64,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The input's rows, each as often as ``mixing_report`` says."""
     with Snapshot(_sizes(docs)) as sizes:
         rates = _rates(sizes.rows, mixture)
-    rows = docs.select(*_keys(), F.struct("*").alias("row"))
+    token = F.xxhash64("doc_id", "text").alias(ROW_TOKEN)
+    rows = docs.select(*_keys(), token, F.struct("*").alias("row"))
     return _with_copies(rows, rates, mixture).select(F.expr("inline(array_repeat(row, copies))"))
 
 
