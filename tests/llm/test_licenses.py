@@ -9,7 +9,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 from txnrisk.llm.known_licenses import TEXTS
-from txnrisk.llm.licenses import known_licenses, scan_licenses
+from txnrisk.llm.licenses import known_licenses, read_licenses, scan_licenses
 from txnrisk.llm.plans import document_licenses, read_corpus_table
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -54,6 +54,31 @@ def test_notices_in_lines_and_paragraphs_of_a_longer_text(spark):
     assert scanned(spark, list(cases)) == [(None, licenses) for licenses in cases.values()]
 
 
+def test_headers_above_source_code(spark):
+    grant = (
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version."
+    )
+    headers = {
+        textwrap.indent(TEXTS["Apache-2.0"], "# "): ["Apache-2.0"],
+        rewrapped(grant, " * "): ["LGPL-2.1-or-later"],
+        rewrapped(grant.replace("you can", "you cannot"), " * "): [],
+        "// SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0-only"],
+    }
+    files = [f"# Copyright 2031 Ann Example\n#\n{header}\n#\nimport os\n" for header in headers]
+    assert scanned(spark, files) == [(None, licenses) for licenses in headers.values()]
+
+
+def test_a_catalogue_from_a_folder_of_files(spark, tmp_path):
+    terms = {"Long-1.0.txt": prose(1, 6000), "Short": prose(2, 30)}
+    for name, text in terms.items():
+        (tmp_path / name).write_text(f"Copyright (c) <year> <owner>\n\n{text}\n")
+    catalogue = known_licenses(spark).union(read_licenses(spark, str(tmp_path)))
+    found = scanned(spark, [*map(rewrapped, terms.values()), TEXTS["Zlib"]], catalogue)
+    assert [license_id for license_id, _ in found] == ["Long-1.0", "Short", "Zlib"]
+
+
 def test_every_known_wording_is_recognised_as_its_own_licence(spark):
     licenses, texts = zip(*rows_of(known_licenses(spark)))
     assert tuple(license_id for license_id, _ in scanned(spark, texts)) == licenses

@@ -70,6 +70,48 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <https://unlicense.org>
+"""
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
+_GNU_GRANT = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind} Public License as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version.
+"""
 
 # The wording of licences and standard headers, by SPDX identifier.
 TEXTS = {
@@ -81,6 +123,16 @@ TEXTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": _MIT,
     "MPL-2.0": _MOZILLA_HEADER,
+    "Unlicense": _UNLICENSE,
+    "Zlib": _ZLIB,
+}
+# The kind and version that the first paragraph of a GNU header names.
+_GNU_LICENSES = {
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
 }
 # What titles and notices call a licence, besides its identifier.
 _NAMES = {
@@ -97,6 +149,8 @@ _NAMES = {
     "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
     "MIT": ["MIT License (MIT)"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "Unlicense": [],
+    "Zlib": [],
 } | {
     f"CC-{terms}-{version}": []
     for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -117,6 +171,13 @@ _LEAD_INS = (
 def wordings() -> Iterator[tuple[str, str]]:
     """Pairs of an identifier and a text that grants that licence."""
     yield from TEXTS.items()
+    # Above source code, a header is known by its first paragraph, which holds the grant.
+    yield "Apache-2.0", _APACHE_HEADER.partition("\n\n")[0]
+    for license_id, (kind, version) in _GNU_LICENSES.items():
+        for work in ("program", "library"):
+            yield license_id, _GNU_GRANT.format(work=work, kind=kind, version=version)
+        for tag in (license_id, license_id.replace("or-later", "only")):
+            yield tag, f"SPDX-License-Identifier: {tag}"
     for license_id, names in _NAMES.items():
         for name in (license_id, f"{license_id} License", *names):
             for title in (name, f"the {name}"):

@@ -52,6 +52,12 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(catalogue))
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with a file per licence, named after it, such as ``MIT.txt``."""
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license")
+    return spark.read.text(folder, wholetext=True).select(name, F.col("value").alias("text"))
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per document: its canonical ``digest``, the ``license`` that it is, and all its ``licenses``.
 
