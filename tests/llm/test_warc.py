@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpora import prose, records
 from txnrisk.llm.plans import ARCHIVED_PAGES_SQL, archived_pages, read_corpus_table
 from txnrisk.llm.warc import Archiving, WebArchive, resolve_revisits
+from txnrisk.storage.workspace import BROADCAST_BYTES_SETTING
 
 PAGE = {"page_id": "bigint", "url": "string", "html": "string"}
 
@@ -32,10 +33,12 @@ def test_the_samples(spark, sample_dir):
     assert assert_matches_sql(archived_pages(spark, sample_dir), ARCHIVED_PAGES_SQL, sample_dir)
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_copies_of_long_payloads_revisit_the_first_page(archive_of, request, is_large):
-    if is_large:
+@pytest.mark.parametrize("broadcast", ["originals", "ids", "nothing"])
+def test_copies_of_long_payloads_revisit_the_first_page(archive_of, request, configure, broadcast):
+    if broadcast != "originals":
         request.getfixturevalue("as_if_large")
+    if broadcast == "ids":
+        configure(BROADCAST_BYTES_SETTING, 100)
     short, just_long, common = "é" * 49 + "x", "é" * 50, prose("common", 90)
     imitation = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"
     cases = [(1, None, None), (2, "", None), (3, short, None), (4, short, None)]

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.arrays import SLICE_BYTES, map_partitions, slices
+from txnrisk.llm.id_sets import IdSet
 from txnrisk.llm.task_files import deal_out, open_file, publish
 from txnrisk.llm.texts import whole_text
 from txnrisk.operators.skew import lookup
@@ -103,7 +104,7 @@ class WebArchive:
         ):
             share = settings.sample_bytes / listed.measured["total"]
             dictionary = _train(captures, share, settings)
-            marked = lookup(captures, originals.rows, ["digest"], "left", originals.is_small)
+            marked = _with_originals(captures, listed, originals)
             places = map_partitions(
                 marked, lambda batches: _write_files(batches, folder, dictionary, settings), _INDEX
             )
@@ -171,6 +172,19 @@ def _originals(listed: DataFrame, settings: Archiving) -> DataFrame:
     return counted.where("pages > 1").drop("pages")
 
 
+def _with_originals(captures: DataFrame, listed: Snapshot, originals: Snapshot) -> DataFrame:
+    """The captures, each with the ``original`` of its payload if that occurs more than once.
+
+    Where that takes a shuffle, the pages with a payload of their own are led past it.
+    """
+    if not originals.is_small:
+        repeated = IdSet(lookup(listed.rows, originals.rows, ["digest"], "semi"), "page_id")
+        if repeated.is_small:
+            marked = lookup(repeated.narrow(captures), originals.rows, ["digest"], "left")
+            return marked.unionByName(repeated.without(captures), allowMissingColumns=True)
+    return lookup(captures, originals.rows, ["digest"], "left", originals.is_small)
+
+
 def _train(captures: DataFrame, share: float, settings: Archiving) -> bytes:
     """A dictionary for the records of these captures, or nothing if they are too few."""
     draw = F.pmod(F.xxhash64("page_id", "url"), F.lit(2**53)) / 2**53
