@@ -156,10 +156,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     measured = Snapshot(records.withColumns(measures).drop("payload", "url"))
     responses = measured.rows.where("record_type != 'revisit'")
     revisits = measured.rows.where("record_type = 'revisit'").drop(*measures)
-    revisited = responses.selectExpr(
+    offered = responses.selectExpr(
         "record_id AS refers_to_record", "page_id AS refers_to", *measures
-    ).distinct()
-    resolved = lookup(revisits, revisited, ["refers_to_record"], "left", measured.is_small)
+    )
+    with Snapshot(revisits.select("refers_to_record").distinct()) as named:
+        revisited = Snapshot(named.narrow(offered, "refers_to_record").distinct())
+    resolved = lookup(revisits, revisited.rows, ["refers_to_record"], "left", revisited.is_small)
     every_record = responses.unionByName(resolved, allowMissingColumns=True)
     return every_record.select("page_id", *measures, "record_type", "refers_to")
 
