@@ -72,13 +72,15 @@ def retained(
     """The rows that stay, each ``kept_as`` the first of ``recent``, ``fraud`` and ``alert`` it is.
 
     An alert's window stays whole, so rescoring what stays gives the same alerts, and a second pass
-    with the same cutoff removes nothing. Recent rows take part in no join.
+    with the same cutoff removes nothing. A row without a time of arrival is not recent. Recent rows
+    take part in no join.
     """
     is_recent = F.col("received_at") >= time_literal(cutoff)
+    is_old = ~is_recent | F.isnull("received_at")
     frauds = decided(labels).where(F.col("is_fraud") == 1)
     alerts = Snapshot(find_alerts(transactions, rules).select(*USER_WINDOW, "fraud_score"))
     window_start = floor_time(F.col("event_time"), rules.window_seconds)
-    old = transactions.where(~is_recent).withColumn("window_start", window_start)
+    old = transactions.where(is_old).withColumn("window_start", window_start)
     labelled = lookup(old, frauds, ["transaction_id"], "left", table_fits_broadcast(frauds))
     reason = F.when(filled("is_fraud"), "fraud").when(filled("fraud_score"), "alert")
     return (

@@ -27,15 +27,15 @@ def with_history(transactions: DataFrame, stored_alerts: DataFrame) -> DataFrame
     """
     first = F.min(F.struct("received_at", "user_id", "merchant", "amount")).alias("first")
     named = transactions.where(filled("transaction_id")).groupBy("transaction_id").agg(first)
-    payments = Snapshot(named.select("transaction_id", "first.*")).rows
+    payments = Snapshot(named.select("transaction_id", "first.*"))
     spans = {"hour": HOUR, "day": DAY, "week": 7 * DAY, "ever": _EVER}
     since_last = seconds_between(F.col("last"), F.col("received_at")).alias("seconds_since_last")
     counts = ["hour_count", "day_count", "week_count", "day_spend"]
 
     alerts = stored_alerts.where(filled(*USER_WINDOW)).groupBy(*USER_WINDOW)
     first_stored = alerts.agg(F.min("created_at").alias("received_at"), F.lit(1).alias("events"))
-    paid = payments.withColumn("events", F.lit(1))
-    asked = payments.withColumn("events", F.lit(0))
+    paid = payments.rows.withColumn("events", F.lit(1))
+    asked = payments.rows.withColumn("events", F.lit(0))
     alerted = asked.unionByName(first_stored, allowMissingColumns=True)
     histories = [
         (paid, ["user_id"], spans, [*counts, since_last]),
@@ -43,12 +43,16 @@ def with_history(transactions: DataFrame, stored_alerts: DataFrame) -> DataFrame
         (paid, ["merchant"], {"merchant_day": DAY}, ["merchant_day_count"]),
         (alerted, ["user_id"], {"ever": _EVER}, [F.expr("ever_count AS prior_alerts")]),
     ]
+    result = payments
     for events, keys, lengths, figures in histories:
         moment = [*keys, "received_at"]
         with Snapshot(_look_back(events, keys, lengths).select(*moment, *figures)) as history:
-            extended = lookup(payments, history.rows, moment, "left", history.is_small)
-            payments = Snapshot(extended).rows
-    return payments.fillna(0, [*counts, "merchant_visits", "merchant_day_count", "prior_alerts"])
+            extended = Snapshot(lookup(result.rows, history.rows, moment, "left", history.is_small))
+        if result is not payments:
+            result.discard()
+        result = extended
+    payments.discard()
+    return result.rows.fillna(0, [*counts, "merchant_visits", "merchant_day_count", "prior_alerts"])
 
 
 def _look_back(events: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
