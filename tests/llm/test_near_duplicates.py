@@ -68,6 +68,28 @@ def tangled_rows() -> list[tuple]:
     return list(enumerate(texts))
 
 
+def family_rows(count: int) -> list[tuple]:
+    """Edits of three versions of a text that are just too unlike, and strays that are like none."""
+    words = words_of(prose("family", 204))
+    versions = [" ".join(words)] + [
+        " ".join([*words[:start], prose(start, 25), *words[start + 25 :]]) for start in (30, 130)
+    ]
+    return [(at, edited(versions[at % 3], 1 if at % 10 else 7, at)) for at in range(count)]
+
+
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts each pass of verification puts into its tiles."""
+    link_up, counts = dedup._link_up, []
+
+    def count_and_link_up(tiles, *others):
+        counts.append(tiles.count)
+        return link_up(tiles, *others)
+
+    monkeypatch.setattr(dedup, "_link_up", count_and_link_up)
+    return counts
+
+
 @given(WEIGHTS, WEIGHTS)
 def test_the_similarity_and_its_bound(ours, theirs):
     in_both = sorted(ours & theirs)
@@ -117,14 +139,21 @@ def test_no_link_is_lost_when_groups_span_many_tiles(spark):
     assert_same_rows(found, classes_by_all_pairs(rows))
 
 
-def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
-    link_up, seats = dedup._link_up, []
+def test_no_link_is_lost_when_classes_draw_the_same_colour(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "_COLOURS", 2)
+    rows = tangled_rows()
+    found = near_duplicate_classes(documents(spark, rows), Resemblance(block_bytes=6000))
+    assert_same_rows(found, classes_by_all_pairs(rows))
 
-    def count_and_link_up(tiles, *others):
-        seats.append(tiles.count)
-        return link_up(tiles, *others)
 
-    monkeypatch.setattr(dedup, "_link_up", count_and_link_up)
+def test_large_classes_that_nearly_match_are_not_compared_pair_by_pair(spark, seats):
+    rows = family_rows(300)
+    found = near_duplicate_classes(documents(spark, rows), Resemblance(block_bytes=3000))
+    assert_same_rows(found, classes_by_all_pairs(rows))
+    assert sum(seats) < 15 * len(rows)
+
+
+def test_pages_from_one_template_are_not_compared_pair_by_pair(spark, seats):
     # With 160 shingles in common, two pages are near copies if they add at most 40 words together.
     template, added = prose("template", 164), {page: 12 + (page + 16) % 31 for page in range(6200)}
     rows = [

@@ -11,9 +11,9 @@ verified links to connect what is similar in its tile.
    largest class meets all the rest, so that no link between candidates is lost.
 
 A passage or a template that many documents share gives *crowded* groups, with many classes. Before
-the second pass those are thinned out. A text's *share* is the weight of its shingles that occur in
-another class, and two shares bound a similarity. Texts whose share is too small go, and the rest
-meet their group's most typical text, for as long as that halves the crowd.
+the second pass those are thinned out. A text's *share* is the most of its weight that it can have
+in common with a text of another class, and two shares bound a similarity. Texts that can have no
+partner go, and the rest meet their group's most typical text, for as long as that halves the crowd.
 """
 
 from collections.abc import Iterator
@@ -40,9 +40,11 @@ _ROUNDING = 1e-9
 # A text counts as at least this share of a tile, which bounds the comparisons in one.
 _MAX_BLOCK_TEXTS = 128
 _MEMBER = ("leader", "doc_id", "size", "label", "share", "typicality")
-_SHINGLE = pa.schema(
-    {"doc_id": pa.int64(), "label": pa.int64(), "shingle": pa.int64(), "weight": pa.float64()}
-)
+_OWNER = ("doc_id", "label", "colour")
+_SHINGLE = pa.schema({**dict.fromkeys([*_OWNER, "shingle"], pa.int64()), "weight": pa.float64()})
+# Classes are told apart by a colour, so that one word of bits says where a shingle occurs.
+_COLOURS = 32
+_GREY = 0
 
 
 @dataclass(frozen=True)
@@ -181,7 +183,7 @@ def _mixed_groups(members: DataFrame, rules: Resemblance) -> Snapshot:
 
     The first ``asking_blocks`` hold all but the largest set of members that need not meet each
     other. That is either one class, or those whose share is too small for any partner as poor as
-    they are.
+    they are. The ``crowd`` counts, in groups with several of them, each asking text once per class.
     """
     is_poor = ~_can_reach(F.col("share"), F.col("share"), rules)
     silent = F.greatest(F.max("size"), F.sum("poor"))
@@ -192,6 +194,7 @@ def _mixed_groups(members: DataFrame, rules: Resemblance) -> Snapshot:
             .groupBy("leader")
             .agg(
                 F.max_by("label", F.struct("size", "label")).alias("largest"),
+                F.count("*").cast("double").alias("classes"),
                 (F.sum("poor") > F.max("size")).alias("mostly_poor"),
                 _blocks(F.sum("size") - silent, rules).alias("asking_blocks"),
                 _blocks(silent, rules).alias("silent_blocks"),
@@ -202,11 +205,13 @@ def _mixed_groups(members: DataFrame, rules: Resemblance) -> Snapshot:
         block = F.when(is_silent, F.expr("asking_blocks + pmod(xxhash64(doc_id), silent_blocks)"))
         placed = lookup(written.rows, groups, ["leader"], small=written.is_small).select(
             *_MEMBER,
+            "classes",
             "asking_blocks",
             F.expr("asking_blocks + silent_blocks AS blocks"),
             block.otherwise(F.expr("pmod(xxhash64(doc_id), asking_blocks)")).alias("block"),
         )
-        return Snapshot(placed, crowd=F.expr("count_if(asking_blocks > greatest(block, 1))"))
+        asks_in_crowd = F.expr("asking_blocks > greatest(block, 1)")
+        return Snapshot(placed, crowd=sum_if(asks_in_crowd, "classes"))
 
 
 def _can_reach(share: Column, other_share: Column, rules: Resemblance) -> Column:
@@ -220,30 +225,66 @@ def _without_loners(undecided: Snapshot, candidates: Snapshot, rules: Resemblanc
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             shingles = probminhash.weighted_shingles(part["text"], rules.shingle_words)
-            owners = part.select(["doc_id", "label"]).take(shingles.owners).columns
+            owners = part.select(_OWNER).take(shingles.owners).columns
             hashes = shingles.hashes.view(np.int64)
             yield pa.record_batch([*owners, hashes, shingles.weights], _SHINGLE)
 
     crowd = undecided.rows.where("asking_blocks > 1").drop("share", "typicality")
-    texts = crowd.select("doc_id", "label").distinct().join(candidates.rows, "doc_id")
+    members = crowd.select("doc_id", "label").distinct()
+    coloured = lookup(members, _colours(crowd), ["label"], small=undecided.is_small)
+    texts = coloured.join(candidates.rows, "doc_id")
     with Snapshot(map_partitions(texts, list_shingles, _SHINGLE)) as shingles:
-        in_several = (F.min("label") < F.max("label")).alias("is_shared")
-        counted = shingles.rows.groupBy("shingle").agg(in_several, F.count("*").alias("texts"))
-        common = counted.where("is_shared")
-        shared = lookup(shingles.rows, common, ["shingle"], small=shingles.is_small)
-        measures = shared.groupBy("doc_id").agg(
-            F.least(F.sum("weight"), F.lit(1.0)).alias("share"),
-            F.sum(F.col("weight") * F.col("texts")).alias("typicality"),
-        )
-        measured = Snapshot(crowd.join(measures, "doc_id").select(*_MEMBER))
+        measured = Snapshot(crowd.join(_overlaps(shingles), "doc_id").select(*_MEMBER, "offer"))
     with measured:
         best = measured.rows.groupBy("leader").agg(F.max("share").alias("best_share"))
         compared = lookup(measured.rows, best, ["leader"], small=measured.is_small)
-        hopeful = compared.where(_can_reach(F.col("share"), F.col("best_share"), rules))
+        hopeful = compared.where(_can_reach(F.col("share"), F.least("best_share", "offer"), rules))
         others = undecided.rows.where("asking_blocks = 1").select(*_MEMBER)
         return _mixed_groups(others.union(hopeful.select(*_MEMBER)), rules)
 
 
+def _colours(crowd: DataFrame) -> DataFrame:
+    """A ``colour`` per label. Two classes of one group have the same only if it is grey.
+
+    A class keeps the colour that it draws unless, in one of its groups, a larger class drew it too.
+    """
+    drawn = F.pmod(F.xxhash64("label"), F.lit(_COLOURS - 1)) + 1
+    claims = crowd.groupBy("leader", "label").agg(F.sum("size").alias("size"))
+    winner = F.max_by("label", F.struct("size", "label")).alias("label")
+    won = claims.groupBy("leader", drawn).agg(winner)
+    lost = claims.selectExpr("label", "1 AS lost").union(won.selectExpr("label", "-1"))
+    colour = F.when(F.sum("lost") == 0, drawn).otherwise(_GREY)
+    return lost.groupBy("label").agg(colour.alias("colour"))
+
+
+def _overlaps(shingles: Snapshot) -> DataFrame:
+    """The ``share``, ``offer`` and ``typicality`` of each text with a shingle of another class.
+
+    A partner has one colour, so the share is that of the best colour and not of all together. The
+    offer is the most that the text's shingles can weigh in a partner, and so bounds its share.
+    """
+    grey_label = F.when(F.col("colour") == _GREY, F.col("label"))
+    counted = shingles.rows.groupBy("shingle").agg(
+        F.expr("bit_or(shiftleft(1L, colour)) AS colours"),
+        (F.min(grey_label) < F.max(grey_label)).alias("in_two_grey"),
+        F.max("weight").alias("heaviest"),
+        F.count("*").alias("texts"),
+    )
+    common = counted.where("bit_count(colours) > 1 OR in_two_grey")
+    elsewhere = f"if(colour = {_GREY} AND in_two_grey, colours, colours ^ shiftleft(1L, colour))"
+    shares = [sum_if(F.expr(f"bit_get(elsewhere, {bit}) = 1"), "weight") for bit in range(_COLOURS)]
+    return (
+        lookup(shingles.rows, common, ["shingle"], small=shingles.is_small)
+        .withColumn("elsewhere", F.expr(elsewhere))
+        .groupBy("doc_id")
+        .agg(
+            F.least(F.greatest(*shares), F.lit(1.0)).alias("share"),
+            F.sum("heaviest").alias("offer"),
+            F.sum(F.col("weight") * F.col("texts")).alias("typicality"),
+        )
+    )
+
+
 def _tiles_around_typical(undecided: Snapshot) -> Snapshot:
     """A tile for each block of a crowded group, with the group's most typical text added to it."""
     crowd = undecided.rows.where("asking_blocks > 1")
