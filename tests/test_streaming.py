@@ -1,5 +1,6 @@
 """What the stream jobs keep besides their results. The broken payloads here are made up."""
 
+import json
 from datetime import datetime, timedelta
 from itertools import groupby
 
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 from tests.builders import alert, at, capture, frame, sent, topic
 from tests.compare import assert_same_rows, rows_of, run_sql
 from txnrisk import Rule, RuleSet
+from txnrisk.operators.skew import PIECE_ROWS_SETTING
 from txnrisk.plans import shared_sql as sql
+from txnrisk.schemas import MESSAGE
 from txnrisk.sources.alert_tables import AlertTable, CurrentAlertTable, DistinctAlertTable
+from txnrisk.sources.captures import Capture
 from txnrisk.sources.dataset import LAYOUTS, Dataset
 from txnrisk.sources.topics import FolderTopic
 from txnrisk.streaming.detection import Detector
@@ -164,6 +168,27 @@ def test_bounded_deduplication_against_a_plain_loop(spark, folder, data_dir, tmp
     assert len(list((tmp_path / "memory").iterdir())) == 1
 
 
+def test_a_busy_event_passes_as_often_as_a_quiet_one(spark, folder, configure):
+    configure(PIECE_ROWS_SETTING, 6)
+    arrivals = {"quiet": [0, 900, 901, 901, 1801, 1802], "busy": [0, 5, 900, 901, 901, 1801, 1802]}
+    start = datetime(2025, 3, 15)
+    rows = [
+        {
+            "msg_partition": partition,
+            "msg_offset": offset,
+            "batch_no": 0,
+            "appended_at": start + timedelta(seconds=second),
+            "msg_value": json.dumps({"event_id": event, "timestamp": "2025-03-15"}).encode(),
+        }
+        for partition, (event, times) in enumerate(arrivals.items())
+        for offset, second in enumerate(times)
+    ]
+    frame(spark, rows, MESSAGE).write.parquet(str(folder / "source"))
+    job = BoundedDeduplicator(folder / "job").run(Capture(folder / "source", has_ended=True))
+    expected = [(0, 0), (0, 2), (0, 5), (1, 0), (1, 3), (1, 6)]
+    assert_same_rows(job.result().select("msg_partition", "msg_offset"), expected)
+
+
 def test_the_heavy_user_summary_stays_small(folder, stream):
     crowd = [sent(f"user{number}", 0) for number in range(30)]
     job = HeavyUsers(folder, counters=3)

@@ -9,7 +9,7 @@ from txnrisk.functions.columns import filled
 from txnrisk.functions.times import MINUTE, seconds, time_literal
 from txnrisk.operators.cooldown import spaced_moments
 from txnrisk.operators.messages import decode_transactions
-from txnrisk.operators.skew import lookup
+from txnrisk.operators.skew import lookup, piece_rows
 from txnrisk.schemas import MESSAGE, MESSAGE_ID, TRANSACTION, pick
 from txnrisk.storage.files import Location, Owned
 from txnrisk.storage.tables import Ledger, Table, shelf_of
@@ -124,18 +124,34 @@ class BoundedDeduplicator(StreamJob):
             "until IS NULL OR appended_at > until"
         )
         recurs = (F.max("appended_at") > F.min("appended_at") + self._horizon).alias("recurs")
-        events = free.groupBy("event_id").agg(_first_message(), recurs)
-        with Snapshot(events, recurring=F.count_if("recurs")) as first:
+        is_busy = (F.count("*") > piece_rows(free)).alias("is_busy")
+        events = free.groupBy("event_id").agg(_first_message(), recurs, is_busy)
+        # An event that one batch holds for longer than the horizon passes more than once.
+        kinds = {"quiet": F.expr("recurs AND NOT is_busy"), "busy": F.expr("recurs AND is_busy")}
+        with Snapshot(events, **{kind: F.count_if(test) for kind, test in kinds.items()}) as first:
             passing = arrived.rows.where(F.isnull("event_id")).select("message")
             passing = passing.union(first.rows.where("NOT recurs").select("message"))
-            if first.measured["recurring"]:
-                recurring = first.rows.where("recurs").select("event_id")
-                resent = lookup(free, recurring, ["event_id"], "semi", first.is_small)
-                passing = passing.union(self._one_per_horizon(resent))
+            for kind, thin_out in (("quiet", self._step_through), ("busy", self._jump_through)):
+                if first.measured[kind]:
+                    recurring = first.rows.where(kinds[kind]).select("event_id")
+                    resent = lookup(free, recurring, ["event_id"], "semi", first.is_small)
+                    passing = passing.union(thin_out(resent))
             self.passed.append(passing.select("message.*"), commit)
 
-    def _one_per_horizon(self, resent: DataFrame) -> DataFrame:
-        """The messages that pass, of events that one batch holds for longer than the horizon."""
+    def _step_through(self, resent: DataFrame) -> DataFrame:
+        """One message per horizon, of events whose messages are few enough to gather in a row."""
+
+        def step(passed: Column, message: Column) -> Column:
+            until = F.element_at(passed, -1)["appended_at"] + self._horizon
+            is_due = message["appended_at"] > until
+            return F.when(is_due, F.array_append(passed, message)).otherwise(passed)
+
+        in_order = F.sort_array(F.collect_list("message")).alias("messages")
+        passing = F.aggregate("messages", F.slice("messages", 1, 1), step)
+        return resent.groupBy("event_id").agg(in_order).select(F.explode(passing))
+
+    def _jump_through(self, resent: DataFrame) -> DataFrame:
+        """The same for events with any number of messages, which are spread over the tasks."""
         moments = resent.groupBy("event_id", "appended_at").agg(_first_message())
         gap = self._horizon + F.expr("INTERVAL 1 MICROSECOND")
         chosen = spaced_moments(moments, "event_id", "appended_at", gap)
