@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+MICROS_PER_SECOND = 1_000_000
 
 # More than the time from year 0 to 1970: adding it makes any readable time positive.
 BEFORE_ALL_DATES_SECONDS = 800_000 * DAY
@@ -64,6 +65,11 @@ def epoch_seconds(time: Column) -> Column:
     return positive.cast("bigint") - BEFORE_ALL_DATES_SECONDS
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970."""
+    return ((time - _epoch()).cast("decimal(19, 6)") * MICROS_PER_SECOND).cast("bigint")
+
+
 def from_epoch_seconds(count: Column) -> Column:
     """The inverse of ``epoch_seconds``."""
     return F.timestamp_add("SECOND", count, _epoch())

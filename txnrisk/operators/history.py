@@ -1,24 +1,52 @@
 """What was known about a payment's user and merchant when it arrived, without hindsight.
 
+The payments are shuffled once by merchant and once by user. Those of a quiet key meet in one task,
+which reads all their figures off running totals. A hot key is too much for one task, so its figures
+are worked out per arrival time, in pieces and apart from the payments, and are then looked up.
+
 A span that reaches back from a moment covers the start of the moment's own *pane*, a period as long
 as the span, and the end of the pane before. Both parts are running totals, so the work is linear
-however busy a user or a merchant is, and no sum is ever subtracted from another.
+however busy a user or a merchant is, and no amount is ever subtracted from another.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import filled, is_positive, sum_if
-from txnrisk.functions.times import DAY, HOUR, floor_time, seconds_between
-from txnrisk.operators.skew import lookup, max_of, scan, sum_of
+from txnrisk.functions.times import DAY, HOUR, MICROS_PER_SECOND, epoch_micros
+from txnrisk.operators.skew import has_hot_key, lookup, max_of, scan, sum_of
 from txnrisk.schemas import USER_WINDOW
 from txnrisk.storage.workspace import Snapshot
 
 _EVER = 0
 
 
+class _Total(NamedTuple):
+    """The sum of a column over the earlier events of a key, at most so many seconds back."""
+
+    column: str
+    seconds: int = _EVER
+
+    @property
+    def span(self) -> int:
+        return self.seconds * MICROS_PER_SECOND
+
+
+_OF_MERCHANT = {"merchant_day_count": _Total("paid", DAY)}
+_OF_USER = {
+    "hour_count": _Total("paid", HOUR),
+    "day_count": _Total("paid", DAY),
+    "week_count": _Total("paid", 7 * DAY),
+    "day_spend": _Total("spent", DAY),
+    "prior_alerts": _Total("alerted"),
+}
+_OF_USER_AT_MERCHANT = {"merchant_visits": _Total("paid")}
+
+
 def with_history(transactions: DataFrame, stored_alerts: DataFrame) -> DataFrame:
     """Each payment as it first arrived, with figures on the payments that arrived before it.
 
@@ -27,62 +55,153 @@ def with_history(transactions: DataFrame, stored_alerts: DataFrame) -> DataFrame
     """
     first = F.min(F.struct("received_at", "user_id", "merchant", "amount")).alias("first")
     named = transactions.where(filled("transaction_id")).groupBy("transaction_id").agg(first)
-    payments = Snapshot(named.select("transaction_id", "first.*"))
-    spans = {"hour": HOUR, "day": DAY, "week": 7 * DAY, "ever": _EVER}
-    since_last = seconds_between(F.col("last"), F.col("received_at")).alias("seconds_since_last")
-    counts = ["hour_count", "day_count", "week_count", "day_spend"]
-
-    alerts = stored_alerts.where(filled(*USER_WINDOW)).groupBy(*USER_WINDOW)
-    first_stored = alerts.agg(F.min("created_at").alias("received_at"), F.lit(1).alias("events"))
-    paid = payments.rows.withColumn("events", F.lit(1))
-    asked = payments.rows.withColumn("events", F.lit(0))
-    alerted = asked.unionByName(first_stored, allowMissingColumns=True)
-    histories = [
-        (paid, ["user_id"], spans, [*counts, since_last]),
-        (paid, ["user_id", "merchant"], {"ever": _EVER}, [F.expr("ever_count AS merchant_visits")]),
-        (paid, ["merchant"], {"merchant_day": DAY}, ["merchant_day_count"]),
-        (alerted, ["user_id"], {"ever": _EVER}, [F.expr("ever_count AS prior_alerts")]),
-    ]
-    result = payments
-    for events, keys, lengths, figures in histories:
-        moment = [*keys, "received_at"]
-        with Snapshot(_look_back(events, keys, lengths).select(*moment, *figures)) as history:
-            extended = Snapshot(lookup(result.rows, history.rows, moment, "left", history.is_small))
-        if result is not payments:
-            result.discard()
-        result = extended
-    payments.discard()
-    return result.rows.fillna(0, [*counts, "merchant_visits", "merchant_day_count", "prior_alerts"])
-
-
-def _look_back(events: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
-    """Per key and arrival time, the ``last`` earlier one, and each span's count and spend."""
-    spend = sum_if(is_positive("amount"), "amount").alias("amount")
-    by_arrival = events.where(filled(*keys)).groupBy(*keys, "received_at")
-    moments = by_arrival.agg(F.sum("events").alias("events"), spend)
+    with ExitStack() as stack:
+
+        def for_now(rows: DataFrame) -> Snapshot:
+            return stack.enter_context(Snapshot(rows))
+
+        payments = for_now(named.select("transaction_id", "first.*")).rows
+        extended = _with_totals(_as_events(payments), {("merchant",): _OF_MERCHANT}, for_now)
+        at_merchants = Snapshot(extended.select(*payments.columns, *_OF_MERCHANT)).rows
+
+    alerts = (
+        stored_alerts.where(filled(*USER_WINDOW))
+        .groupBy(*USER_WINDOW)
+        .agg(epoch_micros(F.min("created_at")).alias("at"), F.lit(1).alias("alerted"))
+    )
+    events = _as_events(at_merchants).unionByName(alerts, allowMissingColumns=True)
+    totals = {("user_id",): _OF_USER, ("user_id", "merchant"): _OF_USER_AT_MERCHANT}
+    return _with_totals(events, totals, Snapshot, last=True).select(
+        *payments.columns,
+        "hour_count",
+        "day_count",
+        "week_count",
+        "day_spend",
+        ((F.col("at") - F.col("last")) / MICROS_PER_SECOND).alias("seconds_since_last"),
+        "merchant_visits",
+        "merchant_day_count",
+        "prior_alerts",
+    )
+
+
+def _as_events(payments: DataFrame) -> DataFrame:
+    """Add ``at``, the arrival in microseconds, and what a payment contributes to totals."""
+    at, spent = epoch_micros(F.col("received_at")), F.when(is_positive("amount"), F.col("amount"))
+    return payments.withColumns({"at": at, "paid": F.lit(1), "spent": spent})
+
+
+def _with_totals(
+    events: DataFrame,
+    totals_by_keys: Mapping[tuple[str, ...], Mapping[str, _Total]],
+    store: Callable[[DataFrame], Snapshot],
+    last: bool = False,
+) -> DataFrame:
+    """The payments among the events, with their totals. Each set of keys extends the one before.
+
+    ``last`` adds the time of the latest earlier payment with the first keys. The result reads from
+    the snapshots that ``store`` makes.
+    """
+    (main_keys, main_totals), *finer = totals_by_keys.items()
+    is_payment, is_hot = filled("paid"), has_hot_key(events, main_keys)
+
+    found = events if is_hot is None else events.where(~is_hot)
+    if last:
+        paid_at = F.when(is_payment & filled(*main_keys, "at"), F.col("at"))
+        found = found.withColumn("last", F.max(paid_at).over(_up_to(-1, main_keys)))
+    for keys, totals in totals_by_keys.items():
+        found = _look_back_in_one_task(found, keys, totals)
+    found = found.where(is_payment)
+
+    if is_hot is not None:
+        hot, moment = events.where(is_hot & filled(*main_keys)), [*main_keys, "at"]
+        history = store(_look_back_in_pieces(hot, main_keys, main_totals, last))
+        for keys, totals in finer:
+            with history, store(_look_back_in_pieces(hot, keys, totals)) as details:
+                history = store(lookup(details.rows, history.rows, moment, small=history.is_small))
+            moment = [*keys, "at"]
+        payments = events.where(is_hot & is_payment)
+        found = found.unionByName(lookup(payments, history.rows, moment, "left", history.is_small))
+
+    return found.withColumns(
+        {
+            name: F.zeroifnull(F.when(filled(*keys), F.col(name)))
+            for keys, totals in totals_by_keys.items()
+            for name in totals
+        }
+    )
+
+
+def _up_to(offset: int, keys: Sequence[str], backwards: bool = False) -> WindowSpec:
+    """A frame that only grows, up to ``offset`` microseconds past each row."""
+    in_order = Window.partitionBy(*keys).orderBy(F.desc("at") if backwards else "at")
+    return in_order.rangeBetween(Window.unboundedPreceding, offset)
+
+
+def _pane(span: Column) -> Column:
+    return F.col("at") - F.pmod("at", span)
+
+
+def _look_back_in_one_task(
+    events: DataFrame, keys: Sequence[str], totals: Mapping[str, _Total]
+) -> DataFrame:
+    """Add the totals to every event. No frame slides, as Spark would sum it afresh for each row."""
+    kinds, counts, amounts = dict(events.dtypes), {}, {}
+    for name, total in totals.items():
+        earlier = F.sum(total.column).over(_up_to(-1, keys))
+        if total.span == _EVER:
+            counts[name] = F.when(filled("at"), earlier)
+        elif kinds[total.column] == "int":
+            expired = F.sum(total.column).over(_up_to(-total.span - 1, keys))
+            counts[name] = earlier - F.zeroifnull(F.when(filled("at"), expired))
+        else:
+            amounts[name] = total
+    events = events.withColumns(counts)
+
+    pane = [*keys, "pane"]
+    for name, total in amounts.items():
+        amount, reach = F.sum(total.column), _up_to(total.span, keys, backwards=True)
+        reaches_pane_before = F.min("pane").over(reach) < F.col("pane")
+        pane_before = F.when(reaches_pane_before, F.min_by("pane_end", "at").over(reach))
+        events = (
+            events.withColumn("pane", _pane(F.lit(total.span)))
+            .withColumn("pane_start", amount.over(_up_to(-1, pane)))
+            .withColumn("pane_end", amount.over(_up_to(0, pane, backwards=True)))
+            .withColumn(name, F.zeroifnull("pane_start") + F.zeroifnull(pane_before))
+            .drop("pane", "pane_start", "pane_end")
+        )
+    return events
+
+
+def _look_back_in_pieces(
+    events: DataFrame, keys: Sequence[str], totals: Mapping[str, _Total], last: bool = False
+) -> DataFrame:
+    """One row per key and time, with the totals and, if asked for, the ``last`` earlier payment."""
+    needed = [*totals.values(), *([_Total("paid")] if last else [])]
+    columns = sorted({total.column for total in needed})
+    moments = events.groupBy(*keys, "at").agg(*[F.sum(name).alias(name) for name in columns])
+    spans = sorted({total.span for total in needed})
     span, is_own, at = F.col("span"), F.col("is_own"), F.col("at")
+    back = F.when(is_own, 0).otherwise(span)
     # A moment is marked in its own pane, and in the one before at the far end of its span.
     marks = (
-        moments.withColumn("span", F.explode(F.lit(list(spans.values()))))
+        moments.withColumn("span", F.explode(F.lit(spans)))
         .withColumn("is_own", F.explode(F.lit([True, False])))
         .where(is_own | (span != _EVER))
-        .withColumn("at", F.expr("timestampadd(SECOND, if(is_own, 0, -span), received_at)"))
-        .withColumn("pane", F.when(span != _EVER, floor_time(at, span)))
+        .withColumn("at", at - back)
+        .withColumn("pane", F.when(span != _EVER, _pane(span)))
     )
-    sums = {name: sum_of(F.when(is_own, F.col(name))) for name in ("events", "amount")}
+    for name in columns:
+        is_summed = span.isin([total.span for total in needed if total.column == name])
+        marks = marks.withColumn(name, F.when(is_own & is_summed, F.col(name)))
+    latest = {"last": max_of(F.when(filled("paid"), at))} if last else {}
     scanned = scan(
         marks,
         [*keys, "span", "pane"],
         ["at", "is_own"],
-        before={f"{name}_before": fold for name, fold in sums.items()}
-        | {"last": max_of(F.when(is_own, at))},
-        after={f"{name}_after": fold for name, fold in sums.items()},
+        before={f"{name}_before": sum_of(F.col(name)) for name in columns} | latest,
+        after={f"{name}_after": sum_of(F.col(name)) for name in columns},
     )
-    parts = {name: F.expr(f"if(is_own, {name}_before, {name}_after)") for name in sums}
-    totals = [
-        sum_if(span == length, name).alias(f"{label}_{figure}")
-        for label, length in spans.items()
-        for name, figure in zip(sums, ("count", "spend"), strict=True)
-    ]
-    by_moment = scanned.withColumns(parts).groupBy(*keys, "received_at")
-    return by_moment.agg(*totals, F.max("last").alias("last"))
+    parts = {name: F.expr(f"if(is_own, {name}_before, {name}_after)") for name in columns}
+    sums = [sum_if(span == total.span, total.column).alias(name) for name, total in totals.items()]
+    by_moment = scanned.withColumns(parts | {"at": at + back}).groupBy(*keys, "at")
+    return by_moment.agg(*sums, *[F.max(name).alias(name) for name in latest])

@@ -54,6 +54,16 @@ def piece_rows(rows: DataFrame, count: int = 0) -> int:
     return max(least, count // _landmark_bound(rows))
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for all rows of the hot keys, or None if no key is hot.
+
+    The sample is drawn at once. Keys are told apart by hash, so a quiet one may pass for hot.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = [row[0] for row in _hot_keys(rows, keys).select(key_hash).collect()]
+    return key_hash.isin(hashes) if hashes else None
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", small: bool = False
 ) -> DataFrame:
