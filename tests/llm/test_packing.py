@@ -1,11 +1,15 @@
 """Packed sequences hold every token once, and little padding."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import wraps
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.builders import frame
 from tests.compare import rows_of
@@ -21,7 +25,7 @@ from tests.llm.corpora import (
 )
 from txnrisk.llm.packing import Packing, pack, unpack
 from txnrisk.llm.plans import packed_pieces, read_corpus_table, tokenizer_file
-from txnrisk.llm.tokenizing import DocumentEncoder
+from txnrisk.llm.tokenizing import TOKEN_ID, DocumentEncoder
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +98,48 @@ def test_the_samples_leave_under_one_percent_of_padding(spark, sample_dir):
     assert sum(filled.values()) > 0.99 * 2048 * len(filled)
 
 
+def test_a_merge_holds_its_ids_only_once(spark, encoder, configure, monkeypatch):
+    peak, apply_in_arrow = spark.sparkContext.accumulator(0), GroupedData.applyInArrow
+
+    def apply_and_measure(groups: GroupedData, merge, schema):
+        def stop_measuring() -> None:
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        def to_the_end(batches):
+            yield from batches
+            stop_measuring()
+
+        @wraps(merge)
+        def measured(key, leftovers):
+            tracemalloc.start()
+            merged = merge(key, leftovers)
+            if isinstance(merged, Iterator):
+                return to_the_end(merged)
+            stop_measuring()
+            return merged
+
+        return apply_in_arrow(groups, measured, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_and_measure)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    count, tokens = 2000, 2040
+    docs = spark.range(count, numPartitions=1).selectExpr(
+        "id AS doc_id", f"repeat(' a', {tokens - 1}) AS text"
+    )
+    sequences = pack(docs, encoder, Packing(open_windows=count))
+    assert rows_of(sequences.select("n_tokens")) == [(tokens,)] * count
+    assert 1 < peak.value / (count * tokens * TOKEN_ID.itemsize) < 1.5
+
+
+def test_the_size_of_batches_changes_no_sequence(spark, encoder, configure):
+    docs = documents(spark, [(at, prose(at, 5 + at % 40)) for at in range(100)])
+    packing = Packing(length=128, open_windows=8)
+    expected = records(pack(docs, encoder, packing).sort("sequence_id"))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    assert records(pack(docs, encoder, packing).sort("sequence_id")) == expected
+
+
 def test_a_packer_needs_a_window():
     with pytest.raises(ValueError, match="positive"):
         Packing(open_windows=0)

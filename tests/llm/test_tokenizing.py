@@ -1,5 +1,6 @@
 """Encoding word by word from a memo gives the ids of encoding whole texts."""
 
+import tracemalloc
 from itertools import pairwise
 
 import pyarrow as pa
@@ -47,6 +48,37 @@ def test_a_full_memo_starts_afresh(encoder, monkeypatch):
     assert encoded(encoder, texts) == [[*library_ids(text), 7] for text in texts]
 
 
+def test_a_full_memo_keeps_the_words_that_recur(encoder, monkeypatch):
+    asked, ask_library = [], tokenizing._MemoisedTokenizer._ask_library
+
+    def note_and_ask(tokenizer, words: pa.Array) -> None:
+        asked.extend(words.to_pylist())
+        ask_library(tokenizer, words)
+
+    monkeypatch.setattr(tokenizing._MemoisedTokenizer, "_ask_library", note_and_ask)
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
+    tokenizing._load.cache_clear()
+    for number in range(50):
+        text = f"{prose(number, 20)} everywhere"
+        assert encoded(encoder, [text]) == [[*library_ids(text), 7]]
+    assert asked.count(" everywhere") == 1
+
+
+def test_ever_new_words_leave_little_memory_behind(encoder):
+    tokenizing._load.cache_clear()
+    arrow_bytes, most_held = pa.total_allocated_bytes(), 0
+    tracemalloc.start()
+    try:
+        for task in range(8):
+            # Made-up words that take an id for nearly every byte.
+            encoded(encoder, [f"{task}-{number}{'ꙮ' * 100}" for number in range(2000)])
+            held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow_bytes
+            most_held = max(most_held, held)
+    finally:
+        tracemalloc.stop()
+    assert most_held < 18 * 2**20
+
+
 def test_a_tokenizer_that_normalises_gets_whole_texts():
     name, texts = "word_bpe_49k.json", ODD_TEXTS[1:]
     found = encoded(DocumentEncoder(tokenizer_file(name), end_id=0), texts)

@@ -22,12 +22,14 @@ _BATCH_BYTES = 4 * 2**20
 def _prepare_workers(spark: SparkSession) -> None:
     """Let Python workers find this package, installed or not, and have texts sent in small batches.
 
-    A batch is held twice outside the heap, by the executor and by its worker. A size that the
-    session has set itself stands.
+    A batch is held twice outside the heap, by the executor and by its worker. There Arrow shares
+    NumPy's allocator, so that each can use what the other has freed. A size or an allocator that
+    the session has set itself stands.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
 

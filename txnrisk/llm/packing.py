@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.llm.arrays import map_partitions
+from txnrisk.llm.arrays import SLICE_BYTES, map_partitions
 from txnrisk.llm.texts import ids_and_texts
 from txnrisk.llm.tokenizing import TOKEN_ID, DocumentEncoder
 from txnrisk.storage.workspace import Snapshot
@@ -36,7 +36,7 @@ _SEQUENCE = pa.schema(
 # A sequence id is the number of its task times 2^32, plus a count. Merges are tasks 2^30 and up.
 _COUNT_BITS = 32
 _FIRST_MERGE = 2**30
-_BATCH_TOKENS = 2**20
+_BATCH_TOKENS = SLICE_BYTES // TOKEN_ID.itemsize
 _ROOM = attrgetter("room")
 
 
@@ -77,10 +77,11 @@ def pack(docs: DataFrame, encoder: DocumentEncoder, packing: Packing = Packing()
         windows = _pack_online(documents, packing)
         return _as_batches(windows, TaskContext.get().partitionId(), packing)
 
-    def merge_group(key: tuple[pa.Scalar], leftovers: pa.Table) -> pa.Table:
-        windows = [_Window.of(row, packing) for row in leftovers.sort_by("sequence_id").to_pylist()]
-        merged = _as_batches(_merge(windows, packing), _FIRST_MERGE + key[0].as_py(), packing)
-        return pa.Table.from_batches(merged, _SEQUENCE)
+    def merge_group(
+        key: tuple[pa.Scalar, ...], leftovers: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        windows = _merge(_reopen(leftovers, packing), packing)
+        return _as_batches(windows, _FIRST_MERGE + key[0].as_py(), packing)
 
     packed = Snapshot(map_partitions(ids_and_texts(docs), pack_partition, _SEQUENCE)).rows
     group = F.expr(f"shiftright(sequence_id, {_COUNT_BITS}) div {packing.merge_partitions}")
@@ -176,7 +177,14 @@ def _place(
             yield window
 
 
-def _merge(leftovers: list[_Window], packing: Packing) -> Iterator[_Window]:
+def _reopen(batches: Iterable[pa.RecordBatch], packing: Packing) -> Iterator[_Window]:
+    """Sequences as windows, by ``sequence_id``. Read batch by batch, their ids are held once."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    windows = {row["sequence_id"]: _Window.of(row, packing) for row in rows}
+    return (windows.pop(sequence_id) for sequence_id in sorted(windows))
+
+
+def _merge(leftovers: Iterable[_Window], packing: Packing) -> Iterator[_Window]:
     """Dissolve the emptiest window into the others, until only one is left open."""
     windows = sorted(leftovers, key=_ROOM)
     while len(windows) > 1:

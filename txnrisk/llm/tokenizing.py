@@ -22,8 +22,12 @@ from txnrisk.llm.arrays import binary_array, offsets_of, ranges, slices, utf8_by
 
 TOKEN_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 2**21
-_MEMO_BYTES = 48 * 2**20
+_SLICE_BYTES = 2**20
+# Every Python worker has a memo, and holds it through whatever its executor runs afterwards.
+_MEMO_BYTES = 12 * 2**20
+# What a word costs in the memo besides its spelling and its ids: two offsets and its uses.
+_ENTRY_BYTES = 16
+_FADING = 0.75
 # A space and Latin, Greek or Cyrillic letters, which the byte-level pattern leaves in one piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-џ]+$"
 # Byte-level models spell a visible Latin-1 byte as itself, and the others from U+0100 on.
@@ -60,10 +64,12 @@ class DocumentEncoder:
                 ids, offsets = tokenizer.encode(batch["text"][rows])
                 ended = np.insert(ids, offsets[1:], self._end_id)
                 yield Encoded(batch["doc_id"][rows], ended, offsets + np.arange(len(offsets)))
+        # The worker outlives the task, and its allocator would keep all that the slices took.
+        pa.system_memory_pool().release_unused()
 
 
 class _MemoisedTokenizer:
-    """Asks the library about each distinct word once, where words cannot affect each other."""
+    """Remembers the library's ids for the most used words, where words cannot affect each other."""
 
     def __init__(self, definition: str):
         # A task has one core, so the library must not start a thread for every core it sees.
@@ -80,6 +86,8 @@ class _MemoisedTokenizer:
             self._forget()
             self._ask_library(texts)
             return np.array(self._ids, TOKEN_ID), np.array(self._offsets)
+        if self._memo_bytes() > _MEMO_BYTES:
+            self._forget_rare_words()
         data, text_offsets = utf8_bytes(texts)
         cuts = _safe_cuts(data, text_offsets)
         words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
@@ -92,8 +100,6 @@ class _MemoisedTokenizer:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """The memo's entry for each of some distinct words, after adding those that it lacks."""
-        if self._words.nbytes + len(self._ids) * TOKEN_ID.itemsize > _MEMO_BYTES:
-            self._forget()
         found = pc.index_in(self._words, words)
         entries = np.full(len(words), -1)
         entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
@@ -102,6 +108,8 @@ class _MemoisedTokenizer:
         new_words = words.take(missing)
         self._ask_library(new_words)
         self._words = pa.concat_arrays([self._words, new_words])
+        self._uses = np.pad(self._uses, (0, len(missing)))
+        self._uses[entries] += 1
         # Each outgrown copy of the words is too small to be used again, but Arrow would keep it.
         pa.default_memory_pool().release_unused()
         return entries
@@ -109,7 +117,23 @@ class _MemoisedTokenizer:
     def _forget(self) -> None:
         # These two arrays grow in place, where NumPy's would be copied for every slice.
         self._ids, self._offsets = array(TOKEN_ID.char), array("q", [0])
-        self._words = pa.array([], pa.string())
+        self._words, self._uses = pa.array([], pa.string()), np.zeros(0, np.float32)
+
+    def _memo_bytes(self) -> int:
+        spellings, _ = utf8_bytes(self._words)
+        return len(spellings) + len(self._ids) * TOKEN_ID.itemsize + len(self._words) * _ENTRY_BYTES
+
+    def _forget_rare_words(self) -> None:
+        """Free half of the memo. The words found in most slices stay, and their uses fade."""
+        offsets = np.asarray(self._offsets)
+        counts = np.diff(offsets)
+        sizes = pc.binary_length(self._words).to_numpy() + counts * TOKEN_ID.itemsize + _ENTRY_BYTES
+        by_use = np.argsort(-self._uses, kind="stable")
+        kept = by_use[np.cumsum(sizes[by_use]) <= _MEMO_BYTES // 2]
+        ids = np.asarray(self._ids)[ranges(offsets[kept], counts[kept])]
+        self._ids = array(TOKEN_ID.char, ids.tobytes())
+        self._offsets = array("q", offsets_of(counts[kept]).tobytes())
+        self._words, self._uses = self._words.take(kept), self._uses[kept] * _FADING
 
     def _ask_library(self, texts: pa.Array) -> None:
         """Append the ids of texts. A plain word goes straight to the library's model."""
